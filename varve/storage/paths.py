@@ -1,0 +1,100 @@
+"""Paths on whichever file system the cluster shares."""
+
+from __future__ import annotations
+
+import copy
+import uuid
+
+from pyspark.sql import SparkSession
+
+_made_in_this_run: set[str] = set()
+
+
+class SharedPath:
+    """A file or folder reached through Spark's Hadoop configuration, for listings, renames and small texts."""
+
+    def __init__(self, spark: SparkSession, location: str) -> None:
+        self.spark = spark
+        self._new_path = spark._jvm.org.apache.hadoop.fs.Path
+        path = self._new_path(str(location))
+        self._files = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._path = self._files.makeQualified(path)
+        self._location = self._path.toString()
+
+    def __str__(self) -> str:
+        return self._location
+
+    def __repr__(self) -> str:
+        return f"SharedPath({self._location!r})"
+
+    def __truediv__(self, name: str) -> SharedPath:
+        if name in ("", ".", "..") or "/" in name:
+            raise ValueError(f"{name!r} is not the name of a file or folder")
+        child = copy.copy(self)
+        child._location = f"{self._location.rstrip('/')}/{name}"
+        child._path = self._new_path(child._location)
+        return child
+
+    @property
+    def name(self) -> str:
+        return self._location.rpartition("/")[2]
+
+    @property
+    def uri(self) -> str:
+        """The location with its special characters escaped."""
+        return self._path.toUri().toASCIIString()
+
+    def exists(self) -> bool:
+        return self._files.exists(self._path)
+
+    def names(self) -> list[str]:
+        """The sorted names in this folder; none if it does not exist."""
+        entries = self._files.listStatus(self._path) if self.exists() else []
+        return sorted(entry.getPath().getName() for entry in entries)
+
+    def size(self) -> int:
+        """The bytes of all files at or under this path."""
+        return self._files.getContentSummary(self._path).getLength()
+
+    def read_text(self) -> str:
+        stream = self._files.open(self._path)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def write_text(self, text: str) -> None:
+        stream = self._files.create(self._path, True)
+        try:
+            stream.write(bytearray(text.encode()))
+        finally:
+            stream.close()
+
+    def ensure_folder(self) -> SharedPath:
+        """Create this folder unless it exists."""
+        if not self.exists() and not self._files.mkdirs(self._path):
+            raise OSError(f"could not create {self}")
+        return self
+
+    def new_folder(self, prefix: str) -> SharedPath:
+        """Create a folder in this one, under a name of its own. Only such folders can be discarded."""
+        folder = (self / f"{prefix}-{uuid.uuid4().hex}").ensure_folder()
+        _made_in_this_run.add(str(folder))
+        return folder
+
+    def publish_as(self, target: SharedPath) -> None:
+        """Give a finished folder its final name, so that readers see all of its files or none."""
+        if target.exists():
+            raise FileExistsError(f"{target} was published by another writer")
+        if not self._files.rename(self._path, target._path):
+            raise OSError(f"could not rename {self} to {target}")
+        if not _made_in_this_run.isdisjoint({self._location, self._location.rpartition("/")[0]}):
+            _made_in_this_run.discard(self._location)
+            _made_in_this_run.add(str(target))
+
+    def discard(self) -> bool:
+        """Remove this folder if this process made it, and say whether it did. Any other path is left alone."""
+        if self._location not in _made_in_this_run:
+            return False
+        _made_in_this_run.discard(self._location)
+        return self._files.delete(self._path, True)

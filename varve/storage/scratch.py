@@ -1,0 +1,73 @@
+"""Working space in the cluster's shared checkpoint folder."""
+
+from __future__ import annotations
+
+import tempfile
+from dataclasses import dataclass
+from typing import Any
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from varve.functions.columns import as_column, sum_or_zero
+from varve.session import runs_locally
+from varve.storage.paths import SharedPath
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_BYTES_PER_FIELD = 16
+
+
+def run_folder(spark: SparkSession, job: str) -> SharedPath:
+    """A new folder for one run of a job, in the shared folder that the session names."""
+    context = spark.sparkContext
+    shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    if not shared:
+        if not runs_locally(spark):
+            raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="varve-"))
+        shared = context.getCheckpointDir()
+    return SharedPath(spark, shared).new_folder(job)
+
+
+@dataclass(frozen=True)
+class Kept:
+    """An intermediate result in shared storage, with what was measured while writing it."""
+
+    rows: DataFrame
+    count: int
+    size: int
+    measures: dict[str, Any]
+    folder: SharedPath
+
+
+def keep(rows: DataFrame, scratch: SharedPath, **measures: Column) -> Kept:
+    """Write the rows and read them back, which cuts their lineage and outlives any executor.
+
+    The same pass counts the rows, measures their uncompressed bytes and evaluates any further aggregates.
+    """
+    folder = scratch.new_folder("kept")
+    observation = Observation()
+    rows.observe(
+        observation,
+        F.count("*").alias("_count"),
+        sum_or_zero(_row_bytes(rows)).alias("_size"),
+        *(measure.alias(name) for name, measure in measures.items()),
+    ).write.mode("append").parquet(str(folder))
+    measured = dict(observation.get)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(str(folder))
+    return Kept(stored, measured.pop("_count"), measured.pop("_size"), measured, folder)
+
+
+def measured_size(rows: DataFrame) -> int:
+    """The uncompressed bytes of rows that are stored already."""
+    return rows.agg(sum_or_zero(_row_bytes(rows))).first()[0]
+
+
+def _row_bytes(rows: DataFrame) -> Column:
+    size = F.lit(_BYTES_PER_FIELD * len(rows.columns)).cast("bigint")
+    for name, data_type in rows.dtypes:
+        if data_type in ("string", "binary"):
+            size += F.coalesce(F.octet_length(as_column(name)), F.lit(0))
+        elif data_type.startswith(("array", "map", "struct")):
+            size += F.coalesce(F.octet_length(F.to_json(as_column(name))), F.lit(0))
+    return size
