@@ -8,7 +8,6 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from varve.functions.columns import as_column
 from varve.functions.parsing import parse_utc_seconds
 from varve.functions.times import hours_between
 from varve.storage.paths import SharedPath
@@ -21,7 +20,7 @@ _LOG_OF_GREATEST_SCORE = 21.0
 
 def log_size(count: Column | str) -> Column:
     """ln(1 + count), null and negative counts taken as 0."""
-    return F.log1p(F.greatest(as_column(count), F.lit(0)))
+    return F.log1p(F.greatest(count, F.lit(0)))
 
 
 def courses(sightings: DataFrame) -> DataFrame:

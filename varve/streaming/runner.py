@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from varve.operators.caching import cached
@@ -60,9 +61,10 @@ class Stream:
             self.sink(batch, origin)
             return
         # State is saved by evaluating the batch, so that has to happen once and in full, whatever the sink skips.
-        with cached(batch):
-            if batch.count():
-                self.sink(batch, origin)
+        # Spark 4.1 cannot cache the bare output of a sort-based aggregation; any projection over it is fine.
+        with cached(batch.withColumn("_batch_id", F.lit(batch_id))) as emitted:
+            if emitted.count():
+                self.sink(emitted.drop("_batch_id"), origin)
 
 
 def follow(table: VersionedTable, checkpoint: SharedPath, starting_version: int | None = None) -> DataFrame:
