@@ -11,7 +11,8 @@ from varve.functions.times import hours_between
 from varve.models.forecast import log_size
 
 MIN_STEPS_PER_BAND = 30
-SEVERITY_THRESHOLD = 5.0
+# The customary cut-off for robust z-scores (Iglewicz and Hoaglin, 1993).
+SEVERITY_THRESHOLD = 3.5
 _MOVES = ("votes", "comments", "imbalance")
 # The median and the points one standard deviation to either side, were the moves normal.
 _QUANTILES = [0.16, 0.5, 0.84]
@@ -20,7 +21,7 @@ _LEAST_SPREAD = 0.05
 
 
 def growth_steps(sightings: DataFrame) -> DataFrame:
-    """The steps between a post's sightings, with their moves on a log scale and their band of age and length.
+    """The steps between a post's sightings, with their moves on a log scale and their bands of age and length.
 
     Bands are powers of two in minutes, so there are fewer than 40 by 40 of them for any amount of data.
     """
@@ -36,39 +37,41 @@ def growth_steps(sightings: DataFrame) -> DataFrame:
         F.col("score").alias("score_after"),
         F.col("previous.comments").alias("comments_before"),
         F.col("comments").alias("comments_after"),
-        F.when(age.isNotNull(), _band(age)).otherwise(-1).alias("age_band"),
+        F.when(age.isNotNull(), _band(age)).alias("age_band"),
         _band(hours_between("previous.extracted_time", "extracted_time")).alias("length_band"),
         votes.alias("votes"),
         comments.alias("comments"),
-        (votes - comments).alias("imbalance"),
+        F.when(counted, F.greatest(votes, F.lit(0)) - F.greatest(comments, F.lit(0))).alias("imbalance"),
     )
 
 
 def usual_growth(moves: DataFrame) -> DataFrame:
-    """The model: robust quantiles of each move per band, and over all steps in the row without a band."""
+    """The model: robust quantiles of each move per age and length, and per age alone (a null length)."""
     bands = ["age_band", "length_band"]
     quantiles = F.struct(*(F.percentile_approx(name, _QUANTILES).alias(name) for name in _MOVES))
     return (
-        moves.groupingSets([bands, []], *bands)
+        moves.dropna(subset=["age_band"])
+        .groupingSets([bands, ["age_band"]], *bands)
         .agg(F.count("*").alias("steps"), quantiles.alias("usual"))
-        .where((F.col("steps") >= MIN_STEPS_PER_BAND) | F.col("age_band").isNull())
+        .where(F.col("steps") >= MIN_STEPS_PER_BAND)
     )
 
 
 def flag_posts(moves: DataFrame, model: DataFrame, threshold: float = SEVERITY_THRESHOLD) -> DataFrame:
     """One row per post with an unusual step: how many it has, and the worst one with its ``signal`` and ``severity``.
 
-    Severity is the distance from the usual move in spreads. The spread includes the counting noise of small
-    numbers, so going from 1 point to 3 is not remarkable and going from 1,000 to 3,000 may be. Without enough steps
-    of a band to learn from, its growth is not judged, but a fall or an imbalance still is.
+    Severity is the distance from the usual move in spreads. The spread includes the noise of small counts, so going
+    from 1 point to 3 is not remarkable and going from 1,000 to 3,000 may be. A step of a rare length is held
+    against all steps of its age. Where the age is unknown or as rare, only a fall can be judged.
     """
-    overall = model.where(F.col("age_band").isNull()).select("usual").scalar()
-    vote_noise, comment_noise = _noise("score_before", "score_after"), _noise("comments_before", "comments_after")
-    usual, any_band = F.col("usual"), F.coalesce("usual", "overall")
+    by_age = model.where(F.col("length_band").isNull()).select("age_band", F.col("usual").alias("usual_at_age"))
+    vote_noise, comment_noise = _noise("votes", "score_before"), _noise("comments", "comments_before")
+    imbalance = _rise("imbalance", vote_noise + comment_noise)
     severities = {
-        "vote_surge": _deviation("votes", usual, vote_noise),
-        "comment_surge": _deviation("comments", usual, comment_noise),
-        "votes_without_comments": _deviation("imbalance", any_band, vote_noise + comment_noise),
+        "vote_surge": _rise("votes", vote_noise),
+        "comment_surge": _rise("comments", comment_noise),
+        "votes_without_comments": imbalance,
+        "comments_without_votes": -imbalance,
         "vote_drop": _fall("votes", "score_before"),
         "comment_drop": _fall("comments", "comments_before"),
     }
@@ -78,7 +81,8 @@ def flag_posts(moves: DataFrame, model: DataFrame, threshold: float = SEVERITY_T
     evidence = ["extracted_time", "score_before", "score_after", "comments_before", "comments_after"]
     return (
         moves.join(F.broadcast(model), ["age_band", "length_band"], "left")
-        .withColumn("overall", overall)
+        .join(F.broadcast(by_age), "age_band", "left")
+        .withColumn("usual", F.coalesce("usual", "usual_at_age"))
         .withColumn("worst", worst)
         .where(F.col("worst.severity") >= threshold)
         .groupBy("post_id")
@@ -91,15 +95,20 @@ def _band(hours: Column) -> Column:
     return F.floor(F.log2(1 + F.greatest(hours * 60, F.lit(0))))
 
 
-def _noise(before: str, after: str) -> Column:
-    """The variance that chance alone gives the logarithm of the smaller count."""
-    return F.exp(-log_size(F.least(before, after)))
+def _unit(count: str) -> Column:
+    """How far one more vote or comment moves a count on the log scale."""
+    return F.exp(-log_size(count))
 
 
-def _deviation(move: str, usual: Column, noise: Column) -> Column:
-    low, middle, high = (usual[move][index] for index in range(len(_QUANTILES)))
+def _noise(move: str, before: str) -> Column:
+    """The variance of a move by chance: from counting the usual growth, and from rounding to whole numbers."""
+    return (F.abs(F.col("usual")[move][1]) + _unit(before)) * _unit(before)
+
+
+def _rise(move: str, noise: Column) -> Column:
+    low, middle, high = (F.col("usual")[move][index] for index in range(len(_QUANTILES)))
     return (F.col(move) - middle) / F.sqrt(F.pow((high - low) / 2, 2) + noise + _LEAST_SPREAD**2)
 
 
 def _fall(move: str, before: str) -> Column:
-    return -F.col(move) / F.sqrt(F.exp(-log_size(before)) + _LEAST_SPREAD**2)
+    return -F.col(move) / F.hypot(_unit(before), F.lit(_LEAST_SPREAD))

@@ -1,30 +1,117 @@
-"""Topics of titles, found without looking at flairs."""
+"""Topics of titles, found without looking at flairs.
+
+A title is short and has one subject, so the model is a mixture of unigrams (Nigam et al., 2000), fitted by
+expectation maximisation. Each topic is blended with the overall word frequencies, which takes the place of a list of
+stop words. Every iteration reads all titles, and only the table of words by topics leaves the executors.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import LDA
+import sys
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from varve.functions.text import decode_entities, distinct_words
 from varve.functions.times import utc_week
 from varve.storage.paths import SharedPath
-from varve.storage.scratch import Kept, keep
+from varve.storage.scratch import keep
+
+# The task-side functions travel with their tasks, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 VOCABULARY_SIZE = 20_000
-MIN_POSTS_PER_WORD = 3
+MIN_TITLES_PER_WORD = 3
+MAX_WORD_LENGTH = 64
+BACKGROUND_SHARE = 0.5
 KEYWORDS = 8
 _SEED = 7
-_ITERATIONS = 20
 
 
-def with_topics(posts: DataFrame, scratch: SharedPath, topics: int = 12) -> DataFrame:
-    """Add each post's main ``topic`` by latent Dirichlet allocation, and the topic's ``keywords``."""
-    titles = keep(posts.withColumn("words", distinct_words(decode_entities("title"))).drop("title"), scratch)
-    return titles.rows
+def with_topics(posts: DataFrame, scratch: SharedPath, topics: int = 12, iterations: int = 12) -> DataFrame:
+    """Replace each title by its ``topic`` and the topic's ``keywords``; null if it has no word of the vocabulary."""
+    words = F.coalesce(distinct_words(decode_entities("title")), F.array())
+    tokenised = keep(posts.withColumn("words", words).drop("title"), scratch).rows
+    vocabulary = _vocabulary(tokenised)
+    if not vocabulary:
+        nothing = {"topic": F.lit(None).cast("int"), "keywords": F.lit(None).cast("string")}
+        return tokenised.drop("words").withColumns(nothing)
+    numbered = CountVectorizerModel.from_vocabulary(list(vocabulary), "words", "vector").transform(tokenised)
+    titles = keep(numbered.withColumn("words", F.unwrap_udt("vector")["indices"]).drop("vector"), scratch).rows
+
+    background = _shares(np.array(list(vocabulary.values()), dtype=float)[:, None])
+    model = _shares(background * np.random.default_rng(_SEED).gamma(20, size=(len(vocabulary), topics)))
+    for _ in range(iterations):
+        model = _shares(_expected_counts(titles, _log_odds(model, background)))
+
+    weights, spelled = _log_odds(model, background), np.array(list(vocabulary))
+    keywords = [" ".join(spelled[np.argsort(-evidence)[:KEYWORDS]]) for evidence in (model * weights).T]
+
+    @F.arrow_udf("int")
+    def likeliest(word_lists: pa.Array) -> pa.Array:
+        wordless = pc.list_value_length(word_lists).to_numpy() == 0
+        return pa.array(_memberships(word_lists, weights).argmax(axis=1), pa.int32(), mask=wordless)
+
+    assigned = titles.withColumn("topic", likeliest("words")).drop("words")
+    return assigned.withColumn("keywords", F.get(F.lit(keywords), "topic"))
 
 
 def weekly_volumes(assigned: DataFrame) -> DataFrame:
-    return assigned
+    """Per topic and week: its posts, their share of the week, and how they spread over flairs."""
+    most_used_first = F.when(F.col("flair").isNotNull(), F.struct(-F.col("count"), "flair"))
+    return (
+        assigned.groupBy("topic", "keywords", utc_week("created_utc").alias("week_start"), "flair")
+        .count()
+        .groupBy("topic", "keywords", "week_start")
+        .agg(
+            F.sum("count").alias("posts"),
+            F.count("flair").alias("flairs"),
+            F.min(most_used_first)["flair"].alias("top_flair"),
+        )
+        .withColumn("share_of_week", F.col("posts") / F.sum("posts").over(Window.partitionBy("week_start")))
+    )
+
+
+def _vocabulary(tokenised: DataFrame) -> dict[str, int]:
+    counts = tokenised.select(F.explode("words").alias("word")).groupBy("word").count()
+    usable = counts.where((F.col("count") >= MIN_TITLES_PER_WORD) & (F.length("word") <= MAX_WORD_LENGTH))
+    return dict(usable.orderBy(F.desc("count"), "word").limit(VOCABULARY_SIZE).collect())
+
+
+def _expected_counts(titles: DataFrame, weights: np.ndarray) -> np.ndarray:
+    """How often each word occurs in each topic, a title counting for a topic as much as it belongs to it."""
+    size, names = len(weights), [f"topic_{topic}" for topic in range(weights.shape[1])]
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros((len(names), size))
+        for batch in batches:
+            words = batch["words"].flatten().to_numpy()
+            memberships = _memberships(batch["words"], weights)[pc.list_parent_indices(batch["words"]).to_numpy()]
+            counts += [np.bincount(words, share, size) for share in memberships.T]
+        yield pa.record_batch({"word": np.arange(size), **dict(zip(names, counts, strict=True))})
+
+    tallies = titles.select("words").mapInArrow(tally, ", ".join(["word bigint", *(f"{name} double" for name in names)]))
+    totals = tallies.groupBy("word").sum(*names).toArrow().sort_by("word")
+    return np.column_stack(totals.columns[1:])
+
+
+def _memberships(word_lists: pa.ListArray, weights: np.ndarray) -> np.ndarray:
+    """For each title, the probability of each topic."""
+    words, title = word_lists.flatten().to_numpy(), pc.list_parent_indices(word_lists).to_numpy()
+    evidence = np.column_stack([np.bincount(title, weight[words], len(word_lists)) for weight in weights.T])
+    likelihood = np.exp(evidence - evidence.max(axis=1, keepdims=True))
+    return likelihood / likelihood.sum(axis=1, keepdims=True)
+
+
+def _log_odds(model: np.ndarray, background: np.ndarray) -> np.ndarray:
+    return np.log((1 - BACKGROUND_SHARE) * model / background + BACKGROUND_SHARE)
+
+
+def _shares(counts: np.ndarray) -> np.ndarray:
+    return counts / np.maximum(counts.sum(axis=0), np.finfo(float).tiny)

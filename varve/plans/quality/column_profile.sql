@@ -8,8 +8,10 @@ WITH cells AS (
     UNION ALL SELECT 'upvote_ratio', upvote_ratio::VARCHAR, NULL, CASE WHEN isfinite(upvote_ratio) THEN upvote_ratio END FROM post_extracts
     UNION ALL SELECT 'extracted_time', extracted_time::VARCHAR, NULL, NULL FROM post_extracts
 )
-SELECT column_name, count(*) AS row_count, count(*) - count(value) AS null_count, count(DISTINCT value) AS distinct_count,
-    max(alike) AS top_count, min(size)::INTEGER AS min_length, max(size)::INTEGER AS max_length,
+SELECT column_name, count(alike) AS row_count, count(alike) - count(value) AS null_count,
+    count(DISTINCT value) AS distinct_count, coalesce(max(alike), 0) AS top_count,
+    min(size)::INTEGER AS min_length, max(size)::INTEGER AS max_length,
     min(number) AS min_value, max(number) AS max_value, avg(number) AS mean_value
-FROM (SELECT *, count(value) OVER (PARTITION BY column_name, value) AS alike FROM cells)
+FROM (DESCRIBE SELECT * EXCLUDE (line_id, batch_no, load_time) FROM post_extracts)
+LEFT JOIN (SELECT *, count(value) OVER (PARTITION BY column_name, value) AS alike FROM cells) USING (column_name)
 GROUP BY column_name

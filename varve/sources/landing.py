@@ -12,8 +12,8 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from varve.functions.columns import Schema, as_column, ddl, sum_or_zero
-from varve.functions.csv_text import BYTE_ORDER_MARK
+from varve.functions.columns import Schema, any_of, as_column, ddl, sum_or_zero
+from varve.functions.csv_text import BYTE_ORDER_MARK, csv_fields
 from varve.functions.parsing import parse_field
 from varve.functions.text import empty_as_null
 from varve.storage.paths import SharedPath
@@ -111,7 +111,7 @@ def _landing_path() -> Column:
     """The drop's own path, made unique by its id and unable to leave the folder or to hide from Spark."""
     plain = F.regexp_replace("file_path", r"[^A-Za-z0-9._/-]", "-")
     short = F.regexp_replace(plain, r"(?<![^/])[^/]+([^/]{200})", "$1")
-    visible = F.regexp_replace(short, r"(?<![^/])[._]", "-")
+    visible = F.regexp_replace(short, r"(?<![^/])[._]", "-$0")
     return F.regexp_replace(visible, r"\A(.*/)?", F.concat(F.lit("$1drop"), F.col("drop_id"), F.lit("-")))
 
 
@@ -120,20 +120,20 @@ def _as_text(schema: Schema) -> str:
 
 
 def _typed(fields: DataFrame, schema: Schema) -> DataFrame:
-    names = list(schema)
-    last_filled = F.coalesce(*(F.when(as_column(name).isNotNull(), name) for name in reversed(names)))
-    ragged, ends_in_quote = F.col(_RAGGED).isNotNull(), F.col(_RAGGED).rlike(r'",*\z')
+    """Type the fields, after taking off the carriage return that a CRLF line end leaves on a record's last one.
 
-    def without_line_end(name: str) -> Column:
-        field = as_column(name)
-        cut_off_here = ragged & (F.col("_last_filled") == name) & (~ends_in_quote | (field == "\r"))
-        has_line_end = field.endswith("\r") & (F.lit(name == names[-1]) | cut_off_here)
-        return F.when(has_line_end, empty_as_null(F.left(field, F.length(field) - 1))).otherwise(field)
-
-    empty_line = ragged & (as_column(names[0]) == "\r") & (F.col("_last_filled") == names[0]) & ~ends_in_quote
+    For a record of the wrong width Spark also gives its text, which has no line end and is split again.
+    """
+    texts, ragged = [as_column(name) for name in schema], F.col(_RAGGED)
+    is_empty_line = any_of([(ragged == "") & (F.coalesce(*texts) == "\r")])
+    texts[-1] = F.regexp_replace(texts[-1], r"\r\z", "")
+    exact = [
+        empty_as_null(F.when(ragged.isNull(), text).otherwise(F.get(ragged, place))).alias(name)
+        for place, (name, text) in enumerate(zip(schema, texts, strict=True))
+    ]
     return (
-        fields.withColumn("_last_filled", last_filled)
-        .where(~empty_line.eqNullSafe(True))
-        .select(*(without_line_end(name).alias(name) for name in names))
+        fields.where(~is_empty_line)
+        .withColumn(_RAGGED, csv_fields(ragged))
+        .select(*exact)
         .select(*(parse_field(name, data_type).alias(name) for name, data_type in schema.items()))
     )
