@@ -10,8 +10,10 @@ from pyspark.sql import SparkSession
 
 from tests import odd_tables
 from varve.operators.joins import BROADCAST_LIMIT_SETTING
-from varve.session import default_settings
-from varve.storage.paths import SharedPath
+from varve.runtime.paths import SharedPath
+from varve.runtime.session import default_settings
+
+NO_BROADCASTS = {BROADCAST_LIMIT_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 @pytest.fixture(scope="session")
@@ -51,5 +53,5 @@ def table_folders(tmp_path_factory):
 @pytest.fixture
 def without_broadcasts(spark):
     """Take the paths that large data would take."""
-    with default_settings(spark, {BROADCAST_LIMIT_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with default_settings(spark, NO_BROADCASTS):
         yield

@@ -22,7 +22,8 @@ from varve.quality.rules import BETWEEN, COLUMNS_MATCH, IN_SET, NOT_NULL, TIME_F
 START = datetime(2026, 3, 6, tzinfo=UTC)
 INT_MAX = 2**31 - 1
 POST_IDS = ["hot"] * 12 + [f"p{number}" for number in range(24)] + ["P1", "p1 ", "", "\U0001f600"]
-TEXTS = [None, "", " ", "plain words", "Plain WORDS 7", 'a "b", c', "two\nlines", "cr\r\nlf", "end\r", "back\\", "caf\u00e9 &amp;"]
+TEXTS = [None, "", " ", "plain words", "Plain WORDS 7"]
+TEXTS += ['a "b", c', "two\nlines", "cr\r\nlf", "end\r", "back\\", "caf\u00e9 &amp;"]
 AUTHORS = [None, "[deleted]", "", "ann", "Ann", "bo", "cy", "di", "ed", "\uff5e", "\U0001f600"]
 FLAIRS = [None, "", "News", "news", "News ", "Caf\u00e9", "Cafe\u0301"]
 DOMAINS = [None, "", "self.x", *(f"{letter}.example" for letter in "abcdefA")]
@@ -160,11 +161,12 @@ def _csv_line(fields: list) -> str:
 
 
 def _drops(random: Random) -> list[dict]:
-    paths = ["a.csv", "a.csv", "x/y/z.csv", "../up.csv", "/abs/_hidden/.b.csv", "k=v/[1] %20:*.csv", ".csv", "a.CSV", "a.csv.tmp"]
+    paths = ["a.csv", "a.csv", "x/y/z.csv", "../up.csv"]
+    paths += ["/abs/_hidden/.b.csv", "k=v/[1] %20:*.csv", ".csv", "a.CSV", "a.csv.tmp"]
     contents = ["", "\ufeff", "\n\n", *(_csv_content(random) for _ in range(45))]
     return [
         {"drop_id": number, "file_path": random.choice(paths), "landed_at": _time(random) or START, "content": content}
-        for number, content in enumerate(contents, -2)
+        for number, content in enumerate(contents + contents[:12] + contents[6:9], -2)
     ]
 
 
@@ -190,7 +192,8 @@ def _listing(random: Random) -> str:
 
 def _fetches(random: Random) -> list[dict]:
     good = '{"data": {"children": [{"data": {"id": "hot", "title": "t", "created_utc": 1}}]}}'
-    broken = [None, "", "null", "[]", "<html>", good[:-2], good + " x", good + "]", good + "," + good, good.replace('"', "'")]
+    broken = [None, "", "null", "[]", "<html>"]
+    broken += [good[:-2], good + " x", good + "]", good + "," + good, good.replace('"', "'")]
     bodies = [*broken, '{"data": {"children": {}}}', f" {good}\n", *(_listing(random) for _ in range(50))]
     return [
         {
@@ -209,12 +212,15 @@ def _quarantine(random: Random) -> list[dict]:
     rows = []
     for _ in range(120):
         post = {name: value for name, value in _raw_post(random).items() if value is not None and value == value}
-        text = json.dumps({**post, "comments": random.choice([1, "many", 2**40]), "more": 1}, default=datetime.isoformat)
+        post |= {"comments": random.choice([1, "many", 2**40]), "more": 1}
+        text = json.dumps(post, default=datetime.isoformat)
+        table_name = random.choice(["raw", "Raw"])
+        reasons = "; ".join(random.choices(messages, k=random.randrange(4)))
         rows.append(
             {
-                "table_name": random.choice(["raw", "Raw"]),
+                "table_name": table_name,
                 "batch_id": "0",
-                "violated_rules": random.choice([None, *["; ".join(random.choices(messages, k=random.randrange(4)))] * 5]),
+                "violated_rules": random.choice([None, *[reasons] * 5]),
                 "raw_data": random.choice([text] * 8 + [None, text[:-1], text + "}", f"[{text}]"]),
                 "ingestion_time": _time(random),
             }
@@ -223,12 +229,13 @@ def _quarantine(random: Random) -> list[dict]:
 
 
 def _rules(random: Random) -> list[dict]:
+    all_columns = [*POST_COLUMNS, "line_id", "batch_no", "load_time", None]
     rules = [
         {
             "table_name": random.choice(["post_extracts"] * 4 + ["stored_posts", "post_changes", "../else where"]),
             "rule_type": random.choice([COLUMNS_MATCH, NOT_NULL, IN_SET, BETWEEN, BETWEEN, TIME_FORMAT, "be_nice"]),
             "column_name": random.choice([None, "Title", "score", "upvote_ratio", "is_self", "created_utc", "flair"]),
-            "value_set": random.choice([None, [], ["True", None, "False"], [*POST_COLUMNS, "line_id", "batch_no", "load_time", None]]),
+            "value_set": random.choice([None, [], ["True", None, "False"], all_columns]),
             "min_value": random.choice([None, 0.0, 0.5]),
             "max_value": random.choice([None, 1.0, float("inf")]),
             "time_format": random.choice([None, "%Y-%m-%d %H:%M:%S", "%Y-%m-%dT%H:%M:%S"]),

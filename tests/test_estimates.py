@@ -58,5 +58,6 @@ def test_heavy_keys(spark, tables):
 def test_heavy_keys_among_far_more_values_than_the_sketch_holds(spark):
     per_mille = F.col("id") % 1000
     key = F.when(per_mille < 5, "heavy").when(per_mille < 8, "light").otherwise(F.col("id").cast("string"))
-    (found,) = sketches.heavy_values(spark.range(1_000_000).select(key.alias("key")), ["key"], jobs.HEAVY_SHARE).collect()
+    rows = spark.range(1_000_000).select(key.alias("key"))
+    (found,) = sketches.heavy_values(rows, ["key"], jobs.HEAVY_SHARE).collect()
     assert (found.value, found.estimated_rows) == ("heavy", pytest.approx(5000, abs=1000))

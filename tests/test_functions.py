@@ -25,7 +25,8 @@ def evaluate(spark, expression, inputs, data_type="string"):
 
 def test_cleaning_equals_the_character_by_character_version(spark):
     pieces = [*"ab&;# \t\r\n\"'\\\x1c\x85\xa0\u2003\u2028\u3000\u200b\u2014\u2019\u201c\ufeff\x00"]
-    pieces += ["&amp;", "quot;", "&copy", "&nbsp;", "&#39;", "&#x1F600;", "&#8212;", "&nope;", "&#0000000065;", "&#xD800;"]
+    pieces += ["&amp;", "quot;", "&copy", "&nbsp;", "&#39;", "&#x1F600;"]
+    pieces += ["&#8212;", "&nope;", "&#0000000065;", "&#xD800;"]
     random = Random(1)
     texts = [None, "", *("".join(random.choices(pieces, k=random.randrange(12))) for _ in range(3000))]
     assert evaluate(spark, clean_text("value"), texts) == [by_hand.cleaned(text) for text in texts]
@@ -41,7 +42,8 @@ def test_words_are_letters_and_digits_in_lower_case(spark):
 
 
 @pytest.mark.parametrize(
-    "time_format", ["%Y-%m-%d %H:%M:%S", "%d/%m/%y %I:%M %p", "%a, %d %b %Y", "%B %d (%Y)", "%Y.%j", "%Y%m%dT%H", "%S.%f%%"]
+    "time_format",
+    ["%Y-%m-%d %H:%M:%S", "%d/%m/%y %I:%M %p", "%a, %d %b %Y", "%B %d (%Y)", "%Y.%j", "%Y%m%dT%H", "%S.%f%%"],
 )
 def test_time_formats_agree_with_strptime(spark, time_format):
     random, texts = Random(2), []
@@ -84,12 +86,13 @@ def test_fields_parse_strictly(spark, data_type, expected):
 
 
 def test_flags_ignore_case_and_outer_ascii_space(spark):
-    expected = {" TRUE\t": True, "y": True, "No": False, "0\n": False, "\xa0true": None, "2": None, "": None, None: None}
+    expected = {" TRUE\t": True, "y": True, "No": False, "0\n": False, **dict.fromkeys(["\xa0true", "2", "", None])}
     assert evaluate(spark, parsing.parse_flag("value"), list(expected)) == list(expected.values())
 
 
 def test_iso_times_are_utc_unless_they_say_otherwise(spark):
-    texts = ["2026-03-08", "2026-03-08T00:00", "2026-03-08T08:00+08:00", "2026-03-07T23:00:00.000-0100", "2026-03-08 00:00:00Z"]
+    texts = ["2026-03-08", "2026-03-08T00:00"]
+    texts += ["2026-03-08T08:00+08:00", "2026-03-07T23:00:00.000-0100", "2026-03-08 00:00:00Z"]
     parsed = evaluate(spark, parsing.parse_iso_instant("value"), [*texts, "2026", "now"])
     assert parsed == [datetime(2026, 3, 8, tzinfo=UTC)] * len(texts) + [None, None]
 

@@ -1,10 +1,14 @@
 """Every job that has an SQL statement returns what DuckDB returns for it."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.comparing import assert_same_as_sql
+from tests.conftest import NO_BROADCASTS
 from varve.plans.index import all_jobs
 from varve.plans.statements import plain_sql
+from varve.runtime.session import default_settings
 
 JOBS = {name: job for name, job in all_jobs().items() if plain_sql(job)}
 JOBS_WITH_A_SIZE_CHECK = [
@@ -13,21 +17,36 @@ JOBS_WITH_A_SIZE_CHECK = [
     "deleted_post_purge",
     "domain_authority",
     "link_sharing_groups",
+    "merge_into_stored",
+    "resent_drops",
     "score_at_age",
+    "silver_backfill",
     "stream_breakout_posts",
     "stream_listing_sessions",
     "stream_trending_domains",
     "table_level_quarantine",
     "upsert_guarded",
 ]
+CASES = [(name, tables, "broadcast") for name in JOBS for tables in ("small", "hostile", "empty")]
+CASES += [(name, "hostile", "shuffle") for name in JOBS_WITH_A_SIZE_CHECK]
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, table_folders):
+    """The pending result of each selected case. Small jobs leave most cores idle, so several run at once."""
 
+    def run(name, tables, joins):
+        session = spark.newSession()
+        with default_settings(session, NO_BROADCASTS if joins == "shuffle" else {}):
+            return JOBS[name](session, table_folders[tables]).toArrow()
 
-@pytest.mark.parametrize("tables", ["small", "hostile", "empty"])
-@pytest.mark.parametrize("name", JOBS)
-def test_job_matches_its_statement(spark, table_folders, name, tables):
-    assert_same_as_sql(JOBS[name](spark, table_folders[tables]), plain_sql(JOBS[name]), table_folders[tables])
+    selected = [item.callspec.params["case"] for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(4) as threads:
+        yield {case: threads.submit(run, *case) for case in selected}
+        threads.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", JOBS_WITH_A_SIZE_CHECK)
-def test_job_gives_the_same_when_nothing_may_be_broadcast(spark, table_folders, without_broadcasts, name):
-    assert_same_as_sql(JOBS[name](spark, table_folders["hostile"]), plain_sql(JOBS[name]), table_folders["hostile"])
+@pytest.mark.parametrize("case", CASES, ids="-".join)
+def test_job_matches_its_statement(results, table_folders, case):
+    name, tables, _ = case
+    assert_same_as_sql(results[case].result(), plain_sql(JOBS[name]), table_folders[tables])

@@ -5,15 +5,18 @@ from dataclasses import replace
 import pytest
 from pyspark.errors import AnalysisException, StreamingQueryException
 
-from tests.by_hand import drop_text, post
+from tests.by_hand import drop_text, frame, post
 from tests.comparing import tuples
 from varve import cli
 from varve.installation import Installation
 from varve.lakehouse import Lakehouse
 from varve.plans.loads.drills import stop_after_first_write
-from varve.posts import POST_SCHEMA, POSTS
+from varve.posts import POST_SCHEMA, POSTS, ROW_RULES
+from varve.quality.rules import NOT_NULL, Suite
+from varve.quality.suites import RULE_SCHEMA
+from varve.runtime import paths
 from varve.sources.landing import stream_drops
-from varve.storage import paths
+from varve.streaming.clean import cleaned
 from varve.streaming.runner import catch_up, running, supervise
 
 
@@ -110,7 +113,10 @@ def test_a_failure_of_one_running_layer_reaches_the_caller(spark, lakehouse, sou
     land("1.csv", post("a"))
     raw, clean, star = lakehouse.layers(source)
     broken = [raw, replace(clean, sink=lambda *_: 1 / 0), star]
-    with pytest.raises(StreamingQueryException, match="ZeroDivisionError"), running(broken, "200 milliseconds") as queries:
+    with (
+        pytest.raises(StreamingQueryException, match="ZeroDivisionError"),
+        running(broken, "200 milliseconds") as queries,
+    ):
         supervise(queries)
     assert not spark.streams.active
 
@@ -161,3 +167,62 @@ def test_the_command_line_runs_the_schedule(spark, table_folders, tmp_path, caps
     assert spark.table("by_cli.fact").count() == spark.table("by_cli.raw").select("post_id").distinct().count() > 0
     cli.main(["job", "commit_history", table_folders["small"]], spark)
     assert "live_posts" in capsys.readouterr().out
+
+
+def test_a_new_column_and_a_new_dimension_reach_a_running_lakehouse(spark, folder, source, land):
+    land("1.csv", post("old", url="https://a.example"))
+    Installation(folder / "base", "growing", POSTS).set_up().run(source)
+    grown = replace(
+        POSTS,
+        source_schema={**POST_SCHEMA, "awards": "int"},
+        fact_columns=[*POSTS.fact_columns, "awards"],
+        dimensions={**POSTS.dimensions, "dim_urls": "url"},
+    )
+    installation = Installation(folder / "base", "growing", grown)
+    lakehouse = installation.open()
+    lakehouse.suites.save("posts_raw_suite", Suite(ROW_RULES))
+    header, record = drop_text([post("new", url="https://b.example")]).splitlines()
+    (folder / "landing" / "2.csv").write_text(f"{header},awards\n{record},3\n")
+    lakehouse.run(stream_drops(folder / "landing", grown.source_schema))
+    installation.set_up()
+    assert tuples(spark.table("growing.fact"), "post_id", "awards") == [("new", 3), ("old", None)]
+    assert tuples(spark.table("growing.dim_urls"), "url") == [("https://a.example",), ("https://b.example",)]
+
+
+def test_a_star_begins_with_the_posts_that_were_loaded_in_bulk(spark, lakehouse, source, land):
+    lakehouse.clean.load(cleaned(frame(spark, POSTS.raw_schema, [post("stored"), post("seen")]), POSTS))
+    land("1.csv", post("seen", 2, at=1, author="bo"))
+    lakehouse.run(source)
+    assert tuples(lakehouse.fact.table.rows(), "post_id", "score") == [("seen", 2), ("stored", 1)]
+    assert tuples(lakehouse.tables["dim_authors"].rows(), "author") == [("ann",), ("bo",)]
+
+
+@pytest.mark.parametrize(("mirror", "left_behind"), [(False, [("a", "unequal"), ("b", "surplus")]), (True, [])])
+def test_only_a_mirror_follows_a_rollback(folder, source, land, mirror, left_behind):
+    lakehouse = Lakehouse(folder / "lake", replace(POSTS, mirror=mirror, dimensions={}))
+    for run, posts in enumerate([[post("a")], [post("a", 2, at=1), post("b")]]):
+        land(f"{run}.csv", *posts)
+        lakehouse.run(source)
+    lakehouse.clean.restore(0)
+    lakehouse.star_layer().drain()
+    assert tuples(lakehouse.audit(), "post_id", "difference") == left_behind
+
+
+def test_the_command_line_releases_rows_under_new_rules(spark, folder, land, capsys):
+    def run(command, *arguments):
+        cli.main([command, str(folder / "base"), *map(str, arguments), "--database", "upkeep"], spark)
+        return capsys.readouterr().out
+
+    land("1.csv", post("fine"), post("pardoned", upvote_ratio=1.5))
+    run("load", folder / "landing")
+    rule = {"rule_id": 1, "table_name": "posts_raw", "rule_type": NOT_NULL, "column_name": "post_id"}
+    declared = frame(spark, {"rule_id": "bigint", "table_name": "string", **RULE_SCHEMA}, [rule])
+    declared.write.parquet(str(folder / "rules"))
+    assert NOT_NULL in run("rules", folder / "rules")
+    run("release")
+    run("load", folder / "landing")
+    assert tuples(spark.table("upkeep.fact"), "post_id") == [("fine",), ("pardoned",)]
+    assert spark.table("upkeep.quarantine").isEmpty()
+    assert "restored by version 2" in run("restore", 0)
+    assert "surplus" in run("audit")
+    assert "can be deleted" in run("status")

@@ -9,16 +9,18 @@ from pyspark.sql import functions as F
 
 from tests.by_hand import FEED_SCHEMA, frame
 from tests.comparing import assert_same_rows, records, run_sql
+from varve.operators.changes import VERSION
 from varve.plans.live import jobs
 from varve.plans.loads import jobs as loads
 from varve.plans.loads.drills import stop_after_first_write
-from varve.plans.replays import replay_sightings
+from varve.plans.replays import drain_in_two_runs, replay_sightings
 from varve.plans.statements import plain_sql
 from varve.posts import POSTS
 from varve.sources.exports import read_export
-from varve.storage.versioned import VERSION, Origin
+from varve.storage.versioned import Origin
 from varve.streaming import feed, sightings
-from varve.streaming.live import LiveTable
+from varve.streaming.arrivals import new_rows
+from varve.streaming.live import LiveTable, accumulated
 from varve.streaming.star import Fact, star_stream
 
 
@@ -83,9 +85,27 @@ def test_a_crash_neither_repeats_nor_loses_an_appended_row(folder, table_folders
 
 def test_an_old_version_does_not_revive_a_deleted_post_after_compaction(spark, folder):
     mirror = Fact(folder, POSTS, mirror=True)
-    changes = [{"post_id": "a", "_change_type": change, VERSION: version} for version, change in enumerate(["insert", "delete"])]
+    changes = [
+        {"post_id": "a", "_change_type": change, VERSION: version}
+        for version, change in enumerate(["insert", "delete"])
+    ]
     both = frame(spark, FEED_SCHEMA, changes)
     mirror.apply(both, Origin("stream", 0))
     mirror.table.compact(0)
     mirror.apply(both.where(F.col(VERSION) == 0), Origin("stream", 1))
     assert mirror.table.rows().isEmpty()
+
+
+def test_a_micro_batch_of_totals_is_evaluated_once(spark, folder, table_folders):
+    evaluations = spark.sparkContext.accumulator(0)
+
+    @F.udf("bigint")
+    def one(_):
+        evaluations.add(1)
+        return 1
+
+    history = replay_sightings(table_folders["hostile"], folder)
+    lines = new_rows(history.table.stream().select("line_id", "flair"))
+    live = accumulated(folder / "live", lines.select("flair", one("line_id").alias("lines")), {"lines": F.sum("lines")})
+    drain_in_two_runs(history, live.stream)
+    assert evaluations.value == live.table.rows().agg(F.sum("lines")).first()[0] > 0

@@ -22,7 +22,8 @@ def test_flairs_are_predicted_far_better_than_by_the_usual_flair(spark, table_fo
     (usual,), _ = Counter(tuples(known, "flair")).most_common(1)[0]
     first, second = (tuples(jobs.flair_classifier(spark, table_folders["medium"])) for _ in range(2))
     assert first == second and len(first) == posts.count() - known.count()
-    assert np.mean([(flair == predicted) - (flair == usual) for _, flair, predicted in first if flair is not None]) > 0.4
+    gains = [(flair == predicted) - (flair == usual) for _, flair, predicted in first if flair is not None]
+    assert np.mean(gains) > 0.4
 
 
 def test_forecasts_beat_assuming_no_growth(spark, table_folders):
@@ -80,7 +81,9 @@ def test_planted_anomalies_are_flagged_and_ordinary_posts_are_not(spark):
 
 
 @pytest.mark.parametrize("tables", ["hostile", "empty"])
-@pytest.mark.parametrize("job", [jobs.flair_classifier, jobs.score_forecast, jobs.author_segments, jobs.engagement_anomalies])
+@pytest.mark.parametrize(
+    "job", [jobs.flair_classifier, jobs.score_forecast, jobs.author_segments, jobs.engagement_anomalies]
+)
 def test_models_give_one_row_per_key_on_odd_tables(spark, table_folders, job, tables):
     rows = tuples(job(spark, table_folders[tables]))
     assert len({row[0] for row in rows}) == len(rows)

@@ -5,20 +5,22 @@ from collections import defaultdict
 from random import Random
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.by_hand import differs
 from tests.comparing import tuples
 from varve.operators import graphs
 from varve.operators.backfill import merge_history
+from varve.operators.compare import differences
 from varve.operators.joins import LookupJoin
 from varve.operators.quantiles import median, percentile, with_neighbour_counts
-from varve.operators.running import with_running
-from varve.session import default_settings
+from varve.operators.running import minutes_of_hot_keys, with_previous, with_running
+from varve.runtime.session import default_settings
 
 
 @pytest.mark.parametrize("stretch_rows", [1, 2, 5, 37, 100_000])
-def test_history_merges_alike_however_it_is_cut(spark, stretch_rows):
+def test_history_merges_alike_however_it_is_cut(spark, folder, stretch_rows):
     random = Random(stretch_rows)
     metrics = [[None, 1, 1, 1, 2], [None, 1, 1, 1, 2], [None, 0.5, float("nan"), float("nan")]]
     rows = [
@@ -30,7 +32,7 @@ def test_history_merges_alike_however_it_is_cut(spark, stretch_rows):
         if key not in expected or differs(expected[key][2], values):
             expected[key] = (line, expected[key][1] + 1 if key in expected else 0, values)
     history = spark.createDataFrame(rows + rows[:300], "k string, t int, line long, a int, b int, c double")
-    merged = merge_history(history, "k", "t", "line", ["a", "b", "c"], stretch_rows)
+    merged = merge_history(history, "k", "t", "line", ["a", "b", "c"], folder, stretch_rows)
     assert tuples(merged, "k", "line", "updates") == sorted((key, *state[:2]) for key, state in expected.items())
 
 
@@ -56,7 +58,8 @@ def test_running_aggregates_cross_slices(spark):
 def test_order_statistics_are_exact(spark):
     random = Random(1)
     groups = {size: random.choices([-(2**31), -1, 0, 3, 70_000, 2**31 - 1], k=size) for size in range(1, 31)}
-    rows = spark.createDataFrame([(size, v) for size, values in groups.items() for v in [*values, None]], "g int, v int")
+    pairs = [(size, value) for size, values in groups.items() for value in [*values, None]]
+    rows = spark.createDataFrame(pairs, "g int, v int")
     histogram = with_neighbour_counts(rows.groupBy("g", "v").count(), ["g"], "v", "count")
     assert tuples(histogram.groupBy("g").agg(median("v"), percentile("v", 90))) == [
         (size, statistics.median(values), sorted(values)[(9 * size - 1) // 10]) for size, values in groups.items()
@@ -65,7 +68,7 @@ def test_order_statistics_are_exact(spark):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_equals_a_plain_one(spark, without_broadcasts, how):
-    rows = spark.range(6000).select("id", F.when(F.col("id") % 3 == 0, 0).when(F.col("id") > 99, F.col("id")).alias("key"))
+    rows = spark.range(6000).selectExpr("id", "CASE WHEN id % 3 = 0 THEN 0 WHEN id > 99 THEN id END AS key")
     lookup = spark.range(0, 6000, 2).select(F.col("id").alias("key"), (-F.col("id")).alias("value"))
     assert tuples(LookupJoin.plan(rows, "key", 1)(rows, lookup, how)) == tuples(rows.join(lookup, "key", how))
 
@@ -89,6 +92,38 @@ def test_long_chains_reach_their_root_and_loops_have_none(spark, folder):
 def test_components_of_a_path_a_star_and_a_pair(spark, folder):
     edges = [(n, n + 1) for n in range(150)] + [(200, n) for n in range(201, 300)] + [(400, 401), (500, 500)]
     members = defaultdict(set)
-    for node, component in tuples(graphs.connected_components(spark.createDataFrame(edges, "node int, other int"), folder)):
+    labels = graphs.connected_components(spark.createDataFrame(edges, "node int, other int"), folder)
+    for node, component in tuples(labels):
         members[component].add(node)
     assert sorted(members.values(), key=min) == [set(range(151)), set(range(200, 300)), {400, 401}]
+
+
+def test_components_that_span_many_tasks(spark, folder, without_broadcasts):
+    random = Random(1)
+    edges = [(random.choice([0, *random.sample(range(900), 2)]), random.randrange(900)) for _ in range(600)]
+    expected = {}
+    for node, other in edges:
+        joined = frozenset({node, other, *expected.get(node, ()), *expected.get(other, ())})
+        expected |= dict.fromkeys(joined, joined)
+    with default_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        labels = graphs.connected_components(spark.createDataFrame(edges, "node int, other int"), folder)
+    found = {frozenset(nodes) for _, nodes in labels.groupBy("component").agg(F.collect_list("node")).collect()}
+    assert found == {group for group in expected.values() if len(group) > 1}
+
+
+def test_previous_rows_are_found_for_hot_and_other_keys_alike(spark):
+    rows = spark.range(30_000).selectExpr("if(id % 3 = 0, -1, id % 5000) AS key", "timestamp_seconds(id) AS time", "id")
+    slices = minutes_of_hot_keys(rows, "key", "time")
+    assert rows.groupBy("key", slices).count().agg(F.max("count")).first()[0] == 20
+    assert rows.where(slices.isNull()).count() > 15_000
+    plain = rows.withColumn("previous", F.lag("id").over(Window.partitionBy("key").orderBy("time")))
+    paired = with_previous(rows, ["key"], ["time"], slices, ["id"]).withColumn("previous", F.col("previous.id"))
+    assert tuples(paired) == tuples(plain)
+
+
+def test_differences_name_the_keys_and_columns(spark):
+    schema, same = "key int, a double, b string", [(1, float("nan"), None), (2, None, None)]
+    expected = spark.createDataFrame([*same, (3, 1.0, None), (4, None, None)], schema)
+    actual = spark.createDataFrame([*same, (3, 2.0, ""), (5, None, None)], schema)
+    found = tuples(differences(expected, actual, ["key"]))
+    assert found == [(3, "unequal", "a,b"), (4, "missing", None), (5, "surplus", None)]

@@ -13,10 +13,12 @@ from tests.comparing import assert_same_rows, records, tuples
 from varve.lakehouse import Lakehouse
 from varve.plans.quality import jobs
 from varve.posts import POST_SCHEMA, POSTS, ROW_RULES
+from varve.quality.files import gate_files
 from varve.quality.gate import TABLE_LEVEL_ERROR
 from varve.quality.quarantine import release_passing
 from varve.quality.rules import BETWEEN, COLUMNS_MATCH, IN_SET, NOT_NULL, TIME_FORMAT, Rule, Suite, UnusableRule
 from varve.quality.suites import SuiteStore, rule_from_row
+from varve.sources.exports import read_export
 from varve.storage.versioned import Origin
 
 FIRST_BATCH = Origin("stream", 0)
@@ -52,7 +54,8 @@ def test_a_batch_is_split_once(gate, mixed_batch):
 
 
 @pytest.mark.parametrize(
-    ("with_bad_row", "strict", "appended", "table_errors"), [(False, False, 0, 1), (True, False, 1, 0), (True, True, 0, 1)]
+    ("with_bad_row", "strict", "appended", "table_errors"),
+    [(False, False, 0, 1), (True, False, 1, 0), (True, True, 0, 1)],
 )
 def test_wrong_columns(gate, mixed_batch, with_bad_row, strict, appended, table_errors):
     batch = mixed_batch if with_bad_row else mixed_batch.where("post_id = 'good'")
@@ -77,7 +80,7 @@ def test_failing_open_is_recorded_and_not_undone_by_a_retry(gate, folder, mixed_
 def test_a_half_written_batch_is_completed_and_never_admitted_whole(gate, folder, mixed_batch, monkeypatch):
     lenient = replace(gate, on_error="append")
     with monkeypatch.context() as patched, pytest.raises(ZeroDivisionError):
-        patched.setattr(gate.accepted, "append", lambda *_: 1 / 0)
+        patched.setattr(gate.accepted, "commit", lambda *_: 1 / 0)
         lenient(mixed_batch, FIRST_BATCH)
     with pytest.raises(FileNotFoundError):
         replace(lenient, suites=SuiteStore(folder / "nowhere"))(mixed_batch, FIRST_BATCH)
@@ -108,13 +111,15 @@ def test_quarantine_records_name_every_broken_rule_and_parse_back(spark, table_f
     expected = []
     for row in pq.read_table(f"{table_folders[tables]}/post_extracts.parquet").to_pylist():
         if reasons := [rule.message for rule in ROW_RULES if breaks(rule, row[rule.column_name])]:
-            heading = {"line_id": row["line_id"], "batch_id": str(row["batch_no"]), "violated_rules": "; ".join(reasons)}
+            heading = {"line_id": row["line_id"], "batch_id": str(row["batch_no"])}
+            heading["violated_rules"] = "; ".join(reasons)
             expected.append({**heading, **{name: row[name] for name in POSTS.raw_schema}})
     read = {"timestamp": datetime.fromisoformat, "double": float, "int": int, "string": str}
     actual = []
     for record in records(jobs.quarantine_rows(spark, table_folders[tables]).drop("table_name")):
         held = json.loads(record.pop("raw_data"))
-        actual.append(record | {name: read[kind](held[name]) if name in held else None for name, kind in POSTS.raw_schema.items()})
+        values = {name: read[kind](held[name]) if name in held else None for name, kind in POSTS.raw_schema.items()}
+        actual.append(record | values)
     assert_same_rows(actual, expected)
 
 
@@ -141,5 +146,43 @@ def test_the_rule_report_equals_checking_row_by_row(spark, table_folders, tables
 
     declared = pq.read_table(f"{table_folders[tables]}/quality_rules.parquet").to_pylist()
     assert tuples(jobs.rule_suite_report(spark, table_folders[tables])) == sorted(
-        (row["rule_id"], row["table_name"], *outcome(rule_from_row(row), data.get(row["table_name"]))) for row in declared
+        (row["rule_id"], row["table_name"], *outcome(rule_from_row(row), data.get(row["table_name"])))
+        for row in declared
     )
+
+
+def test_a_column_of_the_wrong_type_never_reaches_the_raw_table(gate, mixed_batch):
+    with pytest.raises(ValueError, match="score"):
+        gate(mixed_batch.withColumn("score", F.lit("many")), FIRST_BATCH)
+    assert gate.accepted.latest_version() is None
+
+
+@pytest.mark.parametrize("strict", [False, True])
+def test_files_end_where_their_verdicts_say(spark, gate, folder, table_folders, strict):
+    drops = read_export(spark, table_folders["hostile"], "csv_drops")
+    verdicts = records(gate_files(drops, replace(gate, strict_columns=strict), folder))
+    refused = {str(file["drop_id"]): file["quarantined"] for file in verdicts if file["quarantined"]}
+    assert dict(tuples(gate.quarantine.rows().groupBy("batch_id").count())) == refused
+    assert gate.accepted.rows().count() == sum(file["appended"] for file in verdicts)
+    assert any(file["appended"] and not file["columns_match"] for file in verdicts) != strict
+
+
+def test_suggestions_include_the_hand_written_rules_and_hold_for_later_batches(spark, table_folders):
+    suggested = records(jobs.rule_suggestions(spark, table_folders["medium"]))
+    drafted, written = (
+        {replace(rule, value_set=frozenset(rule.value_set or ())) for rule in rules}
+        for rules in (map(rule_from_row, suggested), POSTS.suite.rules)
+    )
+    assert written <= drafted
+    later = pq.read_table(f"{table_folders['medium']}/post_extracts.parquet", filters=[("batch_no", ">=", 5)])
+    for row in (row for row in suggested if row["column_name"]):
+        failing = sum(breaks(rule_from_row(row), value) for value in later[row["column_name"]].to_pylist())
+        assert (row["rows_checked"], row["failing_rows"]) == (later.num_rows, failing)
+        assert failing < 0.05 * later.num_rows
+
+
+@pytest.mark.parametrize("tables", ["hostile", "empty"])
+def test_no_rule_is_suggested_that_the_rows_do_not_bear_out(spark, table_folders, tables):
+    suggested = tuples(jobs.rule_suggestions(spark, table_folders[tables]), "rule_type", "column_name")
+    assert (COLUMNS_MATCH, None) in suggested
+    assert not {(NOT_NULL, "title"), (TIME_FORMAT, "created_utc"), (BETWEEN, "score")} & set(suggested)

@@ -66,7 +66,8 @@ def test_a_rerun_leaves_one_copy_and_unusable_fetches_are_reported(spark, folder
     for _ in range(2):
         convert_listings(fetches, folder, "monday")
     assert read_drops(folder, POST_SCHEMA).count() == sum(yields.values())
-    assert tuples(unusable_fetches(folder).rows(), "fetch_id") == sorted((fetch,) for fetch in yields if not yields[fetch])
+    reported = tuples(unusable_fetches(folder).rows(), "fetch_id")
+    assert reported == sorted((fetch,) for fetch in yields if not yields[fetch])
 
 
 def test_every_written_file_has_the_mark_and_the_header(spark, folder, tmp_path):
@@ -89,8 +90,8 @@ def test_the_loader_reads_large_ragged_files_like_the_csv_module(folder, line_en
     values = ["", "x", " ", '"', "\\", ",", "\r", "\n", "\r\n", "x\r", "#", "y" * 300]
     lines = [",".join(names)]
     for _ in range(30_000):
-        line = io.StringIO()
-        csv.writer(line).writerow([*random.choices(values, k=3), random.choice(["", "7"]), "more"][: random.randrange(6)])
+        line, fields = io.StringIO(), [*random.choices(values, k=3), random.choice(["", "7"]), "more"]
+        csv.writer(line).writerow(fields[: random.randrange(6)])
         lines.append(line.getvalue().removesuffix("\r\n"))
     (folder / "drop.csv").write_text(line_end.join(lines))
     parsed = [fields for fields in csv.reader(io.StringIO(line_end.join(lines), newline="")) if fields][1:]

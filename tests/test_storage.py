@@ -10,12 +10,16 @@ from pyspark.sql import functions as F
 
 from tests.by_hand import differs
 from tests.comparing import tuples
+from varve.operators.changes import VERSION
+from varve.operators.joins import BROADCAST_LIMIT_SETTING
 from varve.operators.merge import MergeRule
-from varve.storage import keyed, paths
+from varve.runtime import paths
+from varve.runtime.scratch import run_folder
+from varve.runtime.session import default_settings
+from varve.storage import keyed
 from varve.storage.keyed import KeyedTable
-from varve.storage.scratch import run_folder
 from varve.storage.upkeep import compact_by_day, purge
-from varve.storage.versioned import VERSION, Origin, VersionedTable, VersionRetired
+from varve.storage.versioned import Origin, VersionedTable, VersionRetired
 from varve.storage.warehouse import Warehouse
 
 SCHEMA = {"key": "string", "time": "int", "metric": "int"}
@@ -106,7 +110,9 @@ def test_run_folders_lie_in_the_shared_folder(spark):
 )
 def test_merge_rules(table, rows, rule, replaced):
     table.load(rows(("newer", 5, 1), ("older", 5, 1), ("same", 5, 1), ("to_null", 5, 1), ("from_null", 5, None)))
-    seen = rows(("newer", 6, 2), ("older", 4, 2), ("same", 6, 1), ("to_null", 6, None), ("from_null", 6, 1), (None, 6, 1))
+    seen = rows(
+        ("newer", 6, 2), ("older", 4, 2), ("same", 6, 1), ("to_null", 6, None), ("from_null", 6, 1), (None, 6, 1)
+    )
     assert table.merge(seen, ["time"], rule) == [1]
     assert {key for key, time, _ in tuples(table.rows()) if time != 5} == replaced
     assert table.merge(seen, ["time"], rule) == []
@@ -115,7 +121,9 @@ def test_merge_rules(table, rows, rule, replaced):
 def test_many_batches_merge_as_if_one_by_one(table, rows, monkeypatch):
     monkeypatch.setattr(keyed, "BATCHES_PER_PASS", 5)
     random = Random(1)
-    seen = [(f"k{key}", batch, random.choice([None, 1, 2])) for batch in range(12) for key in random.sample(range(20), 9)]
+    seen = [
+        (f"k{key}", batch, random.choice([None, 1, 2])) for batch in range(12) for key in random.sample(range(20), 9)
+    ]
     states, stored = {}, {}
     for key, batch, metric in seen:
         if key not in stored or differs(stored[key][2:], (metric,)):
@@ -155,7 +163,7 @@ def test_compaction_keeps_the_horizon_and_later_versions(table, rows):
 
 
 def test_compaction_by_day_leaves_one_file_a_day_and_old_readers_alone(spark, folder, tmp_path):
-    lines = spark.range(60).select("id", (F.col("id") % 6).alias("n"), F.timestamp_seconds(F.col("id") % 3 * 86_400).alias("t"))
+    lines = spark.range(60).selectExpr("id", "id % 6 AS n", "timestamp_seconds(id % 3 * 86400) AS t")
     raw = VersionedTable(folder, dict(lines.dtypes))
     raw.append(lines)
     earlier_reader = raw.rows()
@@ -164,7 +172,8 @@ def test_compaction_by_day_leaves_one_file_a_day_and_old_readers_alone(spark, fo
         assert tuples(raw.rows(), "id") == [(line,) for line in range(6)]
     assert earlier_reader.count() == 60
     raw.vacuum()
-    assert sorted(file.parent.name for file in tmp_path.rglob("*.parquet")) == [f"day=1970-01-0{day}" for day in (1, 2, 3)]
+    folders = sorted(file.parent.name for file in tmp_path.rglob("*.parquet"))
+    assert folders == [f"day=1970-01-0{day}" for day in (1, 2, 3)]
 
 
 def test_a_purge_leaves_the_values_in_no_file(spark, folder, tmp_path: Path):
@@ -178,3 +187,39 @@ def test_a_purge_leaves_the_values_in_no_file(spark, folder, tmp_path: Path):
     assert tuples(clean.rows(0)) == [("a", 0, "gone"), ("b", 0, "public")]
     assert clean.log.rows().count() == len(history)
     assert not any("secret" in str(pq.ParquetFile(file).read().to_pylist()) for file in tmp_path.rglob("*.parquet"))
+
+
+def test_an_append_adds_columns_only_when_told_to(folder, rows):
+    warehouse = Warehouse(folder)
+    warehouse.write("t", rows(("a", 1, 1)))
+    warehouse.write("t", rows(("b", 1, 1)).withColumn("more", F.lit(7)), add_columns=True)
+    assert tuples(warehouse.read("t"), "key", "more") == [("a", None), ("b", 7)]
+
+
+@pytest.mark.parametrize("broadcast_bytes", ["-1", "1000000"])
+@pytest.mark.parametrize("precedence", [(), ("time",)])
+def test_a_base_and_later_changes_read_as_one_table(spark, folder, rows, precedence, broadcast_bytes):
+    table = KeyedTable(folder, SCHEMA, ["key"], precedence)
+    table.load(rows(("kept", 5, 0), ("older", 5, 0), ("deleted", 5, 0), (None, 5, 0)))
+    table.put(rows(("older", 4, 1), (None, 6, 1), ("new", 6, 1)))
+    table.record(rows(("deleted", 6, 1)).withColumn("_change_type", F.lit("delete")))
+    older = ("older", 5, 0) if precedence else ("older", 4, 1)
+    with default_settings(spark, {BROADCAST_LIMIT_SETTING: broadcast_bytes}):
+        assert tuples(table.rows()) == [(None, 6, 1), ("kept", 5, 0), ("new", 6, 1), older]
+
+
+@pytest.mark.parametrize("broadcast_bytes", ["-1", "1000000"])
+def test_a_lookup_in_a_large_table_opens_only_the_files_of_its_keys(
+    spark, table, rows, tmp_path, monkeypatch, broadcast_bytes
+):
+    monkeypatch.setattr(keyed, "SKIP_FILES_FROM_BYTES", 0)
+    table.load(rows(("settled", 0, 0), ("moving", 0, 0), ("far", 0, 0)).repartitionByRange(3, "key"))
+    table.put(rows(("far", 1, 1)))
+    table.merge(rows(("moving", 2, 2), ("settled", 2, 0)), ["time"], ON_METRIC)
+    with default_settings(spark, {BROADCAST_LIMIT_SETTING: broadcast_bytes}):
+        found = table.rows_around(rows(("settled", 9, 9), ("moving", 9, 9), ("unknown", 9, 9)), 3)
+    unrelated = [file for file in tmp_path.rglob("*.parquet") if "far" in str(pq.ParquetFile(file).read()["key"])]
+    for file in unrelated:
+        # Damaged on purpose, so that opening the file would fail.
+        file.write_bytes(b"")
+    assert len(unrelated) == 2 and tuples(found) == [("moving", 2, 2), ("settled", 0, 0)]

@@ -10,8 +10,8 @@ from varve.functions.times import utc_week
 from varve.operators.joins import lookup_join
 from varve.operators.quantiles import with_neighbour_counts
 from varve.posts import has_known_author
-from varve.storage.paths import SharedPath
-from varve.storage.scratch import keep
+from varve.runtime.paths import SharedPath
+from varve.runtime.scratch import keep
 
 
 def leaderboard(posts: DataFrame, scratch: SharedPath) -> DataFrame:

@@ -33,7 +33,8 @@ def engagement_by_flair_and_format(posts: DataFrame) -> DataFrame:
         F.count("upvote_ratio").alias("ratios"),
     )
     sums = [F.sum(name).alias(name) for name in ("posts", "comments", "ratio_sum", "ratios")]
-    histogram = with_neighbour_counts(_at_every_level(by_score).groupBy(*cell, "score").agg(*sums), cell, "score", "posts")
+    by_cell_and_score = _at_every_level(by_score).groupBy(*cell, "score").agg(*sums)
+    histogram = with_neighbour_counts(by_cell_and_score, cell, "score", "posts")
     authors = _at_every_level(formatted.select("flair", "format", "author").distinct()).distinct()
     grand_total = posts.sparkSession.range(1).select(F.lit("total").alias("level"))
     return (
@@ -129,9 +130,10 @@ def daily_flair_series(posts: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("posts"), sum_or_zero("score").alias("score_sum"))
         .withColumn("quiet_until", F.coalesce(F.date_sub(F.lead("created_day").over(by_day), 1), "created_day"))
     )
-    gapless = daily.select(
-        "flair", F.posexplode(F.sequence("created_day", "quiet_until")).alias("quiet", "created_day"), "posts", "score_sum"
-    ).withColumns({name: F.when(F.col("quiet") == 0, F.col(name)).otherwise(0) for name in ("posts", "score_sum")})
+    days = F.posexplode(F.sequence("created_day", "quiet_until")).alias("quiet", "created_day")
+    gapless = daily.select("flair", days, "posts", "score_sum").withColumns(
+        {name: F.when(F.col("quiet") == 0, F.col(name)).otherwise(0) for name in ("posts", "score_sum")}
+    )
     return gapless.drop("quiet").withColumns(
         {
             "posts_7d_mean": F.sum("posts").over(by_day.rowsBetween(-6, 0)) / 7,

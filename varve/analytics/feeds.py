@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from varve.functions.columns import any_of, names_where
+from varve.functions.columns import any_of, as_column, names_where
 from varve.operators.changes import (
     CHANGE_TYPE,
     COMMIT_TIME,
@@ -19,12 +19,14 @@ from varve.operators.changes import (
     INSERT,
     POST_IMAGE,
     PRE_IMAGE,
+    VERSION,
     is_change,
     sets_state,
+    snapshot,
     step_in_version,
     writes_row,
 )
-from varve.storage.versioned import VERSION
+from varve.operators.reshape import stack
 
 _IMAGES = {"inserted": INSERT, "before": PRE_IMAGE, "after": POST_IMAGE, "deleted": DELETE}
 
@@ -126,3 +128,16 @@ def validity_periods(feed: DataFrame, key: str, tracked: Sequence[str]) -> DataF
             F.col("valid_to").isNull().alias("is_current"),
         )
     )
+
+
+def abandoned_values(feed: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+    """The values, by ``dimension`` and ``member``, that some row of the table once had and that none has now."""
+    members = {name: {"member": as_column(name)} for name in columns}
+    ever = (
+        stack(feed.where(writes_row()), [key, VERSION], "dimension", members)
+        .dropna(subset=["member"])
+        .groupBy("dimension", "member")
+        .agg(F.count_distinct(key).alias("former_rows"), F.max(VERSION).alias("last_version"))
+    )
+    in_use = stack(snapshot(feed, [key]), [], "dimension", members).distinct()
+    return ever.join(in_use, ["dimension", "member"], "left_anti")

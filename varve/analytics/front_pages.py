@@ -6,11 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from varve.functions.json_text import json_type
-from varve.functions.times import HOUR, period_start
-from varve.operators.running import with_previous
-from varve.sources.listings import LISTING_FIELDS, was_served, with_entries, with_outcome
-from varve.storage.paths import SharedPath
-from varve.storage.scratch import keep
+from varve.functions.times import HOUR, period_start, whole_seconds_between
+from varve.operators.running import with_previous, with_running
+from varve.runtime.paths import SharedPath
+from varve.runtime.scratch import keep
+from varve.sources.listings import LISTING_FIELDS, USABLE, was_served, with_entries, with_outcome
 
 
 def fetch_outcomes(fetches: DataFrame) -> DataFrame:
@@ -25,6 +25,42 @@ def fetch_outcomes(fetches: DataFrame) -> DataFrame:
     )
 
 
+def outages(fetches: DataFrame, scratch: SharedPath) -> DataFrame:
+    """Each unbroken run of unusable fetches of a community, with the usable fetches before and after it.
+
+    ``blind_seconds`` is the time between those two, in which posts may have come and gone unseen.
+    """
+    judged = keep(with_outcome(fetches).select("fetch_id", "community", "fetched_at", "outcome"), scratch).rows
+    order = ["fetched_at", "fetch_id"]
+    if_usable = F.when(F.col("outcome") == USABLE, F.struct(*order))
+    framed = with_running(
+        judged,
+        ["community"],
+        order,
+        slice_by=period_start("fetched_at", HOUR),
+        before={"last_usable": (F.max, if_usable)},
+        after={"next_usable": (F.min, if_usable)},
+    )
+    return (
+        framed.where(F.col("outcome") != USABLE)
+        .groupBy("community", "last_usable", "next_usable")
+        .agg(
+            F.min(F.struct(*order)).alias("first"),
+            F.count("*").alias("failed_fetches"),
+            F.array_join(F.sort_array(F.collect_set("outcome")), ",").alias("outcomes"),
+        )
+        .select(
+            "community",
+            F.col("first.fetch_id").alias("first_fetch_id"),
+            F.col("first.fetched_at").alias("started_at"),
+            F.col("next_usable.fetched_at").alias("recovered_at"),
+            "failed_fetches",
+            "outcomes",
+            whole_seconds_between("last_usable.fetched_at", "next_usable.fetched_at").alias("blind_seconds"),
+        )
+    )
+
+
 def field_census(fetches: DataFrame) -> DataFrame:
     """Every field and JSON type that listed posts have had: how often, when, and whether the loader reads it."""
     return (

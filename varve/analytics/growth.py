@@ -7,14 +7,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from varve.functions.columns import named
 from varve.functions.parsing import parse_utc_seconds
-from varve.functions.times import HOUR, hours_between, period_start, shifted
+from varve.functions.times import HOUR, hours_between, shifted
 from varve.operators.joins import lookup_join
 from varve.operators.reshape import stack
-from varve.operators.running import with_previous
+from varve.operators.running import minutes_of_hot_keys, with_previous
 from varve.posts import METRICS, SIGHTINGS, latest_sightings
-from varve.storage.paths import SharedPath
-from varve.storage.scratch import keep
+from varve.runtime.paths import SharedPath
+from varve.runtime.scratch import keep
 
 AGES_IN_HOURS = (1, 6, 24)
 EDITABLE = ("title", "author", "flair", "domain", "url", "selftext")
@@ -22,13 +23,11 @@ EDITABLE = ("title", "author", "flair", "domain", "url", "selftext")
 
 def steps(sightings: DataFrame, values: Sequence[str] = ("score",)) -> DataFrame:
     """Each scored sighting that has a ``previous`` one of its post. Of rows at the same time the last line counts."""
-    points = (
-        sightings.dropna(subset=["post_id", "extracted_time", "score"])
-        .groupBy("post_id", "extracted_time")
-        .agg(*(F.max_by(name, "line_id").alias(name) for name in values))
-    )
-    paired = with_previous(points, ["post_id"], ["extracted_time"], period_start("extracted_time", HOUR), values)
-    return paired.where(F.col("previous").isNotNull())
+    scored = sightings.dropna(subset=["post_id", "extracted_time", "score"])
+    of_last_line = {name: F.max_by(name, "line_id") for name in values}
+    points = scored.groupBy("post_id", "extracted_time").agg(*named(of_last_line))
+    slices = minutes_of_hot_keys(sightings, "post_id", "extracted_time")
+    return with_previous(points, ["post_id"], ["extracted_time"], slices, values).where(F.col("previous").isNotNull())
 
 
 def velocity(sightings: DataFrame) -> DataFrame:

@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from varve.functions.columns import any_of
-from varve.functions.times import HOUR, period_start, shifted, whole_seconds_between
+from varve.functions.times import HOUR, shifted, whole_seconds_between
 from varve.operators import graphs
 from varve.operators.joins import lookup_join
-from varve.operators.running import with_running
+from varve.operators.running import minutes_of_hot_keys, with_running
 from varve.posts import has_known_author, links_elsewhere, shared_link
-from varve.storage.paths import SharedPath
-from varve.storage.scratch import keep
+from varve.runtime.paths import SharedPath
+from varve.runtime.scratch import keep
 
 POST_URL = "https://forum.example/p/"
 REPOST_WINDOW = 168 * HOUR
@@ -28,17 +28,17 @@ def reposts(posts: DataFrame, window: timedelta = REPOST_WINDOW) -> DataFrame:
     is the oldest of them. The work is linear however popular a link is.
     """
     post = F.struct("created_utc", "post_id", "author", "score")
+    linked = posts.withColumn("link", shared_link()).dropna(subset=["link", "created_utc"])
     events = (
-        posts.withColumn("link", shared_link())
-        .dropna(subset=["link", "created_utc"])
-        .select("link", "post_id", "created_utc", "author", "score", F.explode(F.lit([False, True])).alias("expires"))
+        linked.select("link", "post_id", "created_utc", "author", "score")
+        .withColumn("expires", F.explode(F.lit([False, True])))
         .withColumn("time", F.when(F.col("expires"), shifted("created_utc", window)).otherwise(F.col("created_utc")))
     )
     swept = with_running(
         events,
         ["link"],
         ["time", "expires", "post_id"],
-        slice_by=period_start("time", HOUR),
+        slice_by=minutes_of_hot_keys(linked, "link", "time"),
         before={"earlier_posts": (F.sum, F.when(F.col("expires"), -1).otherwise(1))},
         after={"original": (F.min, F.when(F.col("expires"), post))},
     )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import argparse
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from pathlib import Path
 
 from pyspark.sql import SparkSession
@@ -13,10 +13,10 @@ from varve.entity import Entity
 from varve.installation import Installation
 from varve.plans.index import all_jobs
 from varve.posts import POST_SCHEMA, POSTS
-from varve.session import build_session
+from varve.runtime.paths import SharedPath
+from varve.runtime.session import build_session
 from varve.sources.landing import FILES_PER_BATCH, read_drops, stream_drops
 from varve.sources.listings import convert_listings
-from varve.storage.paths import SharedPath
 from varve.streaming.runner import running, supervise
 
 
@@ -64,6 +64,42 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> None:
     installation.set_up()
 
 
+def _status(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Show each table's version and size, and the folders that compaction has replaced."""
+    lakehouse = _installation(spark, options).open()
+    lakehouse.status().show(truncate=False)
+    for log in lakehouse.logs.values():
+        for folder in log.replaced_folders():
+            print(f"{folder} can be deleted once all layers have caught up")
+
+
+def _publish_rules(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Replace the suites of the tables that the declared rules name; the next batch is judged by them."""
+    suites = _installation(spark, options).open().suites
+    suites.publish(spark.read.parquet(options.rules))
+    suites.rules().show(truncate=False)
+
+
+def _release(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Move the quarantined rows that pass today's rules to the raw table."""
+    installation = _installation(spark, options)
+    installation.open().release_quarantined()
+    installation.set_up()
+
+
+def _restore(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Roll the clean table back to an earlier version, by a new commit."""
+    installation = _installation(spark, options)
+    committed = installation.open().clean.restore(options.version)
+    installation.set_up()
+    print(f"restored by version {committed[0]}" if committed else "the table already equals that version")
+
+
+def _audit(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Count the keys for which the fact table differs from the clean table."""
+    _installation(spark, options).open().audit().groupBy("difference").count().show()
+
+
 def _job(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run one of the packaged jobs over a folder of Parquet tables."""
     result = all_jobs()[options.name](spark, options.tables)
@@ -88,7 +124,7 @@ def _parser() -> argparse.ArgumentParser:
     installed.add_argument("--database", help="by default the entity's name")
     installed.add_argument("--entity", type=Path, help="a JSON configuration; by default forum posts")
 
-    def add(name: str, command: object, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
+    def add(name: str, command: Callable[..., None], *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
         subparser = commands.add_parser(name, help=command.__doc__, description=command.__doc__, parents=parents)
         subparser.set_defaults(command=command)
         return subparser
@@ -108,6 +144,12 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--on-validator-error", choices=["fail", "append"], default="fail")
     load.add_argument("--strict-columns", action="store_true", help="refuse every row of a batch with wrong columns")
 
+    add("status", _status, installed)
+    add("rules", _publish_rules, installed).add_argument("rules", help="a Parquet table of declared rules")
+    add("release", _release, installed)
+    add("restore", _restore, installed).add_argument("version", type=int)
+    add("audit", _audit, installed)
+
     job = add("job", _job)
     job.add_argument("name", choices=sorted(all_jobs()), metavar="name", help="one of: %(choices)s")
     job.add_argument("tables", help="the folder with the input tables")

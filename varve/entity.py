@@ -43,6 +43,7 @@ class Entity:
         raw_only: columns that the clean table leaves out.
         derived: columns that the fact table adds.
         fact_columns: the fact table's columns; all clean and derived ones if empty.
+        mirror: whether the fact table follows deletes and rollbacks, instead of keeping the latest row ever seen.
         dimensions: for each dimension table, the column whose values it lists.
     """
 
@@ -57,6 +58,7 @@ class Entity:
     raw_only: Sequence[str] = ()
     derived: Mapping[str, Derived] = field(default_factory=dict)
     fact_columns: Sequence[str] = ()
+    mirror: bool = False
     dimensions: Mapping[str, str] = field(default_factory=dict)
 
     @classmethod

@@ -1,4 +1,4 @@
-"""Column names and schemas as plain data."""
+"""Column names and schemas as plain data, and small combinators of columns."""
 
 from __future__ import annotations
 
@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 Schema = Mapping[str, str]
 """Column names, in order, with their Spark SQL types."""
 
+_NUMERIC_TYPES = ("tinyint", "smallint", "int", "bigint", "float", "double", "decimal")
+
 
 def quoted(name: str) -> str:
     """The name as an SQL identifier."""
@@ -28,11 +30,26 @@ def ddl(schema: Schema) -> str:
     return ", ".join(f"{quoted(name)} {data_type}" for name, data_type in schema.items())
 
 
+def is_numeric(data_type: str) -> bool:
+    return data_type.partition("(")[0] in _NUMERIC_TYPES
+
+
 def any_of(conditions: Iterable[Column]) -> Column:
     """True if some condition is true, else false; never null."""
     return F.coalesce(reduce(operator.or_, conditions, F.lit(False)), F.lit(False))
 
 
+def is_among(expression: str, numbers: Iterable[int]) -> Column:
+    """Whether an SQL expression is one of the integers. Unlike ``isin``, it is quick to build for thousands of them."""
+    listed = ", ".join(f"{number:d}L" for number in numbers)
+    return F.expr(f"{expression} IN ({listed})") if listed else F.lit(False)
+
+
+def named(columns: Mapping[str, Column]) -> list[Column]:
+    """Each column under the name that it has in the mapping."""
+    return [column.alias(name) for name, column in columns.items()]
+
+
 def names_where(conditions: Mapping[str, Column]) -> Column:
     """An array of the names whose condition is true, in the given order."""
     names = [F.when(condition, F.lit(name)) for name, condition in conditions.items()]

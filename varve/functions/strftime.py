@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -33,6 +34,8 @@ _DIRECTIVES = {
     "%Z": r"(?i:utc|gmt)",
     "%%": "%",
 }
+# The days that exist in every month or year, for which the calendar need not be asked.
+_CERTAIN_DAYS = {"%d": r"2[0-8]|1\d|0[1-9]", "%j": r"[12]\d\d"}
 _LEAP_YEAR = 2000
 
 
@@ -45,16 +48,17 @@ def matches_strftime(text: Column, time_format: str) -> Column:
     directives = [piece for piece in pieces if piece.startswith("%")]
     if unknown := sorted(set(directives) - set(_DIRECTIVES)):
         raise ValueError(f"unknown directives {unknown} in the time format {time_format!r}")
-    pattern = "".join(_pattern_of(piece) for piece in pieces)
+    pattern = "".join(_pattern_of(piece, _DIRECTIVES) for piece in pieces)
+    certain = "".join(_pattern_of(piece, _DIRECTIVES | _CERTAIN_DAYS) for piece in pieces)
     parts = {
         directive: F.regexp_extract(text, rf"\A{pattern}\z", group) for group, directive in enumerate(directives, 1)
     }
-    return matches_whole(text, pattern) & _day_exists(parts)
+    return F.when(matches_whole(text, certain), True).otherwise(matches_whole(text, pattern) & _day_exists(parts))
 
 
-def _pattern_of(piece: str) -> str:
-    if piece in _DIRECTIVES:
-        return f"({_DIRECTIVES[piece]})"
+def _pattern_of(piece: str, directives: Mapping[str, str]) -> str:
+    if piece in directives:
+        return f"({directives[piece]})"
     return " +" if piece.startswith(" ") else re.escape(piece)
 
 

@@ -8,8 +8,8 @@ from typing import Any
 from varve.entity import Entity
 from varve.functions.columns import quoted
 from varve.lakehouse import Lakehouse
+from varve.runtime.paths import SharedPath
 from varve.storage.catalog import register, sql_text, unregister
-from varve.storage.paths import SharedPath
 
 _CORE_TABLES = ("raw", "quarantine", "clean", "fact")
 

@@ -10,18 +10,24 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from varve.entity import LOAD_TIME, Entity
+from varve.entity import LOAD_TIME, UPDATE_TIME, Entity
+from varve.operators.changes import VERSION
+from varve.operators.compare import differences
 from varve.quality.gate import QUARANTINE_SCHEMA, Gate
+from varve.quality.quarantine import release_passing
 from varve.quality.suites import SuiteStore, suite_name
+from varve.runtime.paths import SharedPath
+from varve.runtime.session import small_frame
 from varve.storage.keyed import KeyedTable
-from varve.storage.paths import SharedPath
-from varve.storage.versioned import VERSION, Origin, VersionedTable
+from varve.storage.versioned import Origin, VersionedTable
 from varve.streaming.clean import clean_stream, clean_table
 from varve.streaming.runner import Stream, follow
-from varve.streaming.star import Fact, dimensions_of, star_stream
+from varve.streaming.star import Fact, dimensions_of, fill_empty, star_stream
 
 logger = logging.getLogger(__name__)
 
+_STATUS_SCHEMA = {"table_name": "string", "latest_version": "bigint", "compacted_to": "bigint", "bytes": "bigint"}
+
 
 class Lakehouse:
     """Source -> gate -> raw table (or quarantine) -> clean table -> change feed -> fact and dimensions.
@@ -45,7 +51,7 @@ class Lakehouse:
         self.raw = VersionedTable(folder / "raw", entity.raw_schema)
         self.quarantine = VersionedTable(folder / "quarantine", QUARANTINE_SCHEMA)
         self.clean = clean_table(folder / "clean", entity)
-        self.fact = Fact(folder / "fact", entity)
+        self.fact = Fact(folder / "fact", entity, entity.mirror)
         self.dimensions = dimensions_of(folder, entity)
         self.gate = Gate(entity.raw_name, self.suites, self.raw, self.quarantine, on_validator_error, strict_columns)
         if not self.suites.folder.exists():
@@ -62,6 +68,11 @@ class Lakehouse:
             **{name: dimension.table for name, dimension in self.dimensions.items()},
         }
 
+    @property
+    def logs(self) -> dict[str, VersionedTable]:
+        """What is stored for each table: its rows, or its changes."""
+        return {name: table.log if isinstance(table, KeyedTable) else table for name, table in self.tables.items()}
+
     def raw_layer(self, source: DataFrame) -> Stream:
         """The stream from the source through the gate. Rows without a ``load_time`` get that of their batch."""
         keeps_batches = VERSION in source.columns
@@ -73,13 +84,24 @@ class Lakehouse:
         return Stream(self.entity.raw_name, stamped, admit, self._checkpoint("raw"))
 
     def clean_layer(self, version_by_version: bool = False, starting_version: int | None = None) -> Stream:
+        """The stream from the raw table into the clean table."""
         checkpoint = self._checkpoint("clean")
         return clean_stream(self.raw, self.clean, self.entity, checkpoint, version_by_version, starting_version)
 
-    def star_layer(self, starting_version: int | None = None) -> Stream:
-        checkpoint = self._checkpoint("star")
-        feed = follow(self.clean.log, checkpoint, starting_version)
-        return star_stream(f"{self.entity.name}_star", feed, [self.fact, *self.dimensions.values()], checkpoint)
+    def star_layer(self) -> Stream:
+        """The stream from the change feed into the fact and the dimensions.
+
+        History that the stream will not deliver is written now: the clean table's base if the star is new, and
+        everything so far for a dimension that was added to a running star.
+        """
+        checkpoint, feed = self._checkpoint("star"), self.clean.log
+        targets, horizon, starting_version = [self.fact, *self.dimensions.values()], feed.horizon(), None
+        if checkpoint.exists():
+            fill_empty(targets, feed.read())
+        elif horizon is not None:
+            fill_empty(targets, feed.read(until=horizon))
+            starting_version = horizon + 1
+        return star_stream(f"{self.entity.name}_star", follow(feed, checkpoint, starting_version), targets, checkpoint)
 
     def layers(self, source: DataFrame) -> list[Stream]:
         """The raw, clean and star streams, upstream first."""
@@ -91,7 +113,25 @@ class Lakehouse:
             started = time.monotonic()
             layer.drain()
             logger.info("%s drained in %.1f s", layer.name, time.monotonic() - started)
-        self.clean.compact_if_due()
+
+    def release_quarantined(self) -> None:
+        """Move the quarantined rows that pass today's rules to the raw table; the next run takes them further."""
+        suite = self.suites.load(suite_name(self.entity.raw_name))
+        release_passing(self.quarantine, self.raw, self.entity.source_schema, suite)
+
+    def audit(self) -> DataFrame:
+        """The keys for which the fact table does not show what the clean table holds now."""
+        facts = self.fact.table.rows().drop(UPDATE_TIME)
+        expected = self.clean.rows().withColumns(self.entity.derived_columns()).select(*facts.columns)
+        return differences(expected, facts, self.entity.key)
+
+    def status(self) -> DataFrame:
+        """Each table's latest version, the version up to which it is compacted, and its size. No rows are read."""
+        states = [
+            dict(zip(_STATUS_SCHEMA, (name, log.latest_version(), log.horizon(), log.folder.size()), strict=True))
+            for name, log in self.logs.items()
+        ]
+        return small_frame(self.folder.spark, states, _STATUS_SCHEMA)
 
     def _checkpoint(self, layer: str) -> SharedPath:
         return self.folder / "checkpoints" / layer

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from varve.functions.text import distinct_words
-from varve.storage.paths import SharedPath
+from varve.runtime.paths import SharedPath
 
 MAX_FEATURES = 1 << 16
 # The model travels to every executor, so flairs times features is held to this many weights (32 MB).

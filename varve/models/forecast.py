@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from varve.functions.parsing import parse_utc_seconds
 from varve.functions.times import hours_between
-from varve.storage.paths import SharedPath
+from varve.runtime.paths import SharedPath
 
 # Growth slows with age. The model bends at these ages, in hours.
 AGE_KNOTS = (0.25, 1, 4, 16, 64)
@@ -69,7 +69,10 @@ def log_error(forecast: str) -> Column:
 def _features() -> dict[str, Column]:
     age = hours_between(parse_utc_seconds("created_utc"), "extracted_time")
     log_minutes = F.when(age.isNotNull(), log_size(age * 60))
-    youth = {f"under_{index}": F.greatest(log_size(F.lit(knot * 60)) - log_minutes, F.lit(0.0)) for index, knot in enumerate(AGE_KNOTS)}
+    youth = {
+        f"under_{index}": F.greatest(log_size(F.lit(knot * 60)) - log_minutes, F.lit(0.0))
+        for index, knot in enumerate(AGE_KNOTS)
+    }
     ratio = F.when(F.col("upvote_ratio").between(0, 1), F.col("upvote_ratio"))
     return {
         **youth,

@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from varve.posts import has_known_author, links_elsewhere
-from varve.storage.paths import SharedPath
-from varve.storage.scratch import keep
+from varve.runtime.paths import SharedPath
+from varve.runtime.scratch import keep
 
 _SEED = 7
 _MAX_ITERATIONS = 50
@@ -28,8 +28,10 @@ def segment_authors(posts: DataFrame, scratch: SharedPath, segments: int = 5) ->
             F.avg((~links_elsewhere()).cast("int")).alias("text_share"),
         )
     )
-    axes = {name: F.log1p(name) for name in ("posts", "mean_score", "mean_comments")} | {"text_share": F.col("text_share")}
-    authors = keep(profiles, scratch, **{name: F.struct(F.avg(axis), F.stddev_pop(axis)) for name, axis in axes.items()})
+    axes = {name: F.log1p(name) for name in ("posts", "mean_score", "mean_comments")}
+    axes["text_share"] = F.col("text_share")
+    moments = {name: F.struct(F.avg(axis), F.stddev_pop(axis)) for name, axis in axes.items()}
+    authors = keep(profiles, scratch, **moments)
     if authors.count < 2:
         return authors.rows.withColumn("segment", F.lit(0))
 

@@ -7,24 +7,23 @@ stop words. Every iteration reads all titles, and only the table of words by top
 
 from __future__ import annotations
 
-import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import cloudpickle
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from varve.functions.columns import ddl
 from varve.functions.text import decode_entities, distinct_words
 from varve.functions.times import utc_week
-from varve.storage.paths import SharedPath
-from varve.storage.scratch import keep
+from varve.runtime.paths import SharedPath
+from varve.runtime.scratch import keep
+from varve.runtime.tasks import ship_with_tasks
 
-# The task-side functions travel with their tasks, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_tasks(__name__)
 
 VOCABULARY_SIZE = 20_000
 MIN_TITLES_PER_WORD = 3
@@ -96,7 +95,7 @@ def _expected_counts(titles: DataFrame, weights: np.ndarray) -> np.ndarray:
             counts += [np.bincount(words, share, size) for share in memberships.T]
         yield pa.record_batch({"word": np.arange(size), **dict(zip(names, counts, strict=True))})
 
-    tallies = titles.select("words").mapInArrow(tally, ", ".join(["word bigint", *(f"{name} double" for name in names)]))
+    tallies = titles.select("words").mapInArrow(tally, ddl({"word": "bigint", **dict.fromkeys(names, "double")}))
     totals = tallies.groupBy("word").sum(*names).toArrow().sort_by("word")
     return np.column_stack(totals.columns[1:])
 

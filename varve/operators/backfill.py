@@ -10,32 +10,38 @@ So the history is sorted across the cluster, every stretch reports its paths, an
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from varve.functions.columns import ddl
+from varve.operators.joins import narrowed_to
 from varve.operators.merge import MergeRule
 from varve.operators.ranking import latest_per_key
+from varve.runtime.paths import SharedPath
+from varve.runtime.scratch import keep
+from varve.runtime.tasks import STRETCH_ROWS, ship_with_tasks, stretches
 
-# The task-side functions travel with their tasks, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-STRETCH_ROWS = 1 << 20
+ship_with_tasks(__name__)
 
 
 def merge_history(
-    rows: DataFrame, key: str, time: str, row_id: str, metrics: Sequence[str], stretch_rows: int = STRETCH_ROWS
+    rows: DataFrame,
+    key: str,
+    time: str,
+    row_id: str,
+    metrics: Sequence[str],
+    scratch: SharedPath,
+    stretch_rows: int = STRETCH_ROWS,
 ) -> DataFrame:
     """Each key's finally stored row, and its ``updates``, if its rows were merged one by one in time and id order.
 
     A row replaces the stored one if a metric differs with both sides non-null. Rows of equal id are copies.
+    Only the metrics are sorted; the other columns are fetched afterwards, for the winning rows.
     """
     usable = rows.dropna(subset=[key, time])
     narrow = usable.select(key, time, row_id, *metrics).distinct()
@@ -43,7 +49,7 @@ def merge_history(
     steps = in_order.select(F.col(key).alias("key"), F.struct(time, row_id, *metrics).alias("row"))
     types = dict(steps.dtypes)
     paths = steps.mapInArrow(
-        lambda batches: (_paths(stretch, metrics) for stretch in _stretches(batches, stretch_rows)),
+        lambda batches: (_paths(stretch, metrics) for stretch in stretches(batches, stretch_rows)),
         ddl({"key": types["key"], "entry": types["row"], "exit": types["row"], "updates": "bigint"}),
     )
     rule = MergeRule(metrics)
@@ -58,21 +64,9 @@ def merge_history(
         .select(F.aggregate("paths", F.get("paths", 0), link).alias("whole"))
         .select(F.col("whole.exit")[row_id].alias(row_id), "whole.updates")
     )
-    return latest_per_key(usable, [row_id], [time]).join(finals, row_id)
-
-
-def _stretches(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    """The batches put together, or cut, to about ``size`` rows each."""
-    waiting, rows = [], 0
-    for batch in batches:
-        for start in range(0, batch.num_rows, size):
-            waiting.append(batch.slice(start, size))
-            rows += waiting[-1].num_rows
-            if rows >= size:
-                yield pa.concat_batches(waiting)
-                waiting, rows = [], 0
-    if waiting:
-        yield pa.concat_batches(waiting)
+    winners = keep(finals, scratch)
+    copies = narrowed_to(usable, winners.rows, [row_id], winners.count)
+    return latest_per_key(copies, [row_id], [time]).join(winners.rows, row_id)
 
 
 def _paths(stretch: pa.RecordBatch, metrics: Sequence[str]) -> pa.RecordBatch:

@@ -9,9 +9,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from varve.functions.columns import any_of, as_column
+from varve.operators.joins import fits_broadcast
 from varve.operators.ranking import latest_per_key
-from varve.storage.versioned import VERSION
+from varve.runtime.scratch import measured_size
 
+VERSION = "_commit_version"
 CHANGE_TYPE = "_change_type"
 COMMIT_TIME = "_commit_timestamp"
 FEED_COLUMNS = (CHANGE_TYPE, VERSION, COMMIT_TIME)
@@ -62,6 +64,22 @@ def snapshot(
     return last_changes(changes, key, precedence).where(writes_row())
 
 
+def snapshot_over(base: DataFrame, changes: DataFrame, key: Sequence[str], precedence: Sequence[str] = ()) -> DataFrame:
+    """The :func:`snapshot` of a base of one change per key together with the later changes.
+
+    While the changed keys are few enough to broadcast, the base's other rows pass through without a shuffle.
+    """
+    changed = changes.where(sets_state()).select(F.struct(*map(as_column, key)).alias("_changed"))
+    if not fits_broadcast(base.sparkSession, measured_size(changed.select("_changed.*"))):
+        return snapshot(base.unionByName(changes), key, precedence=precedence)
+
+    def base_rows(how: str) -> DataFrame:
+        return base.join(F.broadcast(changed), F.struct(*map(as_column, key)) == F.col("_changed"), how)
+
+    contested = base_rows("left_semi").unionByName(changes) if precedence else changes
+    return base_rows("left_anti").where(writes_row()).unionByName(snapshot(contested, key, precedence=precedence))
+
+
 def moves_since(changes: DataFrame, key: Sequence[str], version: int, compared: Sequence[str]) -> DataFrame:
     """The keys whose row differs between a version and the end of the feed, in one aggregation.
 

@@ -1,15 +1,22 @@
-"""Iterative graph algorithms as joins. Every iteration is written to shared storage, so none is lost with an executor."""
+"""Iterative graph algorithms as joins. Iterations are written to shared storage, so none is lost with an executor."""
 
 from __future__ import annotations
 
 from dataclasses import replace
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from varve.functions.columns import ddl
 from varve.operators.joins import LookupJoin, lookup_join
-from varve.storage.paths import SharedPath
-from varve.storage.scratch import Kept, keep
+from varve.runtime.paths import SharedPath
+from varve.runtime.scratch import Kept, keep
+from varve.runtime.tasks import ship_with_tasks, stretches
+
+ship_with_tasks(__name__)
 
 _ITERATIONS_PER_WRITE = 4
 
@@ -24,7 +31,7 @@ def chain_roots(edges: DataFrame, scratch: SharedPath) -> DataFrame:
     start = edges.select("node", "parent", F.col("parent").alias("ancestor"), F.lit(1).cast("bigint").alias("depth"))
     state = keep(start.withColumn("at_root", F.lit(False)), scratch, finished=finished)
     while state.measures["finished"] < state.count:
-        onward = state.rows.select(F.col("node").alias("ancestor"), F.struct("ancestor", "depth", "at_root").alias("up"))
+        onward = state.rows.select("node", F.struct("ancestor", "depth", "at_root")).toDF("ancestor", "up")
         jumped = lookup_join(state.rows.where(~F.col("at_root")), replace(state, rows=onward), "ancestor", "left")
         advanced = jumped.select(
             "node",
@@ -50,9 +57,9 @@ def connected_components(edges: DataFrame, scratch: SharedPath) -> DataFrame:
 
     Randomised contraction (Bögeholz, Brand and Todor, 2020): every node moves into the neighbour of least hash,
     which shrinks the graph by a constant share whatever its shape. The moves are then followed backwards.
+    Before each move, every task joins up what its own edges connect, which saves the long tail of small iterations.
     """
-    both_ways = F.array(F.struct("node", "other"), F.struct(F.col("other").alias("node"), F.col("node").alias("other")))
-    graph = keep(_without_loops(edges.select(F.inline(both_ways))), scratch)
+    graph = keep(_as_stars(edges, iteration=0), scratch)
     if not graph.count:
         return graph.rows.toDF("node", "component")
     moves: list[Kept] = []
@@ -63,9 +70,9 @@ def connected_components(edges: DataFrame, scratch: SharedPath) -> DataFrame:
         join = LookupJoin.plan(graph.rows, "node", move.size)
         turned = join(graph.rows, move.rows).select("other", "component", "node").toDF("node", "other", "origin")
         contracted = join(turned, move.rows).select(F.col("component").alias("node"), "other")
-        larger, graph = graph, keep(_without_loops(contracted), scratch)
-        larger.folder.discard()
         moves.append(move)
+        larger, graph = graph, keep(_as_stars(contracted, len(moves)), scratch)
+        larger.folder.discard()
     labels = moves.pop()
     for move in reversed(moves):
         later = replace(labels, rows=labels.rows.toDF("component", "final"))
@@ -78,8 +85,30 @@ def _drawn(node: str, iteration: int) -> Column:
     return F.struct(F.xxhash64(F.lit(iteration), node).alias("lot"), F.col(node).alias("name"))
 
 
-def _without_loops(edges: DataFrame) -> DataFrame:
-    return edges.where(F.col("node") != F.col("other")).distinct()
+def _as_stars(edges: DataFrame, iteration: int) -> DataFrame:
+    """Symmetric edges that connect the same nodes: each part that a task sees becomes a star around its least lot.
+
+    A retried task may cut its edges differently, so the result must be written before it is shuffled.
+    """
+    ends = F.least("node", "other").alias("node"), F.greatest("node", "other").alias("other")
+    distinct = edges.where(F.col("node") != F.col("other")).select(*ends).distinct()
+    drawn = distinct.select(*(_drawn(end, iteration).alias(end) for end in distinct.columns))
+    return drawn.mapInArrow(lambda batches: map(_stars, stretches(batches)), ddl(dict(distinct.dtypes)))
+
+
+def _stars(edges: pa.RecordBatch) -> pa.RecordBatch:
+    ends = pa.concat_arrays(edges.columns)
+    nodes = pc.unique(ends.field("name").take(pc.sort_indices(ends.field("lot"))))
+    pairs = pc.index_in(ends.field("name"), nodes).to_numpy().reshape(2, -1)
+    centre = np.arange(len(nodes))
+    while (pairs[0] != pairs[1]).any():
+        np.minimum.at(centre, pairs.max(axis=0), pairs.min(axis=0))
+        while (centre != centre[centre]).any():
+            centre = centre[centre]
+        pairs = centre[pairs]
+    tips = np.flatnonzero(centre != np.arange(len(nodes)))
+    one_way, other_way = np.append(tips, centre[tips]), np.append(centre[tips], tips)
+    return pa.record_batch({"node": nodes.take(one_way), "other": nodes.take(other_way)})
 
 
 def authorities(edges: DataFrame, iterations: int, scratch: SharedPath) -> DataFrame:

@@ -5,11 +5,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from varve.functions.columns import as_column
-from varve.storage.scratch import Kept
+from varve.functions.columns import as_column, is_among, quoted
+from varve.runtime.scratch import Kept
 
 BROADCAST_LIMIT_SETTING = "spark.varve.broadcastBytes"
 DEFAULT_BROADCAST_LIMIT = 128 << 20
@@ -23,30 +23,34 @@ def fits_broadcast(spark: SparkSession, size: int) -> bool:
     return size <= int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
 
 
+def is_hot(rows: DataFrame, key: str) -> Column:
+    """A test that is true for every key with ``HOT_SHARE`` of the rows, and for at most ``1 / HOT_SHARE`` keys.
+
+    They are found now, by one pass over the key column in bounded memory.
+    """
+    key_hash = f"xxhash64({quoted(key)})"
+    return is_among(key_hash, rows.select(F.expr(key_hash).alias("hash")).freqItems(["hash"], HOT_SHARE).first()[0])
+
+
 @dataclass(frozen=True)
 class LookupJoin:
-    """How to join rows with a lookup table: by broadcast if that is small, else by a shuffle with hot keys salted.
+    """How to join rows with a lookup table: by broadcast if that is small, else by a shuffle with ``hot`` keys salted.
 
     An iterative job plans the join once and applies it to each new lookup table of the same size.
     """
 
     key: str
-    broadcast: bool
-    hot_hashes: Sequence[int] = ()
+    hot: Column | None
 
     @classmethod
     def plan(cls, rows: DataFrame, key: str, lookup_size: int) -> LookupJoin:
-        """Hot keys are found by one pass in bounded memory; there are at most ``1 / HOT_SHARE`` of them."""
-        if fits_broadcast(rows.sparkSession, lookup_size):
-            return cls(key, broadcast=True)
-        hashes = rows.select(F.xxhash64(key).alias("hash"))
-        return cls(key, broadcast=False, hot_hashes=hashes.freqItems(["hash"], HOT_SHARE).first()[0])
+        return cls(key, None if fits_broadcast(rows.sparkSession, lookup_size) else is_hot(rows, key))
 
     def __call__(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
         """An inner, left, semi or anti join. A row's salt is a hash of its values, so a retried task repeats it."""
-        if self.broadcast:
+        if self.hot is None:
             return rows.join(F.broadcast(lookup), self.key, how)
-        salts = F.when(F.xxhash64(self.key).isin(list(self.hot_hashes)), SALTS).otherwise(1)
+        salts = F.when(self.hot, SALTS).otherwise(1)
         salted = rows.withColumn("_salt", F.pmod(F.hash(*map(as_column, rows.columns)), salts))
         copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
         return salted.join(copied, [self.key, "_salt"], how).drop("_salt")
@@ -60,10 +64,18 @@ def lookup_join(rows: DataFrame, lookup: Kept, key: str, how: str = "inner") ->
 def narrowed_to(rows: DataFrame, wanted: DataFrame, key: Sequence[str], wanted_count: int) -> DataFrame:
     """At least those rows whose key is wanted, so that a small batch does not shuffle a large table.
 
-    Only 64-bit hashes are broadcast, whose size follows from their count. If there are too many, nothing is
-    filtered and the caller's own shuffle does the matching.
+    If too many keys are wanted to broadcast them, nothing is filtered and the caller's own shuffle does the matching.
     """
-    if not fits_broadcast(rows.sparkSession, wanted_count * _BYTES_PER_HASH):
-        return rows
-    hashes = wanted.select(F.xxhash64(*key).alias("_wanted"))
-    return rows.join(F.broadcast(hashes), F.xxhash64(*key) == F.col("_wanted"), "left_semi")
+    return matching(rows, wanted, key, wanted_count) if _hashes_fit(rows, wanted_count) else rows
+
+
+def matching(rows: DataFrame, wanted: DataFrame, key: Sequence[str], wanted_count: int) -> DataFrame:
+    """The rows whose key has the 64-bit hash of a wanted key. The size of those hashes follows from their count."""
+    key_hash = F.xxhash64(*map(as_column, key))
+    hashes = wanted.select(key_hash.alias("_wanted"))
+    side = F.broadcast(hashes) if _hashes_fit(rows, wanted_count) else hashes
+    return rows.join(side, key_hash == F.col("_wanted"), "left_semi")
+
+
+def _hashes_fit(rows: DataFrame, count: int) -> bool:
+    return fits_broadcast(rows.sparkSession, count * _BYTES_PER_HASH)

@@ -23,6 +23,11 @@ class MergeRule:
     null_safe: bool = False
     not_older: str | None = None
 
+    @property
+    def columns(self) -> list[str]:
+        """The columns that the rule looks at."""
+        return [*self.metrics, self.not_older] if self.not_older else list(self.metrics)
+
     def replaces(self, stored: Column, seen: Column) -> Column:
         """The rule over two row structs."""
         if self.null_safe:
@@ -35,8 +40,22 @@ class MergeRule:
         return moved & any_of([stored_time.isNull(), seen_time >= stored_time])
 
 
+def merge_step(stored: DataFrame, candidates: DataFrame, key: Sequence[str], batch: str, rule: MergeRule) -> DataFrame:
+    """What merging one batch would write: the batch, the row ``before`` (null if new) and the row ``after``.
+
+    Both sides have one row per key.
+    """
+    row, before = F.struct(*map(as_column, stored.columns)), F.col("before")
+    return (
+        candidates.select(*key, batch, row.alias("after"))
+        .join(stored.select(*key, row.alias("before")), list(key), "left")
+        .where(before.isNull() | rule.replaces(before, F.col("after")))
+        .select(batch, "before", "after")
+    )
+
+
 def merge_steps(stored: DataFrame, candidates: DataFrame, key: Sequence[str], batch: str, rule: MergeRule) -> DataFrame:
-    """What merging the batches one after another would write: the batch, the row ``before`` and the row ``after``.
+    """What :func:`merge_step` would give for several batches that are merged one after another.
 
     ``stored`` has one row per key and ``candidates`` one per key and batch, so a key's list is never longer than
     the number of batches. The stored rows are joined once, not once per batch.

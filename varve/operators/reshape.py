@@ -7,6 +7,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from varve.functions.columns import named
+
 
 def stack(
     rows: DataFrame, carried: Sequence[str], label: str, groups: Mapping[str, Mapping[str, Column]]
@@ -15,8 +17,5 @@ def stack(
 
     Like ``unpivot``, but a group may have several values. All groups must name the same ones.
     """
-    structs = [
-        F.struct(F.lit(group).alias(label), *(value.alias(name) for name, value in values.items()))
-        for group, values in groups.items()
-    ]
+    structs = [F.struct(F.lit(group).alias(label), *named(values)) for group, values in groups.items()]
     return rows.select(*carried, F.inline(F.array(*structs)))

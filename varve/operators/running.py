@@ -13,11 +13,18 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from varve.functions.columns import as_column
+from varve.functions.times import MINUTE, period_start
+from varve.operators.joins import is_hot
 
 Aggregates = Mapping[str, tuple[Callable[[Column], Column], Column]]
 """By result name: a function that also combines its own results (sum, min, max), and the value to apply it to."""
 
 
+def minutes_of_hot_keys(rows: DataFrame, key: str, time: str) -> Column:
+    """A ``slice_by`` that cuts the keys that dominate the rows into minutes and leaves the others whole."""
+    return F.when(is_hot(rows, key), period_start(time, MINUTE))
+
+
 def with_running(
     rows: DataFrame,
     key: Sequence[str],
@@ -28,7 +35,8 @@ def with_running(
 ) -> DataFrame:
     """Add aggregates over the rows strictly before, or strictly after, each row of a key; null if there are none.
 
-    ``slice_by`` must not fall as ``order`` rises, like the hour of a time.
+    ``slice_by`` must not fall as ``order`` rises, like the hour of a time. Where it is null, a key's rows are scanned
+    by themselves, which for a small key costs no more than a plain window.
     """
     before, after = before or {}, after or {}
     aggregates = {**before, **after}
@@ -41,7 +49,8 @@ def with_running(
 
     sliced = rows.withColumns({"_slice": slice_by, **{name: value for name, (_, value) in aggregates.items()}})
     surroundings = (
-        sliced.groupBy(*key, "_slice")
+        sliced.where(F.col("_slice").isNotNull())
+        .groupBy(*key, "_slice")
         .agg(*(combine(F.col(name)).alias(name) for name, (combine, _) in aggregates.items()))
         .withColumns(running(key, ["_slice"]))
     )

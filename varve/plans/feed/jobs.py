@@ -9,13 +9,11 @@ from pyspark.sql import functions as F
 
 from varve.analytics import feeds
 from varve.operators import changes
-from varve.operators.changes import CHANGE_TYPE, COMMIT_TIME
-from varve.operators.reshape import stack
+from varve.operators.changes import CHANGE_TYPE, COMMIT_TIME, VERSION
+from varve.plans.replays import import_changes
 from varve.posts import METRICS, POST_COLUMNS, POSTS
+from varve.runtime.scratch import run_folder
 from varve.sources.exports import read_export
-from varve.storage.keyed import KeyedTable
-from varve.storage.scratch import run_folder
-from varve.storage.versioned import VERSION, Origin
 from varve.streaming.clean import clean_table
 
 SNAPSHOT_TIME = datetime(2026, 3, 8, tzinfo=UTC)
@@ -39,18 +37,16 @@ def net_changes_from_version(spark: SparkSession, sf_dir: str, version: int = 4)
 
 def table_restore(spark: SparkSession, sf_dir: str, version: int = 7) -> DataFrame:
     """Roll a copy of the clean table back to a version and return the feed rows of the commit that does it."""
-    table = _stored_copy(spark, sf_dir)
+    table = import_changes(sf_dir, clean_table(run_folder(spark, "feed-copy"), POSTS))
     restoring = table.restore(version, POST_COLUMNS)
     return table.log.read().where(F.col(VERSION).isin(restoring)).select(*POST_COLUMNS, CHANGE_TYPE, VERSION)
 
 
 def change_log_compaction(spark: SparkSession, sf_dir: str, recent_versions: int = 3) -> DataFrame:
     """Fold all but the recent versions of a copy of the feed into a base snapshot and return the shorter log."""
-    table = _stored_copy(spark, sf_dir)
-    latest = table.log.latest_version()
-    if latest is not None:
-        table.compact(latest - recent_versions)
-        table.log.vacuum()
+    table = import_changes(sf_dir, clean_table(run_folder(spark, "feed-copy"), POSTS))
+    table.compact_all_but(recent_versions)
+    table.log.vacuum()
     return table.log.read().drop(COMMIT_TIME)
 
 
@@ -73,19 +69,5 @@ def commit_history(spark: SparkSession, sf_dir: str) -> DataFrame:
 def unused_dimension_members(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Find the authors, flairs and sites that the star still lists although no live post has them."""
     feed = read_export(spark, sf_dir, "post_changes")
-    members = {name: {"member": F.col(name)} for name in POSTS.dimensions.values()}
-    ever = (
-        stack(feed.where(changes.writes_row()), ["post_id", VERSION], "dimension", members)
-        .dropna(subset=["member"])
-        .groupBy("dimension", "member")
-        .agg(F.count_distinct("post_id").alias("former_posts"), F.max(VERSION).alias("last_version"))
-    )
-    in_use = stack(changes.snapshot(feed, POSTS.key), [], "dimension", members).distinct()
-    return ever.join(in_use, ["dimension", "member"], "left_anti")
-
-
-def _stored_copy(spark: SparkSession, sf_dir: str) -> KeyedTable:
-    table = clean_table(run_folder(spark, "feed-copy"), POSTS)
-    feed = read_export(spark, sf_dir, "post_changes")
-    table.log.append(feed.dropDuplicates([*POSTS.key, CHANGE_TYPE, VERSION]), Origin("post_changes", VERSION))
-    return table
+    unused = feeds.abandoned_values(feed, "post_id", list(POSTS.dimensions.values()))
+    return unused.withColumnRenamed("former_rows", "former_posts")

@@ -6,75 +6,70 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from varve.analytics import front_pages
-from varve.functions.columns import any_of, sum_or_zero
+from varve.functions.columns import any_of
 from varve.functions.text import clean_text
 from varve.functions.times import format_seconds
 from varve.posts import FREE_TEXT, POST_COLUMNS, POST_SCHEMA
+from varve.quality import files
+from varve.runtime.scratch import run_folder
 from varve.sources import archive
-from varve.sources.exports import read_export
+from varve.sources.exports import read_export, read_for_parsing
 from varve.sources.landing import read_drops, write_drops
 from varve.sources.listings import convert_listings
-from varve.storage.scratch import keep, run_folder
 from varve.storage.warehouse import Warehouse
 
 
 def listing_to_csv_drops(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Convert the fetched listings to cleaned CSV drops and return the posts as a loader reads them back."""
     landing = run_folder(spark, "listing-drops")
-    convert_listings(read_export(spark, sf_dir, "listing_fetches"), landing, "all-fetches")
+    convert_listings(read_for_parsing(spark, sf_dir, "listing_fetches"), landing, "all-fetches")
     return read_drops(landing, POST_SCHEMA)
 
 
 def listing_fetch_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Say for every fetch whether it yields posts and, if not, why."""
-    return front_pages.fetch_outcomes(read_export(spark, sf_dir, "listing_fetches"))
+    return front_pages.fetch_outcomes(read_for_parsing(spark, sf_dir, "listing_fetches"))
+
+
+def fetch_outages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """List the periods in which a community's fetches kept failing, and how long it went unseen."""
+    return front_pages.outages(read_for_parsing(spark, sf_dir, "listing_fetches"), run_folder(spark, "outages"))
 
 
 def listing_field_census(spark: SparkSession, sf_dir: str) -> DataFrame:
     """List the fields and types that the site really sends, to notice when its schema drifts."""
-    return front_pages.field_census(read_export(spark, sf_dir, "listing_fetches"))
+    return front_pages.field_census(read_for_parsing(spark, sf_dir, "listing_fetches"))
 
 
 def listing_turnover(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Measure how each community's front page changes from one fetch to the next."""
-    return front_pages.turnover(read_export(spark, sf_dir, "listing_fetches"), run_folder(spark, "turnover"))
+    return front_pages.turnover(read_for_parsing(spark, sf_dir, "listing_fetches"), run_folder(spark, "turnover"))
 
 
 def text_clean_backfill(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Clean the free text of every stored post, and mark the posts in which that changes something."""
-    posts = read_export(spark, sf_dir, "stored_posts")
-    cleaned = posts.select("post_id", F.struct(*FREE_TEXT).alias("was"), *(clean_text(name).alias(name) for name in FREE_TEXT))
+    posts = read_for_parsing(spark, sf_dir, "stored_posts")
+    cleaned = posts.withColumns({"was": F.struct(*FREE_TEXT), **{name: clean_text(name) for name in FREE_TEXT}})
     changed = any_of(F.col(name) != F.coalesce(F.col("was")[name], F.lit("")) for name in FREE_TEXT)
     return cleaned.select("post_id", *FREE_TEXT, changed.alias("changed"))
 
 
 def csv_malformed_records(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Count per file the records that a lenient read would silently damage, and store them in a reject table.
-
-    The files are parsed once: sound records collapse to a count per file and the others stay as they are.
-    """
+    """Count per file the records that a lenient read would silently damage, and store them in a reject table."""
     work = run_folder(spark, "malformed-records")
-    records = archive.archived_records(read_export(spark, sf_dir, "csv_drops"))
-    malformed = F.when(F.col("reason").isNotNull(), F.struct("record_no", "record"))
-    tallies = (
-        records.withColumn("reason", F.when(archive.is_data(), archive.defect(POST_SCHEMA)))
-        .groupBy("drop_id", "reason", malformed.alias("malformed"))
-        .agg(F.count_if(archive.is_data()).alias("records"))
-    )
-    tallies = keep(tallies, work).rows
-    Warehouse(work).write("rejects", tallies.dropna(subset=["reason"]).select("drop_id", "reason", "malformed.*"))
-    return tallies.groupBy("drop_id").agg(
-        F.sum("records").alias("records"),
-        *(
-            sum_or_zero(F.when(F.col("reason") == reason, F.col("records"))).alias(f"{reason}_records")
-            for reason in ("short", "long", "bad_value")
-        ),
-    )
+    rejects, counts = files.find_malformed(read_for_parsing(spark, sf_dir, "csv_drops"), POST_SCHEMA, work)
+    Warehouse(work).write("rejects", rejects)
+    return counts
+
+
+def resent_drops(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Find the files that were delivered again, which is one way for rows to double in the raw table."""
+    return files.repeated_files(read_export(spark, sf_dir, "csv_drops"), run_folder(spark, "resent-drops"))
 
 
 def csv_evolving_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load drops of any column layout into one table by header name, keeping unknown columns in ``extras``."""
-    records = archive.archived_records(read_export(spark, sf_dir, "csv_drops")).where(archive.is_data())
+    records = archive.archived_records(read_for_parsing(spark, sf_dir, "csv_drops")).where(archive.is_data())
     rows = archive.with_named_fields(records, POST_SCHEMA).select(
         "drop_id", *POST_COLUMNS, archive.extra_fields(POST_SCHEMA).alias("extras")
     )
@@ -86,6 +81,6 @@ def csv_evolving_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
 def csv_export_roundtrip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Export the clean posts as CSV for spreadsheets and return them as the loader reads them back."""
     folder = run_folder(spark, "csv-export")
-    posts = read_export(spark, sf_dir, "stored_posts").select(*POST_COLUMNS)
+    posts = read_for_parsing(spark, sf_dir, "stored_posts").select(*POST_COLUMNS)
     write_drops(posts.withColumn("created_utc", format_seconds("created_utc")), folder, "posts")
     return read_drops(folder, POST_SCHEMA)

@@ -7,13 +7,12 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from varve.operators.changes import CHANGE_TYPE
+from varve.operators.changes import CHANGE_TYPE, VERSION
 from varve.plans.replays import drain_in_two_runs, replay_changes, replay_sightings
 from varve.posts import METRICS, POSTS, ROW_RULES
+from varve.runtime.paths import SharedPath
+from varve.runtime.scratch import run_folder
 from varve.sources.exports import Replay, read_export
-from varve.storage.paths import SharedPath
-from varve.storage.scratch import run_folder
-from varve.storage.versioned import VERSION
 from varve.streaming import feed, sightings
 from varve.streaming.live import LiveTable
 

@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from varve.lakehouse import Lakehouse
+from varve.operators.changes import VERSION
 from varve.plans.replays import replay_sightings
 from varve.posts import SIGHTINGS
 from varve.quality.suites import SuiteStore
-from varve.storage.scratch import run_folder
-from varve.storage.versioned import VERSION, Origin
+from varve.runtime.scratch import run_folder
+from varve.storage.versioned import Origin
 from varve.streaming.runner import Stream
 
 BATCH_WITHOUT_SUITE = 3
@@ -65,11 +66,9 @@ def validator_fail_open(spark: SparkSession, sf_dir: str) -> DataFrame:
         lakehouse.raw_layer(arrivals.deliver(below).stream()).drain()
 
     unvalidated = [receipt.version for receipt in lakehouse.raw.receipts() if not receipt.note["validated"]]
-    appended = lakehouse.raw.read().select(
-        "batch_no",
-        F.col(VERSION).isin(unvalidated).alias("unvalidated"),
-        SIGHTINGS.suite.broken(SIGHTINGS.raw_schema).alias("is_bad"),
-    )
+    unchecked = F.col(VERSION).isin(unvalidated)
+    is_bad = unchecked & SIGHTINGS.suite.broken(SIGHTINGS.raw_schema)
+    appended = lakehouse.raw.read().select("batch_no", unchecked.alias("unvalidated"), is_bad.alias("is_bad"))
     quarantined = lakehouse.quarantine.rows().select(F.col("batch_id").cast("bigint").alias("batch_no"), "batch_id")
     return (
         appended.unionByName(quarantined, allowMissingColumns=True)

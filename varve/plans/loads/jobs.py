@@ -14,12 +14,12 @@ from varve.entity import UPDATE_TIME, Entity
 from varve.functions.columns import any_of, ddl
 from varve.lakehouse import Lakehouse
 from varve.operators.changes import CHANGE_TYPE, COMMIT_TIME
-from varve.plans.replays import drain_in_two_runs, replay_changes, replay_sightings
+from varve.plans.replays import drain_in_two_runs, import_changes, replay_changes, replay_sightings
 from varve.posts import FREE_TEXT, POST_COLUMNS, POST_SCHEMA, POSTS, SIGHTINGS
+from varve.runtime.scratch import run_folder
 from varve.schedule import run_scheduled_load
-from varve.sources.exports import Replay, read_export
+from varve.sources.exports import Replay, read_export, read_for_parsing
 from varve.sources.landing import land_drops, stream_drops
-from varve.storage.scratch import run_folder
 from varve.streaming.clean import clean_stream, clean_table
 from varve.streaming.runner import catch_up, running
 from varve.streaming.star import Fact, dimensions_of, star_stream
@@ -81,6 +81,23 @@ def fact_mirror_with_deletes(spark: SparkSession, sf_dir: str) -> DataFrame:
     return fact.table.rows().drop(UPDATE_TIME)
 
 
+def star_rebuild(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Build a new star for a clean table whose older changes are already compacted away, and return the facts."""
+    lakehouse = Lakehouse(run_folder(spark, "star-rebuild"), POSTS)
+    import_changes(sf_dir, lakehouse.clean)
+    lakehouse.clean.compact_all_but(recent=3)
+    lakehouse.star_layer().drain()
+    return lakehouse.fact.table.rows().drop(UPDATE_TIME)
+
+
+def star_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Build the star from the feed and list the posts that it shows although they were deleted or have changed."""
+    lakehouse = Lakehouse(run_folder(spark, "star-audit"), POSTS)
+    import_changes(sf_dir, lakehouse.clean)
+    lakehouse.star_layer().drain()
+    return lakehouse.audit()
+
+
 def lakehouse_run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load the drops through all three layers in two incremental runs and return the fact table."""
     work = run_folder(spark, "lakehouse")
@@ -96,7 +113,7 @@ def listing_to_star_run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Run the scheduled load twice, from fetched listings to the star, and return the facts without their texts."""
     work = run_folder(spark, "scheduled-load")
     lakehouse = Lakehouse(work, POSTS)
-    runs = _two_runs(read_export(spark, sf_dir, "listing_fetches"), F.col("fetched_at") >= SECOND_RUN_FROM)
+    runs = _two_runs(read_for_parsing(spark, sf_dir, "listing_fetches"), F.col("fetched_at") >= SECOND_RUN_FROM)
     for number, fetches in enumerate(runs, 1):
         run_scheduled_load(fetches, f"run-{number}", work / "landing", lakehouse, BACKLOG_FILES_PER_BATCH)
     return lakehouse.fact.table.rows().drop(UPDATE_TIME, *FREE_TEXT)

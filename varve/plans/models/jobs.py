@@ -10,9 +10,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from varve.models import anomalies, flairs, forecast, segments, topics
+from varve.runtime.paths import SharedPath
+from varve.runtime.scratch import keep, run_folder
 from varve.sources.exports import read_export
-from varve.storage.paths import SharedPath
-from varve.storage.scratch import keep, run_folder
 
 logger = logging.getLogger(__name__)
 

@@ -3,42 +3,44 @@
 from __future__ import annotations
 
 import logging
-from dataclasses import astuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from varve.analytics import loads
 from varve.entity import LOAD_TIME
-from varve.operators.caching import cached
-from varve.operators.joins import lookup_join
-from varve.posts import POST_COLUMNS, POST_SCHEMA, POSTS, latest_sightings
-from varve.quality import quarantine, reports
-from varve.quality.gate import QUARANTINE_SCHEMA, REASONS, TABLE_LEVEL_ERROR, is_refused, quarantine_records
-from varve.quality.suites import SuiteStore
-from varve.sources import archive
-from varve.sources.exports import read_export
-from varve.storage.scratch import keep, run_folder
+from varve.lakehouse import Lakehouse
+from varve.posts import POST_SCHEMA, POSTS, latest_sightings
+from varve.quality import files, quarantine, reports
+from varve.quality.gate import QUARANTINE_SCHEMA, REASONS, is_refused, quarantine_records
+from varve.quality.suggestions import suggest_suite
+from varve.quality.suites import SuiteStore, suite_name
+from varve.runtime.scratch import run_folder
+from varve.sources.exports import read_export, read_for_parsing
 from varve.storage.versioned import VersionedTable
 
 logger = logging.getLogger(__name__)
 
 VALIDATED_TABLES = ("post_extracts", "stored_posts", "post_changes")
-_LOADED_RULE_SCHEMA = (
-    "suite_name string, position int, rule_type string, column_name string, value_set array<string>, "
-    "min_value double, max_value double, time_format string"
-)
 
 
 def rule_suite_publish(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Publish the declared rules as one suite file per table, and list the rules as the gate would load them."""
     store = SuiteStore(run_folder(spark, "suites"))
     store.publish(read_export(spark, sf_dir, "quality_rules"))
-    loaded = [
-        (name, position, *astuple(rule))
-        for name, suite in store.load_all().items()
-        for position, rule in enumerate(suite.rules, 1)
-    ]
-    return spark.createDataFrame(loaded, _LOADED_RULE_SCHEMA)
+    return store.rules()
+
+
+def rule_suggestions(spark: SparkSession, sf_dir: str, held_out_from: int = 5) -> DataFrame:
+    """Draft a suite from the earlier batches, store it, and count the rows of the later ones that each rule refuses."""
+    sightings = read_export(spark, sf_dir, "post_extracts")
+    is_held_out = F.col("batch_no") >= held_out_from
+    suite = suggest_suite(sightings.where(~is_held_out).select(*POSTS.raw_schema))
+    store = SuiteStore(run_folder(spark, "suggested-suite"))
+    store.save(suite_name(POSTS.raw_name), suite)
+    checks = {place: rule.broken(POSTS.raw_schema) for place, rule in enumerate(suite.rules, 1) if rule.column_name}
+    trial = reports.count_failures(sightings.where(is_held_out), checks)
+    return store.rules().join(trial, F.col("position") == F.col("rule_id"), "left").drop("rule_id", "status")
 
 
 def rule_suite_report(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -66,12 +68,17 @@ def column_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def batch_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Measure how far each batch's mix of authors, flairs and sites lies from that of the stored posts."""
-    loads = latest_sightings(read_export(spark, sf_dir, "post_extracts"), "batch_no")
+    loaded = latest_sightings(read_export(spark, sf_dir, "post_extracts"), "batch_no")
     baseline = read_export(spark, sf_dir, "stored_posts")
-    distances = reports.drift(loads, baseline, "batch_no", list(POSTS.dimensions.values()))
+    distances = reports.drift(loaded, baseline, "batch_no", list(POSTS.dimensions.values()))
     return distances.withColumnRenamed("row_count", "posts")
 
 
+def load_latency(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Measure for each batch how long its rows took from extraction to load, to watch the data's freshness."""
+    return loads.latency(read_export(spark, sf_dir, "post_extracts"), "batch_no", "extracted_time")
+
+
 def quarantine_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Quarantine every sighting that breaks a rule, with its reasons and itself as JSON, and return the records."""
     sightings = read_export(spark, sf_dir, "post_extracts")
@@ -83,40 +90,9 @@ def quarantine_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def table_level_quarantine(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Gate each archived file as a batch of its own, and report per file where its records went.
-
-    A file whose only fault is its set of columns is quarantined whole. All files are judged in one job.
-    """
+    """Gate each archived file by itself, refusing it whole if its only fault is its columns, and report per file."""
     work = run_folder(spark, "file-gate")
-    records = archive.archived_records(read_export(spark, sf_dir, "csv_drops")).dropna(subset=["record_no"])
-    judged = archive.with_named_fields(records, POST_SCHEMA).select(
-        "drop_id",
-        "record_no",
-        *POST_COLUMNS,
-        F.current_timestamp().alias(LOAD_TIME),
-        archive.header_matches(POST_SCHEMA).alias("columns_match"),
-        F.when(archive.is_data(), POSTS.suite.reasons(POST_SCHEMA)).alias(REASONS),
-    )
-    passing, failing, condemned = F.col("passing"), F.col("failing"), F.col("outcome") == "table_error"
-    with cached(judged):
-        verdicts = (
-            judged.groupBy("drop_id", "columns_match")
-            .agg(F.count_if(~is_refused()).alias("passing"), F.count_if(is_refused()).alias("failing"))
-            .withColumn("outcome", F.when(failing > 0, "row_errors").when(F.col("columns_match"), "passed").otherwise("table_error"))
-        )
-        verdicts = keep(verdicts, work)
-        routed = lookup_join(judged.where(archive.is_data()).drop("columns_match"), verdicts, "drop_id")
-        routed = routed.withColumn(REASONS, F.when(condemned, TABLE_LEVEL_ERROR).otherwise(F.col(REASONS)))
-        refused = quarantine_records(routed.where(is_refused()), POSTS.raw_name, F.col("drop_id"), list(POSTS.raw_schema))
-        VersionedTable(work / "quarantine", QUARANTINE_SCHEMA).append(refused)
-        VersionedTable(work / "raw", POSTS.raw_schema).append(routed.where(~is_refused()))
-    return verdicts.rows.select(
-        "drop_id",
-        "columns_match",
-        "outcome",
-        F.when(condemned, 0).otherwise(passing).alias("appended"),
-        F.when(condemned, passing).otherwise(failing).alias("quarantined"),
-    )
+    return files.gate_files(read_for_parsing(spark, sf_dir, "csv_drops"), Lakehouse(work, POSTS).gate, work)
 
 
 def quarantine_triage(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -128,7 +104,7 @@ def quarantine_replay(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Judge a copy of the quarantine by today's rules and return the rows that this releases to the raw table."""
     work = run_folder(spark, "quarantine-replay")
     refused = VersionedTable(work / "quarantine", QUARANTINE_SCHEMA)
-    refused.append(read_export(spark, sf_dir, "quarantine_log"))
+    refused.append(read_for_parsing(spark, sf_dir, "quarantine_log"))
     raw = VersionedTable(work / "raw", {"table_name": "string", **POSTS.raw_schema})
     quarantine.release_passing(refused, raw, POST_SCHEMA, POSTS.suite)
     return raw.rows().drop(LOAD_TIME)

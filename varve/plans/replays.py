@@ -1,12 +1,14 @@
-"""Running a stream over exported history."""
+"""Turning exported history back into tables that streams can follow."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+from varve.operators.changes import CHANGE_TYPE, VERSION
+from varve.runtime.paths import SharedPath
 from varve.sources.exports import Replay, read_export
-from varve.storage.paths import SharedPath
-from varve.storage.versioned import VERSION
+from varve.storage.keyed import KeyedTable
+from varve.storage.versioned import Origin
 from varve.streaming.runner import Stream
 
 
@@ -22,6 +24,13 @@ def replay_changes(sf_dir: str, work: SharedPath, columns: Sequence[str] = ()) -
     return Replay(feed.select(VERSION, *columns) if columns else feed, VERSION, work / "arrivals")
 
 
+def import_changes(sf_dir: str, table: KeyedTable) -> KeyedTable:
+    """Make an empty table the one that ``post_changes`` was exported from, with the same versions."""
+    feed = read_export(table.log.spark, sf_dir, "post_changes")
+    table.log.append(feed.dropDuplicates([*table.key, CHANGE_TYPE, VERSION]), Origin("post_changes", VERSION))
+    return table
+
+
 def drain_in_two_runs(history: Replay, stream: Stream) -> None:
     """Deliver half of the history and drain the stream, then deliver the rest and resume it from its checkpoint."""
     for deliver in (history.deliver_half, history.deliver):

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from varve.analytics import authors, dashboard, growth, links, sketches
+from varve.runtime.scratch import run_folder
 from varve.sources.exports import read_export
-from varve.storage.scratch import run_folder
 from varve.storage.warehouse import Warehouse
 
 # Midway between the 0.5 % of rows that must be reported and the 0.4 % that must not.

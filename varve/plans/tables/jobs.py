@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 from varve.functions.columns import sum_or_zero
 from varve.functions.times import utc_day
 from varve.installation import Installation
+from varve.operators.changes import VERSION
 from varve.plans.replays import replay_sightings
 from varve.posts import POST_COLUMNS, POSTS, WITHDRAWN
+from varve.runtime.scratch import run_folder
 from varve.sources.exports import read_export
-from varve.storage.scratch import run_folder
 from varve.storage.upkeep import compact_by_day, purge
-from varve.storage.versioned import VERSION
 from varve.storage.warehouse import Warehouse
 from varve.streaming.clean import clean_table
 from varve.streaming.live import upserted

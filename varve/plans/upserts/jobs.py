@@ -8,15 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from varve.analytics.growth import edits_without_metrics
+from varve.analytics.loads import reconciliation
 from varve.entity import LOAD_TIME, UPDATE_TIME, Entity
 from varve.operators.backfill import merge_history
-from varve.operators.changes import CHANGE_TYPE, INSERT, POST_IMAGE, is_change, snapshot
-from varve.operators.merge import MergeRule, merge_steps
+from varve.operators.changes import CHANGE_TYPE, INSERT, POST_IMAGE, VERSION, is_change
+from varve.operators.merge import MergeRule
 from varve.posts import METRICS, SIGHTINGS, latest_sightings
+from varve.runtime.scratch import keep, run_folder
 from varve.sources.exports import read_export
 from varve.storage.keyed import KeyedTable
-from varve.storage.scratch import keep, run_folder
-from varve.storage.versioned import VERSION, Origin
+from varve.storage.versioned import Origin
 from varve.streaming.clean import clean_table, cleaned, merge_raw
 
 DAILY_BATCHES = Origin("post_extracts", "batch_no")
@@ -42,7 +43,7 @@ def merge_into_stored(spark: SparkSession, sf_dir: str) -> DataFrame:
         .otherwise("untouched")
     )
     seen = sightings.select("post_id", F.lit(True).alias("seen")).distinct()
-    posts = snapshot(clean.log.read(), clean.key).join(seen, "post_id", "left")
+    posts = clean.last_writes().join(seen, "post_id", "left")
     return posts.select(*clean.columns, action.alias("action")).drop(UPDATE_TIME)
 
 
@@ -74,8 +75,10 @@ def silver_change_feed(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def silver_backfill(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Rebuild the clean table from all sightings in extraction order, as if none had come late."""
-    history = merge_history(read_export(spark, sf_dir, "post_extracts"), "post_id", "extracted_time", "line_id", METRICS)
-    rebuilt = keep(cleaned(history, SIGHTINGS), work := run_folder(spark, "backfill")).rows
+    work = run_folder(spark, "backfill")
+    sightings = read_export(spark, sf_dir, "post_extracts")
+    merged = merge_history(sightings, "post_id", "extracted_time", "line_id", METRICS, work)
+    rebuilt = keep(cleaned(merged, SIGHTINGS), work).rows
     clean_table(work / "clean", SIGHTINGS).load(rebuilt)
     return rebuilt.select(*_SUMMARY, "line_id", "updates")
 
@@ -83,35 +86,13 @@ def silver_backfill(spark: SparkSession, sf_dir: str) -> DataFrame:
 def layer_reconciliation(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Account for every row of every batch: quarantined, superseded within its batch, inserted, updated or ignored."""
     sightings = read_export(spark, sf_dir, "post_extracts")
-    failing = SIGHTINGS.suite.broken(SIGHTINGS.raw_schema)
-    compared = ["post_id", "extracted_time", *METRICS]
-    candidates = latest_sightings(sightings.where(~failing), "batch_no").select("batch_no", *compared)
-    steps = merge_steps(candidates.select(*compared).limit(0), candidates, ["post_id"], "batch_no", SIGHTINGS.merge_rule)
-    tallies = [
-        sightings.groupBy("batch_no").agg(F.count("*").alias("received"), F.count_if(failing).alias("quarantined")),
-        candidates.groupBy("batch_no").agg(F.count("*").alias("candidates")),
-        steps.groupBy("batch_no").agg(
-            F.count_if(F.col("before").isNull()).alias("inserted"),
-            F.count("before").alias("updated"),
-            F.count_if(F.col("after.extracted_time") < F.col("before.extracted_time")).alias("stale_updates"),
-        ),
-    ]
-    totals = tallies[0].join(tallies[1], "batch_no", "left").join(tallies[2], "batch_no", "left").fillna(0)
-    return totals.select(
-        "batch_no",
-        "received",
-        "quarantined",
-        (F.col("received") - F.col("quarantined") - F.col("candidates")).alias("superseded"),
-        "inserted",
-        "updated",
-        (F.col("candidates") - F.col("inserted") - F.col("updated")).alias("ignored"),
-        "stale_updates",
-    )
+    return reconciliation(sightings, SIGHTINGS, "batch_no", run_folder(spark, "reconciliation"))
 
 
 def missed_edits(spark: SparkSession, sf_dir: str) -> DataFrame:
     """List the edits of text that merging on metrics alone keeps out of the clean table."""
-    return edits_without_metrics(read_export(spark, sf_dir, "stored_posts"), read_export(spark, sf_dir, "post_extracts"))
+    stored = read_export(spark, sf_dir, "stored_posts")
+    return edits_without_metrics(stored, read_export(spark, sf_dir, "post_extracts"))
 
 
 def _stored_posts_table(spark: SparkSession, sf_dir: str, entity: Entity) -> KeyedTable:

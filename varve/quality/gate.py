@@ -9,10 +9,11 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from varve.functions.columns import is_among
 from varve.functions.json_text import row_as_json
-from varve.operators.caching import cached
+from varve.operators.changes import VERSION
 from varve.quality.suites import SuiteStore, suite_name
-from varve.storage.versioned import VERSION, Origin, VersionedTable
+from varve.storage.versioned import Notes, Origin, VersionedTable, staged_batches, write_files
 
 logger = logging.getLogger(__name__)
 
@@ -25,6 +26,7 @@ QUARANTINE_SCHEMA = {
     "raw_data": "string",
     "ingestion_time": "timestamp",
 }
+_FAILS = "_fails"
 
 
 def is_refused() -> Column:
@@ -48,7 +50,8 @@ def quarantine_records(refused: DataFrame, table_name: str, batch: Column, captu
 class Gate:
     """Validates batches against the suite of ``table_name``, which is loaded anew each time.
 
-    The verdict is one more column, so validation needs no row ids, no join and no shuffle.
+    One pass without a shuffle or a cache writes the passing and the failing rows to separate folders. The first
+    become the new version as they are, and only the few in the second are read again to make quarantine records.
 
     A batch whose only fault is its column set is quarantined whole. If some of its rows break rules as well, only
     those are, unless ``strict_columns``. When the suite cannot be loaded or applied, ``on_error`` decides: fail
@@ -74,24 +77,34 @@ class Gate:
                 raise
             self._append_unvalidated(rows, origin, error)
             return
-        with cached(rows.withColumn(REASONS, reasons)) as judged:
-            self._split(judged, origin, columns_match, list(schema))
-
-    def _split(self, judged: DataFrame, origin: Origin, columns_match: bool, captured: list[str]) -> None:
-        counts = _counts_by_batch(judged, origin)
-        if not columns_match:
-            whole = [batch for batch, count in counts.items() if self.strict_columns or not count["quarantined"]]
-            condemned = origin.number.isin(whole) & ~is_refused()
-            judged = judged.withColumn(REASONS, F.when(condemned, TABLE_LEVEL_ERROR).otherwise(F.col(REASONS)))
-            counts = _counts_by_batch(judged, origin)
-        # The raw table is written last, so a batch that it has taken is complete.
-        if any(count["quarantined"] for count in counts.values()):
-            refused = judged.where(is_refused())
-            self.quarantine.append(quarantine_records(refused, self.table_name, origin.number, captured), origin)
-        if any(count["appended"] for count in counts.values()):
-            notes = {batch: {"validated": True, **count} for batch, count in counts.items()}
-            self.accepted.append(self._completed(judged.where(~is_refused())), origin, notes)
-        logger.info("%s: rows by batch %s", self.table_name, counts)
+        judged = rows.withColumns({VERSION: origin.number, _FAILS: reasons != ""})
+        with self.accepted.staging.temporary_folder("attempt") as attempt:
+            write_files(judged, attempt, [_FAILS, VERSION])
+            staged = rows.sparkSession.read.schema(judged.schema).parquet(str(attempt))
+            notes = self._verdicts(staged, columns_match)
+            admitted = [batch for batch, note in notes.items() if note["appended"]]
+            # The raw table is written last, so a batch that it has taken is complete.
+            if any(note["quarantined"] for note in notes.values()):
+                self._refuse(staged.where(F.col(_FAILS) | ~is_among(VERSION, admitted)), reasons, origin.writer)
+            if admitted:
+                self.accepted.check_columns(self._completed(rows))
+                passing = staged_batches(attempt / f"{_FAILS}=false")
+                self.accepted.commit({batch: passing[batch] for batch in admitted}, origin.writer, notes)
+        logger.info("%s: rows by batch %s", self.table_name, notes)
+
+    def _verdicts(self, staged: DataFrame, columns_match: bool) -> Notes:
+        """How many rows of each batch go to either table."""
+        notes = {}
+        for batch, received, failing in staged.groupBy(VERSION).agg(F.count("*"), F.count_if(_FAILS)).collect():
+            refused_whole = not columns_match and (self.strict_columns or not failing)
+            quarantined = received if refused_whole else failing
+            notes[batch] = {"validated": True, "appended": received - quarantined, "quarantined": quarantined}
+        return notes
+
+    def _refuse(self, staged: DataFrame, reasons: Column, writer: str) -> None:
+        refused = staged.withColumn(REASONS, F.when(F.col(_FAILS), reasons).otherwise(TABLE_LEVEL_ERROR))
+        records = quarantine_records(refused, self.table_name, F.col(VERSION), staged.drop(_FAILS, VERSION).columns)
+        self.quarantine.append(records, Origin(writer, VERSION))
 
     def _append_unvalidated(self, rows: DataFrame, origin: Origin, error: Exception) -> None:
         batches = [batch for (batch,) in rows.select(origin.number).distinct().collect()]
@@ -107,8 +120,3 @@ class Gate:
     def _completed(self, rows: DataFrame) -> DataFrame:
         absent = {name: data_type for name, data_type in self.accepted.schema.items() if name not in rows.columns}
         return rows.withColumns({name: F.lit(None).cast(data_type) for name, data_type in absent.items()})
-
-
-def _counts_by_batch(judged: DataFrame, origin: Origin) -> dict[int, dict[str, int]]:
-    counts = judged.groupBy(origin.number).agg(F.count_if(~is_refused()), F.count_if(is_refused()))
-    return {batch: {"appended": passed, "quarantined": refused} for batch, passed, refused in counts.collect()}

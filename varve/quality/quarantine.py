@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from varve.functions.columns import Schema
 from varve.functions.json_text import json_field, json_type, with_json
 from varve.functions.times import utc_day
-from varve.operators.caching import cached
 from varve.quality.gate import REASONS, is_refused
 from varve.quality.rules import MESSAGE_SEPARATOR, Suite
+from varve.runtime.caching import cached
 from varve.storage.versioned import Origin, VersionedTable
 
 UNREADABLE = "Unreadable raw_data"

@@ -6,7 +6,7 @@ from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from varve.functions.columns import Schema, as_column
@@ -14,8 +14,15 @@ from varve.operators.ranking import top_per_key
 from varve.operators.reshape import stack
 from varve.quality.rules import Suite, UnusableRule
 from varve.quality.suites import rule_from_row
+from varve.runtime.session import small_frame
 
-_OUTCOME_SCHEMA = "rule_id bigint, table_name string, status string, rows_checked bigint, failing_rows bigint"
+_OUTCOME_SCHEMA = {
+    "rule_id": "bigint",
+    "table_name": "string",
+    "status": "string",
+    "rows_checked": "bigint",
+    "failing_rows": "bigint",
+}
 
 
 def rule_outcomes(declared: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -33,49 +40,52 @@ def rule_outcomes(declared: DataFrame, tables: Mapping[str, DataFrame]) -> DataF
             schema = dict(tables[row.table_name].dtypes)
             if rule.is_table_level:
                 status = "passed" if Suite([rule]).accepts_columns(schema) else "failed"
-                settled.append((row.rule_id, row.table_name, status, None, None))
+                settled.append({**row.asDict(), "status": status})
             else:
                 checks[row.table_name][row.rule_id] = rule.broken(schema)
         except UnusableRule:
-            settled.append((row.rule_id, row.table_name, "error", None, None))
-    counted = [_count_failures(name, tables[name], broken) for name, broken in checks.items()]
-    return reduce(DataFrame.unionByName, counted, declared.sparkSession.createDataFrame(settled, _OUTCOME_SCHEMA))
+            settled.append({**row.asDict(), "status": "error"})
+    counted = [count_failures(tables[name], checks[name]).withColumn("table_name", F.lit(name)) for name in checks]
+    return reduce(DataFrame.unionByName, counted, small_frame(declared.sparkSession, settled, _OUTCOME_SCHEMA))
 
 
-def _count_failures(table_name: str, rows: DataFrame, broken: Mapping[int, Column]) -> DataFrame:
+def count_failures(rows: DataFrame, broken: Mapping[int, Column]) -> DataFrame:
+    """For each rule id, the ``rows_checked``, the ``failing_rows`` and the ``status``, from one scan."""
     results = [
         F.struct(F.lit(rule_id).cast("bigint").alias("rule_id"), F.count_if(check).alias("failing_rows"))
         for rule_id, check in broken.items()
     ]
     return (
         rows.agg(F.count("*").alias("rows_checked"), F.array(*results).alias("results"))
-        .select(F.lit(table_name).alias("table_name"), "rows_checked", F.inline("results"))
+        .select("rows_checked", F.inline(F.col("results").cast("array<struct<rule_id: bigint, failing_rows: bigint>>")))
         .withColumn("status", F.when(F.col("failing_rows") > 0, "failed").otherwise("passed"))
     )
 
 
 def offending_values(rows: DataFrame, suite: Suite, columns: Sequence[str], row_id: str, count: int) -> DataFrame:
-    """Each column's most frequent values that break a rule, with their share of its offences and an example row."""
+    """Each column's most frequent values that break a rule, with their share of its offences and an example row.
+
+    A column's total is ranked along as a null value, which always comes first, so the rows are scanned only once.
+    """
     schema = dict(rows.dtypes)
     offending = {name: {"value": F.when(suite.broken(schema, name), as_column(name))} for name in columns}
     frequencies = (
         stack(rows, [row_id], "column_name", offending)
         .where(F.col("value").isNotNull())
-        .groupBy("column_name", "value")
+        .groupingSets([["column_name", "value"], ["column_name"]], "column_name", "value")
         .agg(F.count("*").alias("row_count"), F.min(row_id).alias("example"))
     )
-    totals = frequencies.groupBy("column_name").agg(F.sum("row_count").alias("offences"))
     return (
-        top_per_key(frequencies, ["column_name"], [F.desc("row_count"), "value"], count)
-        .join(F.broadcast(totals), "column_name")
+        top_per_key(frequencies, ["column_name"], [F.desc("row_count"), F.asc_nulls_first("value")], count + 1)
         .select(
             "column_name",
-            "rank",
+            (F.col("rank") - 1).alias("rank"),
             "value",
             "row_count",
-            (F.col("row_count") / F.col("offences")).alias("share"),
+            (F.col("row_count") / F.max("row_count").over(Window.partitionBy("column_name"))).alias("share"),
             F.col("example").alias(f"example_{row_id}"),
         )
+        .where(F.col("value").isNotNull())
     )
 
 

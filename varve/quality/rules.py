@@ -9,7 +9,7 @@ from typing import Any
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from varve.functions.columns import Schema, any_of, as_column
+from varve.functions.columns import Schema, any_of, as_column, is_numeric
 from varve.functions.strftime import matches_strftime
 
 # Rule types, as suite files and quarantine messages spell them.
@@ -20,7 +20,6 @@ IN_SET = "expect_column_values_to_be_in_set"
 BETWEEN = "expect_column_values_to_be_between"
 
 MESSAGE_SEPARATOR = "; "
-_NUMERIC_TYPES = ("tinyint", "smallint", "int", "bigint", "float", "double", "decimal")
 
 
 class UnusableRule(ValueError):
@@ -63,7 +62,7 @@ class Rule:
             return value.isNull()
         if self.rule_type == IN_SET and data_type == "string":
             return value.isNotNull() & ~value.isin(self.allowed)
-        if self.rule_type == BETWEEN and data_type.partition("(")[0] in _NUMERIC_TYPES:
+        if self.rule_type == BETWEEN and is_numeric(data_type):
             return any_of([F.isnan(value), value < F.lit(self.min_value), value > F.lit(self.max_value)])
         if self.rule_type == TIME_FORMAT and data_type == "string" and self.time_format is not None:
             try:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from dataclasses import dataclass, fields
+from dataclasses import asdict, dataclass
 from itertools import groupby
 from urllib.parse import quote, unquote
 
@@ -11,9 +11,17 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from varve.quality.rules import Rule, Suite
-from varve.storage.paths import SharedPath
+from varve.runtime.paths import SharedPath
+from varve.runtime.session import small_frame
 
-RULE_COLUMNS = [field.name for field in fields(Rule)]
+RULE_SCHEMA = {
+    "rule_type": "string",
+    "column_name": "string",
+    "value_set": "array<string>",
+    "min_value": "double",
+    "max_value": "double",
+    "time_format": "string",
+}
 
 
 def suite_name(table_name: str) -> str:
@@ -22,7 +30,7 @@ def suite_name(table_name: str) -> str:
 
 
 def rule_from_row(row: Row) -> Rule:
-    return Rule(**{name: row[name] for name in RULE_COLUMNS})
+    return Rule(**{name: row[name] for name in RULE_SCHEMA})
 
 
 @dataclass(frozen=True)
@@ -48,12 +56,21 @@ class SuiteStore:
     def load_all(self) -> dict[str, Suite]:
         return {name: self.load(name) for name in self.names()}
 
+    def rules(self) -> DataFrame:
+        """All stored rules, each with its ``suite_name`` and its ``position`` in the suite, from 1."""
+        listed = [
+            {"suite_name": name, "position": position, **asdict(rule)}
+            for name, suite in self.load_all().items()
+            for position, rule in enumerate(suite.rules, 1)
+        ]
+        return small_frame(self.folder.spark, listed, {"suite_name": "string", "position": "int", **RULE_SCHEMA})
+
     def publish(self, declared: DataFrame) -> None:
         """Store one suite for each table that the declared rules name; a rule declared twice keeps its first place.
 
         Rules are configuration: they are few, whatever the size of the tables they describe.
         """
-        distinct = declared.groupBy("table_name", *RULE_COLUMNS).agg(F.min("rule_id").alias("rule_id"))
+        distinct = declared.groupBy("table_name", *RULE_SCHEMA).agg(F.min("rule_id").alias("rule_id"))
         in_order = sorted(distinct.collect(), key=lambda row: (row.table_name, row.rule_id))
         for table_name, rows in groupby(in_order, key=lambda row: row.table_name):
             self.save(suite_name(table_name), Suite([rule_from_row(row) for row in rows]))

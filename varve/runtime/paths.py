@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import copy
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from itertools import accumulate
 
 from pyspark.sql import SparkSession
 
@@ -15,7 +18,10 @@ class SharedPath:
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         self.spark = spark
-        self._new_path = spark._jvm.org.apache.hadoop.fs.Path
+        hadoop = spark._jvm.org.apache.hadoop.fs
+        self._new_path = hadoop.Path
+        self._paths_of = hadoop.FileUtil.stat2Paths
+        self._as_sequence = spark._jvm.scala.Predef.genericWrapArray
         path = self._new_path(str(location))
         self._files = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self._path = self._files.makeQualified(path)
@@ -44,17 +50,24 @@ class SharedPath:
         """The location with its special characters escaped."""
         return self._path.toUri().toASCIIString()
 
+    @property
+    def is_on_local_disk(self) -> bool:
+        return self._location.startswith("file:")
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
     def names(self) -> list[str]:
         """The sorted names in this folder; none if it does not exist."""
-        entries = self._files.listStatus(self._path) if self.exists() else []
-        return sorted(entry.getPath().getName() for entry in entries)
+        if not self.exists():
+            return []
+        # Fetched from the JVM as one text, since every entry would otherwise take three calls of its own.
+        listing = self._as_sequence(self._paths_of(self._files.listStatus(self._path))).mkString("\0")
+        return sorted(location.rpartition("/")[2] for location in listing.split("\0") if location)
 
     def size(self) -> int:
         """The bytes of all files at or under this path."""
-        return self._files.getContentSummary(self._path).getLength()
+        return self._files.getContentSummary(self._path).getLength() if self.exists() else 0
 
     def read_text(self) -> str:
         stream = self._files.open(self._path)
@@ -82,13 +95,23 @@ class SharedPath:
         _made_in_this_run.add(str(folder))
         return folder
 
+    @contextmanager
+    def temporary_folder(self, prefix: str) -> Iterator[SharedPath]:
+        """A new folder for the length of the block. Whatever has not been published by then is removed."""
+        folder = self.new_folder(prefix)
+        try:
+            yield folder
+        finally:
+            folder.discard()
+
     def publish_as(self, target: SharedPath) -> None:
         """Give a finished folder its final name, so that readers see all of its files or none."""
         if target.exists():
             raise FileExistsError(f"{target} was published by another writer")
         if not self._files.rename(self._path, target._path):
             raise OSError(f"could not rename {self} to {target}")
-        if not _made_in_this_run.isdisjoint({self._location, self._location.rpartition("/")[0]}):
+        enclosing = accumulate(self._location.split("/"), lambda folder, name: f"{folder}/{name}")
+        if not _made_in_this_run.isdisjoint(enclosing):
             _made_in_this_run.discard(self._location)
             _made_in_this_run.add(str(target))
 

@@ -9,9 +9,9 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from varve.functions.columns import as_column, sum_or_zero
-from varve.session import runs_locally
-from varve.storage.paths import SharedPath
+from varve.functions.columns import as_column, named, sum_or_zero
+from varve.runtime.paths import SharedPath
+from varve.runtime.session import runs_locally
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _BYTES_PER_FIELD = 16
@@ -51,7 +51,7 @@ def keep(rows: DataFrame, scratch: SharedPath, **measures: Column) -> Kept:
         observation,
         F.count("*").alias("_count"),
         sum_or_zero(_row_bytes(rows)).alias("_size"),
-        *(measure.alias(name) for name, measure in measures.items()),
+        *named(measures),
     ).write.mode("append").parquet(str(folder))
     measured = dict(observation.get)
     stored = rows.sparkSession.read.schema(rows.schema).parquet(str(folder))

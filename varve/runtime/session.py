@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import Any
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from varve.functions.columns import Schema, ddl
 
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -16,6 +20,9 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Every micro-batch plans the same queries again, which these two make cheaper.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.scheduler.mode": "FAIR",
     "spark.ui.enabled": "false",
 }
@@ -54,3 +61,9 @@ def concurrently[Item, Result](
     with ThreadPoolExecutor() as threads:
         started = [threads.submit(inheritable_thread_target(spark)(action), item) for item in items]
     return [future.result() for future in started]
+
+
+def small_frame(spark: SparkSession, rows: Sequence[Mapping[str, Any]], schema: Schema) -> DataFrame:
+    """A few rows of configuration or metadata as a DataFrame, without starting Python workers to convert them."""
+    columns = {name: [row.get(name) for row in rows] for name in schema}
+    return spark.createDataFrame(pa.table(columns), ddl(schema))

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from varve.lakehouse import Lakehouse
+from varve.runtime.paths import SharedPath
 from varve.sources.landing import FILES_PER_BATCH, stream_drops
 from varve.sources.listings import convert_listings
-from varve.storage.paths import SharedPath
 
 
 def run_scheduled_load(

@@ -5,8 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from varve.functions.columns import as_column
-from varve.storage.paths import SharedPath
-from varve.storage.versioned import VERSION, VersionedTable
+from varve.operators.changes import VERSION
+from varve.runtime.paths import SharedPath
+from varve.storage.versioned import VersionedTable, staged_batches, write_files
+
+_LEAST_BYTES_PER_TASK = 128 << 10
+_ENOUGH_BYTES_PER_CORE = 32 << 20
 
 
 def read_export(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -14,6 +18,18 @@ def read_export(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def read_for_parsing(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """:func:`read_export` for a job whose cost lies in parsing text.
+
+    Text compresses so well that minutes of parsing fit into one Parquet row group, which a single task reads. A table
+    that is too small to occupy the cluster is therefore dealt out to its cores. A larger one is not shuffled.
+    """
+    rows, cores = read_export(spark, folder, name), spark.sparkContext.defaultParallelism
+    size = (SharedPath(spark, folder) / f"{name}.parquet").size()
+    tasks = min(cores, size // _LEAST_BYTES_PER_TASK)
+    return rows.repartition(tasks) if tasks > 1 and size < cores * _ENOUGH_BYTES_PER_CORE else rows
+
+
 class Replay:
     """Exported history as a versioned table that fills up step by step, one version for each of its batches.
 
@@ -22,7 +38,9 @@ class Replay:
 
     def __init__(self, rows: DataFrame, batch: Column | str, folder: SharedPath) -> None:
         self.table = VersionedTable(folder, dict(rows.drop(VERSION).dtypes))
-        self._waiting = self.table.stage(rows, as_column(batch), self.table.new_attempt())
+        staged = self.table.staging.new_folder("history")
+        write_files(rows.withColumn(VERSION, as_column(batch).cast("bigint")), staged, [VERSION])
+        self._waiting = staged_batches(staged)
 
     @property
     def waiting(self) -> list[int]:

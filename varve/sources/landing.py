@@ -16,7 +16,7 @@ from varve.functions.columns import Schema, any_of, as_column, ddl, sum_or_zero
 from varve.functions.csv_text import BYTE_ORDER_MARK, csv_fields
 from varve.functions.parsing import parse_field
 from varve.functions.text import empty_as_null
-from varve.storage.paths import SharedPath
+from varve.runtime.paths import SharedPath
 
 FILES_PER_BATCH = 10
 RECORDS_PER_FILE = 500_000

@@ -9,11 +9,11 @@ from varve.functions.json_text import json_type, with_json
 from varve.functions.parsing import parse_field
 from varve.functions.text import clean_text
 from varve.functions.times import format_seconds, from_epoch_seconds
-from varve.operators.caching import cached
 from varve.posts import FREE_TEXT, POST_SCHEMA
+from varve.runtime.caching import cached
+from varve.runtime.paths import SharedPath
 from varve.sources.landing import flag_text, write_drops
 from varve.storage.keyed import KeyedTable
-from varve.storage.paths import SharedPath
 
 # For each post column, the listing's name for it.
 LISTING_FIELDS = {

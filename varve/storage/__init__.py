@@ -1 +1 @@
-"""Parquet folders that are committed whole, and scratch space on the shared file system."""
+"""Tables as Parquet folders that are committed whole."""

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 from varve.functions.columns import ddl, quoted
-from varve.operators.changes import CHANGE_TYPE, DELETE, INSERT, POST_IMAGE
+from varve.operators.changes import CHANGE_TYPE, DELETE, INSERT, POST_IMAGE, VERSION
+from varve.runtime.paths import SharedPath
 from varve.storage.keyed import KeyedTable
-from varve.storage.versioned import VERSION, VersionedTable
+from varve.storage.versioned import VersionedTable
 
 
 def sql_text(value: object) -> str:
@@ -16,24 +17,27 @@ def sql_text(value: object) -> str:
 
 
 def register(database: str, name: str, table: VersionedTable | KeyedTable, change_feed: bool = False) -> None:
-    """Register the files as the external table ``<name>_log`` and the current rows as the view ``<name>``.
+    """Register the current rows as the view ``<name>``, over the external tables ``<name>_log`` and ``<name>_base``.
 
-    No data is touched. SQL sees the versions committed so far, so register again after a load. With
+    No data is touched. SQL sees the versions and columns committed so far, so register again after a load. With
     ``change_feed`` the view ``<name>_changes`` gives the inserts, deletes and both images of each update.
     """
     log = table.log if isinstance(table, KeyedTable) else table
-    run = log.spark.sql
-    files, schema = _qualified(database, f"{name}_log"), {**log.schema, VERSION: "bigint"}
-    run(
-        f"CREATE TABLE IF NOT EXISTS {files} ({ddl(schema)}) USING parquet "
-        f"PARTITIONED BY ({VERSION}) LOCATION {sql_text(log.log_folder.ensure_folder())}"
-    )
+    run, schema = log.spark.sql, ddl({**log.schema, VERSION: "bigint"})
+
+    def external_table(suffix: str, folder: SharedPath, layout: str) -> str:
+        files = _qualified(database, f"{name}_{suffix}")
+        run(f"DROP TABLE IF EXISTS {files}")
+        run(f"CREATE TABLE {files} ({schema}) USING parquet {layout} LOCATION {sql_text(folder)}")
+        return files
+
+    versions = external_table("log", log.log_folder.ensure_folder(), f"PARTITIONED BY ({VERSION})")
     if log.versions():
-        run(f"ALTER TABLE {files} RECOVER PARTITIONS")
-    columns = ", ".join(map(quoted, schema))
-    stored = f"SELECT {columns} FROM {files}"
-    if base := log.base_folder():
-        stored += f" WHERE {VERSION} > {log.horizon()} UNION ALL SELECT {columns} FROM parquet.{quoted(str(base))}"
+        run(f"ALTER TABLE {versions} RECOVER PARTITIONS")
+    stored = f"SELECT * FROM {versions}"
+    if base_folder := log.base_folder():
+        base = external_table("base", base_folder, "OPTIONS (recursiveFileLookup true)")
+        stored += f" WHERE {VERSION} > {log.horizon()} UNION ALL SELECT * FROM {base}"
     run(f"CREATE OR REPLACE VIEW {_qualified(database, name)} AS {_current_rows(table, stored)}")
     if change_feed:
         run(f"CREATE OR REPLACE VIEW {_qualified(database, f'{name}_changes')} AS {stored}")
@@ -41,9 +45,8 @@ def register(database: str, name: str, table: VersionedTable | KeyedTable, chang
 
 def unregister(spark: SparkSession, database: str, name: str) -> None:
     """Undo :func:`register`; the files stay."""
-    spark.sql(f"DROP VIEW IF EXISTS {_qualified(database, name)}")
-    spark.sql(f"DROP VIEW IF EXISTS {_qualified(database, f'{name}_changes')}")
-    spark.sql(f"DROP TABLE IF EXISTS {_qualified(database, f'{name}_log')}")
+    for kind, suffix in (("VIEW", ""), ("VIEW", "_changes"), ("TABLE", "_log"), ("TABLE", "_base")):
+        spark.sql(f"DROP {kind} IF EXISTS {_qualified(database, name + suffix)}")
 
 
 def _qualified(database: str, name: str) -> str:
@@ -55,10 +58,11 @@ def _current_rows(table: VersionedTable | KeyedTable, stored: str) -> str:
         return f"SELECT * EXCEPT ({VERSION}) FROM ({stored})"
     # The three change types apply in alphabetical order within a version.
     order = ", ".join(f"{quoted(name)} DESC NULLS LAST" for name in [*table.precedence, VERSION, CHANGE_TYPE])
+    key = ", ".join(map(quoted, table.key))
     return f"""
         SELECT {", ".join(map(quoted, table.columns))}
         FROM (
-            SELECT *, row_number() OVER (PARTITION BY {", ".join(map(quoted, table.key))} ORDER BY {order}) AS _position
+            SELECT *, row_number() OVER (PARTITION BY {key} ORDER BY {order}) AS _position
             FROM ({stored})
             WHERE {CHANGE_TYPE} IN ('{DELETE}', '{INSERT}', '{POST_IMAGE}')
         )

@@ -13,19 +13,23 @@ from itertools import batched
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from varve.functions.columns import Schema, as_column
+from varve.functions.columns import Schema, as_column, is_among, named
 from varve.operators import changes
-from varve.operators.caching import cached
-from varve.operators.changes import CHANGE_TYPE, COMMIT_TIME, INSERT, POST_IMAGE
-from varve.operators.joins import narrowed_to
-from varve.operators.merge import MergeRule, merge_steps
+from varve.operators.changes import CHANGE_TYPE, COMMIT_TIME, INSERT, POST_IMAGE, VERSION
+from varve.operators.joins import matching, narrowed_to
+from varve.operators.merge import MergeRule, merge_step, merge_steps
 from varve.operators.ranking import latest_per_key
-from varve.storage.paths import SharedPath
-from varve.storage.versioned import VERSION, Origin, VersionedTable, VersionRetired
+from varve.runtime.caching import cached
+from varve.runtime.paths import SharedPath
+from varve.runtime.scratch import Kept
+from varve.storage.versioned import Origin, VersionedTable, VersionRetired
 
 BATCHES_PER_PASS = 64
 RECENT_VERSIONS = 32
+# In a smaller table, looking for the files that hold some keys takes longer than reading all files.
+SKIP_FILES_FROM_BYTES = 1 << 30
 _BATCH = "_batch"
+_FILE = "_file"
 
 
 class KeyedTable:
@@ -49,21 +53,41 @@ class KeyedTable:
             if version is None and self.log.horizon() is not None:
                 raise VersionRetired(f"{self.log.folder} has no version as old as {as_of}")
             return self.rows().limit(0) if version is None else self.rows(version)
-        return self._current(self.log.read(until=as_of)).select(*map(as_column, self.columns))
+        return self.last_writes(as_of).select(*map(as_column, self.columns))
+
+    def last_writes(self, version: int | None = None) -> DataFrame:
+        """The table now or at a version, each row with the type and the version of the change that wrote it."""
+        base, later = self.log.read_around_fold(version)
+        if base is None:
+            return changes.snapshot(later, self.key, precedence=self.precedence)
+        return changes.snapshot_over(base, later, self.key, self.precedence)
 
     def rows_around(self, wanted: DataFrame, wanted_count: int, key: Sequence[str] | None = None) -> DataFrame:
-        """The current rows of the wanted keys, or of a part of the key, and possibly others."""
-        return self._current(narrowed_to(self.log.read(), wanted, key or self.key, wanted_count))
+        """The current rows of the wanted keys, or of a part of the key. Rows of other keys must be ignored.
+
+        Of a large table only the key column is read in full, and the rest only in the files that hold a wanted key.
+        """
+        key = key or self.key
+        if self.log.latest_version() is None:
+            feed = self.log.read()
+        elif self.log.folder.size() < SKIP_FILES_FROM_BYTES:
+            feed = narrowed_to(self.log.read(), wanted, key, wanted_count)
+        else:
+            feed = self.log.read(about_files=[F.xxhash64("_metadata.file_name", "_metadata.file_size").alias(_FILE)])
+            files = matching(feed, wanted, key, wanted_count).select(_FILE).distinct().toArrow()[_FILE].to_pylist()
+            feed = narrowed_to(feed.where(is_among(_FILE, files)), wanted, key, wanted_count)
+        return changes.snapshot(feed, self.key, precedence=self.precedence).select(*map(as_column, self.schema))
 
     def record(self, feed: DataFrame, origin: Origin | None = None) -> list[int]:
         """Commit rows that say their own change type. Returns the new versions."""
         return self.log.append(feed.withColumn(COMMIT_TIME, F.current_timestamp()), origin)
 
-    def load(self, rows: DataFrame) -> list[int]:
-        """Fill an empty table with rows of unique keys."""
+    def load(self, rows: DataFrame) -> None:
+        """Make rows of unique keys the base of an empty table. The change feed begins after them."""
         if self.log.latest_version() is not None:
             raise ValueError(f"{self.log.folder} already holds rows")
-        return self.record(rows.withColumn(CHANGE_TYPE, F.lit(INSERT)))
+        inserts = rows.withColumns({CHANGE_TYPE: F.lit(INSERT), COMMIT_TIME: F.current_timestamp()})
+        self.log.overwrite(inserts.select(*self.log.check_columns(inserts)))
 
     def put(self, rows: DataFrame, origin: Origin | None = None) -> list[int]:
         """Upsert without a condition, and so without reading the table. The rows are unique per key and batch."""
@@ -85,41 +109,46 @@ class KeyedTable:
         keyed = self.log.not_yet_taken(rows, origin).dropna(subset=self.key)
         numbered = keyed.withColumn(_BATCH, origin.number if origin else F.lit(0))
         destination = Origin(origin.writer, _BATCH) if origin else None
+        within = [*self.key, _BATCH] if origin and isinstance(origin.batch, str) else self.key
         versions = []
-        with cached(prepare(latest_per_key(numbered, [*self.key, _BATCH], order))) as candidates:
+        with cached(prepare(latest_per_key(numbered, within, order))) as candidates:
             sizes = dict(candidates.groupBy(_BATCH).count().collect())
             for batches in batched(sorted(sizes), BATCHES_PER_PASS):
                 waiting = candidates.where(F.col(_BATCH).between(batches[0], batches[-1]))
                 stored = self.rows_around(waiting, sum(sizes[batch] for batch in batches))
-                steps = merge_steps(stored, waiting, self.key, _BATCH, rule)
+                steps = (merge_step if len(batches) == 1 else merge_steps)(stored, waiting, self.key, _BATCH, rule)
                 versions += self.record(changes.feed_rows(steps, "before", "after", [_BATCH]), destination)
         return versions
 
-    def accumulate(self, parts: DataFrame, totals: Mapping[str, Column], origin: Origin | None = None) -> list[int]:
+    def accumulate(self, parts: Kept, totals: Mapping[str, Column], origin: Origin | None = None) -> list[int]:
         """Fold partial results into the stored rows of their keys. ``totals`` aggregates each other column."""
-        with cached(self.log.not_yet_taken(parts, origin).withColumn("_touched", F.lit(True))) as fresh:
-            together = self.rows_around(fresh, fresh.count()).unionByName(fresh, allowMissingColumns=True)
-            folded = together.groupBy(*self.key).agg(
-                F.max("_touched").alias("_touched"), *(total.alias(name) for name, total in totals.items())
-            )
-            return self.put(folded.where("_touched"), origin)
+        folded = (
+            self.rows_around(parts.rows, parts.count)
+            .unionByName(parts.rows.withColumn("_touched", F.lit(True)), allowMissingColumns=True)
+            .groupBy(*self.key)
+            .agg(F.max("_touched").alias("_touched"), *named(totals))
+        )
+        return self.put(folded.where("_touched"), origin)
 
     def restore(self, version: int, compared: Sequence[str] | None = None) -> list[int]:
         """Return to an earlier version by one new commit, which consumers of the feed follow like any other.
 
         Rows that are equal in the ``compared`` columns, by default all, stay as they are.
         """
-        self.log.read(until=version)
-        moves = changes.moves_since(self.log.read(), self.key, version, compared or list(self.schema))
+        feed = self.log.read(until=version).unionByName(self.log.read(since=version + 1))
+        moves = changes.moves_since(feed, self.key, version, compared or list(self.schema))
         return self.record(changes.feed_rows(moves, before="new", after="old"))
 
     def compact(self, horizon: int) -> None:
-        """Fold all changes up to the horizon into one insert per row. Earlier versions become unreadable."""
+        """Fold all changes up to the horizon into one insert per row. Earlier versions become unreadable.
+
+        The base is written in key order, so that a batch of recent or neighbouring keys touches few of its files.
+        """
         latest = self.log.latest_version()
         if latest is None or horizon > latest:
             raise ValueError(f"{self.log.folder} has not reached version {horizon}")
         folded = self.log.read(until=horizon)
-        last = changes.last_changes(folded, self.key, self.precedence)
+        last = changes.last_changes(folded.repartitionByRange(*self.key), self.key, self.precedence)
         # Where writes may come out of order, a delete has to stay to outrank an older row that comes again.
         base = (last if self.precedence else last.where(changes.writes_row())).withColumns(
             {
@@ -130,6 +159,12 @@ class KeyedTable:
         )
         self.log.rewrite(base, horizon, fold=horizon)
 
+    def compact_all_but(self, recent: int) -> None:
+        """Compact up to that many version numbers before the latest."""
+        latest = self.log.latest_version()
+        if latest is not None:
+            self.compact(latest - recent)
+
     def compact_if_due(self, recent: int = RECENT_VERSIONS) -> bool:
         """Compact all but the recent versions once they are many and weigh half as much as the base.
 
@@ -144,6 +179,3 @@ class KeyedTable:
             return False
         self.compact(old[-1])
         return True
-
-    def _current(self, feed: DataFrame) -> DataFrame:
-        return changes.snapshot(feed, self.key, precedence=self.precedence).select(*map(as_column, self.schema))

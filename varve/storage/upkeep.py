@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from varve.functions.columns import any_of, as_column, sum_or_zero
 from varve.functions.times import utc_day
 from varve.operators.joins import lookup_join
-from varve.storage.paths import SharedPath
-from varve.storage.scratch import keep
+from varve.runtime.paths import SharedPath
+from varve.runtime.scratch import keep
 from varve.storage.versioned import VersionedTable
 
 

@@ -13,6 +13,7 @@ atomically, as streaming checkpoints require too. A table has one writer at a ti
 from __future__ import annotations
 
 import json
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any
@@ -20,13 +21,16 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from varve.functions.columns import Schema, as_column, ddl
-from varve.storage.paths import SharedPath
+from varve.functions.columns import Schema, as_column, ddl, quoted
+from varve.operators.changes import VERSION
+from varve.runtime.paths import SharedPath
 
-VERSION = "_commit_version"
 ROWS_PER_FILE = 2_000_000
 _RECEIPT_FILE = "_commit.json"
 
+Notes = Mapping[int, Mapping[str, Any]]
+"""By batch, what to record in the receipt of its version."""
+
 
 class VersionRetired(LookupError):
     """The version was folded into a base or removed by retention."""
@@ -62,41 +66,55 @@ class Receipt:
     folded: int | None = None
 
 
+@dataclass(frozen=True)
+class _Listing:
+    """A table's folders at one moment: its base, the versions after that, and the receipt of the newest."""
+
+    base_folder: SharedPath | None
+    base: Receipt | None
+    versions: list[int]
+    head: Receipt | None
+
+    @property
+    def folded(self) -> int | None:
+        return self.base.folded if self.base else None
+
+
 class VersionedTable:
-    """A table of numbered versions that can be read as a batch or followed as a stream."""
+    """A table of numbered versions that can be read as a batch or followed as a stream.
+
+    Declaring more columns than the table has adds them; they are null in the earlier versions.
+    """
 
     def __init__(self, folder: SharedPath, schema: Schema | None = None) -> None:
         self.spark = folder.spark
         self.folder = folder
         self.log_folder = folder / "log"
+        self.staging = folder / "staging"
         self._bases = folder / "base"
-        self._declared = schema
+        self._declared = schema or {}
 
     @property
     def schema(self) -> Schema:
-        """The columns as last committed, or as declared while the table is empty."""
-        head = self._head()
-        if head is None and self._declared is None:
-            raise FileNotFoundError(f"there is no table at {self.folder}")
-        return head.schema if head else self._declared
+        """The columns as last committed, followed by any newly declared ones."""
+        return self._schema(self._list())
 
     def versions(self) -> list[int]:
         """The versions after the base, ascending."""
-        horizon = self.horizon()
-        return [version for version in _numbered(self.log_folder) if horizon is None or version > horizon]
+        return self._list().versions
 
     def latest_version(self) -> int | None:
-        head = self._head()
+        head = self._list().head
         return head.version if head else None
 
     def latest_note(self) -> Mapping[str, Any]:
         """What the writer of the latest version recorded with it."""
-        head = self._head()
+        head = self._list().head
         return head.note if head else {}
 
     def horizon(self) -> int | None:
         """The last version that the base stands in for; none without a base."""
-        base = self._base()
+        base = self._list().base
         return base.version if base else None
 
     def base_folder(self) -> SharedPath | None:
@@ -113,7 +131,7 @@ class VersionedTable:
 
     def position(self, writer: str) -> int | None:
         """The last batch taken from the writer."""
-        head = self._head()
+        head = self._list().head
         return head.positions.get(writer) if head else None
 
     def not_yet_taken(self, rows: DataFrame, origin: Origin | None) -> DataFrame:
@@ -121,28 +139,19 @@ class VersionedTable:
         position = self.position(origin.writer) if origin else None
         return rows if position is None else rows.where(origin.number > position)
 
-    def read(self, since: int | None = None, until: int | None = None) -> DataFrame:
-        """The rows of the versions from ``since`` to ``until``, both inclusive, with their version."""
-        base = self._base()
-        if base and base.folded is not None:
-            if (since is not None and since <= base.folded) or (until is not None and until < base.folded):
-                raise VersionRetired(f"the versions of {self.folder} up to {base.folded} are no longer kept apart")
-        schema = {**self.schema, VERSION: "bigint"}
-        folders = [
-            str(self.version_folder(version))
-            for version in self.versions()
-            if (since is None or version >= since) and (until is None or version <= until)
-        ]
-        if folders:
-            rows = self.spark.read.schema(ddl(schema)).option("basePath", str(self.log_folder)).parquet(*folders)
-        else:
-            rows = self.spark.createDataFrame([], ddl(schema)).limit(0)
-        if base and (since is None or since <= base.version):
-            older = self.spark.read.schema(ddl(schema)).parquet(str(self.base_folder()))
-            older = older if since is None else older.where(F.col(VERSION) >= since)
-            older = older if until is None else older.where(F.col(VERSION) <= until)
-            rows = rows.unionByName(older.select(*map(as_column, schema)))
-        return rows
+    def read(self, since: int | None = None, until: int | None = None, about_files: Sequence[Column] = ()) -> DataFrame:
+        """The rows of the versions from ``since`` to ``until``, both inclusive, with their version.
+
+        ``about_files`` adds columns that are computed from Spark's ``_metadata``.
+        """
+        return self._read(self._list(), since, until, about_files)
+
+    def read_around_fold(self, until: int | None = None) -> tuple[DataFrame | None, DataFrame]:
+        """What :meth:`read` gives, in two parts: the rows into which history was folded, if any, and the later ones."""
+        listing = self._list()
+        if listing.folded is None:
+            return None, self._read(listing, until=until)
+        return self._read(listing, until=listing.folded), self._read(listing, listing.folded + 1, until)
 
     def rows(self) -> DataFrame:
         """All committed rows."""
@@ -154,52 +163,50 @@ class VersionedTable:
         Rewrites and retention never show in the stream. A new consumer cannot start behind the horizon; one that
         is ``resuming`` from a checkpoint goes on where it stopped.
         """
-        horizon = self.horizon()
-        if not resuming and horizon is not None and (starting_version is None or starting_version <= horizon):
-            raise VersionRetired(f"a new consumer of {self.folder} must start after version {horizon}")
-        reader = self.spark.readStream.schema(ddl({**self.schema, VERSION: "bigint"}))
+        listing = self._list()
+        base = listing.base
+        if base and not resuming and (starting_version is None or starting_version <= base.version):
+            raise VersionRetired(f"a new consumer of {self.folder} must start after version {base.version}")
+        reader = self.spark.readStream.schema(ddl({**self._schema(listing), VERSION: "bigint"}))
         rows = reader.parquet(str(self.log_folder.ensure_folder()))
         return rows if starting_version is None else rows.where(F.col(VERSION) >= starting_version)
 
-    def append(
-        self, rows: DataFrame, origin: Origin | None = None, notes: Mapping[int, Mapping[str, Any]] | None = None
-    ) -> list[int]:
-        """Commit one version for each batch that has rows and is new, in one Spark job. Returns the versions.
+    def check_columns(self, rows: DataFrame) -> list[Column]:
+        """Raise unless the rows have all of the table's columns, with the same types, and return those columns."""
+        offered, schema = dict(rows.dtypes), self.schema
+        if wrong := {name: data_type for name, data_type in schema.items() if offered.get(name) != data_type}:
+            raise ValueError(f"the rows lack the table's columns {ddl(wrong)}")
+        return [as_column(name) for name in schema]
+
+    def append(self, rows: DataFrame, origin: Origin | None = None, notes: Notes | None = None) -> list[int]:
+        """Commit one version for each batch that has rows and is new, and return the versions.
 
-        ``notes`` gives, by batch, what to record in the version's receipt.
+        The rows are evaluated exactly once, by one Spark job, even if all of their batches turn out to be known.
         """
-        attempt = self.new_attempt()
-        try:
-            staged = self.stage(self.not_yet_taken(rows, origin), origin.number if origin else F.lit(0), attempt)
-            return self.commit(staged, origin.writer if origin else None, notes)
-        finally:
-            attempt.discard()
-
-    def new_attempt(self) -> SharedPath:
-        """A new folder for a write that readers must not see yet."""
-        return (self.folder / "staging").new_folder("attempt")
-
-    def stage(self, rows: DataFrame, batch: Column, attempt: SharedPath) -> dict[int, SharedPath]:
-        """Write the rows, out of sight, into one folder for each batch."""
-        numbered = rows.select(*_checked_columns(rows, self.schema), batch.cast("bigint").alias(VERSION))
-        _write(numbered, attempt, [VERSION])
-        return {number: attempt / f"{VERSION}={number}" for number in _numbered(attempt)}
+        batch = origin.number if origin else F.lit(0)
+        with self.staging.temporary_folder("attempt") as attempt:
+            write_files(rows.select(*self.check_columns(rows), batch.alias(VERSION)), attempt, [VERSION])
+            return self.commit(staged_batches(attempt), origin.writer if origin else None, notes)
 
     def commit(
-        self,
-        staged: Mapping[int, SharedPath],
-        writer: str | None = None,
-        notes: Mapping[int, Mapping[str, Any]] | None = None,
+        self, staged: Mapping[int, SharedPath], writer: str | None = None, notes: Notes | None = None
     ) -> list[int]:
-        """Publish staged batches in order. A batch's version is its number, or the next free one if that is past."""
-        head, schema, versions = self._head(), self.schema, []
+        """Publish, in order, the staged batches that are new. A version is the batch's number or the next free one."""
+        listing = self._list()
+        head, schema, versions = listing.head, self._schema(listing), []
         self.log_folder.ensure_folder()
         for batch, folder in sorted(staged.items()):
-            positions = {**(head.positions if head else {}), **({writer: batch} if writer else {})}
-            version = max(batch, head.version + 1) if head else batch
-            head = Receipt(version, schema, positions, (notes or {}).get(batch, {}))
-            _publish(folder, head, self.version_folder(version))
-            versions.append(version)
+            positions = head.positions if head else {}
+            if writer in positions and batch <= positions[writer]:
+                continue
+            head = Receipt(
+                version=max(batch, head.version + 1) if head else batch,
+                schema=schema,
+                positions={**positions, writer: batch} if writer else positions,
+                note=(notes or {}).get(batch, {}),
+            )
+            _publish(folder, head, self.version_folder(head.version))
+            versions.append(head.version)
         return versions
 
     def overwrite(self, rows: DataFrame) -> int:
@@ -215,20 +222,16 @@ class VersionedTable:
         ``fold`` is the version up to which the rewrite gives up history. The ``divide_by`` columns only name
         subfolders. The old folders serve readers until the new base is complete and stay until :meth:`vacuum`.
         """
-        head, base = self._head(), self._base()
-        if base and horizon < base.version:
-            raise VersionRetired(f"{self.folder} is already rewritten up to version {base.version}")
+        listing = self._list()
+        if listing.base and horizon < listing.base.version:
+            raise VersionRetired(f"{self.folder} is already rewritten up to version {listing.base.version}")
         schema = {name: data_type for name, data_type in rows.dtypes if name not in (VERSION, *divide_by)}
-        folds = [version for version in (fold, base.folded if base else None) if version is not None]
-        carried = head or Receipt(horizon, schema)
-        receipt = replace(carried, version=horizon, schema=schema, folded=max(folds, default=None))
-        attempt = self.new_attempt()
-        try:
-            _write(rows, attempt, divide_by)
-            earlier = self._bases.ensure_folder().names()
-            _publish(attempt, receipt, self._bases / f"{int(earlier[-1]) + 1 if earlier else 0:012d}")
-        finally:
-            attempt.discard()
+        folded = max((version for version in (fold, listing.folded) if version is not None), default=None)
+        receipt = replace(listing.head or Receipt(horizon, schema), version=horizon, schema=schema, folded=folded)
+        number = int(listing.base_folder.name) + 1 if listing.base_folder else 0
+        with self.staging.temporary_folder("attempt") as attempt:
+            write_files(rows, attempt, divide_by)
+            _publish(attempt, receipt, self._bases.ensure_folder() / f"{number:012d}")
 
     def expire(self, before: int) -> None:
         """Retention: take the rows of all versions below ``before`` out of the table."""
@@ -239,25 +242,63 @@ class VersionedTable:
         horizon = last_expired if horizon is None else max(horizon, last_expired)
         self.rewrite(self.read(until=horizon).where(F.col(VERSION) >= before), horizon, fold=last_expired)
 
-    def vacuum(self) -> list[SharedPath]:
-        """Remove the folders that the base has replaced; run it once all consumers are past the horizon.
-
-        Only folders that this process wrote are removed. The others are returned, for their owner to delete.
-        """
+    def replaced_folders(self) -> list[SharedPath]:
+        """The folders that the base has replaced. They can go once all consumers are past the horizon."""
         horizon = self.horizon()
         if horizon is None:
             return []
-        replaced = [self.version_folder(version) for version in _numbered(self.log_folder) if version <= horizon]
-        replaced += [self._bases / name for name in self._bases.names()[:-1]]
-        return [folder for folder in replaced if not folder.discard()]
+        versions = [self.version_folder(version) for version in _numbered(self.log_folder) if version <= horizon]
+        return versions + [self._bases / name for name in self._bases.names()[:-1]]
+
+    def vacuum(self) -> list[SharedPath]:
+        """Remove those replaced folders that this process wrote. The others are returned, for their owner to delete."""
+        return [folder for folder in self.replaced_folders() if not folder.discard()]
+
+    def _list(self) -> _Listing:
+        base_folder = self.base_folder()
+        base = _receipt_in(base_folder) if base_folder else None
+        versions = [version for version in _numbered(self.log_folder) if base is None or version > base.version]
+        head = _receipt_in(self.version_folder(versions[-1])) if versions else base
+        return _Listing(base_folder, base, versions, head)
+
+    def _schema(self, listing: _Listing) -> Schema:
+        stored = listing.head.schema if listing.head else {}
+        if not stored and not self._declared:
+            raise FileNotFoundError(f"there is no table at {self.folder}")
+        if retyped := [name for name, data_type in self._declared.items() if stored.get(name, data_type) != data_type]:
+            raise ValueError(f"the columns {retyped} of {self.folder} have other types; overwrite it to change them")
+        return {**stored, **self._declared}
+
+    def _read(
+        self, listing: _Listing, since: int | None = None, until: int | None = None, about_files: Sequence[Column] = ()
+    ) -> DataFrame:
+        first, last = -math.inf if since is None else since, math.inf if until is None else until
+        if listing.folded is not None and (-math.inf < first <= listing.folded or last < listing.folded):
+            raise VersionRetired(f"the versions of {self.folder} up to {listing.folded} are no longer kept apart")
+        schema = {**self._schema(listing), VERSION: "bigint"}
+
+        def scan(*folders: SharedPath, **options: str) -> DataFrame:
+            rows = self.spark.read.schema(ddl(schema)).options(**options).parquet(*map(str, folders))
+            return rows.select(*map(quoted, schema), *about_files)
+
+        folders = [self.version_folder(version) for version in listing.versions if first <= version <= last]
+        rows = scan(*folders, basePath=str(self.log_folder)) if folders else scan().limit(0)
+        if listing.base is None or first > listing.base.version:
+            return rows
+        older = scan(listing.base_folder)
+        older = older if since is None else older.where(F.col(VERSION) >= since)
+        older = older if until is None else older.where(F.col(VERSION) <= until)
+        return rows.unionByName(older)
+
+
+def write_files(rows: DataFrame, folder: SharedPath, divide_by: Sequence[str] = ()) -> None:
+    """Write Parquet files of bounded size, in one subfolder for each value of the ``divide_by`` columns."""
+    rows.write.mode("append").option("maxRecordsPerFile", ROWS_PER_FILE).partitionBy(*divide_by).parquet(str(folder))
 
-    def _base(self) -> Receipt | None:
-        folder = self.base_folder()
-        return _receipt_in(folder) if folder else None
 
-    def _head(self) -> Receipt | None:
-        versions = self.versions()
-        return _receipt_in(self.version_folder(versions[-1])) if versions else self._base()
+def staged_batches(folder: SharedPath) -> dict[int, SharedPath]:
+    """The subfolders, by batch, of rows that were written divided by version."""
+    return {number: folder / f"{VERSION}={number}" for number in _numbered(folder)}
 
 
 def _numbered(folder: SharedPath) -> list[int]:
@@ -265,17 +306,6 @@ def _numbered(folder: SharedPath) -> list[int]:
     return sorted(int(name.removeprefix(prefix)) for name in folder.names() if name.startswith(prefix))
 
 
-def _checked_columns(rows: DataFrame, schema: Schema) -> list[Column]:
-    offered = dict(rows.dtypes)
-    if wrong := {name: data_type for name, data_type in schema.items() if offered.get(name) != data_type}:
-        raise ValueError(f"the rows lack the table's columns {ddl(wrong)}")
-    return [as_column(name) for name in schema]
-
-
-def _write(rows: DataFrame, folder: SharedPath, divide_by: Sequence[str]) -> None:
-    rows.write.mode("append").option("maxRecordsPerFile", ROWS_PER_FILE).partitionBy(*divide_by).parquet(str(folder))
-
-
 def _publish(folder: SharedPath, receipt: Receipt, target: SharedPath) -> None:
     (folder / _RECEIPT_FILE).write_text(json.dumps(asdict(receipt)))
     folder.publish_as(target)

@@ -7,7 +7,7 @@ from typing import Literal
 
 from pyspark.sql import DataFrame
 
-from varve.storage.paths import SharedPath
+from varve.runtime.paths import SharedPath
 from varve.storage.versioned import VersionedTable
 
 
@@ -17,17 +17,22 @@ class Warehouse:
 
     folder: SharedPath
 
-    def write(self, name: str, rows: DataFrame, mode: Literal["append", "overwrite"] = "append") -> None:
-        """Create or add to the table, or replace its rows and schema. A failed write raises and changes nothing."""
+    def write(
+        self, name: str, rows: DataFrame, mode: Literal["append", "overwrite"] = "append", add_columns: bool = False
+    ) -> None:
+        """Create or add to the table, or replace its rows and schema. A failed write raises and changes nothing.
+
+        An append refuses columns that the table lacks, unless it may ``add_columns``.
+        """
         if mode not in ("append", "overwrite"):
             raise ValueError(f"unknown write mode {mode!r}")
         table = VersionedTable(self.folder / name)
         if mode == "overwrite" or table.latest_version() is None:
             table.overwrite(rows)
-        elif surplus := [column for column in rows.columns if column not in table.schema]:
-            raise ValueError(f"the table {name} has no columns {surplus}; overwrite it to change its schema")
+        elif not add_columns and (surplus := sorted(set(rows.columns) - set(table.schema))):
+            raise ValueError(f"the table {name} has no columns {surplus}")
         else:
-            table.append(rows)
+            VersionedTable(table.folder, dict(rows.dtypes)).append(rows)
 
     def read(self, name: str) -> DataFrame:
         """The table as it is now; later writes do not change the returned rows."""

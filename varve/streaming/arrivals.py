@@ -15,12 +15,18 @@ def with_arrival(rows: DataFrame) -> DataFrame:
     return rows.withColumn(ARRIVED, F.current_timestamp())
 
 
-def first_arrivals(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Each key once, in the micro-batch that first brings it: there, its row that is least in the other columns.
+def new_rows(rows: DataFrame) -> DataFrame:
+    """Each distinct row once, in the micro-batch that first brings it.
 
-    ``dropDuplicates`` would pick any row and shuffle every copy of a hot key to one task. An aggregation in update
-    mode picks a definite row and reduces before the shuffle. The state has one small entry per key and no expiry.
+    ``dropDuplicates`` would shuffle every copy of a row to one task. An aggregation in update mode reduces them
+    before the shuffle. The state has one entry per distinct row and no expiry, so the rows should be narrow.
     """
+    arrivals = with_arrival(rows).groupBy(*rows.columns).agg((F.min(ARRIVED) == F.max(ARRIVED)).alias("_is_new"))
+    return arrivals.where("_is_new").drop("_is_new")
+
+
+def first_arrivals(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """:func:`new_rows` by key. Of a key's rows in its first micro-batch, the least in the other columns is taken."""
     others = [name for name in rows.columns if name not in key]
     return (
         with_arrival(rows)

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from varve.entity import UPDATE_TIME, Entity
+from varve.operators.changes import VERSION
+from varve.runtime.paths import SharedPath
 from varve.storage.keyed import KeyedTable
-from varve.storage.paths import SharedPath
-from varve.storage.versioned import VERSION, Origin, VersionedTable
+from varve.storage.versioned import Origin, VersionedTable
 from varve.streaming.runner import Stream, follow
 
 _FROM_RAW = "raw"
@@ -44,5 +45,6 @@ def clean_stream(
 
     def merge(rows: DataFrame, micro_batch: Origin) -> None:
         merge_raw(clean, rows, entity, Origin(_FROM_RAW, VERSION) if version_by_version else micro_batch)
+        clean.compact_if_due()
 
     return Stream(f"{entity.name}_clean", follow(raw, checkpoint, starting_version), merge, checkpoint)

@@ -6,10 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from varve.functions.json_text import row_as_json
-from varve.operators.changes import CHANGE_TYPE, DELETE, POST_IMAGE, PRE_IMAGE, is_change, writes_row
-from varve.storage.paths import SharedPath
-from varve.storage.versioned import VERSION
-from varve.streaming.arrivals import ARRIVED, first_arrivals, with_arrival
+from varve.operators.changes import CHANGE_TYPE, DELETE, POST_IMAGE, PRE_IMAGE, VERSION, is_change, writes_row
+from varve.runtime.paths import SharedPath
+from varve.streaming.arrivals import ARRIVED, new_rows, with_arrival
 from varve.streaming.live import LiveTable, accumulated, appended
 
 EDITABLE_TEXT = ["title", "author", "flair", "selftext"]
@@ -18,10 +17,9 @@ EDITABLE_TEXT = ["title", "author", "flair", "selftext"]
 def flair_totals(feed: DataFrame, folder: SharedPath) -> LiveTable:
     """Posts, score and comments per flair, kept by adding what enters the table and taking off what leaves it."""
     sign = F.when(writes_row(), 1).when(is_change(DELETE, PRE_IMAGE), -1).cast("bigint")
-    identity = ["post_id", CHANGE_TYPE, VERSION]
-    signed = feed.where(sign.isNotNull()).select(*identity, "flair", "score", "comments")
+    signed = feed.where(sign.isNotNull()).select("post_id", CHANGE_TYPE, VERSION, "flair", "score", "comments")
     amounts = {"posts": F.lit(1), "score_sum": F.col("score"), "comments_sum": F.col("comments")}
-    parts = first_arrivals(signed, identity).select(
+    parts = new_rows(signed).select(
         "flair", *((sign * F.coalesce(amount, F.lit(0))).alias(name) for name, amount in amounts.items())
     )
     return accumulated(folder, parts, {name: F.sum(name) for name in amounts})

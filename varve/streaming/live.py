@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 
+from varve.functions.columns import named
+from varve.runtime.paths import SharedPath
+from varve.runtime.scratch import Kept, keep
 from varve.storage.keyed import KeyedTable
-from varve.storage.paths import SharedPath
 from varve.storage.versioned import Origin, VersionedTable
 from varve.streaming.runner import Sink, Stream
 
@@ -21,29 +23,51 @@ class LiveTable:
     table: VersionedTable | KeyedTable
 
 
-def live_table(folder: SharedPath, rows: DataFrame, table: KeyedTable, sink: Sink, stateful: bool = True) -> LiveTable:
-    """A keyed table written by the sink and compacted as its versions pile up."""
-
-    def write(batch: DataFrame, origin: Origin) -> None:
-        sink(batch, origin)
-        table.compact_if_due()
-
-    return LiveTable(Stream(folder.name, rows, write, folder / "checkpoint", stateful), table)
-
-
 def appended(folder: SharedPath, events: DataFrame) -> LiveTable:
-    """Append each row that a stateful stream emits."""
+    """Append each row that a stream emits."""
     table = VersionedTable(folder / "table", dict(events.dtypes))
-    return LiveTable(Stream(folder.name, events, table.append, folder / "checkpoint", stateful=True), table)
+    return LiveTable(Stream(folder.name, events, table.append, folder / "checkpoint"), table)
 
 
 def upserted(folder: SharedPath, groups: DataFrame, key: Sequence[str]) -> LiveTable:
     """Store the latest value of each group of a streaming aggregation."""
     table = KeyedTable(folder / "table", dict(groups.dtypes), key)
-    return live_table(folder, groups, table, table.put)
+    return _compacting(folder, groups, table, table.put)
 
 
 def accumulated(folder: SharedPath, parts: DataFrame, totals: Mapping[str, Column]) -> LiveTable:
-    """Fold the rows that a stateful stream emits into stored totals. The columns without a total are the key."""
+    """Fold the rows that a stream emits into stored totals. The columns without a total are the key."""
     table = KeyedTable(folder / "table", dict(parts.dtypes), [name for name in parts.columns if name not in totals])
-    return live_table(folder, parts, table, lambda batch, origin: table.accumulate(batch, totals, origin))
+    return summarised(
+        folder,
+        parts,
+        table,
+        summarise=lambda batch: batch.groupBy(*table.key).agg(*named(totals)),
+        apply=lambda summary, origin: table.accumulate(summary, totals, origin),
+    )
+
+
+def summarised(
+    folder: SharedPath,
+    rows: DataFrame,
+    table: KeyedTable,
+    summarise: Callable[[DataFrame], DataFrame],
+    apply: Callable[[Kept, Origin], object],
+) -> LiveTable:
+    """Reduce each micro-batch once, into shared storage, and apply that summary to the table unless it is empty."""
+
+    def write(batch: DataFrame, origin: Origin) -> None:
+        with folder.temporary_folder("summary") as scratch:
+            summary = keep(summarise(batch), scratch)
+            if summary.count:
+                apply(summary, origin)
+
+    return _compacting(folder, rows, table, write)
+
+
+def _compacting(folder: SharedPath, rows: DataFrame, table: KeyedTable, sink: Sink) -> LiveTable:
+    def write(batch: DataFrame, origin: Origin) -> None:
+        sink(batch, origin)
+        table.compact_if_due()
+
+    return LiveTable(Stream(folder.name, rows, write, folder / "checkpoint"), table)

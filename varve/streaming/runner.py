@@ -8,24 +8,29 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from varve.operators.caching import cached
-from varve.session import default_settings, runs_locally
-from varve.storage.paths import SharedPath
+from varve.runtime.paths import SharedPath
+from varve.runtime.session import default_settings, runs_locally
 from varve.storage.versioned import Origin, VersionedTable
 
 TRIGGER_INTERVAL = "5 seconds"
 _POOL = "spark.scheduler.pool"
 _QUERY_ID = "sql.streaming.queryId"
-# State that grows with the data belongs on disk, with only its changes uploaded for each batch.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+_STREAMING = "org.apache.spark.sql.execution.streaming"
+_STREAM_SETTINGS = {
+    # State that grows with the data belongs on disk, with only its changes uploaded for each batch.
+    "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # A cached micro-batch is gone before compressing it would pay.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+    # With a class loader of its own, every run of a stream would compile its generated code anew.
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+# On a local disk, Spark's default starts several processes for each checkpoint file that it renames.
+_LOCAL_DISK_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
 }
 
 Sink = Callable[[DataFrame, Origin], object]
@@ -36,14 +41,14 @@ Sink = Callable[[DataFrame, Origin], object]
 class Stream:
     """A named stream from rows to a sink, with its own checkpoint and scheduling pool.
 
-    For ``stateful`` rows the sink receives the groups that a micro-batch touched.
+    Spark saves a stream's state by evaluating the micro-batch, so the sink of a stateful stream must do that exactly
+    once and in full.
     """
 
     name: str
     rows: DataFrame
     sink: Sink
     checkpoint: SharedPath
-    stateful: bool = False
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Run in the background: once per interval until stopped, or without one until the present input is done."""
@@ -52,19 +57,18 @@ class Stream:
 
     def drain(self) -> None:
         """Process the present input and stop. A failure of the stream is raised."""
-        self.start().awaitTermination()
+        spark = self.rows.sparkSession
+        # A backlog may be thousands of small files. Spark would look each up in a task of its own and read 32 per task.
+        for_small_files = {
+            "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
+            "spark.sql.files.openCostInBytes": "256k",
+        }
+        with default_settings(spark, for_small_files):
+            self.start().awaitTermination()
 
     def _write(self, batch: DataFrame, batch_id: int) -> None:
         # The query id lives in the checkpoint: it survives a restart and changes when batch ids start over.
-        origin = Origin(batch.sparkSession.sparkContext.getLocalProperty(_QUERY_ID), batch_id)
-        if not self.stateful:
-            self.sink(batch, origin)
-            return
-        # State is saved by evaluating the batch, so that has to happen once and in full, whatever the sink skips.
-        # Spark 4.1 cannot cache the bare output of a sort-based aggregation; any projection over it is fine.
-        with cached(batch.withColumn("_batch_id", F.lit(batch_id))) as emitted:
-            if emitted.count():
-                self.sink(emitted.drop("_batch_id"), origin)
+        self.sink(batch, Origin(batch.sparkSession.sparkContext.getLocalProperty(_QUERY_ID), batch_id))
 
 
 def follow(table: VersionedTable, checkpoint: SharedPath, starting_version: int | None = None) -> DataFrame:
@@ -114,7 +118,7 @@ def _start(
     # Names must be unique in a session, which may serve several lakehouses.
     writer = writer.queryName(f"{name}-{zlib.crc32(str(checkpoint).encode()):08x}")
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    settings = dict(_STATE_SETTINGS)
+    settings = _STREAM_SETTINGS | (_LOCAL_DISK_SETTINGS if checkpoint.is_on_local_disk else {})
     context = spark.sparkContext
     if runs_locally(spark):
         settings["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)

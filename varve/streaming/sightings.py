@@ -8,20 +8,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from varve.functions.columns import any_of
+from varve.functions.columns import any_of, named
 from varve.functions.times import DAY, HOUR, period_start, shifted, whole_seconds_between
-from varve.operators.caching import cached
-from varve.operators.changes import CHANGE_TYPE, DELETE, POST_IMAGE
+from varve.operators.changes import CHANGE_TYPE, DELETE, POST_IMAGE, VERSION
 from varve.operators.joins import LookupJoin
 from varve.operators.ranking import top_per_key
 from varve.posts import has_known_author
 from varve.quality.rules import Suite
+from varve.runtime.paths import SharedPath
+from varve.runtime.scratch import Kept, measured_size
 from varve.storage.keyed import KeyedTable
-from varve.storage.paths import SharedPath
-from varve.storage.scratch import measured_size
-from varve.storage.versioned import VERSION, Origin, VersionedTable
-from varve.streaming.arrivals import first_arrivals
-from varve.streaming.live import LiveTable, accumulated, appended, live_table, upserted
+from varve.storage.versioned import Origin, VersionedTable
+from varve.streaming.arrivals import first_arrivals, new_rows
+from varve.streaming.live import LiveTable, accumulated, appended, summarised, upserted
 from varve.streaming.runner import Stream
 
 MILESTONES = [100, 1_000, 10_000]
@@ -67,11 +66,11 @@ def hourly_activity(sightings: DataFrame, folder: SharedPath) -> LiveTable:
             period_start("extracted_time", HOUR).alias("window_start"),
             "flair",
             F.when(as_line, F.col("line_id")).alias("line_id"),
+            F.when(as_line, F.col("score")).alias("score"),
             F.when(~as_line, F.col("post_id")).alias("post_id"),
-            "score",
         )
     )
-    parts = first_arrivals(entries, ["window_start", "flair", "line_id", "post_id"]).select(
+    parts = new_rows(entries).select(
         "window_start",
         "flair",
         F.col("line_id").isNotNull().cast("bigint").alias("sightings"),
@@ -101,18 +100,22 @@ def trending_domains(sightings: DataFrame, folder: SharedPath) -> LiveTable:
     last_start = period_start("extracted_time", TRENDING_STEP)
     starts = [shifted(last_start, -back * TRENDING_STEP) for back in range(TRENDING_WINDOW // TRENDING_STEP)]
     listed = links.select(F.explode(F.array(*starts)).alias("window_start"), "domain", "post_id")
-    parts = first_arrivals(listed, listed.columns).drop("post_id").withColumn("posts", F.lit(1).cast("bigint"))
-    counts = KeyedTable(folder / "counts", dict(parts.dtypes), ["window_start", "domain"])
-    leaders = KeyedTable(folder / "table", {**counts.schema, "rank": "int"}, ["window_start", "rank"])
-
-    def count_and_rank(batch: DataFrame, origin: Origin) -> None:
-        counts.accumulate(batch, {"posts": F.sum("posts")}, origin)
-        windows = batch.select("window_start").distinct()
-        touched = counts.rows_around(windows, windows.count(), ["window_start"])
+    schema = {"window_start": "timestamp", "domain": "string", "posts": "bigint"}
+    counts = KeyedTable(folder / "counts", schema, ["window_start", "domain"])
+    leaders = KeyedTable(folder / "table", {**schema, "rank": "int"}, ["window_start", "rank"])
+
+    def count(batch: DataFrame) -> DataFrame:
+        return batch.groupBy(*counts.key).agg(F.count("*").alias("posts"))
+
+    def add_and_rank(added: Kept, origin: Origin) -> None:
+        counts.accumulate(added, {"posts": F.sum("posts")}, origin)
+        # Four rows for each calendar day, however many posts there are.
+        windows = F.broadcast(added.rows.select("window_start").distinct())
+        touched = counts.rows_around(windows, added.count, ["window_start"]).join(windows, "window_start", "left_semi")
         leaders.put(top_per_key(touched, ["window_start"], [F.desc("posts"), "domain"], TRENDING_PLACES), origin)
         counts.compact_if_due()
 
-    return live_table(folder, parts, leaders, count_and_rank)
+    return summarised(folder, new_rows(listed), leaders, count, add_and_rank)
 
 
 def front_page_stays(sightings: DataFrame, folder: SharedPath) -> LiveTable:
@@ -121,7 +124,7 @@ def front_page_stays(sightings: DataFrame, folder: SharedPath) -> LiveTable:
     Sightings in one period of the gap's length always share a stay. They are reduced to one span first, so even
     the most seen post brings only four spans a day into the window that joins them.
     """
-    lines = first_arrivals(sightings.dropna(subset=_SIGHTING).select("line_id", *_SIGHTING, "score"), ["line_id"])
+    lines = new_rows(sightings.dropna(subset=_SIGHTING).select("line_id", *_SIGHTING, "score"))
     schema = {
         "post_id": "string",
         "first_seen": "timestamp",
@@ -131,17 +134,20 @@ def front_page_stays(sightings: DataFrame, folder: SharedPath) -> LiveTable:
     }
     stays = KeyedTable(folder / "table", schema, ["post_id", "first_seen"])
 
-    def extend(batch: DataFrame, origin: Origin) -> None:
-        by_period = batch.groupBy("post_id", period_start("extracted_time", STAY_GAP).alias("period")).agg(
-            F.min("extracted_time").alias("first_seen"),
-            F.max("extracted_time").alias("last_seen"),
-            F.count("*").alias("sightings"),
-            F.max("score").alias("max_score"),
-        )
-        with cached(by_period.drop("period")) as spans:
-            stays.record(_stay_changes(stays.rows_around(spans, spans.count(), ["post_id"]), spans), origin)
+    def extend(spans: Kept, origin: Origin) -> None:
+        stays.record(_stay_changes(stays.rows_around(spans.rows, spans.count, ["post_id"]), spans.rows), origin)
+
+    return summarised(folder, lines, stays, _spans, extend)
 
-    return live_table(folder, lines, stays, extend)
+
+def _spans(lines: DataFrame) -> DataFrame:
+    by_period = lines.groupBy("post_id", period_start("extracted_time", STAY_GAP).alias("period"))
+    return by_period.agg(
+        F.min("extracted_time").alias("first_seen"),
+        F.max("extracted_time").alias("last_seen"),
+        F.count("*").alias("sightings"),
+        F.max("score").alias("max_score"),
+    ).drop("period")
 
 
 def _stay_changes(stored: DataFrame, spans: DataFrame) -> DataFrame:
@@ -179,16 +185,15 @@ def late_rows(sightings: DataFrame, folder: SharedPath) -> LiveTable:
     is_late = any_of([shifted("extracted_time", LATE_AFTER) < F.col("high_mark")])
 
     def route(batch: DataFrame, origin: Origin) -> None:
-        with cached(batch):
-            mark, marks = on_time.latest_note().get("high_mark"), {}
-            for number, newest in sorted(batch.groupBy("batch_no").agg(F.max(F.unix_micros("extracted_time"))).collect()):
-                marks[number] = mark
-                mark = max((time for time in (mark, newest) if time is not None), default=None)
-            by_batch = F.map_from_arrays(F.lit(list(marks)), F.lit(list(marks.values()))).cast("map<bigint,bigint>")
-            marked = batch.withColumn("high_mark", F.timestamp_micros(by_batch[F.col("batch_no")]))
-            behind = whole_seconds_between("extracted_time", "high_mark")
-            late.append(marked.where(is_late).withColumn("seconds_behind", behind), origin)
-            on_time.append(marked.where(~is_late), origin, {origin.batch: {"high_mark": mark}})
+        mark, marks = on_time.latest_note().get("high_mark"), {}
+        for number, newest in sorted(batch.groupBy("batch_no").agg(F.max(F.unix_micros("extracted_time"))).collect()):
+            marks[number] = mark
+            mark = max((time for time in (mark, newest) if time is not None), default=None)
+        by_batch = F.map_from_arrays(F.lit(list(marks)), F.lit(list(marks.values()))).cast("map<bigint,bigint>")
+        marked = batch.withColumn("high_mark", F.timestamp_micros(by_batch[F.col("batch_no")]))
+        behind = whole_seconds_between("extracted_time", "high_mark")
+        late.append(marked.where(is_late).withColumn("seconds_behind", behind), origin)
+        on_time.append(marked.where(~is_late), origin, {origin.batch: {"high_mark": mark}})
 
     return LiveTable(Stream(folder.name, sightings, route, folder / "checkpoint"), late)
 
@@ -209,17 +214,20 @@ def breakout_posts(sightings: DataFrame, folder: SharedPath, stored_posts: DataF
         "first_beaten_at": F.min("first_beaten_at"),
     }
 
-    def flag(batch: DataFrame, origin: Origin) -> None:
+    def beating_posts(batch: DataFrame) -> DataFrame:
         scores = batch.groupBy("post_id", "author", F.col("score").alias("peak_score")).agg(
             F.min("extracted_time").alias("first_beaten_at")
         )
-        beating = (
+        return (
             LookupJoin.plan(batch, "author", bests_size)(scores, bests.rows())
             .where(F.col("peak_score") > F.col("previous_best"))
             .groupBy("post_id", "author")
-            .agg(*(total.alias(name) for name, total in totals.items()))
+            .agg(*named(totals))
+            .join(stored_posts.select("post_id"), "post_id", "left_anti")
         )
-        breakouts.accumulate(beating.join(stored_posts.select("post_id"), "post_id", "left_anti"), totals, origin)
+
+    def flag(beating: Kept, origin: Origin) -> None:
+        breakouts.accumulate(beating, totals, origin)
 
     rows = sightings.dropna(subset=["post_id", "score"]).where(has_known_author())
-    return live_table(folder, rows.select(*_SIGHTING, "author", "score"), breakouts, flag, stateful=False)
+    return summarised(folder, rows.select(*_SIGHTING, "author", "score"), breakouts, beating_posts, flag)

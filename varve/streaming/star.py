@@ -6,6 +6,7 @@ reading the table, and neither repeated rows nor the borders of micro-batches ch
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame
@@ -14,20 +15,23 @@ from pyspark.sql import functions as F
 from varve.entity import UPDATE_TIME, Entity
 from varve.functions.columns import as_column
 from varve.operators import changes
-from varve.operators.caching import cached
-from varve.session import concurrently
+from varve.operators.changes import VERSION
+from varve.runtime.caching import cached
+from varve.runtime.paths import SharedPath
+from varve.runtime.session import concurrently
 from varve.storage.keyed import KeyedTable
-from varve.storage.paths import SharedPath
-from varve.storage.versioned import VERSION, Origin
+from varve.storage.versioned import Origin
 from varve.streaming.runner import Stream
 
 _FEED_ORDER = {"_source_version": "bigint", "_source_step": "int"}
 
 
 class StarTable(Protocol):
+    """A table of the star, which takes stamped feed rows."""
+
     table: KeyedTable
 
-    def apply(self, feed: DataFrame, origin: Origin) -> None: ...
+    def apply(self, feed: DataFrame, origin: Origin | None) -> None: ...
 
 
 class Fact:
@@ -42,7 +46,7 @@ class Fact:
         precedence = [*([] if mirror else [entity.event_time]), *_FEED_ORDER]
         self.table = KeyedTable(folder, {**entity.fact_schema, **_FEED_ORDER}, entity.key, precedence)
 
-    def apply(self, feed: DataFrame, origin: Origin) -> None:
+    def apply(self, feed: DataFrame, origin: Origin | None) -> None:
         counting = (feed if self.mirror else feed.where(changes.writes_row())).withColumns(
             {"_source_version": F.col(VERSION), "_source_step": changes.step_in_version()}
         )
@@ -57,7 +61,7 @@ class Dimension:
         self.column = column
         self.table = KeyedTable(folder, {column: data_type, UPDATE_TIME: "timestamp"}, [column], [UPDATE_TIME])
 
-    def apply(self, feed: DataFrame, origin: Origin) -> None:
+    def apply(self, feed: DataFrame, origin: Origin | None) -> None:
         seen = feed.where(changes.writes_row() & as_column(self.column).isNotNull())
         self.table.put(seen.groupBy(self.column).agg(F.max(UPDATE_TIME).alias(UPDATE_TIME)), origin)
 
@@ -69,7 +73,7 @@ def dimensions_of(folder: SharedPath, entity: Entity) -> dict[str, Dimension]:
 
 
 def star_stream(
-    name: str, feed: DataFrame, targets: list[StarTable], checkpoint: SharedPath, clock: Column | None = None
+    name: str, feed: DataFrame, targets: Sequence[StarTable], checkpoint: SharedPath, clock: Column | None = None
 ) -> Stream:
     """One stream into all the tables. A micro-batch is read once and its writes run at the same time.
 
@@ -85,7 +89,14 @@ def star_stream(
             if batch.count():
                 concurrently(batch.sparkSession, write, targets)
 
-    stamped = feed.where(changes.sets_state()).withColumn(
-        UPDATE_TIME, F.current_timestamp() if clock is None else clock
-    )
-    return Stream(name, stamped, fan_out, checkpoint)
+    return Stream(name, _stamped(feed, clock), fan_out, checkpoint)
+
+
+def fill_empty(targets: Sequence[StarTable], history: DataFrame) -> None:
+    """Give those tables that are still empty the part of the feed which their stream will not deliver."""
+    empty = [target for target in targets if target.table.log.latest_version() is None]
+    concurrently(history.sparkSession, lambda target: target.apply(_stamped(history), None), empty)
+
+
+def _stamped(feed: DataFrame, clock: Column | None = None) -> DataFrame:
+    return feed.where(changes.sets_state()).withColumn(UPDATE_TIME, F.current_timestamp() if clock is None else clock)
