@@ -1,12 +1,17 @@
 """Every job that has an SQL statement returns what DuckDB returns for it."""
 
+import shutil
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
+from tempfile import mkdtemp
 
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import pytest
 
 from tests.comparing import assert_same_as_sql
 from tests.conftest import NO_BROADCASTS
-from varve.plans.index import all_jobs
+from varve.plans.index import all_jobs, can_resume
 from varve.plans.statements import plain_sql
 from varve.runtime.session import default_settings
 
@@ -21,32 +26,57 @@ JOBS_WITH_A_SIZE_CHECK = [
     "resent_drops",
     "score_at_age",
     "silver_backfill",
+    "silver_upsert",
     "stream_breakout_posts",
     "stream_listing_sessions",
     "stream_trending_domains",
     "table_level_quarantine",
     "upsert_guarded",
 ]
-CASES = [(name, tables, "broadcast") for name in JOBS for tables in ("small", "hostile", "empty")]
-CASES += [(name, "hostile", "shuffle") for name in JOBS_WITH_A_SIZE_CHECK]
+GROWING_BY = {"post_extracts": "batch_no", "post_changes": "_commit_version", "csv_drops": "drop_id"}
+
+
+def at_once(job, spark, tables, scratch):
+    return job(spark, tables).toArrow()
+
+
+def as_tables_grow(job, spark, tables, scratch):
+    shutil.copy(f"{tables}/stored_posts.parquet", scratch)
+    for is_later in (False, True):
+        for name, number in GROWING_BY.items():
+            part = pq.read_table(f"{tables}/{name}.parquet", filters=(pc.field(number) > 4) == is_later)
+            Path(scratch, f"{name}.parquet").mkdir(exist_ok=True)
+            pq.write_table(part, f"{scratch}/{name}.parquet/{is_later:d}.parquet")
+        result = job(spark, scratch, state=f"{scratch}/state")
+    return result.toArrow()
+
+
+def with_shuffles_only(job, spark, tables, scratch):
+    with default_settings(spark, NO_BROADCASTS):
+        return (as_tables_grow if can_resume(job) else at_once)(job, spark, tables, scratch)
+
+
+CASES = [
+    *((name, tables, at_once) for name in JOBS for tables in ("small", "hostile", "empty")),
+    *((name, tables, as_tables_grow) for name in JOBS if can_resume(JOBS[name]) for tables in ("small", "hostile")),
+    *((name, "hostile", with_shuffles_only) for name in JOBS_WITH_A_SIZE_CHECK),
+]
 
 
 @pytest.fixture(scope="module")
-def results(request, spark, table_folders):
+def results(request, spark, table_folders, tmp_path_factory):
     """The pending result of each selected case. Small jobs leave most cores idle, so several run at once."""
+    scratch = tmp_path_factory.mktemp("cases")
 
-    def run(name, tables, joins):
-        session = spark.newSession()
-        with default_settings(session, NO_BROADCASTS if joins == "shuffle" else {}):
-            return JOBS[name](session, table_folders[tables]).toArrow()
+    def result(name, tables, run):
+        return run(JOBS[name], spark.newSession(), table_folders[tables], mkdtemp(dir=scratch))
 
-    selected = [item.callspec.params["case"] for item in request.session.items if item.module is request.module]
+    selected = [item for item in request.session.items if item.module is request.module]
     with ThreadPoolExecutor(4) as threads:
-        yield {case: threads.submit(run, *case) for case in selected}
+        yield {item.name: threads.submit(result, **item.callspec.params) for item in selected}
         threads.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("case", CASES, ids="-".join)
-def test_job_matches_its_statement(results, table_folders, case):
-    name, tables, _ = case
-    assert_same_as_sql(results[case].result(), plain_sql(JOBS[name]), table_folders[tables])
+@pytest.mark.parametrize(("name", "tables", "run"), CASES)
+def test_job_matches_its_statement(request, results, table_folders, name, tables, run):
+    assert_same_as_sql(results[request.node.name].result(), plain_sql(JOBS[name]), table_folders[tables])

@@ -43,7 +43,8 @@ def test_segments_are_tight(spark, table_folders):
     assert distances[np.arange(len(points)), authors.segment].sum() < 0.45 * (points**2).sum()
 
 
-def test_planted_topics_are_recovered(spark, folder):
+@pytest.mark.parametrize("most_topics", [3, 12])
+def test_planted_topics_are_recovered(spark, folder, most_topics):
     random = Random(1)
     titles = [
         (subject, " ".join(["the", "of", *(f"s{subject}w{random.randrange(12)}" for _ in range(4))]))
@@ -51,7 +52,7 @@ def test_planted_topics_are_recovered(spark, folder):
         for _ in range(150)
     ]
     posts = spark.createDataFrame([*titles, (9, None), (9, "unheard")], "subject int, title string")
-    assigned = Counter(tuples(topics.with_topics(posts, folder, topics=3)))
+    assigned = Counter(tuples(topics.with_topics(posts, folder, most_topics)))
     assert assigned.pop((9, None, None)) == 2
     assert sorted(assigned.values()) == [150] * 3
     assert all(word.startswith(f"s{subject}") for subject, _, keywords in assigned for word in keywords.split())

@@ -168,7 +168,7 @@ def test_compaction_by_day_leaves_one_file_a_day_and_old_readers_alone(spark, fo
     raw.append(lines)
     earlier_reader = raw.rows()
     for _ in range(2):
-        compact_by_day(raw, ["n", "t"], "id", "t")
+        compact_by_day(raw.rows(), raw, ["n", "t"], "id", "t")
         assert tuples(raw.rows(), "id") == [(line,) for line in range(6)]
     assert earlier_reader.count() == 60
     raw.vacuum()

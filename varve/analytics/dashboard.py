@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from varve.functions.columns import sum_or_zero
@@ -71,17 +71,15 @@ def monthly_domain_shares(posts: DataFrame) -> DataFrame:
         .groupBy(utc_month("created_utc").alias("month_start"), "domain")
         .agg(F.count("*").alias("posts"), sum_or_zero("score").alias("score_sum"))
     )
-
-    def month_before(value: str, *partition: str) -> Column:
-        last = F.lag(F.struct("month_start", value)).over(Window.partitionBy(*partition).orderBy("month_start"))
-        return F.when(F.add_months(last["month_start"], 1) == F.col("month_start"), last[value])
-
+    last = F.lag(F.struct("month_start", "posts")).over(Window.partitionBy("domain").orderBy("month_start"))
+    previous_posts = F.when(F.add_months(last["month_start"], 1) == F.col("month_start"), last["posts"]).otherwise(0)
     # One row per calendar month, however many posts there are.
-    months = monthly.groupBy("month_start").agg(F.sum("posts").alias("total"))
-    months = months.withColumn("previous_total", month_before("total"))
+    totals = monthly.groupBy("month_start").agg(F.sum("posts").alias("total"))
+    previous_totals = totals.select(F.add_months("month_start", 1), "total").toDF("month_start", "previous_total")
     return (
-        monthly.withColumn("previous_posts", F.coalesce(month_before("posts", "domain"), F.lit(0)))
-        .join(F.broadcast(months), "month_start")
+        monthly.withColumn("previous_posts", previous_posts)
+        .join(F.broadcast(totals), "month_start", "left")
+        .join(F.broadcast(previous_totals), "month_start", "left")
         .select(
             *monthly.columns,
             (F.col("posts") / F.col("total")).alias("share"),

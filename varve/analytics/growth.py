@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from varve.functions.columns import named
 from varve.functions.parsing import parse_utc_seconds
 from varve.functions.times import HOUR, hours_between, shifted
-from varve.operators.joins import lookup_join
+from varve.operators.joins import fits_broadcast, lookup_join
 from varve.operators.reshape import stack
 from varve.operators.running import minutes_of_hot_keys, with_previous
 from varve.posts import METRICS, SIGHTINGS, latest_sightings
@@ -54,7 +54,11 @@ def metrics_at_ages(sightings: DataFrame, scratch: SharedPath, ages: Sequence[in
     """
     identified = sightings.where(F.col("post_id").isNotNull())
     births = identified.groupBy("post_id").agg(F.min(parse_utc_seconds("created_utc")).alias("created")).dropna()
+    births = keep(births, scratch)
     seen = identified.select("post_id", "extracted_time", "line_id", "score", "comments")
+    if not fits_broadcast(sightings.sparkSession, births.size):
+        # Copies of a row would share a salt, and they change nothing here.
+        seen = seen.distinct()
     sighting = F.when(F.col("score").isNotNull(), F.struct("extracted_time", "line_id", "score", "comments"))
     last_by_age = [
         F.struct(
@@ -66,7 +70,7 @@ def metrics_at_ages(sightings: DataFrame, scratch: SharedPath, ages: Sequence[in
         for age in ages
     ]
     return (
-        lookup_join(seen, keep(births, scratch), "post_id")
+        lookup_join(seen, births, "post_id")
         .groupBy("post_id")
         .agg(F.array(*last_by_age).alias("ages"))
         .select("post_id", F.inline("ages"))

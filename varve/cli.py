@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 
 from varve.entity import Entity
 from varve.installation import Installation
-from varve.plans.index import all_jobs
+from varve.plans.index import all_jobs, can_resume
 from varve.posts import POST_SCHEMA, POSTS
 from varve.runtime.paths import SharedPath
 from varve.runtime.session import build_session
@@ -102,7 +102,10 @@ def _audit(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _job(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run one of the packaged jobs over a folder of Parquet tables."""
-    result = all_jobs()[options.name](spark, options.tables)
+    job = all_jobs()[options.name]
+    if options.state and not can_resume(job):
+        raise SystemExit(f"{options.name} keeps no state between runs")
+    result = job(spark, options.tables, state=options.state) if options.state else job(spark, options.tables)
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -153,5 +156,6 @@ def _parser() -> argparse.ArgumentParser:
     job = add("job", _job)
     job.add_argument("name", choices=sorted(all_jobs()), metavar="name", help="one of: %(choices)s")
     job.add_argument("tables", help="the folder with the input tables")
+    job.add_argument("--state", help="for a streaming job, the folder from which its next run resumes")
     job.add_argument("--output", help="a new folder for the result; without it the first rows are shown")
     return parser

@@ -86,7 +86,8 @@ class Lakehouse:
     def clean_layer(self, version_by_version: bool = False, starting_version: int | None = None) -> Stream:
         """The stream from the raw table into the clean table."""
         checkpoint = self._checkpoint("clean")
-        return clean_stream(self.raw, self.clean, self.entity, checkpoint, version_by_version, starting_version)
+        raw = follow(self.raw, checkpoint, starting_version)
+        return clean_stream(raw, self.clean, self.entity, checkpoint, version_by_version)
 
     def star_layer(self) -> Stream:
         """The stream from the change feed into the fact and the dimensions.

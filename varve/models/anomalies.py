@@ -16,8 +16,10 @@ SEVERITY_THRESHOLD = 3.5
 _MOVES = ("votes", "comments", "imbalance")
 # The median and the points one standard deviation to either side, were the moves normal.
 _QUANTILES = [0.16, 0.5, 0.84]
-# Sites blur the scores they show by a few percent.
-_LEAST_SPREAD = 0.05
+_QUANTILE_ACCURACY = 500
+# Sites blur the counts they show by a few percent, and small ones by a vote or two.
+_BLURRED_SHARE = 0.05
+_BLURRED_COUNT = 2
 
 
 def growth_steps(sightings: DataFrame) -> DataFrame:
@@ -46,13 +48,17 @@ def growth_steps(sightings: DataFrame) -> DataFrame:
 
 
 def usual_growth(moves: DataFrame) -> DataFrame:
-    """The model: robust quantiles of each move per age and length, and per age alone (a null length)."""
+    """The model: the robust middle and spread of each move per age and length, and per age alone (a null length)."""
+
+    def usual(move: str) -> Column:
+        quantiles = F.percentile_approx(move, _QUANTILES, _QUANTILE_ACCURACY)
+        return F.struct(quantiles[1].alias("middle"), ((quantiles[2] - quantiles[0]) / 2).alias("spread")).alias(move)
+
     bands = ["age_band", "length_band"]
-    quantiles = F.struct(*(F.percentile_approx(name, _QUANTILES).alias(name) for name in _MOVES))
     return (
         moves.dropna(subset=["age_band"])
         .groupingSets([bands, ["age_band"]], *bands)
-        .agg(F.count("*").alias("steps"), quantiles.alias("usual"))
+        .agg(F.count("*").alias("steps"), F.struct(*map(usual, _MOVES)).alias("usual"))
         .where(F.col("steps") >= MIN_STEPS_PER_BAND)
     )
 
@@ -75,16 +81,15 @@ def flag_posts(moves: DataFrame, model: DataFrame, threshold: float = SEVERITY_T
         "vote_drop": _fall("votes", "score_before"),
         "comment_drop": _fall("comments", "comments_before"),
     }
-    worst = F.greatest(
-        *(F.struct(severity.alias("severity"), F.lit(name).alias("signal")) for name, severity in severities.items())
-    )
+    worst = F.greatest(*(F.struct(F.col(name).alias("severity"), F.lit(name).alias("signal")) for name in severities))
     evidence = ["extracted_time", "score_before", "score_after", "comments_before", "comments_after"]
     return (
         moves.join(F.broadcast(model), ["age_band", "length_band"], "left")
         .join(F.broadcast(by_age), "age_band", "left")
         .withColumn("usual", F.coalesce("usual", "usual_at_age"))
+        .withColumns(severities)
+        .where(F.greatest(*severities) >= threshold)
         .withColumn("worst", worst)
-        .where(F.col("worst.severity") >= threshold)
         .groupBy("post_id")
         .agg(F.count("*").alias("unusual_steps"), F.max(F.struct("worst.*", *evidence)).alias("step"))
         .select("post_id", "unusual_steps", "step.*")
@@ -97,18 +102,18 @@ def _band(hours: Column) -> Column:
 
 def _unit(count: str) -> Column:
     """How far one more vote or comment moves a count on the log scale."""
-    return F.exp(-log_size(count))
+    return 1 / (1 + F.greatest(count, F.lit(0.0)))
 
 
 def _noise(move: str, before: str) -> Column:
     """The variance of a move by chance: from counting the usual growth, and from rounding to whole numbers."""
-    return (F.abs(F.col("usual")[move][1]) + _unit(before)) * _unit(before)
+    return (F.abs(F.col("usual")[move]["middle"]) + _unit(before)) * _unit(before)
 
 
 def _rise(move: str, noise: Column) -> Column:
-    low, middle, high = (F.col("usual")[move][index] for index in range(len(_QUANTILES)))
-    return (F.col(move) - middle) / F.sqrt(F.pow((high - low) / 2, 2) + noise + _LEAST_SPREAD**2)
+    middle, spread = F.col("usual")[move]["middle"], F.col("usual")[move]["spread"]
+    return (F.col(move) - middle) / F.sqrt(spread * spread + noise + _BLURRED_SHARE**2)
 
 
 def _fall(move: str, before: str) -> Column:
-    return -F.col(move) / F.hypot(_unit(before), F.lit(_LEAST_SPREAD))
+    return -F.col(move) / F.hypot(_BLURRED_COUNT * _unit(before), F.lit(_BLURRED_SHARE))

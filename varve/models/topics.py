@@ -8,6 +8,7 @@ stop words. Every iteration reads all titles, and only the table of words by top
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -29,12 +30,56 @@ VOCABULARY_SIZE = 20_000
 MIN_TITLES_PER_WORD = 3
 MAX_WORD_LENGTH = 64
 BACKGROUND_SHARE = 0.5
+# Two topics are one if the words that set them apart have this cosine similarity.
+SAME_TOPIC = 0.4
 KEYWORDS = 8
 _SEED = 7
+_TINY = 1e-100
 
 
-def with_topics(posts: DataFrame, scratch: SharedPath, topics: int = 12, iterations: int = 12) -> DataFrame:
-    """Replace each title by its ``topic`` and the topic's ``keywords``; null if it has no word of the vocabulary."""
+@dataclass(frozen=True)
+class _Mixture:
+    """How often each word (row) is expected in each topic (column), and each word's share of all titles' words.
+
+    Until the topics have ``taken_shape`` they count as equally large, so that an early lead starves none of them.
+    """
+
+    counts: np.ndarray
+    background: np.ndarray
+    taken_shape: bool = False
+
+    def log_odds(self) -> np.ndarray:
+        return np.log((1 - BACKGROUND_SHARE) * _shares(self.counts) / self.background + BACKGROUND_SHARE)
+
+    def traits(self) -> np.ndarray:
+        """How much each word sets each topic apart from the background, as columns of length 1."""
+        traits = np.maximum(_shares(self.counts) * self.log_odds(), _TINY)
+        return traits / np.linalg.norm(traits, axis=0)
+
+    def memberships(self, titles: pa.ListArray) -> np.ndarray:
+        """For each list of word numbers, the probability of each topic."""
+        words, title = titles.flatten().to_numpy(), pc.list_parent_indices(titles).to_numpy()
+        evidence = np.column_stack([np.bincount(title, odds[words], len(titles)) for odds in self.log_odds().T])
+        sizes = self.counts.sum(axis=0) + _TINY if self.taken_shape else 1
+        posterior = np.exp(evidence - evidence.max(axis=1, keepdims=True)) * sizes
+        return posterior / posterior.sum(axis=1, keepdims=True)
+
+    def without_doubles(self) -> _Mixture:
+        """The mixture with alike topics joined, the largest first."""
+        traits = self.traits()
+        likeness = np.triu(traits.T @ traits, 1)
+        if likeness.max() < SAME_TOPIC:
+            return replace(self, counts=self.counts[:, np.argsort(-self.counts.sum(axis=0))])
+        pair = np.unravel_index(likeness.argmax(), likeness.shape)
+        joined = np.column_stack([np.delete(self.counts, pair, axis=1), self.counts[:, pair].sum(axis=1)])
+        return replace(self, counts=joined).without_doubles()
+
+
+def with_topics(posts: DataFrame, scratch: SharedPath, most_topics: int = 32, iterations: int = 12) -> DataFrame:
+    """Replace each title by its ``topic`` and the topic's ``keywords``; null if it has no word of the vocabulary.
+
+    The fit starts with more topics than it needs and, once they have taken shape, joins those that turn out alike.
+    """
     words = F.coalesce(distinct_words(decode_entities("title")), F.array())
     tokenised = keep(posts.withColumn("words", words).drop("title"), scratch).rows
     vocabulary = _vocabulary(tokenised)
@@ -45,18 +90,20 @@ def with_topics(posts: DataFrame, scratch: SharedPath, topics: int = 12, iterati
     titles = keep(numbered.withColumn("words", F.unwrap_udt("vector")["indices"]).drop("vector"), scratch).rows
 
     background = _shares(np.array(list(vocabulary.values()), dtype=float)[:, None])
-    model = _shares(background * np.random.default_rng(_SEED).gamma(20, size=(len(vocabulary), topics)))
-    for _ in range(iterations):
-        model = _shares(_expected_counts(titles, _log_odds(model, background)))
-
-    weights, spelled = _log_odds(model, background), np.array(list(vocabulary))
-    keywords = [" ".join(spelled[np.argsort(-evidence)[:KEYWORDS]]) for evidence in (model * weights).T]
+    noise = np.random.default_rng(_SEED).gamma(20, size=(len(vocabulary), most_topics))
+    mixture = _Mixture(background * noise, background)
+    for iteration in range(iterations):
+        mixture = _refitted(mixture, titles)
+        if iteration >= iterations // 2:
+            mixture = replace(mixture, taken_shape=True).without_doubles()
 
     @F.arrow_udf("int")
     def likeliest(word_lists: pa.Array) -> pa.Array:
         wordless = pc.list_value_length(word_lists).to_numpy() == 0
-        return pa.array(_memberships(word_lists, weights).argmax(axis=1), pa.int32(), mask=wordless)
+        return pa.array(mixture.memberships(word_lists).argmax(axis=1), pa.int32(), mask=wordless)
 
+    spelled = np.array(list(vocabulary))
+    keywords = [" ".join(spelled[np.argsort(-traits)[:KEYWORDS]]) for traits in mixture.traits().T]
     assigned = titles.withColumn("topic", likeliest("words")).drop("words")
     return assigned.withColumn("keywords", F.get(F.lit(keywords), "topic"))
 
@@ -83,34 +130,23 @@ def _vocabulary(tokenised: DataFrame) -> dict[str, int]:
     return dict(usable.orderBy(F.desc("count"), "word").limit(VOCABULARY_SIZE).collect())
 
 
-def _expected_counts(titles: DataFrame, weights: np.ndarray) -> np.ndarray:
-    """How often each word occurs in each topic, a title counting for a topic as much as it belongs to it."""
-    size, names = len(weights), [f"topic_{topic}" for topic in range(weights.shape[1])]
+def _refitted(mixture: _Mixture, titles: DataFrame) -> _Mixture:
+    """Count the words of each topic again, a title counting for a topic as much as it belongs to it."""
+    size, topics = mixture.counts.shape
+    names = [f"topic_{topic}" for topic in range(topics)]
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((len(names), size))
+        counts = np.zeros((topics, size))
         for batch in batches:
             words = batch["words"].flatten().to_numpy()
-            memberships = _memberships(batch["words"], weights)[pc.list_parent_indices(batch["words"]).to_numpy()]
+            memberships = mixture.memberships(batch["words"])[pc.list_parent_indices(batch["words"]).to_numpy()]
             counts += [np.bincount(words, share, size) for share in memberships.T]
         yield pa.record_batch({"word": np.arange(size), **dict(zip(names, counts, strict=True))})
 
     tallies = titles.select("words").mapInArrow(tally, ddl({"word": "bigint", **dict.fromkeys(names, "double")}))
     totals = tallies.groupBy("word").sum(*names).toArrow().sort_by("word")
-    return np.column_stack(totals.columns[1:])
-
-
-def _memberships(word_lists: pa.ListArray, weights: np.ndarray) -> np.ndarray:
-    """For each title, the probability of each topic."""
-    words, title = word_lists.flatten().to_numpy(), pc.list_parent_indices(word_lists).to_numpy()
-    evidence = np.column_stack([np.bincount(title, weight[words], len(word_lists)) for weight in weights.T])
-    likelihood = np.exp(evidence - evidence.max(axis=1, keepdims=True))
-    return likelihood / likelihood.sum(axis=1, keepdims=True)
-
-
-def _log_odds(model: np.ndarray, background: np.ndarray) -> np.ndarray:
-    return np.log((1 - BACKGROUND_SHARE) * model / background + BACKGROUND_SHARE)
+    return replace(mixture, counts=np.column_stack(totals.columns[1:]))
 
 
 def _shares(counts: np.ndarray) -> np.ndarray:
-    return counts / np.maximum(counts.sum(axis=0), np.finfo(float).tiny)
+    return counts / (counts.sum(axis=0) + _TINY)

@@ -43,6 +43,11 @@ def step_in_version() -> Column:
     return F.when(is_change(DELETE), 0).when(is_change(INSERT), 1).when(is_change(POST_IMAGE), 2)
 
 
+def from_version(rows: DataFrame, version: int | None) -> DataFrame:
+    """The rows of that version and later ones; all rows without a version."""
+    return rows if version is None else rows.where(F.col(VERSION) >= version)
+
+
 def last_changes(changes: DataFrame, key: Sequence[str], precedence: Sequence[str] = ()) -> DataFrame:
     """The deciding change of each key: greatest in ``precedence``, then last in commit order. It may be a delete."""
     return latest_per_key(changes.where(sets_state()), key, [*precedence, VERSION, step_in_version()])

@@ -7,11 +7,11 @@ import inspect
 import pkgutil
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from varve import plans
 
-Job = Callable[[SparkSession, str], DataFrame]
+Job = Callable[..., DataFrame]
 
 
 def all_jobs() -> dict[str, Job]:
@@ -25,3 +25,8 @@ def all_jobs() -> dict[str, Job]:
         and not name.startswith("_")
         and list(inspect.signature(function).parameters)[:2] == ["spark", "sf_dir"]
     }
+
+
+def can_resume(job: Job) -> bool:
+    """Whether the job takes a ``state`` folder, from which its next run goes on."""
+    return "state" in inspect.signature(job).parameters

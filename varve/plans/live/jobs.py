@@ -1,4 +1,9 @@
-"""Jobs that build a live table from exported history. Each stream is stopped halfway and resumed."""
+"""Jobs that bring a live table up to date and return it.
+
+Where the order of arrival plays no role, a job follows the export's files. Given a ``state`` folder, it keeps its table
+and its checkpoint there and reads only new files when it is run again. The other jobs let the export arrive again by
+ascending batch, in two runs of the stream.
+"""
 
 from __future__ import annotations
 
@@ -7,85 +12,85 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from varve.operators.changes import CHANGE_TYPE, VERSION
-from varve.plans.replays import drain_in_two_runs, replay_changes, replay_sightings
-from varve.posts import METRICS, POSTS, ROW_RULES
+from varve.operators.changes import VERSION
+from varve.plans.replays import drain_in_two_runs, replay_sightings
+from varve.posts import METRICS, POSTS
 from varve.runtime.paths import SharedPath
 from varve.runtime.scratch import run_folder
-from varve.sources.exports import Replay, read_export
+from varve.sources.exports import read_export, stream_export
 from varve.streaming import feed, sightings
 from varve.streaming.live import LiveTable
 
 _LINE = ["line_id", "post_id", "extracted_time"]
 
+_Definition = Callable[[DataFrame, SharedPath], LiveTable]
+
 
 def stream_dedup_extracts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Keep only the first received row of each sighting, however many days later it is sent again."""
-    first = _caught_up(spark, sf_dir, sightings.first_sightings, [*_LINE, *METRICS])
+    first = _replayed(spark, sf_dir, sightings.first_sightings, [*_LINE, *METRICS])
     return first.select("post_id", "extracted_time", "line_id", "batch_no", "score", "upvote_ratio", "comments")
 
 
-def stream_hourly_activity(spark: SparkSession, sf_dir: str) -> DataFrame:
+def stream_score_milestones(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Raise one alert when a post is first known to have 100, 1,000 or 10,000 points."""
+    return _replayed(spark, sf_dir, sightings.score_milestones, [*_LINE, "score"])
+
+
+def stream_late_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Route the rows that are more than a day behind the stream to a side table, and return that table."""
+    late = _replayed(spark, sf_dir, sightings.late_rows)
+    return late.select("line_id", "batch_no", "post_id", "extracted_time", "high_mark", "seconds_behind")
+
+
+def stream_hourly_activity(spark: SparkSession, sf_dir: str, state: str | None = None) -> DataFrame:
     """Keep exact hourly counts of sightings and posts per flair."""
-    return _caught_up(spark, sf_dir, sightings.hourly_activity, [*_LINE, "flair", "score"])
+    return _caught_up(stream_export(spark, sf_dir, "post_extracts"), sightings.hourly_activity, state)
 
 
-def stream_trending_domains(spark: SparkSession, sf_dir: str) -> DataFrame:
+def stream_trending_domains(spark: SparkSession, sf_dir: str, state: str | None = None) -> DataFrame:
     """Keep the five most listed sites of each sliding day."""
-    leaders = _caught_up(spark, sf_dir, sightings.trending_domains, ["post_id", "extracted_time", "domain", "is_self"])
+    leaders = _caught_up(stream_export(spark, sf_dir, "post_extracts"), sightings.trending_domains, state)
     return leaders.select("window_start", "rank", "domain", "posts")
 
 
-def stream_listing_sessions(spark: SparkSession, sf_dir: str) -> DataFrame:
+def stream_listing_sessions(spark: SparkSession, sf_dir: str, state: str | None = None) -> DataFrame:
     """Keep each post's unbroken stays on the front page."""
-    return _caught_up(spark, sf_dir, sightings.front_page_stays, [*_LINE, "score"])
+    return _caught_up(stream_export(spark, sf_dir, "post_extracts"), sightings.front_page_stays, state)
 
 
-def stream_score_milestones(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Raise one alert when a post is first known to have 100, 1,000 or 10,000 points."""
-    return _caught_up(spark, sf_dir, sightings.score_milestones, [*_LINE, "score"])
-
-
-def stream_quality_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
+def stream_quality_alerts(spark: SparkSession, sf_dir: str, state: str | None = None) -> DataFrame:
     """Keep the share of failing rows per hour and flag the hours in which the source broke."""
-    checked = ["extracted_time", *(rule.column_name for rule in ROW_RULES)]
-    return _caught_up(spark, sf_dir, partial(sightings.quality_alerts, suite=POSTS.suite), checked)
+    alerts = partial(sightings.quality_alerts, suite=POSTS.suite)
+    return _caught_up(stream_export(spark, sf_dir, "post_extracts"), alerts, state)
 
 
-def stream_late_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Route the rows that are more than a day behind the stream to a side table, and return that table."""
-    late = _caught_up(spark, sf_dir, sightings.late_rows)
-    return late.select("line_id", "batch_no", "post_id", "extracted_time", "high_mark", "seconds_behind")
-
-
-def stream_breakout_posts(spark: SparkSession, sf_dir: str) -> DataFrame:
+def stream_breakout_posts(spark: SparkSession, sf_dir: str, state: str | None = None) -> DataFrame:
     """Flag the new posts that beat their author's best stored score."""
     breakouts = partial(sightings.breakout_posts, stored_posts=read_export(spark, sf_dir, "stored_posts"))
-    return _caught_up(spark, sf_dir, breakouts, ["post_id", "extracted_time", "author", "score"])
+    return _caught_up(stream_export(spark, sf_dir, "post_extracts"), breakouts, state)
 
 
-def incremental_flair_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
+def incremental_flair_totals(spark: SparkSession, sf_dir: str, state: str | None = None) -> DataFrame:
     """Keep the totals per flair from the change feed alone, without scanning the table."""
-    columns = ["post_id", CHANGE_TYPE, "flair", "score", "comments"]
-    return _caught_up(spark, sf_dir, feed.flair_totals, columns, replay_changes)
+    return _caught_up(stream_export(spark, sf_dir, "post_changes"), feed.flair_totals, state)
 
 
-def stream_update_deltas(spark: SparkSession, sf_dir: str) -> DataFrame:
+def stream_update_deltas(spark: SparkSession, sf_dir: str, state: str | None = None) -> DataFrame:
     """Pair the two images of each update in the change feed into one event that says what moved."""
-    columns = ["post_id", CHANGE_TYPE, *METRICS, *feed.EDITABLE_TEXT]
-    events = _caught_up(spark, sf_dir, feed.update_deltas, columns, replay_changes)
+    events = _caught_up(stream_export(spark, sf_dir, "post_changes"), feed.update_deltas, state)
     return events.withColumnRenamed("feed_version", VERSION)
 
 
-def _caught_up(
-    spark: SparkSession,
-    sf_dir: str,
-    define: Callable[[DataFrame, SharedPath], LiveTable],
-    columns: Sequence[str] = (),
-    replay: Callable[[str, SharedPath, Sequence[str]], Replay] = replay_sightings,
-) -> DataFrame:
+def _caught_up(rows: DataFrame, define: _Definition, state: str | None) -> DataFrame:
+    live = define(rows, run_folder(rows.sparkSession, "live-table", state) / "live")
+    live.stream.drain()
+    return live.table.rows()
+
+
+def _replayed(spark: SparkSession, sf_dir: str, define: _Definition, columns: Sequence[str] = ()) -> DataFrame:
     work = run_folder(spark, "live-table")
-    history = replay(sf_dir, work, columns)
+    history = replay_sightings(sf_dir, work, columns)
     live = define(history.table.stream(), work / "live")
     drain_in_two_runs(history, live.stream)
     return live.table.rows()

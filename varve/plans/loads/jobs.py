@@ -1,4 +1,8 @@
-"""Loads through the raw, clean and star layers, one at a time and together."""
+"""Loads through the raw, clean and star layers, one at a time and together.
+
+A job that takes a ``state`` folder keeps its tables and its checkpoint there, and reads only new files when it is
+run again.
+"""
 
 from __future__ import annotations
 
@@ -13,12 +17,12 @@ from pyspark.sql import functions as F
 from varve.entity import UPDATE_TIME, Entity
 from varve.functions.columns import any_of, ddl
 from varve.lakehouse import Lakehouse
-from varve.operators.changes import CHANGE_TYPE, COMMIT_TIME
-from varve.plans.replays import drain_in_two_runs, import_changes, replay_changes, replay_sightings
+from varve.operators.changes import CHANGE_TYPE, COMMIT_TIME, VERSION, from_version
+from varve.plans.replays import import_changes, replay_sightings
 from varve.posts import FREE_TEXT, POST_COLUMNS, POST_SCHEMA, POSTS, SIGHTINGS
 from varve.runtime.scratch import run_folder
 from varve.schedule import run_scheduled_load
-from varve.sources.exports import Replay, read_export, read_for_parsing
+from varve.sources.exports import Replay, read_export, read_for_parsing, stream_export
 from varve.sources.landing import land_drops, stream_drops
 from varve.streaming.clean import clean_stream, clean_table
 from varve.streaming.runner import catch_up, running
@@ -30,41 +34,41 @@ SECOND_RUN_FROM = datetime(2026, 3, 7, tzinfo=UTC)
 SECONDS_BETWEEN_ARRIVALS = 0.4
 
 
-def bronze_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
+def bronze_ingest(spark: SparkSession, sf_dir: str, state: str | None = None) -> DataFrame:
     """Land the archived drops as files, stream them through the gate and return the raw table."""
-    work = run_folder(spark, "raw-load")
+    work = run_folder(spark, "raw-load", state)
     lakehouse = Lakehouse(work, POSTS)
     land_drops(read_export(spark, sf_dir, "csv_drops"), work / "landing")
     lakehouse.raw_layer(stream_drops(work / "landing", POST_SCHEMA, BACKLOG_FILES_PER_BATCH)).drain()
     return lakehouse.raw.rows().select(*POST_COLUMNS)
 
 
-def silver_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Stream the sightings into an empty clean table, one merge per daily batch, and return that table."""
-    work = run_folder(spark, "clean-load")
-    raw = replay_sightings(sf_dir, work)
+def silver_upsert(
+    spark: SparkSession, sf_dir: str, state: str | None = None, starting_version: int | None = None
+) -> DataFrame:
+    """Stream the sightings into a clean table, one merge and version per daily batch, and return that table."""
+    work = run_folder(spark, "clean-load", state)
+    raw = stream_export(spark, sf_dir, "post_extracts", all_waiting=True).withColumnRenamed("batch_no", VERSION)
     clean = clean_table(work / "clean", SIGHTINGS)
-    drain_in_two_runs(raw, clean_stream(raw.table, clean, SIGHTINGS, work / "checkpoint"))
+    clean_stream(from_version(raw, starting_version), clean, SIGHTINGS, work / "checkpoint").drain()
     return clean.rows().drop(UPDATE_TIME)
 
 
-def gold_star_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Stream the change feed into an empty fact table and its three dimensions, and return the facts."""
-    work = run_folder(spark, "star-load")
-    feed = replay_changes(sf_dir, work)
+def gold_star_upsert(spark: SparkSession, sf_dir: str, state: str | None = None) -> DataFrame:
+    """Stream the change feed into a fact table and its three dimensions, and return the facts."""
+    work = run_folder(spark, "star-load", state)
     fact = Fact(work / "fact", POSTS)
     targets = [fact, *dimensions_of(work, POSTS).values()]
-    drain_in_two_runs(feed, star_stream("star", feed.table.stream(), targets, work / "checkpoint"))
+    star_stream("star", stream_export(spark, sf_dir, "post_changes"), targets, work / "checkpoint").drain()
     return fact.table.rows().drop(UPDATE_TIME)
 
 
-def dimension_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
+def dimension_upsert(spark: SparkSession, sf_dir: str, state: str | None = None) -> DataFrame:
     """Stream the change feed into the dimensions and return all members with the commit that last showed them."""
-    work = run_folder(spark, "dimension-load")
-    feed = replay_changes(sf_dir, work, [*POSTS.dimensions.values(), CHANGE_TYPE, COMMIT_TIME])
+    work = run_folder(spark, "dimension-load", state)
+    feed = stream_export(spark, sf_dir, "post_changes").select(*POSTS.dimensions.values(), CHANGE_TYPE, COMMIT_TIME)
     dimensions = list(dimensions_of(work, POSTS).values())
-    stream = star_stream("dimensions", feed.table.stream(), dimensions, work / "checkpoint", clock=F.col(COMMIT_TIME))
-    drain_in_two_runs(feed, stream)
+    star_stream("dimensions", feed, dimensions, work / "checkpoint", clock=F.col(COMMIT_TIME)).drain()
     members = [
         each.table.rows().select(F.lit(each.column).alias("dimension"), F.col(each.column).alias("member"), UPDATE_TIME)
         for each in dimensions
@@ -72,12 +76,11 @@ def dimension_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, members)
 
 
-def fact_mirror_with_deletes(spark: SparkSession, sf_dir: str) -> DataFrame:
+def fact_mirror_with_deletes(spark: SparkSession, sf_dir: str, state: str | None = None) -> DataFrame:
     """Stream the change feed into a fact table that equals the clean table, deletes included, and return it."""
-    work = run_folder(spark, "fact-mirror")
-    feed = replay_changes(sf_dir, work)
+    work = run_folder(spark, "fact-mirror", state)
     fact = Fact(work / "fact", POSTS, mirror=True)
-    drain_in_two_runs(feed, star_stream("mirror", feed.table.stream(), [fact], work / "checkpoint"))
+    star_stream("mirror", stream_export(spark, sf_dir, "post_changes"), [fact], work / "checkpoint").drain()
     return fact.table.rows().drop(UPDATE_TIME)
 
 

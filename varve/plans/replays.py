@@ -18,12 +18,6 @@ def replay_sightings(sf_dir: str, work: SharedPath, columns: Sequence[str] = ())
     return Replay(sightings.select("batch_no", *columns) if columns else sightings, "batch_no", work / "arrivals")
 
 
-def replay_changes(sf_dir: str, work: SharedPath, columns: Sequence[str] = ()) -> Replay:
-    """``post_changes`` as a table with its own versions, optionally cut down to some columns."""
-    feed = read_export(work.spark, sf_dir, "post_changes")
-    return Replay(feed.select(VERSION, *columns) if columns else feed, VERSION, work / "arrivals")
-
-
 def import_changes(sf_dir: str, table: KeyedTable) -> KeyedTable:
     """Make an empty table the one that ``post_changes`` was exported from, with the same versions."""
     feed = read_export(table.log.spark, sf_dir, "post_changes")

@@ -16,6 +16,7 @@ from varve.posts import POST_COLUMNS, POSTS, WITHDRAWN
 from varve.runtime.scratch import run_folder
 from varve.sources.exports import read_export
 from varve.storage.upkeep import compact_by_day, purge
+from varve.storage.versioned import VersionedTable
 from varve.storage.warehouse import Warehouse
 from varve.streaming.clean import clean_table
 from varve.streaming.live import upserted
@@ -101,11 +102,11 @@ def raw_replay_from_version(
 
 def raw_table_compaction(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Rewrite the raw table by extraction day without its doubled rows, and compare each day before and after."""
-    raw = replay_sightings(sf_dir, run_folder(spark, "raw-compaction")).deliver()
+    raw, compacted = read_export(spark, sf_dir, "post_extracts"), VersionedTable(run_folder(spark, "raw-compaction"))
+    compact_by_day(raw, compacted, POST_COLUMNS, "line_id", "extracted_time")
     day = utc_day("extracted_time").alias("extracted_day")
-    before = raw.rows().select(day, F.lit(True).alias("is_old"))
-    compact_by_day(raw, POST_COLUMNS, "line_id", "extracted_time")
-    after = raw.rows().select(day, F.lit(False).alias("is_old"), "post_id", "load_time")
+    before = raw.select(day, F.lit(True).alias("is_old"))
+    after = compacted.rows().select(day, F.lit(False).alias("is_old"), "post_id", "load_time")
     return (
         before.unionByName(after, allowMissingColumns=True)
         .groupBy("extracted_day")

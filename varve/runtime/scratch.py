@@ -17,8 +17,10 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _BYTES_PER_FIELD = 16
 
 
-def run_folder(spark: SparkSession, job: str) -> SharedPath:
-    """A new folder for one run of a job, in the shared folder that the session names."""
+def run_folder(spark: SparkSession, job: str, state: str | None = None) -> SharedPath:
+    """Where a job works: the ``state`` folder that it resumes from, or a new one in the session's shared folder."""
+    if state:
+        return SharedPath(spark, state)
     context = spark.sparkContext
     shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not shared:

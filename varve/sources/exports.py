@@ -1,4 +1,4 @@
-"""Tables that were exported as Parquet, read at once or made to arrive again batch by batch."""
+"""Tables that were exported as Parquet: read at once, followed, or made to arrive again batch by batch."""
 
 from __future__ import annotations
 
@@ -11,6 +11,7 @@ from varve.storage.versioned import VersionedTable, staged_batches, write_files
 
 _LEAST_BYTES_PER_TASK = 128 << 10
 _ENOUGH_BYTES_PER_CORE = 32 << 20
+_MICRO_BATCH_BYTES_PER_CORE = 512 << 20
 
 
 def read_export(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -30,6 +31,19 @@ def read_for_parsing(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return rows.repartition(tasks) if tasks > 1 and size < cores * _ENOUGH_BYTES_PER_CORE else rows
 
 
+def stream_export(spark: SparkSession, folder: str, name: str, all_waiting: bool = False) -> DataFrame:
+    """Follow the files of an exported table, cutting a backlog into micro-batches that suit the cluster's size.
+
+    Files may split a batch and come in any order. Where that matters, let a micro-batch take ``all_waiting`` files.
+    """
+    reader = spark.readStream.schema(read_export(spark, folder, name).schema)
+    if not all_waiting:
+        reader.option("maxBytesPerTrigger", spark.sparkContext.defaultParallelism * _MICRO_BATCH_BYTES_PER_CORE)
+    export = SharedPath(spark, folder) / f"{name}.parquet"
+    # A file stream takes a folder or a pattern, so a single file is named by a pattern with one alternative.
+    return reader.parquet(str(export) if export.is_folder() else f"{folder}/{{{export.name}}}")
+
+
 class Replay:
     """Exported history as a versioned table that fills up step by step, one version for each of its batches.
 

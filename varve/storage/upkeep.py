@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from varve.functions.columns import any_of, as_column, sum_or_zero
+from varve.functions.columns import any_of, as_column, named, sum_or_zero
 from varve.functions.times import utc_day
 from varve.operators.joins import lookup_join
 from varve.runtime.paths import SharedPath
@@ -17,18 +17,15 @@ from varve.runtime.scratch import keep
 from varve.storage.versioned import VersionedTable
 
 
-def compact_by_day(table: VersionedTable, identity: Sequence[str], row_id: str, time: str) -> None:
-    """Rewrite the table with one folder per UTC day, keeping of rows equal in ``identity`` the one of least id.
+def compact_by_day(rows: DataFrame, table: VersionedTable, identity: Sequence[str], row_id: str, time: str) -> None:
+    """Make the rows the table's new content, keeping of those equal in ``identity`` the one of least id.
 
+    They may be the table's own rows, which stay readable until the new ones are complete. Each UTC day gets a folder.
     Rebalancing joins small days and splits large ones, so files are few and no day is written by a single task.
     """
-    horizon = table.latest_version()
-    if horizon is None:
-        return
-    rows = table.read(until=horizon)
-    of_first_copy = [F.min_by(name, row_id).alias(name) for name in rows.columns if name not in identity]
-    distinct = rows.groupBy(*identity).agg(*of_first_copy).select(*rows.columns, utc_day(time).alias("day"))
-    table.rewrite(distinct.hint("rebalance", "day"), horizon, fold=horizon, divide_by=["day"])
+    of_first_copy = {name: F.min_by(name, row_id) for name in rows.columns if name not in identity}
+    distinct = rows.groupBy(*identity).agg(*named(of_first_copy)).select(*rows.columns, utc_day(time).alias("day"))
+    table.overwrite(distinct.hint("rebalance", "day"), divide_by=["day"])
 
 
 @dataclass(frozen=True)

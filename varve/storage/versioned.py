@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from varve.functions.columns import Schema, as_column, ddl, quoted
-from varve.operators.changes import VERSION
+from varve.operators.changes import VERSION, from_version
 from varve.runtime.paths import SharedPath
 
 ROWS_PER_FILE = 2_000_000
@@ -168,8 +168,7 @@ class VersionedTable:
         if base and not resuming and (starting_version is None or starting_version <= base.version):
             raise VersionRetired(f"a new consumer of {self.folder} must start after version {base.version}")
         reader = self.spark.readStream.schema(ddl({**self._schema(listing), VERSION: "bigint"}))
-        rows = reader.parquet(str(self.log_folder.ensure_folder()))
-        return rows if starting_version is None else rows.where(F.col(VERSION) >= starting_version)
+        return from_version(reader.parquet(str(self.log_folder.ensure_folder())), starting_version)
 
     def check_columns(self, rows: DataFrame) -> list[Column]:
         """Raise unless the rows have all of the table's columns, with the same types, and return those columns."""
@@ -209,11 +208,11 @@ class VersionedTable:
             versions.append(head.version)
         return versions
 
-    def overwrite(self, rows: DataFrame) -> int:
+    def overwrite(self, rows: DataFrame, divide_by: Sequence[str] = ()) -> int:
         """Replace the rows and the schema with one new version."""
         latest = self.latest_version()
         version = 0 if latest is None else latest + 1
-        self.rewrite(rows.withColumn(VERSION, F.lit(version).cast("bigint")), version, fold=version)
+        self.rewrite(rows.withColumn(VERSION, F.lit(version).cast("bigint")), version, version, divide_by)
         return version
 
     def rewrite(self, rows: DataFrame, horizon: int, fold: int | None = None, divide_by: Sequence[str] = ()) -> None:
@@ -285,10 +284,8 @@ class VersionedTable:
         rows = scan(*folders, basePath=str(self.log_folder)) if folders else scan().limit(0)
         if listing.base is None or first > listing.base.version:
             return rows
-        older = scan(listing.base_folder)
-        older = older if since is None else older.where(F.col(VERSION) >= since)
-        older = older if until is None else older.where(F.col(VERSION) <= until)
-        return rows.unionByName(older)
+        older = from_version(scan(listing.base_folder), since)
+        return rows.unionByName(older if until is None else older.where(F.col(VERSION) <= until))
 
 
 def write_files(rows: DataFrame, folder: SharedPath, divide_by: Sequence[str] = ()) -> None:

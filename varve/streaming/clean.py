@@ -9,8 +9,8 @@ from varve.entity import UPDATE_TIME, Entity
 from varve.operators.changes import VERSION
 from varve.runtime.paths import SharedPath
 from varve.storage.keyed import KeyedTable
-from varve.storage.versioned import Origin, VersionedTable
-from varve.streaming.runner import Stream, follow
+from varve.storage.versioned import Origin
+from varve.streaming.runner import Stream
 
 _FROM_RAW = "raw"
 
@@ -30,14 +30,9 @@ def merge_raw(clean: KeyedTable, rows: DataFrame, entity: Entity, origin: Origin
 
 
 def clean_stream(
-    raw: VersionedTable,
-    clean: KeyedTable,
-    entity: Entity,
-    checkpoint: SharedPath,
-    version_by_version: bool = True,
-    starting_version: int | None = None,
+    raw: DataFrame, clean: KeyedTable, entity: Entity, checkpoint: SharedPath, version_by_version: bool = True
 ) -> Stream:
-    """The stream from the raw table into the clean table.
+    """The stream of raw rows, in whole and ascending versions, into the clean table.
 
     ``version_by_version`` makes every raw version a merge and a clean version of its own, so the result does not
     depend on how versions fall into micro-batches. Otherwise a micro-batch is one merge, which writes less.
@@ -47,4 +42,4 @@ def clean_stream(
         merge_raw(clean, rows, entity, Origin(_FROM_RAW, VERSION) if version_by_version else micro_batch)
         clean.compact_if_due()
 
-    return Stream(f"{entity.name}_clean", follow(raw, checkpoint, starting_version), merge, checkpoint)
+    return Stream(f"{entity.name}_clean", raw, merge, checkpoint)

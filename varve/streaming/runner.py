@@ -18,15 +18,11 @@ TRIGGER_INTERVAL = "5 seconds"
 _POOL = "spark.scheduler.pool"
 _QUERY_ID = "sql.streaming.queryId"
 _STREAMING = "org.apache.spark.sql.execution.streaming"
-_STREAM_SETTINGS = {
-    # State that grows with the data belongs on disk, with only its changes uploaded for each batch.
+# State that grows with the data belongs on disk, with only its changes uploaded for each batch.
+_STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    # A cached micro-batch is gone before compressing it would pay.
-    "spark.sql.inMemoryColumnarStorage.compressed": "false",
-    # With a class loader of its own, every run of a stream would compile its generated code anew.
-    "spark.sql.artifact.isolation.enabled": "false",
 }
 # On a local disk, Spark's default starts several processes for each checkpoint file that it renames.
 _LOCAL_DISK_SETTINGS = {
@@ -118,7 +114,7 @@ def _start(
     # Names must be unique in a session, which may serve several lakehouses.
     writer = writer.queryName(f"{name}-{zlib.crc32(str(checkpoint).encode()):08x}")
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    settings = _STREAM_SETTINGS | (_LOCAL_DISK_SETTINGS if checkpoint.is_on_local_disk else {})
+    settings = _STATE_SETTINGS | (_LOCAL_DISK_SETTINGS if checkpoint.is_on_local_disk else {})
     context = spark.sparkContext
     if runs_locally(spark):
         settings["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)

@@ -85,8 +85,11 @@ def star_stream(
             target.apply(batch, origin)
             target.table.compact_if_due()
 
+        if len(targets) == 1:
+            write(*targets)
+            return
         with cached(batch):
-            if batch.count():
+            if not batch.isEmpty():
                 concurrently(batch.sparkSession, write, targets)
 
     return Stream(name, _stamped(feed, clock), fan_out, checkpoint)
