@@ -9,12 +9,10 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests import odd_tables
-from varve.operators.joins import BROADCAST_LIMIT_SETTING
+from tests.settings import NO_BROADCASTS
 from varve.runtime.paths import SharedPath
 from varve.runtime.session import default_settings
 
-NO_BROADCASTS = {BROADCAST_LIMIT_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -24,6 +22,8 @@ def spark(tmp_path_factory):
         .config("spark.driver.memory", "4g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))

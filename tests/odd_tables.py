@@ -190,17 +190,33 @@ def _listing(random: Random) -> str:
     return json.dumps({"data": {"children": children}}, ensure_ascii=random.random() < 0.5)
 
 
+def _listing_with_ties() -> str:
+    """Every post twice, with a greater title on the entry that must lose."""
+    pairs = {
+        "by_score": ({"score": 2}, {"score": 1}),
+        "by_format": ({"is_video": True}, {"is_video": True, "is_self": True}),
+        "by_url": ({"url": "b"}, {"url": "a", "is_self": False}),
+    }
+    children = [
+        {"data": {"id": post_id, "title": title, "created_utc": 1, **values}}
+        for post_id, pair in pairs.items()
+        for title, values in zip("az", pair, strict=True)
+    ]
+    return json.dumps({"data": {"children": children}})
+
+
 def _fetches(random: Random) -> list[dict]:
     good = '{"data": {"children": [{"data": {"id": "hot", "title": "t", "created_utc": 1}}]}}'
     broken = [None, "", "null", "[]", "<html>"]
     broken += [good[:-2], good + " x", good + "]", good + "," + good, good.replace('"', "'")]
-    bodies = [*broken, '{"data": {"children": {}}}', f" {good}\n", *(_listing(random) for _ in range(50))]
+    served = [*broken, '{"data": {"children": {}}}', f" {good}\n", _listing_with_ties()]
+    bodies = [*served, *(_listing(random) for _ in range(50))]
     return [
         {
             "fetch_id": number,
             "community": random.choice(["a", "A"]),
             "fetched_at": _time(random) or START,
-            "http_status": 200 if number < 12 else random.choice([200] * 6 + [None, 399, 400]),
+            "http_status": 200 if number < len(served) else random.choice([200] * 6 + [None, 399, 400]),
             "body": body,
         }
         for number, body in enumerate(bodies)

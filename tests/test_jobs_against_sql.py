@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.comparing import assert_same_as_sql
-from tests.conftest import NO_BROADCASTS
+from tests.settings import NO_BROADCASTS
 from varve.plans.index import all_jobs, can_resume
 from varve.plans.statements import plain_sql
 from varve.runtime.session import default_settings

@@ -214,6 +214,7 @@ def test_the_command_line_releases_rows_under_new_rules(spark, folder, land, cap
         return capsys.readouterr().out
 
     land("1.csv", post("fine"), post("pardoned", upvote_ratio=1.5))
+    run("setup")
     run("load", folder / "landing")
     rule = {"rule_id": 1, "table_name": "posts_raw", "rule_type": NOT_NULL, "column_name": "post_id"}
     declared = frame(spark, {"rule_id": "bigint", "table_name": "string", **RULE_SCHEMA}, [rule])
@@ -226,3 +227,13 @@ def test_the_command_line_releases_rows_under_new_rules(spark, folder, land, cap
     assert "restored by version 2" in run("restore", 0)
     assert "surplus" in run("audit")
     assert "can be deleted" in run("status")
+
+
+def test_a_wrong_path_or_entity_is_refused(folder):
+    installation = Installation(folder, "guarded", POSTS)
+    with pytest.raises(FileNotFoundError):
+        installation.open()
+    assert not folder.exists()
+    installation.set_up()
+    with pytest.raises(ValueError, match="holds posts"):
+        replace(installation, entity=replace(POSTS, name="comments")).open()

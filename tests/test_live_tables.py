@@ -1,5 +1,6 @@
 """Live tables give the same result when rows arrive in any order, cut anywhere, with a crash on the way."""
 
+from datetime import timedelta
 from functools import partial
 from random import Random
 
@@ -7,16 +8,16 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.by_hand import FEED_SCHEMA, frame
-from tests.comparing import assert_same_rows, records, run_sql
+from tests.by_hand import FEED_SCHEMA, frame, hours, post
+from tests.comparing import assert_same_rows, records, run_sql, tuples
 from varve.operators.changes import VERSION
 from varve.plans.live import jobs
 from varve.plans.loads import jobs as loads
 from varve.plans.loads.drills import stop_after_first_write
 from varve.plans.replays import drain_in_two_runs, replay_sightings
 from varve.plans.statements import plain_sql
-from varve.posts import POSTS
-from varve.sources.exports import read_export
+from varve.posts import POSTS, SIGHTING_SCHEMA
+from varve.sources.exports import Replay, read_export
 from varve.storage.versioned import Origin
 from varve.streaming import feed, sightings
 from varve.streaming.arrivals import new_rows
@@ -109,3 +110,21 @@ def test_a_micro_batch_of_totals_is_evaluated_once(spark, folder, table_folders)
     live = accumulated(folder / "live", lines.select("flair", one("line_id").alias("lines")), {"lines": F.sum("lines")})
     drain_in_two_runs(history, live.stream)
     assert evaluations.value == live.table.rows().agg(F.sum("lines")).first()[0] > 0
+
+
+@pytest.mark.parametrize(
+    ("define", "times", "kept"),
+    [
+        (sightings.first_sightings, "extracted_time", [0, 80.5, 104]),
+        (sightings.front_page_stays, "first_seen", [0, 80.5, 104]),
+        (sightings.hourly_activity, "window_start", [0, 80, 104]),
+        (sightings.trending_domains, "window_start", [*range(-18, 1, 6), *range(60, 103, 6)]),
+    ],
+)
+def test_with_a_bound_on_lateness_only_rows_beyond_it_are_ignored(spark, folder, define, times, kept):
+    arrivals = [(0, 0), (0, 104), (1, 0), (1, 40), (1, 80.5), (1, 104)]
+    rows = [post("a", at=at, batch_no=batch, line_id=int(at), domain="d", is_self="False") for batch, at in arrivals]
+    history = Replay(frame(spark, SIGHTING_SCHEMA, rows), "batch_no", folder / "arrivals")
+    live = define(history.table.stream(), folder / "live", max_lateness=timedelta(days=1))
+    drain_in_two_runs(history, live.stream)
+    assert tuples(live.table.rows(), times) == [(hours(at),) for at in kept]

@@ -64,7 +64,7 @@ def test_topic_volumes_count_every_post(spark, table_folders, tables):
     assert sum(row.posts for row in volumes) == read_export(spark, table_folders[tables], "stored_posts").count()
 
 
-def test_planted_anomalies_are_flagged_and_ordinary_posts_are_not(spark):
+def test_planted_anomalies_are_flagged_and_ordinary_posts_are_not(spark, folder):
     random, rows = Random(1), []
     tampering = {"bought": (4, 1), "brigaded": (1, 6), "glitch": (0.1, 1), "pruned": (1, 0.3)}
     for name in [*tampering, *(f"plain{number}" for number in range(200))]:
@@ -74,7 +74,7 @@ def test_planted_anomalies_are_flagged_and_ordinary_posts_are_not(spark):
             grown = size * (1 - math.exp(-age / random.uniform(7.7, 8.3)))
             values = {"comments": int(grown * comments / 3), "created_utc": f"{hours(0):%Y-%m-%d %H:%M:%S}"}
             rows.append(post(name, int(grown * votes), at=age, line_id=len(rows), **values))
-    moves = anomalies.growth_steps(frame(spark, SIGHTING_SCHEMA, rows))
+    moves = anomalies.growth_steps(frame(spark, SIGHTING_SCHEMA, rows), folder)
     signals = dict(tuples(anomalies.flag_posts(moves, anomalies.usual_growth(moves)), "post_id", "signal"))
     assert signals.pop("bought") in ("vote_surge", "votes_without_comments")
     assert signals.pop("brigaded") in ("comment_surge", "comments_without_votes")

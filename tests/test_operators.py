@@ -13,9 +13,9 @@ from tests.comparing import tuples
 from varve.operators import graphs
 from varve.operators.backfill import merge_history
 from varve.operators.compare import differences
-from varve.operators.joins import LookupJoin
+from varve.operators.joins import LookupJoin, is_hot
 from varve.operators.quantiles import median, percentile, with_neighbour_counts
-from varve.operators.running import minutes_of_hot_keys, with_previous, with_running
+from varve.operators.running import SLICE, in_even_slices, with_previous, with_running
 from varve.runtime.session import default_settings
 
 
@@ -40,10 +40,9 @@ def test_running_aggregates_cross_slices(spark):
     random = Random(1)
     rows = [(random.choice(["a", None]), place, random.choice([None, *range(9)])) for place in range(-60, 60)]
     result = with_running(
-        spark.createDataFrame(rows, "key string, place int, value int"),
+        spark.createDataFrame(rows, "key string, place int, value int").withColumn(SLICE, F.floor(F.col("place") / 7)),
         ["key"],
         ["place"],
-        F.floor(F.col("place") / 7),
         before={"total": (F.sum, F.col("value"))},
         after={"least": (F.min, F.col("value"))},
     )
@@ -111,13 +110,14 @@ def test_components_that_span_many_tasks(spark, folder, without_broadcasts):
     assert found == {group for group in expected.values() if len(group) > 1}
 
 
-def test_previous_rows_are_found_for_hot_and_other_keys_alike(spark):
-    rows = spark.range(30_000).selectExpr("if(id % 3 = 0, -1, id % 5000) AS key", "timestamp_seconds(id) AS time", "id")
-    slices = minutes_of_hot_keys(rows, "key", "time")
-    assert rows.groupBy("key", slices).count().agg(F.max("count")).first()[0] == 20
-    assert rows.where(slices.isNull()).count() > 15_000
-    plain = rows.withColumn("previous", F.lag("id").over(Window.partitionBy("key").orderBy("time")))
-    paired = with_previous(rows, ["key"], ["time"], slices, ["id"]).withColumn("previous", F.col("previous.id"))
+def test_a_hot_key_is_cut_evenly_even_within_one_instant(spark, folder):
+    rows = spark.range(30_000).selectExpr("if(id % 3 = 0, -1, id % 5000) AS key", "id % 3 * id AS time", "id")
+    with default_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        sliced = in_even_slices(rows, ["key"], ["time", "id"], folder, only=is_hot(rows, "key"))
+    assert sliced.groupBy("key", SLICE).count().agg(F.max("count")).first()[0] < 2_500
+    assert sliced.where(F.col(SLICE).isNull()).count() > 15_000
+    plain = rows.withColumn("previous", F.lag("id").over(Window.partitionBy("key").orderBy("time", "id")))
+    paired = with_previous(sliced, ["key"], ["time", "id"], []).withColumn("previous", F.col("previous.id"))
     assert tuples(paired) == tuples(plain)
 
 

@@ -11,6 +11,7 @@ import pytest
 
 from tests.by_hand import cleaned
 from tests.comparing import assert_same_rows, records, tuples
+from varve.functions.columns import ddl
 from varve.plans.ingest import jobs
 from varve.posts import FREE_TEXT, POST_SCHEMA
 from varve.sources.exports import read_export
@@ -97,3 +98,12 @@ def test_the_loader_reads_large_ragged_files_like_the_csv_module(folder, line_en
     parsed = [fields for fields in csv.reader(io.StringIO(line_end.join(lines), newline="")) if fields][1:]
     expected = [{name: value or None for name, value in zip(names, fields + [""] * 4)} for fields in parsed]
     assert_same_rows(records(read_drops(folder, dict.fromkeys(names, "string"))), expected)
+
+
+def test_any_character_survives_the_round_trip(spark, folder):
+    random, schema = Random(1), {"first": "string", "second": "string", "number": "int"}
+    characters = [*map(chr, range(40)), *",\\a\x7f\x85\u2028\ufeff\uffff\U0001f600"]
+    texts = [*characters, *("".join(random.choices(characters, k=3)) for _ in range(5000))]
+    rows = [(text, random.choice(texts), number) for number, text in enumerate(texts)]
+    write_drops(spark.createDataFrame(rows, ddl(schema)), folder, "today")
+    assert tuples(read_drops(folder, schema)) == sorted(rows)

@@ -19,7 +19,7 @@ from varve.runtime.session import default_settings
 from varve.storage import keyed
 from varve.storage.keyed import KeyedTable
 from varve.storage.upkeep import compact_by_day, purge
-from varve.storage.versioned import Origin, VersionedTable, VersionRetired
+from varve.storage.versioned import Origin, VersionedTable, VersionRetired, write_files
 from varve.storage.warehouse import Warehouse
 
 SCHEMA = {"key": "string", "time": "int", "metric": "int"}
@@ -223,3 +223,19 @@ def test_a_lookup_in_a_large_table_opens_only_the_files_of_its_keys(
         # Damaged on purpose, so that opening the file would fail.
         file.write_bytes(b"")
     assert len(unrelated) == 2 and tuples(found) == [("moving", 2, 2), ("settled", 0, 0)]
+
+
+def test_a_heavy_base_is_rewritten_only_when_versions_abound(spark, table, rows, monkeypatch):
+    table.load(spark.range(5000).selectExpr("sha(string(id)) AS key", "0 AS time", "0 AS metric"))
+    table.put(rows(*(("k", batch, batch) for batch in range(6))), Origin("loader", "time"))
+    assert not table.compact_if_due(recent=2)
+    monkeypatch.setattr(keyed, "MOST_VERSIONS", 6)
+    assert table.compact_if_due(recent=2)
+    assert (len(table.log.versions()), table.rows().count()) == (2, 5001)
+
+
+def test_a_purge_reports_what_a_crashed_write_left_behind(folder, log, rows):
+    log.append(rows(("a", 0, 0)))
+    write_files(rows(("a", 1, 1)), log.staging / "crashed")
+    done = purge({"raw": log}, "time", F.col("metric") == 0, {"key": "gone"}, folder)
+    assert [left.name for left in done.leftovers] == ["crashed"]

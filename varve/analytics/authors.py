@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from varve.functions.columns import sum_or_zero
+from varve.functions.columns import most_frequent, sum_or_zero
 from varve.functions.times import utc_week
 from varve.operators.joins import lookup_join
 from varve.operators.quantiles import with_neighbour_counts
@@ -21,7 +21,6 @@ def leaderboard(posts: DataFrame, scratch: SharedPath) -> DataFrame:
     """
     # The least of these structs has the greatest score, nulls last, and then the smallest id.
     best_first = F.struct(F.col("score").isNull(), -F.col("score").cast("bigint"), "post_id")
-    most_used_first = F.when(F.col("flair").isNotNull(), F.struct(-F.col("posts"), "flair"))
     totals = (
         posts.where(has_known_author())
         .groupBy("author", "flair")
@@ -37,7 +36,7 @@ def leaderboard(posts: DataFrame, scratch: SharedPath) -> DataFrame:
             sum_or_zero("score").alias("score_sum"),
             sum_or_zero("comments").alias("comments_sum"),
             F.min("best")["post_id"].alias("best_post_id"),
-            F.min(most_used_first)["flair"].alias("top_flair"),
+            most_frequent("flair", "posts").alias("top_flair"),
         )
     )
     authors = keep(totals, scratch).rows

@@ -6,12 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from varve.functions.json_text import json_type
-from varve.functions.times import HOUR, period_start, whole_seconds_between
-from varve.operators.running import with_previous, with_running
+from varve.functions.times import whole_seconds_between
+from varve.operators.running import in_even_slices, with_previous, with_running
 from varve.runtime.paths import SharedPath
 from varve.runtime.scratch import keep
 from varve.sources.listings import LISTING_FIELDS, USABLE, was_served, with_entries, with_outcome
 
+_FETCH_ORDER = ["fetched_at", "fetch_id"]
+
 
 def fetch_outcomes(fetches: DataFrame) -> DataFrame:
     """Each fetch's outcome and, if it was served a listing, the entries and distinct posts in it."""
@@ -31,13 +33,11 @@ def outages(fetches: DataFrame, scratch: SharedPath) -> DataFrame:
     ``blind_seconds`` is the time between those two, in which posts may have come and gone unseen.
     """
     judged = keep(with_outcome(fetches).select("fetch_id", "community", "fetched_at", "outcome"), scratch).rows
-    order = ["fetched_at", "fetch_id"]
-    if_usable = F.when(F.col("outcome") == USABLE, F.struct(*order))
+    if_usable = F.when(F.col("outcome") == USABLE, F.struct(*_FETCH_ORDER))
     framed = with_running(
-        judged,
+        in_even_slices(judged, ["community"], _FETCH_ORDER, scratch),
         ["community"],
-        order,
-        slice_by=period_start("fetched_at", HOUR),
+        _FETCH_ORDER,
         before={"last_usable": (F.max, if_usable)},
         after={"next_usable": (F.min, if_usable)},
     )
@@ -45,7 +45,7 @@ def outages(fetches: DataFrame, scratch: SharedPath) -> DataFrame:
         framed.where(F.col("outcome") != USABLE)
         .groupBy("community", "last_usable", "next_usable")
         .agg(
-            F.min(F.struct(*order)).alias("first"),
+            F.min(F.struct(*_FETCH_ORDER)).alias("first"),
             F.count("*").alias("failed_fetches"),
             F.array_join(F.sort_array(F.collect_set("outcome")), ",").alias("outcomes"),
         )
@@ -91,7 +91,8 @@ def turnover(fetches: DataFrame, scratch: SharedPath) -> DataFrame:
         .select("fetch_id", "community", "fetched_at", first_places.alias("page"))
     )
     pages = keep(parsed, scratch).rows.where(F.size("page") > 0)
-    paired = with_previous(pages, ["community"], ["fetched_at", "fetch_id"], period_start("fetched_at", HOUR), ["page"])
+    sliced = in_even_slices(pages, ["community"], _FETCH_ORDER, scratch)
+    paired = with_previous(sliced, ["community"], _FETCH_ORDER, ["page"])
 
     def move(entry: Column, index: Column) -> Column:
         neighbour = F.get("both", index - 1)

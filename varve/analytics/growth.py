@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from varve.functions.columns import named
 from varve.functions.parsing import parse_utc_seconds
 from varve.functions.times import HOUR, hours_between, shifted
-from varve.operators.joins import fits_broadcast, lookup_join
+from varve.operators.joins import is_hot, lookup_join
 from varve.operators.reshape import stack
-from varve.operators.running import minutes_of_hot_keys, with_previous
+from varve.operators.running import in_even_slices, with_previous
 from varve.posts import METRICS, SIGHTINGS, latest_sightings
 from varve.runtime.paths import SharedPath
 from varve.runtime.scratch import keep
@@ -21,21 +21,21 @@ AGES_IN_HOURS = (1, 6, 24)
 EDITABLE = ("title", "author", "flair", "domain", "url", "selftext")
 
 
-def steps(sightings: DataFrame, values: Sequence[str] = ("score",)) -> DataFrame:
+def steps(sightings: DataFrame, scratch: SharedPath, values: Sequence[str] = ("score",)) -> DataFrame:
     """Each scored sighting that has a ``previous`` one of its post. Of rows at the same time the last line counts."""
     scored = sightings.dropna(subset=["post_id", "extracted_time", "score"])
     of_last_line = {name: F.max_by(name, "line_id") for name in values}
     points = scored.groupBy("post_id", "extracted_time").agg(*named(of_last_line))
-    slices = minutes_of_hot_keys(sightings, "post_id", "extracted_time")
-    return with_previous(points, ["post_id"], ["extracted_time"], slices, values).where(F.col("previous").isNotNull())
+    sliced = in_even_slices(points, ["post_id"], ["extracted_time"], scratch, only=is_hot(sightings, "post_id"))
+    return with_previous(sliced, ["post_id"], ["extracted_time"], values).where(F.col("previous").isNotNull())
 
 
-def velocity(sightings: DataFrame) -> DataFrame:
+def velocity(sightings: DataFrame, scratch: SharedPath) -> DataFrame:
     """Per post, the points gained per hour: overall and in its fastest step."""
     gain = F.col("score").cast("bigint") - F.col("previous.score")
     hours_seen = hours_between(F.min("previous.extracted_time"), F.max("extracted_time"))
     return (
-        steps(sightings)
+        steps(sightings, scratch)
         .groupBy("post_id")
         .agg(
             F.count("*").alias("steps"),
@@ -54,11 +54,7 @@ def metrics_at_ages(sightings: DataFrame, scratch: SharedPath, ages: Sequence[in
     """
     identified = sightings.where(F.col("post_id").isNotNull())
     births = identified.groupBy("post_id").agg(F.min(parse_utc_seconds("created_utc")).alias("created")).dropna()
-    births = keep(births, scratch)
     seen = identified.select("post_id", "extracted_time", "line_id", "score", "comments")
-    if not fits_broadcast(sightings.sparkSession, births.size):
-        # Copies of a row would share a salt, and they change nothing here.
-        seen = seen.distinct()
     sighting = F.when(F.col("score").isNotNull(), F.struct("extracted_time", "line_id", "score", "comments"))
     last_by_age = [
         F.struct(
@@ -70,7 +66,7 @@ def metrics_at_ages(sightings: DataFrame, scratch: SharedPath, ages: Sequence[in
         for age in ages
     ]
     return (
-        lookup_join(seen, births, "post_id")
+        lookup_join(seen, keep(births, scratch), "post_id", drop_copies=True)
         .groupBy("post_id")
         .agg(F.array(*last_by_age).alias("ages"))
         .select("post_id", F.inline("ages"))

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from varve.functions.columns import any_of
 from varve.functions.times import HOUR, shifted, whole_seconds_between
 from varve.operators import graphs
-from varve.operators.joins import lookup_join
-from varve.operators.running import minutes_of_hot_keys, with_running
+from varve.operators.joins import is_hot, lookup_join
+from varve.operators.running import in_even_slices, with_running
 from varve.posts import has_known_author, links_elsewhere, shared_link
 from varve.runtime.paths import SharedPath
 from varve.runtime.scratch import keep
@@ -20,7 +20,7 @@ POST_URL = "https://forum.example/p/"
 REPOST_WINDOW = 168 * HOUR
 
 
-def reposts(posts: DataFrame, window: timedelta = REPOST_WINDOW) -> DataFrame:
+def reposts(posts: DataFrame, scratch: SharedPath, window: timedelta = REPOST_WINDOW) -> DataFrame:
     """Posts whose link was also posted within the window before them, compared with the first such post.
 
     A sweep along each link's timeline takes the place of a self-join. A post arrives when it is created and expires
@@ -34,11 +34,11 @@ def reposts(posts: DataFrame, window: timedelta = REPOST_WINDOW) -> DataFrame:
         .withColumn("expires", F.explode(F.lit([False, True])))
         .withColumn("time", F.when(F.col("expires"), shifted("created_utc", window)).otherwise(F.col("created_utc")))
     )
+    order = ["time", "expires", "post_id"]
     swept = with_running(
-        events,
+        in_even_slices(events, ["link"], order, scratch, only=is_hot(linked, "link")),
         ["link"],
-        ["time", "expires", "post_id"],
-        slice_by=minutes_of_hot_keys(linked, "link", "time"),
+        order,
         before={"earlier_posts": (F.sum, F.when(F.col("expires"), -1).otherwise(1))},
         after={"original": (F.min, F.when(F.col("expires"), post))},
     )

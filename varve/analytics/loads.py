@@ -21,14 +21,15 @@ def reconciliation(rows: DataFrame, entity: Entity, batch: str, scratch: SharedP
     reduces the rows to a count and a candidate per key and batch, and the merge is worked out on those.
     """
     failing = F.col("_failing")
-    compared = F.struct(*dict.fromkeys([*entity.order, *entity.merge_rule.columns]))
+    compared = dict.fromkeys([entity.event_time, *entity.merge_rule.columns])
+    ranked = F.struct(F.struct(*entity.order).alias("_order"), *compared)
     tallies = (
         rows.withColumn("_failing", entity.suite.broken(entity.raw_schema))
         .groupBy(*entity.key, batch)
         .agg(
             F.count("*").alias("received"),
             F.count_if(failing).alias("quarantined"),
-            F.max(F.when(~failing, compared)).alias("candidate"),
+            F.max(F.when(~failing, ranked)).dropFields("_order").alias("candidate"),
         )
     )
     tallies = keep(tallies, scratch).rows

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from varve.functions.columns import as_column
 from varve.functions.times import utc_day
+from varve.runtime.tasks import in_few_tasks
 
 # 2^14 registers: 8 kB at most, with a standard error of 0.8 %.
 HLL_BITS = 14
@@ -46,7 +47,7 @@ def score_quantiles(posts: DataFrame, percents: Sequence[int] = (50, 90, 99)) ->
     """For each domain and percent, a score of about that rank among the domain's posts."""
     scores = F.percentile_approx("score", [percent / 100 for percent in percents], QUANTILE_ACCURACY)
     return (
-        posts.dropna(subset=["domain", "score"])
+        in_few_tasks(posts.dropna(subset=["domain", "score"]))
         .groupBy("domain")
         .agg(F.count("*").alias("posts"), F.lit(list(percents)).alias("percent"), scores.alias("score"))
         .select("domain", "posts", F.inline(F.arrays_zip("percent", "score")))
@@ -66,7 +67,8 @@ def heavy_values(rows: DataFrame, columns: Sequence[str], share: float) -> DataF
         for name in columns
     ]
     return (
-        rows.agg(F.array(*summaries).alias("summaries"))
+        in_few_tasks(rows)
+        .agg(F.array(*summaries).alias("summaries"))
         .select(F.inline("summaries"))
         .select("column_name", F.inline("top").alias("value", "estimated_rows"), "total_rows")
         .where(F.col("value").isNotNull() & (F.col("estimated_rows") >= share * F.col("total_rows")))

@@ -65,12 +65,14 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _status(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Show each table's version and size, and the folders that compaction has replaced."""
+    """Show each table's version and size, and the folders that are no longer needed."""
     lakehouse = _installation(spark, options).open()
     lakehouse.status().show(truncate=False)
     for log in lakehouse.logs.values():
         for folder in log.replaced_folders():
             print(f"{folder} can be deleted once all layers have caught up")
+        for folder in log.unfinished_writes():
+            print(f"{folder} can be deleted unless a load is running")
 
 
 def _publish_rules(spark: SparkSession, options: argparse.Namespace) -> None:

@@ -9,7 +9,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from varve.functions.columns import Schema
+from varve.functions.columns import Schema, as_column
 from varve.functions.parsing import parse_field, parse_flag, parse_utc_seconds
 from varve.operators.merge import MergeRule
 from varve.quality.rules import Suite
@@ -37,7 +37,7 @@ class Entity:
         suite: the rules that the gate starts with.
         key: identifies a row of the clean and the fact table.
         event_time: says which of a key's rows is the latest.
-        tie_breakers: raw columns that decide between rows of equal time; the greatest wins.
+        tie_breakers: raw columns, or SQL expressions over them, in which the greatest of equally late rows wins.
         merge_rule: when the clean table replaces a row.
         casts: the clean type of columns that arrive as text.
         raw_only: columns that the clean table leaves out.
@@ -77,9 +77,10 @@ class Entity:
         return f"{self.name}_raw"
 
     @property
-    def order(self) -> list[str]:
-        """The columns in which the latest row of a key is the greatest."""
-        return [self.event_time, *self.tie_breakers]
+    def order(self) -> list[Column]:
+        """The values in which the latest raw row of a key is the greatest."""
+        values = [self.event_time, *self.tie_breakers]
+        return [as_column(value) if value in self.raw_schema else F.expr(value) for value in values]
 
     @property
     def raw_schema(self) -> Schema:

@@ -56,6 +56,16 @@ def names_where(conditions: Mapping[str, Column]) -> Column:
     return F.array_compact(F.array(*names).cast("array<string>"))
 
 
+def log_size(count: Column | str) -> Column:
+    """ln(1 + count), null and negative counts taken as 0."""
+    return F.log1p(F.greatest(count, F.lit(0)))
+
+
+def most_frequent(value: str, count: str) -> Column:
+    """Aggregate over one row per value: the non-null value of the greatest count, and of several such the least."""
+    return F.min(F.when(F.col(value).isNotNull(), F.struct(-F.col(count), value)))[value]
+
+
 def sum_or_zero(value: Column | str) -> Column:
     """The sum of the non-null values, 0 if there are none."""
     return F.coalesce(F.sum(value), F.lit(0))

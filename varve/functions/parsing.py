@@ -38,9 +38,12 @@ def _in_utc(text: Column) -> Column:
 
 def parse_flag(text: Column | str) -> Column:
     """A boolean from its usual spellings, ignoring case and outer ASCII white space."""
-    return F.when(matches_whole(text, rf"\s*(?i:{_FALSE})\s*"), False).when(
+    text = as_column(text)
+    any_spelling = F.when(matches_whole(text, rf"\s*(?i:{_FALSE})\s*"), False).when(
         matches_whole(text, rf"\s*(?i:{_TRUE})\s*"), True
     )
+    # Nearly every flag has one of these two spellings, which need no pattern.
+    return F.when(text == "False", False).when(text == "True", True).otherwise(any_spelling)
 
 
 def parse_utc_seconds(text: Column | str) -> Column:

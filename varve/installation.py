@@ -26,15 +26,18 @@ class Installation:
     entity: Entity
 
     def open(self, **gate_options: Any) -> Lakehouse:
-        """The lakehouse of this installation, in a new folder if there is none yet."""
+        """The lakehouse that was set up under the base path. It is an error if there is none, or another entity's."""
         folder = self._folder()
         if folder is None:
-            folder = self.base.new_folder(self.entity.name)
-            self._pointer.write_text(folder.name)
+            raise FileNotFoundError(f"nothing is set up at {self.base}")
+        if (held := folder.name.rpartition("-")[0]) != self.entity.name:
+            raise ValueError(f"{self.base} holds {held}, not {self.entity.name}")
         return Lakehouse(folder, self.entity, **gate_options)
 
     def set_up(self) -> Lakehouse:
         """Create the database and register all tables. Doing so again keeps their data and shows new versions."""
+        if self._folder() is None:
+            self._pointer.write_text(self.base.new_folder(self.entity.name).name)
         lakehouse = self.open()
         if not self._owns_database():
             self.base.spark.sql(

@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from varve.analytics.growth import steps
+from varve.functions.columns import log_size
 from varve.functions.parsing import parse_utc_seconds
 from varve.functions.times import hours_between
-from varve.models.forecast import log_size
+from varve.runtime.paths import SharedPath
 
 MIN_STEPS_PER_BAND = 30
 # The customary cut-off for robust z-scores (Iglewicz and Hoaglin, 1993).
@@ -22,7 +23,7 @@ _BLURRED_SHARE = 0.05
 _BLURRED_COUNT = 2
 
 
-def growth_steps(sightings: DataFrame) -> DataFrame:
+def growth_steps(sightings: DataFrame, scratch: SharedPath) -> DataFrame:
     """The steps between a post's sightings, with their moves on a log scale and their bands of age and length.
 
     Bands are powers of two in minutes, so there are fewer than 40 by 40 of them for any amount of data.
@@ -32,7 +33,7 @@ def growth_steps(sightings: DataFrame) -> DataFrame:
     counted = F.col("comments").isNotNull() & F.col("previous.comments").isNotNull()
     comments = F.when(counted, log_size("comments") - log_size("previous.comments"))
     age = hours_between(F.coalesce("created", "previous.created"), "previous.extracted_time")
-    return steps(dated, ["score", "comments", "created"]).select(
+    return steps(dated, scratch, ["score", "comments", "created"]).select(
         "post_id",
         "extracted_time",
         F.col("previous.score").alias("score_before"),
@@ -88,8 +89,8 @@ def flag_posts(moves: DataFrame, model: DataFrame, threshold: float = SEVERITY_T
         .join(F.broadcast(by_age), "age_band", "left")
         .withColumn("usual", F.coalesce("usual", "usual_at_age"))
         .withColumns(severities)
-        .where(F.greatest(*severities) >= threshold)
-        .withColumn("worst", worst)
+        # As a filter, this would take in all the formulas above and grow too large for the JVM to compile.
+        .withColumn("worst", F.explode(F.when(F.greatest(*severities) >= threshold, F.array(worst))))
         .groupBy("post_id")
         .agg(F.count("*").alias("unusual_steps"), F.max(F.struct("worst.*", *evidence)).alias("step"))
         .select("post_id", "unusual_steps", "step.*")

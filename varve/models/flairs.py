@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from varve.functions.text import distinct_words
 from varve.runtime.paths import SharedPath
+from varve.runtime.tasks import in_few_tasks
 
 MAX_FEATURES = 1 << 16
 # The model travels to every executor, so flairs times features is held to this many weights (32 MB).
@@ -32,7 +33,7 @@ def train(tagged: DataFrame, folder: SharedPath) -> None:
         NaiveBayes(smoothing=SMOOTHING, rawPredictionCol="", probabilityCol=""),
         IndexToString(inputCol="prediction", outputCol="predicted_flair", labels=labels),
     ]
-    Pipeline(stages=stages).fit(_with_tokens(flairs.transform(tagged))).save(str(folder))
+    Pipeline(stages=stages).fit(_with_tokens(flairs.transform(in_few_tasks(tagged)))).save(str(folder))
 
 
 def suggest(posts: DataFrame, folder: SharedPath) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from varve.functions.columns import log_size
 from varve.functions.parsing import parse_utc_seconds
 from varve.functions.times import hours_between
 from varve.runtime.paths import SharedPath
@@ -18,11 +19,6 @@ _RIDGE = 1e-4
 _LOG_OF_GREATEST_SCORE = 21.0
 
 
-def log_size(count: Column | str) -> Column:
-    """ln(1 + count), null and negative counts taken as 0."""
-    return F.log1p(F.greatest(count, F.lit(0)))
-
-
 def courses(sightings: DataFrame) -> DataFrame:
     """One row per post: the values of its first scored sighting and the ``last_score``."""
     when = ["extracted_time", "line_id"]

@@ -17,12 +17,12 @@ from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from varve.functions.columns import ddl
+from varve.functions.columns import ddl, most_frequent
 from varve.functions.text import decode_entities, distinct_words
 from varve.functions.times import utc_week
 from varve.runtime.paths import SharedPath
 from varve.runtime.scratch import keep
-from varve.runtime.tasks import ship_with_tasks
+from varve.runtime.tasks import in_few_tasks, ship_with_tasks
 
 ship_with_tasks(__name__)
 
@@ -110,7 +110,6 @@ def with_topics(posts: DataFrame, scratch: SharedPath, most_topics: int = 32, it
 
 def weekly_volumes(assigned: DataFrame) -> DataFrame:
     """Per topic and week: its posts, their share of the week, and how they spread over flairs."""
-    most_used_first = F.when(F.col("flair").isNotNull(), F.struct(-F.col("count"), "flair"))
     return (
         assigned.groupBy("topic", "keywords", utc_week("created_utc").alias("week_start"), "flair")
         .count()
@@ -118,7 +117,7 @@ def weekly_volumes(assigned: DataFrame) -> DataFrame:
         .agg(
             F.sum("count").alias("posts"),
             F.count("flair").alias("flairs"),
-            F.min(most_used_first)["flair"].alias("top_flair"),
+            most_frequent("flair", "count").alias("top_flair"),
         )
         .withColumn("share_of_week", F.col("posts") / F.sum("posts").over(Window.partitionBy("week_start")))
     )
@@ -143,7 +142,8 @@ def _refitted(mixture: _Mixture, titles: DataFrame) -> _Mixture:
             counts += [np.bincount(words, share, size) for share in memberships.T]
         yield pa.record_batch({"word": np.arange(size), **dict(zip(names, counts, strict=True))})
 
-    tallies = titles.select("words").mapInArrow(tally, ddl({"word": "bigint", **dict.fromkeys(names, "double")}))
+    schema = {"word": "bigint", **dict.fromkeys(names, "double")}
+    tallies = in_few_tasks(titles.select("words")).mapInArrow(tally, ddl(schema))
     totals = tallies.groupBy("word").sum(*names).toArrow().sort_by("word")
     return replace(mixture, counts=np.column_stack(totals.columns[1:]))
 

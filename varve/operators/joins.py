@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from varve.functions.columns import as_column, is_among, quoted
 from varve.runtime.scratch import Kept
+from varve.runtime.tasks import in_few_tasks
 
 BROADCAST_LIMIT_SETTING = "spark.varve.broadcastBytes"
 DEFAULT_BROADCAST_LIMIT = 128 << 20
@@ -29,7 +30,8 @@ def is_hot(rows: DataFrame, key: str) -> Column:
     They are found now, by one pass over the key column in bounded memory.
     """
     key_hash = f"xxhash64({quoted(key)})"
-    return is_among(key_hash, rows.select(F.expr(key_hash).alias("hash")).freqItems(["hash"], HOT_SHARE).first()[0])
+    hashes = in_few_tasks(rows.select(F.expr(key_hash).alias("hash")))
+    return is_among(key_hash, hashes.freqItems(["hash"], HOT_SHARE).first()[0])
 
 
 @dataclass(frozen=True)
@@ -46,19 +48,23 @@ class LookupJoin:
     def plan(cls, rows: DataFrame, key: str, lookup_size: int) -> LookupJoin:
         return cls(key, None if fits_broadcast(rows.sparkSession, lookup_size) else is_hot(rows, key))
 
-    def __call__(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
-        """An inner, left, semi or anti join. A row's salt is a hash of its values, so a retried task repeats it."""
+    def __call__(self, rows: DataFrame, lookup: DataFrame, how: str = "inner", drop_copies: bool = False) -> DataFrame:
+        """An inner, left, semi or anti join. A row's salt is a hash of its values, so a retried task repeats it.
+
+        Exact copies would share a salt. Where they change nothing, ``drop_copies`` lets a shuffle reduce them first.
+        """
         if self.hot is None:
             return rows.join(F.broadcast(lookup), self.key, how)
+        rows = rows.distinct() if drop_copies else rows
         salts = F.when(self.hot, SALTS).otherwise(1)
         salted = rows.withColumn("_salt", F.pmod(F.hash(*map(as_column, rows.columns)), salts))
         copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
         return salted.join(copied, [self.key, "_salt"], how).drop("_salt")
 
 
-def lookup_join(rows: DataFrame, lookup: Kept, key: str, how: str = "inner") -> DataFrame:
-    """Join rows with a stored table of one row per key. Exact copies share a salt, so reduce them first."""
-    return LookupJoin.plan(rows, key, lookup.size)(rows, lookup.rows, how)
+def lookup_join(rows: DataFrame, lookup: Kept, key: str, how: str = "inner", drop_copies: bool = False) -> DataFrame:
+    """Plan and apply a :class:`LookupJoin` with a stored table of one row per key."""
+    return LookupJoin.plan(rows, key, lookup.size)(rows, lookup.rows, how, drop_copies)
 
 
 def narrowed_to(rows: DataFrame, wanted: DataFrame, key: Sequence[str], wanted_count: int) -> DataFrame:

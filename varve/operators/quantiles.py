@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from varve.operators.running import with_running
+from varve.operators.running import SLICE, with_running
 
 _SLICE_BITS = 16
 
@@ -15,14 +15,10 @@ _SLICE_BITS = 16
 def with_neighbour_counts(histogram: DataFrame, key: Sequence[str], value: str, count: str) -> DataFrame:
     """Add to a histogram the rows ``below``, ``at`` and ``above`` each value of a key. Nulls count nowhere."""
     at = F.col("at")
-    counted = with_running(
-        histogram.withColumn("at", F.when(F.col(value).isNotNull(), F.col(count)).otherwise(0)),
-        key,
-        [value],
-        slice_by=F.shiftright(value, _SLICE_BITS),
-        before={"below": (F.sum, at)},
-        after={"above": (F.sum, at)},
+    sliced = histogram.withColumns(
+        {"at": F.when(F.col(value).isNotNull(), F.col(count)).otherwise(0), SLICE: F.shiftright(value, _SLICE_BITS)}
     )
+    counted = with_running(sliced, key, [value], before={"below": (F.sum, at)}, after={"above": (F.sum, at)})
     return counted.fillna(0, ["below", "above"])
 
 

@@ -13,31 +13,36 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from varve.functions.columns import as_column
-from varve.functions.times import MINUTE, period_start
-from varve.operators.joins import is_hot
+from varve.runtime.paths import SharedPath
+from varve.runtime.scratch import keep
+
+SLICE = "_slice"
+"""The column that numbers the slices. It must not fall as a key's order rises, and is null for a key left whole."""
 
 Aggregates = Mapping[str, tuple[Callable[[Column], Column], Column]]
 """By result name: a function that also combines its own results (sum, min, max), and the value to apply it to."""
 
 
-def minutes_of_hot_keys(rows: DataFrame, key: str, time: str) -> Column:
-    """A ``slice_by`` that cuts the keys that dominate the rows into minutes and leaves the others whole."""
-    return F.when(is_hot(rows, key), period_start(time, MINUTE))
+def in_even_slices(
+    rows: DataFrame, key: Sequence[str], order: Sequence[str], scratch: SharedPath, only: Column | None = None
+) -> DataFrame:
+    """Cut the rows, or ``only`` those of some keys, into slices of equal size however they crowd along the order.
+
+    The slices are Spark's range partitions. Their borders come from a sample, so they are fixed by writing them.
+    """
+    chosen = rows if only is None else rows.where(only)
+    sliced = keep(chosen.repartitionByRange(*key, *order).withColumn(SLICE, F.spark_partition_id()), scratch).rows
+    return sliced if only is None else sliced.unionByName(rows.where(~only), allowMissingColumns=True)
 
 
 def with_running(
-    rows: DataFrame,
+    sliced: DataFrame,
     key: Sequence[str],
     order: Sequence[str],
-    slice_by: Column,
     before: Aggregates | None = None,
     after: Aggregates | None = None,
 ) -> DataFrame:
-    """Add aggregates over the rows strictly before, or strictly after, each row of a key; null if there are none.
-
-    ``slice_by`` must not fall as ``order`` rises, like the hour of a time. Where it is null, a key's rows are scanned
-    by themselves, which for a small key costs no more than a plain window.
-    """
+    """Add aggregates over the rows strictly before, or strictly after, each row of a key; null if there are none."""
     before, after = before or {}, after or {}
     aggregates = {**before, **after}
 
@@ -47,30 +52,28 @@ def with_running(
             for name, (combine, _) in aggregates.items()
         }
 
-    sliced = rows.withColumns({"_slice": slice_by, **{name: value for name, (_, value) in aggregates.items()}})
+    valued = sliced.withColumns({name: value for name, (_, value) in aggregates.items()})
     surroundings = (
-        sliced.where(F.col("_slice").isNotNull())
-        .groupBy(*key, "_slice")
+        valued.where(F.col(SLICE).isNotNull())
+        .groupBy(*key, SLICE)
         .agg(*(combine(F.col(name)).alias(name) for name, (combine, _) in aggregates.items()))
-        .withColumns(running(key, ["_slice"]))
+        .withColumns(running(key, [SLICE]))
     )
     # What surrounds a slice enters its scan as one more row at its start or end.
     edges = [edge for edge, wanted in ((-1, before), (1, after)) if wanted]
     padding = surroundings.withColumn("_edge", F.explode(F.lit(edges)))
     return (
-        sliced.withColumn("_edge", F.lit(0))
+        valued.withColumn("_edge", F.lit(0))
         .unionByName(padding, allowMissingColumns=True)
-        .withColumns(running([*key, "_slice"], ["_edge", *order]))
+        .withColumns(running([*key, SLICE], ["_edge", *order]))
         .where(F.col("_edge") == 0)
-        .drop("_slice", "_edge")
+        .drop(SLICE, "_edge")
     )
 
 
-def with_previous(
-    rows: DataFrame, key: Sequence[str], order: Sequence[str], slice_by: Column, values: Sequence[str]
-) -> DataFrame:
+def with_previous(sliced: DataFrame, key: Sequence[str], order: Sequence[str], values: Sequence[str]) -> DataFrame:
     """Add ``previous``: the order columns and values of the key's preceding row. ``order`` must have no ties."""
-    return with_running(rows, key, order, slice_by, before={"previous": (F.max, F.struct(*order, *values))})
+    return with_running(sliced, key, order, before={"previous": (F.max, F.struct(*order, *values))})
 
 
 def _strictly_earlier(partition: Sequence[str], order: Sequence[str], backwards: bool) -> WindowSpec:

@@ -19,7 +19,7 @@ from varve.functions.columns import any_of, ddl
 from varve.lakehouse import Lakehouse
 from varve.operators.changes import CHANGE_TYPE, COMMIT_TIME, VERSION, from_version
 from varve.plans.replays import import_changes, replay_sightings
-from varve.posts import FREE_TEXT, POST_COLUMNS, POST_SCHEMA, POSTS, SIGHTINGS
+from varve.posts import FREE_TEXT, LISTED_POSTS, POST_COLUMNS, POST_SCHEMA, POSTS, SIGHTINGS
 from varve.runtime.scratch import run_folder
 from varve.schedule import run_scheduled_load
 from varve.sources.exports import Replay, read_export, read_for_parsing, stream_export
@@ -115,7 +115,7 @@ def lakehouse_run(spark: SparkSession, sf_dir: str) -> DataFrame:
 def listing_to_star_run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Run the scheduled load twice, from fetched listings to the star, and return the facts without their texts."""
     work = run_folder(spark, "scheduled-load")
-    lakehouse = Lakehouse(work, POSTS)
+    lakehouse = Lakehouse(work, LISTED_POSTS)
     runs = _two_runs(read_for_parsing(spark, sf_dir, "listing_fetches"), F.col("fetched_at") >= SECOND_RUN_FROM)
     for number, fetches in enumerate(runs, 1):
         run_scheduled_load(fetches, f"run-{number}", work / "landing", lakehouse, BACKLOG_FILES_PER_BATCH)

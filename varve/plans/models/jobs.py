@@ -64,7 +64,7 @@ def title_topics(spark: SparkSession, sf_dir: str) -> DataFrame:
 def engagement_anomalies(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Learn how votes and comments usually grow, and flag the posts that suggest manipulation or a faulty source."""
     work = run_folder(spark, "anomalies")
-    moves = keep(anomalies.growth_steps(read_export(spark, sf_dir, "post_extracts")), work).rows
+    moves = keep(anomalies.growth_steps(read_export(spark, sf_dir, "post_extracts"), work), work).rows
     return anomalies.flag_posts(moves, keep(anomalies.usual_growth(moves), work).rows)
 
 

@@ -55,7 +55,7 @@ def author_retention(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def reposted_links(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Posts that repeat a link of the week before, compared with the first post of that link in the week."""
-    return links.reposts(read_export(spark, sf_dir, "stored_posts"))
+    return links.reposts(read_export(spark, sf_dir, "stored_posts"), run_folder(spark, "reposts"))
 
 
 def crosspost_roots(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -75,7 +75,7 @@ def domain_authority(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def score_velocity(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How fast each post gains votes between its sightings."""
-    return growth.velocity(read_export(spark, sf_dir, "post_extracts"))
+    return growth.velocity(read_export(spark, sf_dir, "post_extracts"), run_folder(spark, "velocity"))
 
 
 def score_at_age(spark: SparkSession, sf_dir: str) -> DataFrame:

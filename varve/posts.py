@@ -54,7 +54,8 @@ FACT_COLUMNS = [
 METRICS = ["score", "comments", "upvote_ratio"]
 FREE_TEXT = ["title", "author", "selftext"]
 WITHDRAWN = "[deleted]"
-FORMAT = Derived("string", "CASE WHEN is_self THEN 'text' WHEN is_video THEN 'video' ELSE 'Others' END")
+_FORMAT_RULE = "CASE WHEN {is_self} THEN 'text' WHEN {is_video} THEN 'video' ELSE 'Others' END"
+FORMAT = Derived("string", _FORMAT_RULE.format(is_self="is_self", is_video="is_video"))
 
 # What every raw post must meet, in the order in which quarantine records list it.
 ROW_RULES = [
@@ -86,6 +87,11 @@ POSTS = Entity(
 )
 """Posts that arrive as CSV drops."""
 
+_RAW_FORMAT = _FORMAT_RULE.format(is_self="is_self = 'True'", is_video="is_video = 'True'")
+_FIGURES = ["score", "upvote_ratio", "comments", "flair", "domain", _RAW_FORMAT, "url", "created_utc"]
+LISTED_POSTS = replace(POSTS, tie_breakers=[*_FIGURES, *FREE_TEXT])
+"""Posts converted from listings. Where one listing shows a post twice, its figures decide before its texts."""
+
 SIGHTINGS = replace(
     POSTS,
     name="sightings",
@@ -114,8 +120,8 @@ def links_elsewhere() -> Column:
 
 def shared_link() -> Column:
     """A clean post's url without query, fragment and trailing slashes; null for text posts and empty links."""
-    bare = F.substring_index(F.substring_index("url", "?", 1), "#", 1)
-    return F.when(links_elsewhere(), empty_as_null(F.rtrim(bare, F.lit("/"))))
+    bare = F.expr("trim(TRAILING '/' FROM substring_index(substring_index(url, '?', 1), '#', 1))")
+    return F.when(links_elsewhere(), empty_as_null(bare))
 
 
 def latest_sightings(sightings: DataFrame, *within: str) -> DataFrame:

@@ -13,6 +13,7 @@ from varve.functions.columns import is_among
 from varve.functions.json_text import row_as_json
 from varve.operators.changes import VERSION
 from varve.quality.suites import SuiteStore, suite_name
+from varve.runtime.paths import SharedPath
 from varve.storage.versioned import Notes, Origin, VersionedTable, staged_batches, write_files
 
 logger = logging.getLogger(__name__)
@@ -76,20 +77,25 @@ class Gate:
             if self.on_error != "append" or self._partly_quarantined(rows, origin):
                 raise
             self._append_unvalidated(rows, origin, error)
-            return
+        else:
+            with self.accepted.staging.temporary_folder("attempt") as attempt:
+                self._split(rows, origin, reasons, columns_match, attempt)
+
+    def _split(
+        self, rows: DataFrame, origin: Origin, reasons: Column, columns_match: bool, attempt: SharedPath
+    ) -> None:
         judged = rows.withColumns({VERSION: origin.number, _FAILS: reasons != ""})
-        with self.accepted.staging.temporary_folder("attempt") as attempt:
-            write_files(judged, attempt, [_FAILS, VERSION])
-            staged = rows.sparkSession.read.schema(judged.schema).parquet(str(attempt))
-            notes = self._verdicts(staged, columns_match)
-            admitted = [batch for batch, note in notes.items() if note["appended"]]
-            # The raw table is written last, so a batch that it has taken is complete.
-            if any(note["quarantined"] for note in notes.values()):
-                self._refuse(staged.where(F.col(_FAILS) | ~is_among(VERSION, admitted)), reasons, origin.writer)
-            if admitted:
-                self.accepted.check_columns(self._completed(rows))
-                passing = staged_batches(attempt / f"{_FAILS}=false")
-                self.accepted.commit({batch: passing[batch] for batch in admitted}, origin.writer, notes)
+        write_files(judged, attempt, [_FAILS, VERSION])
+        staged = rows.sparkSession.read.schema(judged.schema).parquet(str(attempt))
+        notes = self._verdicts(staged, columns_match)
+        admitted = [batch for batch, note in notes.items() if note["appended"]]
+        # The raw table is written last, so a batch that it has taken is complete.
+        if any(note["quarantined"] for note in notes.values()):
+            self._refuse(staged.where(F.col(_FAILS) | ~is_among(VERSION, admitted)), reasons, origin.writer)
+        if admitted:
+            self.accepted.check_columns(self._completed(rows))
+            passing = staged_batches(attempt / f"{_FAILS}=false")
+            self.accepted.commit({batch: passing[batch] for batch in admitted}, origin.writer, notes)
         logger.info("%s: rows by batch %s", self.table_name, notes)
 
     def _verdicts(self, staged: DataFrame, columns_match: bool) -> Notes:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from varve.functions.columns import as_column, is_numeric, named
 from varve.functions.strftime import matches_strftime
 from varve.quality.rules import BETWEEN, COLUMNS_MATCH, IN_SET, NOT_NULL, TIME_FORMAT, Rule, Suite
+from varve.runtime.tasks import in_few_tasks
 
 TOLERANCE = 0.03
 MAX_SET_SIZE = 10
@@ -27,7 +28,7 @@ def suggest_suite(rows: DataFrame, tolerance: float = TOLERANCE) -> Suite:
     One pass sums each column up in sketches of fixed size, and only those are collected.
     """
     schema = dict(rows.dtypes)
-    evidence = rows.agg(*named({name: _evidence(name, data_type) for name, data_type in schema.items()})).first()
+    evidence = in_few_tasks(rows).agg(*named({name: _evidence(name, schema[name]) for name in schema})).first()
     column_rules = [rule for name in schema for rule in _rules(name, evidence[name], tolerance)]
     return Suite([Rule(COLUMNS_MATCH, value_set=list(schema)), *column_rules])
 
@@ -38,18 +39,23 @@ def _evidence(name: str, data_type: str) -> Column:
     if data_type == "string":
         code = F.when(F.octet_length(value) <= _LONGEST_CODE, value)
         starts_with_digit = F.ascii(code).between(ord("0"), ord("9"))
-        times = [F.count_if(starts_with_digit & matches_strftime(code, pattern)) for pattern in TIME_FORMATS]
+        times = [_rows_where(starts_with_digit & matches_strftime(code, pattern)) for pattern in TIME_FORMATS]
         frequent = F.call_function("approx_top_k", code, F.lit(MAX_SET_SIZE + 1), F.lit(_TRACKED_VALUES))
         measures |= {"times": F.array(*times), "frequent": frequent}
     elif is_numeric(data_type):
         measures |= {
-            "negative": F.count_if(value < 0),
-            "above": F.array(*(F.count_if(value > ceiling) for ceiling in CEILINGS)),
-            "just_below": F.array(*(F.count_if(value.between(0.9 * ceiling, ceiling)) for ceiling in CEILINGS)),
+            "negative": _rows_where(value < 0),
+            "above": F.array(*(_rows_where(value > ceiling) for ceiling in CEILINGS)),
+            "just_below": F.array(*(_rows_where(value.between(0.9 * ceiling, ceiling)) for ceiling in CEILINGS)),
         }
     return F.struct(*named(measures))
 
 
+def _rows_where(condition: Column) -> Column:
+    # With count_if, Spark would gather the conditions of all columns in one method, too large for the JVM to compile.
+    return F.count(F.when(condition, True))
+
+
 def _rules(name: str, seen: Row, tolerance: float) -> Iterator[Rule]:
     if not seen.present:
         return

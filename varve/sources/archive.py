@@ -43,10 +43,13 @@ def defect(schema: Schema) -> Column:
 
 def with_named_fields(records: DataFrame, schema: Schema) -> DataFrame:
     """Add each column from the field under the first header of its name; null if absent, empty or unparsable."""
-    texts = {name: F.get("fields", F.array_position("header", name).cast("int") - 1) for name in schema}
-    return records.withColumns(texts).withColumns(
-        {name: parse_field(empty_as_null(name), data_type) for name, data_type in schema.items()}
-    )
+
+    def field_under(name: Column) -> Column:
+        return F.get("fields", F.array_position("header", name).cast("int") - 1)
+
+    texts = F.col("_texts")
+    typed = {name: parse_field(empty_as_null(texts[place]), schema[name]) for place, name in enumerate(schema)}
+    return records.withColumn("_texts", F.transform(F.lit(list(schema)), field_under)).withColumns(typed).drop("_texts")
 
 
 def extra_fields(schema: Schema) -> Column:

@@ -28,6 +28,8 @@ _DIALECT = {"header": True, "escape": '"', "lineSep": "\n", "encoding": "UTF-8"}
 _READING = {
     **_DIALECT,
     "multiLine": True,
+    # Unset, this is the NUL character, which the reader would then drop from quoted fields.
+    "charToEscapeQuoteEscaping": '"',
     "recursiveFileLookup": True,
     "pathGlobFilter": "*.csv",
     "columnNameOfCorruptRecord": _RAGGED,

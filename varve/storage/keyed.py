@@ -26,6 +26,7 @@ from varve.storage.versioned import Origin, VersionedTable, VersionRetired
 
 BATCHES_PER_PASS = 64
 RECENT_VERSIONS = 32
+MOST_VERSIONS = 1024
 # In a smaller table, looking for the files that hold some keys takes longer than reading all files.
 SKIP_FILES_FROM_BYTES = 1 << 30
 _BATCH = "_batch"
@@ -168,14 +169,18 @@ class KeyedTable:
     def compact_if_due(self, recent: int = RECENT_VERSIONS) -> bool:
         """Compact all but the recent versions once they are many and weigh half as much as the base.
 
-        Waiting for that weight keeps the total cost of rewrites proportional to the data written.
+        Waiting for that weight keeps the total cost of rewrites proportional to the data written. Every read has to
+        list the versions, so the wait ends at ``MOST_VERSIONS``.
         """
         versions = self.log.versions()
         old = versions[: max(len(versions) - recent, 0)]
         if not old or len(old) < recent:
             return False
-        base = self.log.base_folder()
-        if base and 2 * sum(self.log.version_folder(version).size() for version in old) < base.size():
+        if len(versions) < MOST_VERSIONS and self._outweighed_by_base(old):
             return False
         self.compact(old[-1])
         return True
+
+    def _outweighed_by_base(self, versions: Sequence[int]) -> bool:
+        base = self.log.base_folder()
+        return bool(base) and 2 * sum(self.log.version_folder(version).size() for version in versions) < base.size()

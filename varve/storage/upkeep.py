@@ -33,7 +33,7 @@ class Purge:
     """What a purge did.
 
     ``ledger`` has one row per affected key with ``<table>_rows`` and ``<table>_rows_changed``. ``leftovers`` are
-    folders of earlier runs that are no longer part of a table but still hold the values; their owner must delete them.
+    folders of earlier runs that are not part of a table but may still hold the values; their owner must delete them.
     """
 
     ledger: DataFrame
@@ -72,4 +72,5 @@ def purge(
             table.rewrite(rewritten, table.latest_version())
             if not lookup_join(table.read().where(exposed).select(key).distinct(), affected, key).isEmpty():
                 raise RuntimeError(f"erased values are still readable in {table.folder}")
-    return Purge(ledger.rows, [folder for table in tables.values() for folder in table.vacuum()])
+    leftovers = [folder for table in tables.values() for folder in table.vacuum() + table.unfinished_writes()]
+    return Purge(ledger.rows, leftovers)

@@ -16,6 +16,7 @@ import json
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
+from functools import reduce
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -24,6 +25,7 @@ from pyspark.sql import functions as F
 from varve.functions.columns import Schema, as_column, ddl, quoted
 from varve.operators.changes import VERSION, from_version
 from varve.runtime.paths import SharedPath
+from varve.runtime.session import small_frame
 
 ROWS_PER_FILE = 2_000_000
 _RECEIPT_FILE = "_commit.json"
@@ -249,6 +251,11 @@ class VersionedTable:
         versions = [self.version_folder(version) for version in _numbered(self.log_folder) if version <= horizon]
         return versions + [self._bases / name for name in self._bases.names()[:-1]]
 
+    def unfinished_writes(self) -> list[SharedPath]:
+        """The folders of writes that are running now, or that a crashed process left behind."""
+        folders = [self.staging / name for name in self.staging.names()]
+        return [folder for folder in folders if any(name != "_SUCCESS" for name in folder.names())]
+
     def vacuum(self) -> list[SharedPath]:
         """Remove those replaced folders that this process wrote. The others are returned, for their owner to delete."""
         return [folder for folder in self.replaced_folders() if not folder.discard()]
@@ -280,12 +287,13 @@ class VersionedTable:
             rows = self.spark.read.schema(ddl(schema)).options(**options).parquet(*map(str, folders))
             return rows.select(*map(quoted, schema), *about_files)
 
-        folders = [self.version_folder(version) for version in listing.versions if first <= version <= last]
-        rows = scan(*folders, basePath=str(self.log_folder)) if folders else scan().limit(0)
-        if listing.base is None or first > listing.base.version:
-            return rows
-        older = from_version(scan(listing.base_folder), since)
-        return rows.unionByName(older if until is None else older.where(F.col(VERSION) <= until))
+        parts = []
+        if versions := [version for version in listing.versions if first <= version <= last]:
+            parts.append(scan(*map(self.version_folder, versions), basePath=str(self.log_folder)))
+        if listing.base and first <= listing.base.version:
+            older = from_version(scan(listing.base_folder), since)
+            parts.append(older if until is None else older.where(F.col(VERSION) <= until))
+        return reduce(DataFrame.unionByName, parts) if parts else small_frame(self.spark, [], schema)
 
 
 def write_files(rows: DataFrame, folder: SharedPath, divide_by: Sequence[str] = ()) -> None:

@@ -1,10 +1,14 @@
 """Live tables over the stream of sightings.
 
-None of them sets a watermark: a row counts however late it comes, and the latest windows are always visible.
+By default a row counts however late it comes, so the tables that recognise repeats remember every sighting. A
+``max_lateness`` bounds that state; put :func:`late_rows` in front to keep the rows that are then ignored. Either way
+the latest windows are always visible.
 """
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,7 +23,7 @@ from varve.runtime.paths import SharedPath
 from varve.runtime.scratch import Kept, measured_size
 from varve.storage.keyed import KeyedTable
 from varve.storage.versioned import Origin, VersionedTable
-from varve.streaming.arrivals import first_arrivals, new_rows
+from varve.streaming.arrivals import first_arrivals, forgetting, new_rows
 from varve.streaming.live import LiveTable, accumulated, appended, summarised, upserted
 from varve.streaming.runner import Stream
 
@@ -36,12 +40,12 @@ BREAKOUT_MIN_POSTS = 3
 _SIGHTING = ["post_id", "extracted_time"]
 
 
-def first_sightings(sightings: DataFrame, folder: SharedPath) -> LiveTable:
+def first_sightings(sightings: DataFrame, folder: SharedPath, max_lateness: timedelta | None = None) -> LiveTable:
     """The first received row of each post and extraction time."""
     rows = sightings.dropna(subset=_SIGHTING).select(
         *_SIGHTING, "batch_no", "line_id", "score", "upvote_ratio", "comments"
     )
-    return appended(folder, first_arrivals(rows, _SIGHTING))
+    return appended(folder, first_arrivals(forgetting(rows, "extracted_time", max_lateness), _SIGHTING))
 
 
 def score_milestones(sightings: DataFrame, folder: SharedPath) -> LiveTable:
@@ -53,7 +57,7 @@ def score_milestones(sightings: DataFrame, folder: SharedPath) -> LiveTable:
     return appended(folder, first_arrivals(rows, ["post_id", "milestone"]).drop("line_id"))
 
 
-def hourly_activity(sightings: DataFrame, folder: SharedPath) -> LiveTable:
+def hourly_activity(sightings: DataFrame, folder: SharedPath, max_lateness: timedelta | None = None) -> LiveTable:
     """Distinct lines, distinct posts and the best score for each hour and flair.
 
     A row is entered once under its line and once under its post, so one piece of state serves both exact counts.
@@ -70,7 +74,7 @@ def hourly_activity(sightings: DataFrame, folder: SharedPath) -> LiveTable:
             F.when(~as_line, F.col("post_id")).alias("post_id"),
         )
     )
-    parts = new_rows(entries).select(
+    parts = new_rows(forgetting(entries, "window_start", max_lateness, HOUR)).select(
         "window_start",
         "flair",
         F.col("line_id").isNotNull().cast("bigint").alias("sightings"),
@@ -94,7 +98,7 @@ def quality_alerts(sightings: DataFrame, folder: SharedPath, suite: Suite) -> Li
     return upserted(folder, hours, ["window_start"])
 
 
-def trending_domains(sightings: DataFrame, folder: SharedPath) -> LiveTable:
+def trending_domains(sightings: DataFrame, folder: SharedPath, max_lateness: timedelta | None = None) -> LiveTable:
     """The sites with the most distinct link posts in each sliding window. Only touched windows are ranked again."""
     links = sightings.dropna(subset=[*_SIGHTING, "domain"]).where(~F.col("is_self").eqNullSafe("True"))
     last_start = period_start("extracted_time", TRENDING_STEP)
@@ -115,16 +119,17 @@ def trending_domains(sightings: DataFrame, folder: SharedPath) -> LiveTable:
         leaders.put(top_per_key(touched, ["window_start"], [F.desc("posts"), "domain"], TRENDING_PLACES), origin)
         counts.compact_if_due()
 
-    return summarised(folder, new_rows(listed), leaders, count, add_and_rank)
+    first_listed = new_rows(forgetting(listed, "window_start", max_lateness, TRENDING_WINDOW))
+    return summarised(folder, first_listed, leaders, count, add_and_rank)
 
 
-def front_page_stays(sightings: DataFrame, folder: SharedPath) -> LiveTable:
+def front_page_stays(sightings: DataFrame, folder: SharedPath, max_lateness: timedelta | None = None) -> LiveTable:
     """Each post's unbroken stays in the listings. A late row can extend a stay or join two.
 
     Sightings in one period of the gap's length always share a stay. They are reduced to one span first, so even
     the most seen post brings only four spans a day into the window that joins them.
     """
-    lines = new_rows(sightings.dropna(subset=_SIGHTING).select("line_id", *_SIGHTING, "score"))
+    lines = sightings.dropna(subset=_SIGHTING).select("line_id", *_SIGHTING, "score")
     schema = {
         "post_id": "string",
         "first_seen": "timestamp",
@@ -137,7 +142,7 @@ def front_page_stays(sightings: DataFrame, folder: SharedPath) -> LiveTable:
     def extend(spans: Kept, origin: Origin) -> None:
         stays.record(_stay_changes(stays.rows_around(spans.rows, spans.count, ["post_id"]), spans.rows), origin)
 
-    return summarised(folder, lines, stays, _spans, extend)
+    return summarised(folder, new_rows(forgetting(lines, "extracted_time", max_lateness)), stays, _spans, extend)
 
 
 def _spans(lines: DataFrame) -> DataFrame:
@@ -215,11 +220,9 @@ def breakout_posts(sightings: DataFrame, folder: SharedPath, stored_posts: DataF
     }
 
     def beating_posts(batch: DataFrame) -> DataFrame:
-        scores = batch.groupBy("post_id", "author", F.col("score").alias("peak_score")).agg(
-            F.min("extracted_time").alias("first_beaten_at")
-        )
+        scores = batch.withColumnsRenamed({"score": "peak_score", "extracted_time": "first_beaten_at"})
         return (
-            LookupJoin.plan(batch, "author", bests_size)(scores, bests.rows())
+            LookupJoin.plan(batch, "author", bests_size)(scores, bests.rows(), drop_copies=True)
             .where(F.col("peak_score") > F.col("previous_best"))
             .groupBy("post_id", "author")
             .agg(*named(totals))
