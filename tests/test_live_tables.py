@@ -128,3 +128,12 @@ def test_with_a_bound_on_lateness_only_rows_beyond_it_are_ignored(spark, folder,
     live = define(history.table.stream(), folder / "live", max_lateness=timedelta(days=1))
     drain_in_two_runs(history, live.stream)
     assert tuples(live.table.rows(), times) == [(hours(at),) for at in kept]
+
+
+def test_a_retried_batch_is_not_held_against_its_own_high_mark(spark, folder):
+    rows = [post("a", at=at, batch_no=0, line_id=at) for at in (0, 100)]
+    history = Replay(frame(spark, SIGHTING_SCHEMA, rows), "batch_no", folder / "arrivals")
+    late = sightings.late_rows(history.deliver().stream(), folder / "live")
+    stop_after_first_write(late.stream)
+    late.stream.drain()
+    assert late.table.rows().isEmpty()

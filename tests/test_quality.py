@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tests.by_hand import frame, is_time, post
 from tests.comparing import assert_same_rows, records, tuples
 from varve.lakehouse import Lakehouse
+from varve.operators.changes import VERSION
 from varve.plans.quality import jobs
 from varve.posts import POST_SCHEMA, POSTS, ROW_RULES
 from varve.quality.files import gate_files
@@ -88,6 +89,17 @@ def test_a_half_written_batch_is_completed_and_never_admitted_whole(gate, folder
     assert (gate.accepted.rows().count(), gate.quarantine.rows().count()) == (1, 1)
 
 
+def test_a_half_written_batch_is_completed_under_the_rules_it_began_with(gate, mixed_batch, monkeypatch):
+    with monkeypatch.context() as patched, pytest.raises(ZeroDivisionError):
+        patched.setattr(gate.accepted, "commit", lambda *_: 1 / 0)
+        gate(mixed_batch, FIRST_BATCH)
+    gate.suites.save("posts_raw_suite", Suite([Rule(IN_SET, "post_id", value_set=["bad"])]))
+    gate(mixed_batch, FIRST_BATCH)
+    gate(mixed_batch, Origin("stream", 1))
+    assert tuples(gate.accepted.read(), VERSION, "post_id") == [(0, "good"), (1, "bad")]
+    assert tuples(gate.quarantine.rows(), "batch_id") == [("0",), ("1",)]
+
+
 def test_rows_are_released_once_and_the_rest_get_their_current_reasons(spark, gate):
     refused = [post("pardoned", upvote_ratio=1.5, at=1e-9), post("untitled", title=None, upvote_ratio=1.5)]
     gate(frame(spark, POSTS.raw_schema, refused * 2), FIRST_BATCH)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from varve.functions.columns import is_among
 from varve.functions.json_text import row_as_json
 from varve.operators.changes import VERSION
+from varve.quality.rules import Suite
 from varve.quality.suites import SuiteStore, suite_name
 from varve.runtime.paths import SharedPath
 from varve.storage.versioned import Notes, Origin, VersionedTable, staged_batches, write_files
@@ -47,6 +48,15 @@ def quarantine_records(refused: DataFrame, table_name: str, batch: Column, captu
     )
 
 
+@dataclass(frozen=True)
+class _Check:
+    """A suite as it applies to the columns of one batch."""
+
+    suite: Suite
+    reasons: Column
+    columns_match: bool
+
+
 @dataclass(frozen=True)
 class Gate:
     """Validates batches against the suite of ``table_name``, which is loaded anew each time.
@@ -57,7 +67,7 @@ class Gate:
     A batch whose only fault is its column set is quarantined whole. If some of its rows break rules as well, only
     those are, unless ``strict_columns``. When the suite cannot be loaded or applied, ``on_error`` decides: fail
     the batch and write nothing, or append it unvalidated and say why in the version's receipt. An error while
-    writing always fails the batch, and its retry adds nothing twice.
+    writing always fails the batch, and its retry completes it under the same rules, adding nothing twice.
     """
 
     table_name: str
@@ -70,28 +80,31 @@ class Gate:
     def __call__(self, rows: DataFrame, origin: Origin) -> None:
         rows = self.accepted.not_yet_taken(rows, origin)
         schema = {name: data_type for name, data_type in rows.dtypes if name != VERSION}
+        interrupted = self._partly_quarantined(rows, origin)
         try:
             suite = self.suites.load(suite_name(self.table_name))
-            reasons, columns_match = suite.reasons(schema), suite.accepts_columns(schema)
+            if interrupted and (begun_with := self.quarantine.latest_note().get("suite")):
+                suite = Suite.from_json(begun_with)
+            check = _Check(suite, suite.reasons(schema), suite.accepts_columns(schema))
         except Exception as error:
-            if self.on_error != "append" or self._partly_quarantined(rows, origin):
+            if self.on_error != "append" or interrupted:
                 raise
             self._append_unvalidated(rows, origin, error)
         else:
             with self.accepted.staging.temporary_folder("attempt") as attempt:
-                self._split(rows, origin, reasons, columns_match, attempt)
+                self._split(rows, origin, check, attempt)
 
-    def _split(
-        self, rows: DataFrame, origin: Origin, reasons: Column, columns_match: bool, attempt: SharedPath
-    ) -> None:
-        judged = rows.withColumns({VERSION: origin.number, _FAILS: reasons != ""})
+    def _split(self, rows: DataFrame, origin: Origin, check: _Check, attempt: SharedPath) -> None:
+        judged = rows.withColumns({VERSION: origin.number, _FAILS: check.reasons != ""})
         write_files(judged, attempt, [_FAILS, VERSION])
         staged = rows.sparkSession.read.schema(judged.schema).parquet(str(attempt))
-        notes = self._verdicts(staged, columns_match)
+        notes = self._verdicts(staged, check.columns_match)
         admitted = [batch for batch, note in notes.items() if note["appended"]]
         # The raw table is written last, so a batch that it has taken is complete.
-        if any(note["quarantined"] for note in notes.values()):
-            self._refuse(staged.where(F.col(_FAILS) | ~is_among(VERSION, admitted)), reasons, origin.writer)
+        if faulty := [batch for batch, note in notes.items() if note["quarantined"]]:
+            records = self._records(staged.where(F.col(_FAILS) | ~is_among(VERSION, admitted)), check.reasons)
+            judged_by = dict.fromkeys(faulty, {"suite": check.suite.to_json()})
+            self.quarantine.append(records, Origin(origin.writer, VERSION), judged_by)
         if admitted:
             self.accepted.check_columns(self._completed(rows))
             passing = staged_batches(attempt / f"{_FAILS}=false")
@@ -107,10 +120,9 @@ class Gate:
             notes[batch] = {"validated": True, "appended": received - quarantined, "quarantined": quarantined}
         return notes
 
-    def _refuse(self, staged: DataFrame, reasons: Column, writer: str) -> None:
+    def _records(self, staged: DataFrame, reasons: Column) -> DataFrame:
         refused = staged.withColumn(REASONS, F.when(F.col(_FAILS), reasons).otherwise(TABLE_LEVEL_ERROR))
-        records = quarantine_records(refused, self.table_name, F.col(VERSION), staged.drop(_FAILS, VERSION).columns)
-        self.quarantine.append(records, Origin(writer, VERSION))
+        return quarantine_records(refused, self.table_name, F.col(VERSION), staged.drop(_FAILS, VERSION).columns)
 
     def _append_unvalidated(self, rows: DataFrame, origin: Origin, error: Exception) -> None:
         batches = [batch for (batch,) in rows.select(origin.number).distinct().collect()]
@@ -119,9 +131,11 @@ class Gate:
         self.accepted.append(self._completed(rows), origin, dict.fromkeys(batches, note))
 
     def _partly_quarantined(self, rows: DataFrame, origin: Origin) -> bool:
-        """Whether an earlier attempt quarantined some of the rows, which must then not be appended as well."""
-        position = self.quarantine.position(origin.writer)
-        return position is not None and not rows.where(origin.number <= position).isEmpty()
+        """Whether an earlier attempt quarantined some of the rows and stopped before it appended the others."""
+        refused, taken = self.quarantine.position(origin.writer), self.accepted.position(origin.writer)
+        if refused is None or (taken is not None and taken >= refused):
+            return False
+        return not rows.where(origin.number <= refused).isEmpty()
 
     def _completed(self, rows: DataFrame) -> DataFrame:
         absent = {name: data_type for name, data_type in self.accepted.schema.items() if name not in rows.columns}

@@ -48,7 +48,7 @@ def release_passing(quarantine: VersionedTable, accepted: VersionedTable, schema
     """Judge the quarantined rows again: move those that now pass to the raw table, once each, and keep the others.
 
     No value is repaired. The rows that stay get their current reasons. If the job stops between its two writes,
-    running it again completes it without releasing anything twice.
+    running it again before the next load completes it without releasing anything twice.
     """
     version = quarantine.latest_version()
     if version is None:

@@ -182,7 +182,7 @@ def _stay_changes(stored: DataFrame, spans: DataFrame) -> DataFrame:
 def late_rows(sightings: DataFrame, folder: SharedPath) -> LiveTable:
     """Route rows far behind the newest time of all earlier batches to a side table, and the others to ``on_time``.
 
-    The high mark is committed together with the on-time rows, so a restart finds the two in step.
+    The high mark is committed last, together with the on-time rows, so a restart finds all three in step.
     """
     schema = dict(sightings.drop(VERSION).dtypes)
     on_time = VersionedTable(folder / "on_time", schema)
@@ -190,6 +190,8 @@ def late_rows(sightings: DataFrame, folder: SharedPath) -> LiveTable:
     is_late = any_of([shifted("extracted_time", LATE_AFTER) < F.col("high_mark")])
 
     def route(batch: DataFrame, origin: Origin) -> None:
+        if on_time.position(origin.writer) == origin.batch:
+            return
         mark, marks = on_time.latest_note().get("high_mark"), {}
         for number, newest in sorted(batch.groupBy("batch_no").agg(F.max(F.unix_micros("extracted_time"))).collect()):
             marks[number] = mark
