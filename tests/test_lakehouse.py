@@ -1,5 +1,6 @@
 """The layers together: increments, failures, continuous mode, the catalog and the command line."""
 
+from concurrent.futures import ThreadPoolExecutor, wait
 from dataclasses import replace
 
 import pytest
@@ -15,6 +16,7 @@ from varve.posts import POST_SCHEMA, POSTS, ROW_RULES
 from varve.quality.rules import NOT_NULL, Suite
 from varve.quality.suites import RULE_SCHEMA
 from varve.runtime import paths
+from varve.runtime.paths import SharedPath
 from varve.sources.landing import stream_drops
 from varve.streaming.clean import cleaned
 from varve.streaming.runner import catch_up, running, supervise
@@ -127,10 +129,11 @@ def test_sql_sees_what_the_tables_hold(spark, folder, source, land):
     for run in range(2):
         land(f"{run}.csv", post("a", run, at=run), post(f"only in {run}"), post(None))
         lakehouse.run(source)
-    lakehouse.clean.compact(0)
-    installation.set_up()
-    assert {name: tuples(spark.table(f"seen_by_sql.{name}")) for name in lakehouse.tables} == contents(lakehouse)
-    assert tuples(spark.table("seen_by_sql.clean_changes")) == tuples(lakehouse.clean.log.read())
+    for horizon in range(2):
+        lakehouse.clean.compact(horizon)
+        installation.set_up()
+        assert {name: tuples(spark.table(f"seen_by_sql.{name}")) for name in lakehouse.tables} == contents(lakehouse)
+        assert tuples(spark.table("seen_by_sql.clean_changes")) == tuples(lakehouse.clean.log.read())
 
 
 @pytest.mark.parametrize("same_run", [True, False])
@@ -159,6 +162,15 @@ def test_a_database_of_someone_else_is_left_alone(spark, folder):
     assert spark.table("foreign_db.raw_log").count() == 1
 
 
+def test_teardown_spares_a_managed_table_that_took_one_of_its_names(spark, folder):
+    installation = Installation(folder, "shared_db", POSTS)
+    installation.set_up()
+    spark.range(1).write.saveAsTable("shared_db.raw_base")
+    with pytest.raises(AnalysisException, match="SCHEMA_NOT_EMPTY"):
+        installation.tear_down()
+    assert spark.table("shared_db.raw_base").count() == 1
+
+
 def test_the_command_line_runs_the_schedule(spark, table_folders, tmp_path, capsys):
     base, landing = str(tmp_path / "base"), str(tmp_path / "landing")
     cli.main(["setup", base, "--database", "by_cli", "--reset"], spark)
@@ -237,3 +249,32 @@ def test_a_wrong_path_or_entity_is_refused(folder):
     installation.set_up()
     with pytest.raises(ValueError, match="holds posts"):
         replace(installation, entity=replace(POSTS, name="comments")).open()
+
+
+def test_a_crash_after_every_single_commit_loses_and_doubles_nothing(lakehouse, source, land, monkeypatch):
+    publish = SharedPath.publish_as
+    monkeypatch.setattr(SharedPath, "publish_as", lambda staged, target: publish(staged, target) or 1 / 0)
+    for run in range(2):
+        land(f"{run}.csv", post("a", run, at=run), post(None))
+        for _ in ("quarantine", "raw", "clean", "star"):
+            with pytest.raises(StreamingQueryException, match="ZeroDivisionError"):
+                lakehouse.run(source)
+        lakehouse.run(source)
+    sizes = {name: log.rows().count() for name, log in lakehouse.logs.items() if not name.startswith("dim_")}
+    assert sizes == {"raw": 2, "quarantine": 2, "clean": 3, "fact": 2}
+    assert lakehouse.audit().isEmpty()
+
+
+def test_sql_keeps_up_with_a_continuous_load(spark, folder, land, monkeypatch):
+    monkeypatch.setattr(cli, "CATALOG_REFRESH_SECONDS", 1)
+    installed = [str(folder / "base"), "--database", "continuous"]
+    cli.main(["setup", *installed], spark)
+    land("1.csv", post("a"))
+    with ThreadPoolExecutor() as threads:
+        load = threads.submit(cli.main, ["load", *installed, str(folder / "landing"), "--every", "1 second"], spark)
+        try:
+            seen = any(wait([load], 1) and not spark.table("continuous.fact").isEmpty() for _ in range(90))
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert seen and load.exception() is None

@@ -172,7 +172,8 @@ def test_a_column_of_the_wrong_type_never_reaches_the_raw_table(gate, mixed_batc
 @pytest.mark.parametrize("strict", [False, True])
 def test_files_end_where_their_verdicts_say(spark, gate, folder, table_folders, strict):
     drops = read_export(spark, table_folders["hostile"], "csv_drops")
-    verdicts = records(gate_files(drops, replace(gate, strict_columns=strict), folder))
+    for _ in range(2):
+        verdicts = records(gate_files(drops, replace(gate, strict_columns=strict), FIRST_BATCH, folder))
     refused = {str(file["drop_id"]): file["quarantined"] for file in verdicts if file["quarantined"]}
     assert dict(tuples(gate.quarantine.rows().groupBy("batch_id").count())) == refused
     assert gate.accepted.rows().count() == sum(file["appended"] for file in verdicts)

@@ -19,6 +19,8 @@ from varve.sources.landing import FILES_PER_BATCH, read_drops, stream_drops
 from varve.sources.listings import convert_listings
 from varve.streaming.runner import running, supervise
 
+CATALOG_REFRESH_SECONDS = 60
+
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run one command. Any failure ends the process with an error, so that a scheduler can retry it."""
@@ -58,7 +60,8 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> None:
     source = stream_drops(SharedPath(spark, options.landing), lakehouse.entity.source_schema, options.files_per_batch)
     if options.every:
         with running(lakehouse.layers(source), options.every) as queries:
-            supervise(queries)
+            while not supervise(queries, CATALOG_REFRESH_SECONDS):
+                installation.set_up()
     else:
         lakehouse.run(source)
     installation.set_up()

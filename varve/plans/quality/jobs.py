@@ -17,7 +17,7 @@ from varve.quality.suggestions import suggest_suite
 from varve.quality.suites import SuiteStore, suite_name
 from varve.runtime.scratch import run_folder
 from varve.sources.exports import read_export, read_for_parsing
-from varve.storage.versioned import VersionedTable
+from varve.storage.versioned import Origin, VersionedTable
 
 logger = logging.getLogger(__name__)
 
@@ -92,7 +92,8 @@ def quarantine_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
 def table_level_quarantine(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Gate each archived file by itself, refusing it whole if its only fault is its columns, and report per file."""
     work = run_folder(spark, "file-gate")
-    return files.gate_files(read_for_parsing(spark, sf_dir, "csv_drops"), Lakehouse(work, POSTS).gate, work)
+    drops = read_for_parsing(spark, sf_dir, "csv_drops")
+    return files.gate_files(drops, Lakehouse(work, POSTS).gate, Origin("csv_drops", 0), work)
 
 
 def quarantine_triage(spark: SparkSession, sf_dir: str) -> DataFrame:

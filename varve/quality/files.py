@@ -15,6 +15,7 @@ from varve.runtime.caching import cached
 from varve.runtime.paths import SharedPath
 from varve.runtime.scratch import keep
 from varve.sources import archive
+from varve.storage.versioned import Origin
 
 _SECOND_LINE = r"[^\r\n\ufeff]\r?\n[\r\n]*+[^\r\n]"
 
@@ -40,10 +41,11 @@ def find_malformed(drops: DataFrame, schema: Schema, scratch: SharedPath) -> tup
     return rejects, tallies.groupBy("drop_id").agg(F.sum("records").alias("records"), *named(by_reason))
 
 
-def gate_files(drops: DataFrame, gate: Gate, scratch: SharedPath) -> DataFrame:
+def gate_files(drops: DataFrame, gate: Gate, origin: Origin, scratch: SharedPath) -> DataFrame:
     """Put each file through the gate as a batch of its own, read by header name, and say where its records went.
 
-    A file's header must name exactly the source columns. All files are judged together, and make one version.
+    A file's header must name exactly the source columns. All files are judged together and make one version,
+    which the tables take only once for the same origin.
     """
     schema = {name: data_type for name, data_type in gate.accepted.schema.items() if name != LOAD_TIME}
     suite = gate.suites.load(suite_name(gate.table_name))
@@ -63,9 +65,9 @@ def gate_files(drops: DataFrame, gate: Gate, scratch: SharedPath) -> DataFrame:
                 LOAD_TIME: F.current_timestamp(),
             }
         )
-        refused = routed.where(is_refused())
-        gate.quarantine.append(quarantine_records(refused, gate.table_name, F.col("drop_id"), [*schema, LOAD_TIME]))
-        gate.accepted.append(routed.where(~is_refused()))
+        refused, captured = routed.where(is_refused()), [*schema, LOAD_TIME]
+        gate.quarantine.append(quarantine_records(refused, gate.table_name, F.col("drop_id"), captured), origin)
+        gate.accepted.append(routed.where(~is_refused()), origin)
     return verdicts.rows
 
 

@@ -23,30 +23,47 @@ def register(database: str, name: str, table: VersionedTable | KeyedTable, chang
     ``change_feed`` the view ``<name>_changes`` gives the inserts, deletes and both images of each update.
     """
     log = table.log if isinstance(table, KeyedTable) else table
-    run, schema = log.spark.sql, ddl({**log.schema, VERSION: "bigint"})
-
-    def external_table(suffix: str, folder: SharedPath, layout: str) -> str:
-        files = _qualified(database, f"{name}_{suffix}")
-        run(f"DROP TABLE IF EXISTS {files}")
-        run(f"CREATE TABLE {files} ({schema}) USING parquet {layout} LOCATION {sql_text(folder)}")
-        return files
-
-    versions = external_table("log", log.log_folder.ensure_folder(), f"PARTITIONED BY ({VERSION})")
+    run, versions, base = log.spark.sql, _qualified(database, f"{name}_log"), _qualified(database, f"{name}_base")
+    _ensure_external_table(versions, log, log.log_folder.ensure_folder(), f"PARTITIONED BY ({VERSION})")
     if log.versions():
         run(f"ALTER TABLE {versions} RECOVER PARTITIONS")
     stored = f"SELECT * FROM {versions}"
-    if base_folder := log.base_folder():
-        base = external_table("base", base_folder, "OPTIONS (recursiveFileLookup true)")
-        stored += f" WHERE {VERSION} > {log.horizon()} UNION ALL SELECT * FROM {base}"
-    run(f"CREATE OR REPLACE VIEW {_qualified(database, name)} AS {_current_rows(table, stored)}")
+    # The horizon is read first: should a compaction finish now, the view overlaps the base instead of leaving a gap.
+    if (horizon := log.horizon()) is not None:
+        base_folder = log.base_folder()
+        _ensure_external_table(base, log, base_folder, "OPTIONS (recursiveFileLookup true)")
+        run(f"ALTER TABLE {base} SET LOCATION {sql_text(base_folder)}")
+        stored += f" WHERE {VERSION} > {horizon} UNION ALL SELECT * FROM {base}"
+    _define_view(log.spark, _qualified(database, name), _current_rows(table, stored))
     if change_feed:
-        run(f"CREATE OR REPLACE VIEW {_qualified(database, f'{name}_changes')} AS {stored}")
+        _define_view(log.spark, _qualified(database, f"{name}_changes"), stored)
 
 
 def unregister(spark: SparkSession, database: str, name: str) -> None:
     """Undo :func:`register`; the files stay."""
-    for kind, suffix in (("VIEW", ""), ("VIEW", "_changes"), ("TABLE", "_log"), ("TABLE", "_base")):
-        spark.sql(f"DROP {kind} IF EXISTS {_qualified(database, name + suffix)}")
+    for view in (name, f"{name}_changes"):
+        spark.sql(f"DROP VIEW IF EXISTS {_qualified(database, view)}")
+    for table in (f"{name}_log", f"{name}_base"):
+        _drop_if_external(spark, _qualified(database, table))
+
+
+def _drop_if_external(spark: SparkSession, name: str) -> None:
+    """A managed table of that name would be someone else's, and dropping it would delete its files."""
+    if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType == "EXTERNAL":
+        spark.sql(f"DROP TABLE {name}")
+
+
+def _ensure_external_table(name: str, log: VersionedTable, folder: SharedPath, layout: str) -> None:
+    """Readers may be using the table, so it is made anew only if its columns have changed."""
+    spark, schema = log.spark, {**log.schema, VERSION: "bigint"}
+    if spark.catalog.tableExists(name) and spark.table(name).dtypes != list(schema.items()):
+        _drop_if_external(spark, name)
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({ddl(schema)}) USING parquet {layout} LOCATION {sql_text(folder)}")
+
+
+def _define_view(spark: SparkSession, name: str, query: str) -> None:
+    # CREATE OR REPLACE would leave readers without the view for a moment.
+    spark.sql(f"{'ALTER' if spark.catalog.tableExists(name) else 'CREATE'} VIEW {name} AS {query}")
 
 
 def _qualified(database: str, name: str) -> str:

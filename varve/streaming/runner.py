@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+import time
 import zlib
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
@@ -102,10 +104,16 @@ def catch_up(queries: Sequence[StreamingQuery]) -> None:
         query.processAllAvailable()
 
 
-def supervise(queries: Sequence[StreamingQuery]) -> None:
-    """Wait until one of the streams ends, and raise if it failed. Other streams of the session play no role."""
-    while not any(query.awaitTermination(1) for query in queries):
-        pass
+def supervise(queries: Sequence[StreamingQuery], seconds: float = math.inf) -> bool:
+    """Wait until one of the streams ends, or for that long, and say whether one did. Its failure is raised.
+
+    Other streams of the session play no role.
+    """
+    deadline = time.monotonic() + seconds
+    while time.monotonic() < deadline:
+        if any(query.awaitTermination(1) for query in queries):
+            return True
+    return False
 
 
 def _start(
