@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -80,15 +82,15 @@ def store(rows: DataFrame, scratch: SharedPath) -> Stored:
     return Stored(rows.sparkSession.read.schema(rows.schema).parquet(str(folder)), counted.get["count"], folder)
 
 
-def salted_join(rows: DataFrame, lookup: DataFrame, key: Sequence[str], uses: DataFrame | None = None) -> DataFrame:
+def salted_join(rows: DataFrame, lookup: DataFrame, key: Sequence[str]) -> DataFrame:
     """Join rows to a stored table of one row per key, dealing the rows of the most used keys over many tasks.
 
-    How many rows have a key is read from the column ``uses`` of the table ``uses``, by default the lookup itself.
+    The lookup's column ``uses`` tells how many of the rows have each key.
     A key that is left unsalted has under a thousandth of the rows, and adaptive execution can still split it.
     A row's salt is a hash of its values, so a retried task repeats it.
     """
     key_hash = f"xxhash64({', '.join(key)})"
-    crowded = (lookup if uses is None else uses).where(F.col("uses") > _SALTS)
+    crowded = lookup.where(F.col("uses") > _SALTS)
     most_used = crowded.orderBy(F.desc("uses")).limit(_MOST_SALTED_KEYS).selectExpr(key_hash).collect()
     salts = F.when(is_among(key_hash, [row[0] for row in most_used]), _SALTS).otherwise(1)
     dealt = rows.withColumn("salt", F.pmod(F.hash(*rows.columns), salts))
@@ -96,6 +98,19 @@ def salted_join(rows: DataFrame, lookup: DataFrame, key: Sequence[str], uses: Da
     return dealt.join(copied, [*key, "salt"]).drop("salt")
 
 
+@dataclass(frozen=True)
+class _WithItsCode:
+    value: Any
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (cloudpickle.dumps(self.value),)
+
+
+def broadcast(spark: SparkSession, model: Any) -> Broadcast:
+    """Send an object of bounded size to each Python worker once, together with the code of its classes."""
+    return spark.sparkContext.broadcast(_WithItsCode(model))
+
+
 def map_batches(
     rows: DataFrame, compute: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], returns: str
 ) -> DataFrame:
