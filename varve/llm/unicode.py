@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import unicodedata
-from functools import cache
+from collections.abc import Callable
 
 import numpy as np
 
@@ -54,7 +54,22 @@ _SCRIPT_RANGES = {
 SCRIPTS = len(_SCRIPT_RANGES) + 2
 
 
-@cache
+class _Table:
+    """Builds a table on its first call. Unlike ``functools.cache``, it can travel to workers that lack this package."""
+
+    def __init__(self, build: Callable[[], np.ndarray]) -> None:
+        self._build, self._table = build, None
+
+    def __call__(self) -> np.ndarray:
+        if self._table is None:
+            self._table = self._build()
+        return self._table
+
+    def __reduce__(self) -> tuple:
+        return _Table, (self._build,)
+
+
+@_Table
 def character_classes() -> np.ndarray:
     """``SPACE``, ``LETTER``, ``NUMBER`` or ``OTHER``."""
     classes = np.full(CODE_POINTS, OTHER, np.uint8)
@@ -64,13 +79,13 @@ def character_classes() -> np.ndarray:
     return classes
 
 
-@cache
+@_Table
 def word_classes() -> np.ndarray:
     """The character classes with combining marks as letters, so that accents and vowel signs do not split a word."""
     return np.where(_in_category("M"), np.uint8(LETTER), character_classes())
 
 
-@cache
+@_Table
 def scripts() -> np.ndarray:
     """The number of a letter's or mark's script, from 1 and below ``SCRIPTS``; 0 for any other character."""
     numbers = np.full(CODE_POINTS, SCRIPTS - 1, np.uint8)
@@ -79,7 +94,7 @@ def scripts() -> np.ndarray:
     return numbers * (word_classes() == LETTER)
 
 
-@cache
+@_Table
 def lower_case() -> np.ndarray:
     """The code point of the character in lower case."""
     return np.array([ord(chr(code).lower()[0]) for code in range(CODE_POINTS)], np.uint32)
@@ -89,7 +104,7 @@ def _in_category(major: str) -> np.ndarray:
     return _major_categories() == ord(major)
 
 
-@cache
+@_Table
 def _major_categories() -> np.ndarray:
     return np.frombuffer("".join(map(unicodedata.category, map(chr, range(CODE_POINTS)))).encode(), np.uint8)[::2]
 
