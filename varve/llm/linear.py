@@ -10,6 +10,8 @@ from varve.llm.arrays import bounds_of, owners, row_sums
 
 _CANDIDATE_FEATURES = 4096
 _ITERATIONS = 300
+_COPIES = 4
+_DROPOUT = 0.3
 
 
 @dataclass(frozen=True)
@@ -49,7 +51,9 @@ def fit_logistic(examples: Examples, labels: np.ndarray, width: int, sparsity: f
     """Minimise the log loss with an elastic-net penalty, by accelerated proximal gradient steps.
 
     Features only ever speak for the label, so no amount of harmless text hides an offending part. Those that go with
-    the label most clearly are the candidates. If all labels are equal, or there are none, the model is a constant.
+    the label most clearly are the candidates. Each row is shown several times with a random part of its features
+    (dropout), so that words which tend to come together each earn their full weight. If all labels are equal, or
+    there are none, the model is a constant.
     """
     weights = np.zeros(width, np.float32)
     count, positives = len(labels), int(labels.sum())
@@ -62,13 +66,16 @@ def fit_logistic(examples: Examples, labels: np.ndarray, width: int, sparsity: f
     column_of[candidates] = np.arange(len(candidates))
     used = np.flatnonzero(column_of[examples.features] >= 0)
     rows, columns = np.searchsorted(examples.bounds, used, "right") - 1, column_of[examples.features[used]].astype(int)
-    dense = np.column_stack([examples.inputs, np.ones(count)])
+    copy, shown = np.nonzero(np.random.default_rng(0).random((_COPIES, len(rows))) >= _DROPOUT)
+    rows, columns = copy * count + rows[shown], columns[shown]
+    dense = np.tile(np.column_stack([examples.inputs, np.ones(count)]), (_COPIES, 1))
+    targets = np.tile(labels, _COPIES)
 
     def forward(theta: np.ndarray) -> np.ndarray:
-        return np.bincount(rows, theta[columns], count) + dense @ theta[len(candidates) :]
+        return np.bincount(rows, theta[columns], len(dense)) + dense @ theta[len(candidates) :]
 
     def backward(per_row: np.ndarray) -> np.ndarray:
-        return np.append(np.bincount(columns, per_row[rows], len(candidates)), per_row @ dense)
+        return np.append(np.bincount(columns, per_row[rows], len(candidates)), per_row @ dense) / _COPIES
 
     # A feature that harmless rows have too is penalised more, as in the adaptive lasso (Zou, 2006).
     lasso = np.append(sparsity / purity**2, np.zeros(dense.shape[1]))
@@ -77,7 +84,7 @@ def fit_logistic(examples: Examples, labels: np.ndarray, width: int, sparsity: f
     steps = 1 / (backward(forward(np.ones(len(lasso)))) / 4 + ridge)
     theta = ahead = np.append(np.zeros(len(lasso) - 1), prior)
     for iteration in range(_ITERATIONS):
-        gradient = backward(_sigmoid(forward(ahead)) - labels) + ridges * ahead + lasso
+        gradient = backward(_sigmoid(forward(ahead)) - targets) + ridges * ahead + lasso
         earlier, theta = theta, np.maximum(ahead - steps * gradient, floors)
         ahead = theta + iteration / (iteration + 3) * (theta - earlier)
     weights[candidates] = theta[: len(candidates)]

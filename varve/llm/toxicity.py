@@ -139,7 +139,10 @@ def classify(docs: DataFrame, chain: ClassifierChain, threshold: float = 0.5) ->
 
 
 def _examples(texts: Texts, classes: np.ndarray) -> Examples:
-    """Each text's distinct features: its runs of letters, digits or symbols, in lower case, and their stems."""
+    """Each text's distinct features.
+
+    They are its runs of letters, digits or symbols, in lower case; their stems; and how often one comes in a row.
+    """
     lowered = Texts.of(pc.utf8_lower(texts.to_arrow().view(pa.large_string())))
     characters = lowered.characters()
     starts, ends = runs_of_kind(classes.take(characters.codes), characters.bounds)
@@ -150,6 +153,8 @@ def _examples(texts: Texts, classes: np.ndarray) -> Examples:
         return rows << _FEATURE_BITS | (hashes >> 64 - _FEATURE_BITS).view(np.int64)
 
     keys = [hashed(rows, starts, ends, 0)]
+    repeats = run_bounds(keys[0])
+    keys.append(rows[repeats[:-1]] << _FEATURE_BITS | np.frexp(np.diff(repeats))[1])
     for length in _STEM_LENGTHS:
         longer = np.flatnonzero(ends - starts > length)
         keys.append(hashed(rows[longer], starts[longer], starts[longer] + length, length))
