@@ -42,7 +42,7 @@ def test_small_values_take_few_bits_and_a_cut_file_is_refused():
 @pytest.mark.parametrize("name", [TOKENIZER_FILE, "word_bpe_49k.json"])
 def test_asking_once_per_word_changes_no_id(name):
     draw = random.Random(1)
-    parts = [*filter(None, ODD_TEXTS), *"'  \n\tsd1.é", "'ll", "word", " ", "\x1c"]
+    parts = [*filter(None, ODD_TEXTS), *"'  \n\tsd1.,!)é", "'ll", "word", " ", "\x1c"]
     texts = ["".join(draw.choices(parts, k=draw.randrange(12))) for _ in range(3000)]
     ids, bounds = CachedTokenizer(tokenizer_file(name)).encode(Texts.of(pa.array(texts)))
     library = Tokenizer.from_file(str(tokenizer_file(name)))

@@ -26,8 +26,8 @@ from varve.llm.addressable import WORD, AddressableCodes, encode_integers
 from varve.llm.arrays import as_lists, bounds_of, portions, run_bounds
 from varve.llm.frames import KEY, NO_ID, Columns, broadcast, in_portions, keyed, map_batches, store, valid_text
 from varve.llm.piece_cache import Ids, PieceCache
-from varve.llm.texts import Texts
-from varve.llm.unicode import SPACE, character_classes
+from varve.llm.texts import CODE_POINTS, Texts
+from varve.llm.unicode import LETTER, SPACE, character_classes
 from varve.operators.joins import lookup_join
 from varve.operators.running import SLICE, with_running
 from varve.runtime.paths import SharedPath
@@ -35,6 +35,9 @@ from varve.runtime.scratch import keep, run_folder
 
 _MARK = int.from_bytes(b"VRVDAC01", "little")
 _MANIFEST = "manifest"
+_MARKS = '.,;:!?)"'
+# Latin, Greek and Cyrillic, on whose letters all recent versions of Unicode agree.
+_SETTLED_CODE_POINTS = 0x500
 _BYTES_PER_CALL = 1 << 10
 _TOKENS_AT_ONCE = 1 << 18
 _POSITIONS_PER_PAGE = 1 << 22
@@ -43,9 +46,9 @@ _POSITIONS_PER_PAGE = 1 << 22
 class CachedTokenizer:
     """A tokenizer of the ``tokenizers`` library that is asked only once for each distinct word.
 
-    A plain byte-level tokenizer always splits before a blank that follows anything but white space, so texts can be
-    cut there. Any other kind of tokenizer is given the whole texts. Either way the ids are those of the library,
-    which also turns the text of a special token into that token.
+    A plain byte-level tokenizer always splits before a blank that follows anything but white space, and between a
+    letter and a punctuation mark, so texts can be cut there. Any other kind of tokenizer is given the whole texts.
+    Either way the ids are those of the library, which also turns the text of a special token into that token.
     """
 
     def __init__(self, path: str | Path) -> None:
@@ -58,7 +61,7 @@ class CachedTokenizer:
             and isinstance(splitter, pre_tokenizers.ByteLevel)
             and splitter.use_regex
             and not splitter.add_prefix_space
-            and all(token.content.isascii() and " " not in token.content for token in added)
+            and all(token.content.isascii() and set(token.content).isdisjoint(f" {_MARKS}") for token in added)
             and not any(token.lstrip or token.rstrip or token.single_word for token in added)
             and library.get_vocab().keys() >= set(pre_tokenizers.ByteLevel.alphabet())
             and not any(getattr(library.model, name, True) for name in ("end_of_word_suffix", "dropout"))
@@ -66,24 +69,31 @@ class CachedTokenizer:
         )
         # A byte-level token is written with one character for each of its bytes.
         self._token_bytes = np.array([len(library.id_to_token(id_) or "") for id_ in range(library.get_vocab_size())])
-        self._is_space, self._cache = character_classes() == SPACE, PieceCache()
+        codes, classes = np.arange(CODE_POINTS), character_classes()
+        # One bit for either kind of cut.
+        self._may_end = ((classes != SPACE) + 2 * ((classes == LETTER) & (codes < _SETTLED_CODE_POINTS))).astype("u1")
+        self._may_begin = ((codes == ord(" ")) + 2 * np.isin(codes, list(_MARKS.encode()))).astype("u1")
+        self._cache = PieceCache()
 
     def encode(self, texts: Texts) -> Ids:
         if not self._by_word:
             return self._ask(texts)
         characters = texts.characters()
-        blanks = np.flatnonzero(characters.codes[1:] == ord(" ")) + 1
         is_cut = np.zeros(len(texts.data) + 1, bool)
-        is_cut[characters.offsets[blanks[~self._is_space[characters.codes[blanks - 1]]]]] = True
+        is_cut[characters.offsets[np.flatnonzero(self._splits(characters.codes[:-1], characters.codes[1:])) + 1]] = True
         is_cut[texts.bounds] = True
         return self._cache.encode(texts, Texts(texts.data, np.flatnonzero(is_cut)), self._encode_words)
 
+    def _splits(self, before: np.ndarray, after: np.ndarray) -> np.ndarray:
+        """Whether the tokenizer is sure to split between two characters."""
+        return self._may_end.take(before) & self._may_begin.take(after) != 0
+
     def _encode_words(self, words: list[bytes]) -> Ids:
         """Calls are costly, so words are strung together wherever the tokenizer is sure to split them again."""
         texts = Texts.of(pa.array(words, pa.large_binary()))
         characters = texts.characters()
         seams = characters.bounds[1:-1]
-        splits = (characters.codes[seams] == ord(" ")) & ~self._is_space[characters.codes[seams - 1]]
+        splits = self._splits(characters.codes[seams - 1], characters.codes[seams])
         calls = run_bounds(bounds_of(~splits), texts.bounds[:-1] // _BYTES_PER_CALL)
         ids, _ = self._ask(Texts(texts.data, texts.bounds[calls]))
         return ids, np.searchsorted(bounds_of(self._token_bytes[ids]), texts.bounds)
