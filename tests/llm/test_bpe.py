@@ -2,6 +2,7 @@
 
 import base64
 import random
+from functools import cache
 from itertools import product
 
 import pyarrow as pa
@@ -26,8 +27,13 @@ def vocabulary():
     return Vocabulary.from_file(tokenizer_file(RANKS_FILE))
 
 
-@pytest.fixture(scope="module")
+@pytest.fixture
 def library():
+    return library_encoding()
+
+
+@cache
+def library_encoding():
     lines = map(bytes.split, tokenizer_file(RANKS_FILE).read_bytes().splitlines())
     ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
     return tiktoken.Encoding("plain", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
