@@ -1,7 +1,9 @@
 """Models are judged on held-out rows or on planted structure."""
 
+import json
 import math
 from collections import Counter
+from pathlib import Path
 from random import Random
 
 import numpy as np
@@ -10,12 +12,17 @@ from pyspark.sql import functions as F
 
 from tests.by_hand import frame, hours, post
 from tests.comparing import tuples
-from varve.models import anomalies, topics
+from varve.models import anomalies, flairs, topics
 from varve.plans.models import jobs
 from varve.posts import SIGHTING_SCHEMA
 from varve.sources.exports import read_export
 
 
+def latest_evaluation(spark, job):
+    reports = Path(spark.conf.get("spark.checkpoint.dir")).glob(f"{job}-*/evaluation.json")
+    return json.loads(max(reports, key=lambda report: report.stat().st_mtime).read_text())
+
+
 def test_flairs_are_predicted_far_better_than_by_the_usual_flair(spark, table_folders):
     posts = read_export(spark, table_folders["medium"], "stored_posts")
     known = posts.where(F.col("created_utc") < jobs.FLAIRS_KNOWN_UNTIL).dropna(subset=["flair"])
@@ -24,6 +31,22 @@ def test_flairs_are_predicted_far_better_than_by_the_usual_flair(spark, table_fo
     assert first == second and len(first) == posts.count() - known.count()
     gains = [(flair == predicted) - (flair == usual) for _, flair, predicted in first if flair is not None]
     assert np.mean(gains) > 0.4
+    report = latest_evaluation(spark, "flair-model")
+    assert report["accuracy"] - report["baseline_accuracy"] == pytest.approx(np.mean(gains))
+
+
+def test_a_thousand_flairs_are_told_apart(spark, folder):
+    posts = spark.range(8000).selectExpr(
+        "string(id) AS post_id",
+        "concat('flair', id % 1000) AS flair",
+        "array_join(transform(sequence(0, 5), n -> concat('w', id % 1000, 'x', pmod(hash(id, n), 9))), ' ') AS title",
+        "concat('the once', id) AS selftext",
+        "'site' AS domain",
+        "string(pmod(hash(id), 50)) AS author",
+    )
+    flairs.train(posts.where("post_id >= 1000"), folder)
+    suggested = tuples(flairs.suggest(posts.where("post_id < 1000"), folder), "flair", "predicted_flair")
+    assert len(suggested) == 1000 and all(flair == predicted for flair, predicted in suggested)
 
 
 def test_forecasts_beat_assuming_no_growth(spark, table_folders):
@@ -31,6 +54,9 @@ def test_forecasts_beat_assuming_no_growth(spark, table_folders):
     assert first == second and min(row[3] for row in first) >= 0
     start, end, predicted = np.log1p(np.maximum([row[1:] for row in first], 0)).T
     assert np.linalg.norm(predicted - end) < 0.6 * np.linalg.norm(start - end)
+    report = latest_evaluation(spark, "score-model")
+    assert report["error"] == pytest.approx(np.sqrt(np.mean((predicted - end) ** 2)))
+    assert report["baseline_error"] == pytest.approx(np.sqrt(np.mean((start - end) ** 2)))
 
 
 def test_segments_are_tight(spark, table_folders):
@@ -51,13 +77,19 @@ def test_planted_topics_are_recovered(spark, folder, most_topics):
         for subject in range(3)
         for _ in range(150)
     ]
-    posts = spark.createDataFrame([*titles, (9, None), (9, "unheard")], "subject int, title string")
+    posts = spark.createDataFrame([*titles, (9, None), (9, "?!")], "subject int, title string")
     assigned = Counter(tuples(topics.with_topics(posts, folder, most_topics)))
     assert assigned.pop((9, None, None)) == 2
     assert sorted(assigned.values()) == [150] * 3
     assert all(word.startswith(f"s{subject}") for subject, _, keywords in assigned for word in keywords.split())
 
 
+def test_every_title_with_a_word_gets_a_topic_however_many_words_there_are(spark, folder, without_broadcasts):
+    titles = spark.range(90_000).selectExpr("if(id = 0, repeat('long', 99), concat('w', id % 30000)) AS title")
+    assigned = topics.with_topics(titles, folder, most_topics=4, iterations=2)
+    assert tuples(assigned.agg(F.count("*"), F.count("topic"))) == [(90_000, 90_000)]
+
+
 @pytest.mark.parametrize("tables", ["small", "hostile", "empty"])
 def test_topic_volumes_count_every_post(spark, table_folders, tables):
     volumes = jobs.title_topics(spark, table_folders[tables]).collect()
@@ -74,11 +106,15 @@ def test_planted_anomalies_are_flagged_and_ordinary_posts_are_not(spark, folder)
             grown = size * (1 - math.exp(-age / random.uniform(7.7, 8.3)))
             values = {"comments": int(grown * comments / 3), "created_utc": f"{hours(0):%Y-%m-%d %H:%M:%S}"}
             rows.append(post(name, int(grown * votes), at=age, line_id=len(rows), **values))
+    rare_ages = {"ancient": "2019-01-01 00:00:00", "undated": None}
+    for name, created in rare_ages.items():
+        for at, score in ((1, 500), (2, 90_000)):
+            rows.append(post(name, score, at=at, line_id=len(rows), created_utc=created))
     moves = anomalies.growth_steps(frame(spark, SIGHTING_SCHEMA, rows), folder)
     signals = dict(tuples(anomalies.flag_posts(moves, anomalies.usual_growth(moves)), "post_id", "signal"))
     assert signals.pop("bought") in ("vote_surge", "votes_without_comments")
     assert signals.pop("brigaded") in ("comment_surge", "comments_without_votes")
-    assert signals == {"glitch": "vote_drop", "pruned": "comment_drop"}
+    assert signals == {"glitch": "vote_drop", "pruned": "comment_drop"} | dict.fromkeys(rare_ages, "vote_surge")
 
 
 @pytest.mark.parametrize("tables", ["hostile", "empty"])

@@ -14,6 +14,7 @@ from varve.runtime.paths import SharedPath
 MIN_STEPS_PER_BAND = 30
 # The customary cut-off for robust z-scores (Iglewicz and Hoaglin, 1993).
 SEVERITY_THRESHOLD = 3.5
+_BY_AGE_AND_LENGTH, _BY_AGE, _OVERALL = 0, 1, 3
 _MOVES = ("votes", "comments", "imbalance")
 # The median and the points one standard deviation to either side, were the moves normal.
 _QUANTILES = [0.16, 0.5, 0.84]
@@ -40,7 +41,7 @@ def growth_steps(sightings: DataFrame, scratch: SharedPath) -> DataFrame:
         F.col("score").alias("score_after"),
         F.col("previous.comments").alias("comments_before"),
         F.col("comments").alias("comments_after"),
-        F.when(age.isNotNull(), _band(age)).alias("age_band"),
+        F.when(age.isNotNull(), _band(age)).otherwise(-1).alias("age_band"),
         _band(hours_between("previous.extracted_time", "extracted_time")).alias("length_band"),
         votes.alias("votes"),
         comments.alias("comments"),
@@ -49,7 +50,11 @@ def growth_steps(sightings: DataFrame, scratch: SharedPath) -> DataFrame:
 
 
 def usual_growth(moves: DataFrame) -> DataFrame:
-    """The model: the robust middle and spread of each move per age and length, and per age alone (a null length)."""
+    """The model: the robust middle and spread of each move, at three levels.
+
+    Level 0 is per age and length, level 1 per age, and level 3 over all steps. A band of few steps is left to the
+    next level. An unknown age is a band like any other.
+    """
 
     def usual(move: str) -> Column:
         quantiles = F.percentile_approx(move, _QUANTILES, _QUANTILE_ACCURACY)
@@ -57,10 +62,9 @@ def usual_growth(moves: DataFrame) -> DataFrame:
 
     bands = ["age_band", "length_band"]
     return (
-        moves.dropna(subset=["age_band"])
-        .groupingSets([bands, ["age_band"]], *bands)
-        .agg(F.count("*").alias("steps"), F.struct(*map(usual, _MOVES)).alias("usual"))
-        .where(F.col("steps") >= MIN_STEPS_PER_BAND)
+        moves.rollup(*bands)
+        .agg(F.grouping_id().alias("level"), F.count("*").alias("steps"), F.struct(*map(usual, _MOVES)).alias("usual"))
+        .where((F.col("steps") >= MIN_STEPS_PER_BAND) | (F.col("level") == _OVERALL))
     )
 
 
@@ -69,9 +73,11 @@ def flag_posts(moves: DataFrame, model: DataFrame, threshold: float = SEVERITY_T
 
     Severity is the distance from the usual move in spreads. The spread includes the noise of small counts, so going
     from 1 point to 3 is not remarkable and going from 1,000 to 3,000 may be. A step of a rare length is held
-    against all steps of its age. Where the age is unknown or as rare, only a fall can be judged.
+    against all steps of its age, and one of a rare age against all steps.
     """
-    by_age = model.where(F.col("length_band").isNull()).select("age_band", F.col("usual").alias("usual_at_age"))
+    by_band = model.where(F.col("level") == _BY_AGE_AND_LENGTH)
+    by_age = model.where(F.col("level") == _BY_AGE).select("age_band", F.col("usual").alias("usual_at_age"))
+    overall = model.where(F.col("level") == _OVERALL).select("usual").scalar()
     vote_noise, comment_noise = _noise("votes", "score_before"), _noise("comments", "comments_before")
     imbalance = _rise("imbalance", vote_noise + comment_noise)
     severities = {
@@ -85,9 +91,9 @@ def flag_posts(moves: DataFrame, model: DataFrame, threshold: float = SEVERITY_T
     worst = F.greatest(*(F.struct(F.col(name).alias("severity"), F.lit(name).alias("signal")) for name in severities))
     evidence = ["extracted_time", "score_before", "score_after", "comments_before", "comments_after"]
     return (
-        moves.join(F.broadcast(model), ["age_band", "length_band"], "left")
+        moves.join(F.broadcast(by_band), ["age_band", "length_band"], "left")
         .join(F.broadcast(by_age), "age_band", "left")
-        .withColumn("usual", F.coalesce("usual", "usual_at_age"))
+        .withColumn("usual", F.coalesce("usual", "usual_at_age", overall))
         .withColumns(severities)
         # As a filter, this would take in all the formulas above and grow too large for the JVM to compile.
         .withColumn("worst", F.explode(F.when(F.greatest(*severities) >= threshold, F.array(worst))))

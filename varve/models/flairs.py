@@ -1,50 +1,75 @@
-"""Suggesting a flair from a post's words, site and author."""
+"""Suggesting a flair from a post's words, site and author.
+
+The model is naive Bayes in which each flair's token frequencies are blended with the overall ones. A token then
+speaks only for the flairs that it was seen with, so the model is a sparse table and scoring is a join. It grows with
+the tokens and the flairs, and holds all of them.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from varve.functions.columns import most_frequent
 from varve.functions.text import distinct_words
+from varve.operators.joins import LookupJoin, lookup_join
 from varve.runtime.paths import SharedPath
-from varve.runtime.tasks import in_few_tasks
+from varve.runtime.scratch import keep, measured_size
+from varve.storage.warehouse import Warehouse
 
-MAX_FEATURES = 1 << 16
-# The model travels to every executor, so flairs times features is held to this many weights (32 MB).
-MAX_WEIGHTS = 1 << 22
-SMOOTHING = 0.05
+BACKGROUND_SHARE = 0.5
+# Weights are whole numbers, so that sums, and with them predictions, do not depend on the order of rows.
+_UNITS_PER_NAT = 1 << 16
 
 
 def train(tagged: DataFrame, folder: SharedPath) -> None:
-    """Fit multinomial naive Bayes in one pass and store it; without tagged posts nothing is stored.
+    """Store the tables ``flairs`` (each one's prior) and ``tokens`` (what each one adds to the score of its flairs)."""
+    model = Warehouse(folder)
+    with folder.temporary_folder("_counts") as scratch:
+        tokens = tagged.select("flair", F.posexplode(_tokens()).alias("place", "token"))
+        tallies = tokens.groupBy("flair", "token").agg(F.count("*"), F.count_if(F.col("place") == 0))
+        counts = keep(tallies.toDF("flair", "token", "uses", "posts"), scratch, uses=F.sum("uses"))
+        by_flair = counts.rows.groupBy("flair")
+        flairs = keep(by_flair.agg(F.sum("uses").alias("size"), _units(F.log(F.sum("posts"))).alias("prior")), scratch)
 
-    The model consists of counts, so the same posts give the same model however they are partitioned.
-    """
-    flairs = StringIndexer(inputCol="flair", outputCol="label", stringOrderType="frequencyDesc").fit(tagged)
-    labels = flairs.labelsArray[0]
-    if not labels:
-        return
-    features = max(min(MAX_FEATURES, MAX_WEIGHTS // len(labels)), 1)
-    stages = [
-        HashingTF(inputCol="tokens", outputCol="features", numFeatures=features, binary=True),
-        NaiveBayes(smoothing=SMOOTHING, rawPredictionCol="", probabilityCol=""),
-        IndexToString(inputCol="prediction", outputCol="predicted_flair", labels=labels),
-    ]
-    Pipeline(stages=stages).fit(_with_tokens(flairs.transform(in_few_tasks(tagged)))).save(str(folder))
+        def vote(seen: Column) -> Column:
+            lift = seen["share"] / (F.col("uses") / F.lit(counts.measures["uses"]))
+            weight = _units(F.log1p(lift * (1 - BACKGROUND_SHARE) / BACKGROUND_SHARE))
+            return seen.dropFields("share").withField("weight", weight)
+
+        share = F.struct("flair", "prior", (F.col("uses") / F.col("size")).alias("share"))
+        by_token = lookup_join(counts.rows, flairs, "flair").groupBy("token")
+        shares = by_token.agg(F.sum("uses").alias("uses"), F.collect_list(share).alias("shares"))
+        model.write("tokens", shares.select("token", F.transform("shares", vote).alias("votes")), "overwrite")
+        model.write("flairs", flairs.rows, "overwrite")
 
 
 def suggest(posts: DataFrame, folder: SharedPath) -> DataFrame:
-    """Add the stored model's ``predicted_flair`` and, as a baseline, the ``usual_flair``; null without a model."""
-    if not folder.exists():
-        return posts.withColumns(dict.fromkeys(["predicted_flair", "usual_flair"], F.lit(None).cast("string")))
-    model = PipelineModel.load(str(folder))
-    usual = F.lit(model.stages[-1].getLabels()[0]).alias("usual_flair")
-    return model.transform(_with_tokens(posts)).select(*posts.columns, "predicted_flair", usual)
+    """Each ``post_id`` and own ``flair`` with the stored model's ``predicted_flair``, null if it knows no flair.
 
+    ``usual_flair`` is the baseline, and also the prediction for a post without any known token.
+    """
+    tokens, flairs = (Warehouse(folder).read(name) for name in ("tokens", "flairs"))
+    usual, usual_prior = flairs.agg(most_frequent("flair", "prior"), F.max("prior")).first()
+    usual = F.lit(usual).cast("string")
+    post = ["post_id", F.col("flair").alias("own_flair")]
+    asked = posts.select(*post, F.explode(_tokens()).alias("token"))
+    answered = LookupJoin.plan(asked, "token", measured_size(tokens))(asked, tokens)
+    return (
+        answered.select("post_id", "own_flair", F.inline("votes"))
+        .union(posts.select(*post, usual, F.lit(usual_prior), F.lit(0)))
+        .groupBy("post_id", "own_flair", "flair")
+        .agg((F.max("prior") + F.sum("weight")).alias("score"))
+        .groupBy("post_id", "own_flair")
+        .agg(most_frequent("flair", "score"), usual)
+        .toDF("post_id", "flair", "predicted_flair", "usual_flair")
+    )
 
-def _with_tokens(posts: DataFrame) -> DataFrame:
+
+def _tokens() -> Column:
     named = [F.concat_ws("", F.lit(f"{name}:"), name) for name in ("domain", "author")]
-    return posts.withColumn("tokens", F.concat(distinct_words(F.concat_ws(" ", "title", "selftext")), F.array(*named)))
+    return F.concat(distinct_words(F.concat_ws(" ", "title", "selftext")), F.array(*named))
+
+
+def _units(nats: Column) -> Column:
+    return F.round(nats * _UNITS_PER_NAT).cast("bigint")

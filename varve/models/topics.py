@@ -2,7 +2,8 @@
 
 A title is short and has one subject, so the model is a mixture of unigrams (Nigam et al., 2000), fitted by
 expectation maximisation. Each topic is blended with the overall word frequencies, which takes the place of a list of
-stop words. Every iteration reads all titles, and only the table of words by topics leaves the executors.
+stop words. The model is a table with a row for every word, which each iteration joins to the words of all titles.
+Only figures per topic, or per pair of topics, are collected.
 """
 
 from __future__ import annotations
@@ -12,100 +13,126 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from varve.functions.columns import ddl, most_frequent
+from varve.functions.columns import most_frequent
 from varve.functions.text import decode_entities, distinct_words
 from varve.functions.times import utc_week
+from varve.operators.joins import LookupJoin
+from varve.operators.ranking import top_per_key
 from varve.runtime.paths import SharedPath
-from varve.runtime.scratch import keep
-from varve.runtime.tasks import in_few_tasks, ship_with_tasks
+from varve.runtime.scratch import Kept, keep
+from varve.runtime.tasks import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-VOCABULARY_SIZE = 20_000
-MIN_TITLES_PER_WORD = 3
-MAX_WORD_LENGTH = 64
 BACKGROUND_SHARE = 0.5
+# A word counts as also seen in so many titles of no particular topic, lest a rare one only confirm its own title's.
+NEUTRAL_TITLES = 3
 # Two topics are one if the words that set them apart have this cosine similarity.
 SAME_TOPIC = 0.4
 KEYWORDS = 8
-_SEED = 7
 _TINY = 1e-100
 
 
 @dataclass(frozen=True)
 class _Mixture:
-    """How often each word (row) is expected in each topic (column), and each word's share of all titles' words.
+    """A stored row per ``word``: its ``titles``, and in ``counts`` how many of them each topic is expected to have.
 
     Until the topics have ``taken_shape`` they count as equally large, so that an early lead starves none of them.
     """
 
-    counts: np.ndarray
-    background: np.ndarray
-    taken_shape: bool = False
-
-    def log_odds(self) -> np.ndarray:
-        return np.log((1 - BACKGROUND_SHARE) * _shares(self.counts) / self.background + BACKGROUND_SHARE)
-
-    def traits(self) -> np.ndarray:
-        """How much each word sets each topic apart from the background, as columns of length 1."""
-        traits = np.maximum(_shares(self.counts) * self.log_odds(), _TINY)
-        return traits / np.linalg.norm(traits, axis=0)
+    words: Kept
+    taken_shape: bool
+
+    @classmethod
+    def of(cls, words: DataFrame, topics: int, taken_shape: bool, scratch: SharedPath) -> _Mixture:
+        return cls(keep(words, scratch, sizes=_for_topics("coalesce(sum(counts[{}]), 0)", topics)), taken_shape)
+
+    @property
+    def shares(self) -> np.ndarray:
+        sizes = np.array(self.words.measures["sizes"]) + _TINY
+        return sizes / sizes.sum()
+
+    def log_odds(self) -> Column:
+        """For a word, by how much each topic makes it likelier than the background does."""
+
+        def in_topic(count: Column, share: Column) -> Column:
+            lift = (count / share + NEUTRAL_TITLES) / (F.col("titles") + NEUTRAL_TITLES)
+            return F.log((1 - BACKGROUND_SHARE) * lift + BACKGROUND_SHARE)
+
+        return F.zip_with("counts", F.lit(self.shares), in_topic)
+
+    def traits(self) -> DataFrame:
+        """How much each word sets each topic apart from the background."""
+        traits = F.zip_with("counts", self.log_odds(), lambda count, odds: F.greatest(count * odds, F.lit(0.0)))
+        return self.words.rows.select("word", traits.alias("traits"))
+
+    def memberships(self, occurrences: DataFrame, by_word: LookupJoin) -> DataFrame:
+        """For each ``title`` that has ``words``, the probability of each topic."""
+        priors = np.log(self.shares) * self.taken_shape
+        scores = F.zip_with(_for_topics("sum(odds[{}])", len(priors)), F.lit(priors), lambda odds, prior: odds + prior)
+        return (
+            by_word(occurrences, self.words.rows.select("word", self.log_odds().alias("odds")))
+            .groupBy("title")
+            .agg(F.collect_list("word").alias("words"), scores.alias("scores"))
+            .select("title", "words", F.arrow_udf(_softmax, "array<double>")("scores").alias("memberships"))
+        )
 
-    def memberships(self, titles: pa.ListArray) -> np.ndarray:
-        """For each list of word numbers, the probability of each topic."""
-        words, title = titles.flatten().to_numpy(), pc.list_parent_indices(titles).to_numpy()
-        evidence = np.column_stack([np.bincount(title, odds[words], len(titles)) for odds in self.log_odds().T])
-        sizes = self.counts.sum(axis=0) + _TINY if self.taken_shape else 1
-        posterior = np.exp(evidence - evidence.max(axis=1, keepdims=True)) * sizes
-        return posterior / posterior.sum(axis=1, keepdims=True)
+    def refitted(self, occurrences: DataFrame, by_word: LookupJoin, scratch: SharedPath) -> _Mixture:
+        """Count the words of each topic again, a title counting for a topic as much as it belongs to it."""
+        topics = len(self.shares)
+        words = self.memberships(occurrences, by_word).select(F.explode("words").alias("word"), "memberships")
+        counted = words.groupBy("word").agg(F.count("*"), _for_topics("sum(memberships[{}])", topics))
+        return self._followed_by(counted.toDF("word", "titles", "counts"), topics, scratch)
 
-    def without_doubles(self) -> _Mixture:
+    def without_doubles(self, scratch: SharedPath) -> _Mixture:
         """The mixture with alike topics joined, the largest first."""
-        traits = self.traits()
-        likeness = np.triu(traits.T @ traits, 1)
-        if likeness.max() < SAME_TOPIC:
-            return replace(self, counts=self.counts[:, np.argsort(-self.counts.sum(axis=0))])
-        pair = np.unravel_index(likeness.argmax(), likeness.shape)
-        joined = np.column_stack([np.delete(self.counts, pair, axis=1), self.counts[:, pair].sum(axis=1)])
-        return replace(self, counts=joined).without_doubles()
+        topics = len(self.shares)
+        products = self.traits().select("traits").mapInArrow(_gram_matrices, "cell int, product double")
+        gram = np.zeros(topics * topics)
+        for cell, product in products.groupBy("cell").sum("product").collect():
+            gram[cell] = product
+        groups = sorted(_alike(gram.reshape(topics, topics)), key=lambda group: -self.shares[group].sum())
+        if groups == [[topic] for topic in range(topics)]:
+            return self
+        sums = (" + ".join(f"counts[{topic}]" for topic in group) for group in groups)
+        return self._followed_by(self.words.rows.withColumn("counts", F.array(*map(F.expr, sums))), len(groups), scratch)
+
+    def keywords(self) -> list[str]:
+        """The words that set each topic apart most."""
+        traits = self.traits().select("word", F.posexplode("traits").alias("topic", "trait")).where("trait > 0")
+        best = top_per_key(traits, ["topic"], [F.desc("trait"), "word"], KEYWORDS).orderBy("rank").collect()
+        return [" ".join(row.word for row in best if row.topic == topic) for topic in range(len(self.shares))]
+
+    def _followed_by(self, words: DataFrame, topics: int, scratch: SharedPath) -> _Mixture:
+        successor = _Mixture.of(words, topics, self.taken_shape, scratch)
+        self.words.folder.discard()
+        return successor
 
 
 def with_topics(posts: DataFrame, scratch: SharedPath, most_topics: int = 32, iterations: int = 12) -> DataFrame:
-    """Replace each title by its ``topic`` and the topic's ``keywords``; null if it has no word of the vocabulary.
+    """Replace each title by its ``topic`` and the topic's ``keywords``; null only if it has no word.
 
     The fit starts with more topics than it needs and, once they have taken shape, joins those that turn out alike.
     """
     words = F.coalesce(distinct_words(decode_entities("title")), F.array())
-    tokenised = keep(posts.withColumn("words", words).drop("title"), scratch).rows
-    vocabulary = _vocabulary(tokenised)
-    if not vocabulary:
-        nothing = {"topic": F.lit(None).cast("int"), "keywords": F.lit(None).cast("string")}
-        return tokenised.drop("words").withColumns(nothing)
-    numbered = CountVectorizerModel.from_vocabulary(list(vocabulary), "words", "vector").transform(tokenised)
-    titles = keep(numbered.withColumn("words", F.unwrap_udt("vector")["indices"]).drop("vector"), scratch).rows
-
-    background = _shares(np.array(list(vocabulary.values()), dtype=float)[:, None])
-    noise = np.random.default_rng(_SEED).gamma(20, size=(len(vocabulary), most_topics))
-    mixture = _Mixture(background * noise, background)
-    for iteration in range(iterations):
-        mixture = _refitted(mixture, titles)
+    titles = keep(posts.withColumn("words", words).withColumn("title", F.monotonically_increasing_id()), scratch).rows
+    occurrences = titles.select("title", F.explode("words").alias("word"))
+    noise = _for_topics(f"titles * (1 + 0.4 * hash(word, {{}}) / {2**31}) / {most_topics}", most_topics)
+    vocabulary = occurrences.groupBy("word").agg(F.count("*").alias("titles"))
+    mixture = _Mixture.of(vocabulary.withColumn("counts", noise.cast("array<double>")), most_topics, False, scratch)
+    by_word = LookupJoin.plan(occurrences, "word", mixture.words.size)
+    for iteration in range(iterations if mixture.words.count else 0):
+        mixture = mixture.refitted(occurrences, by_word, scratch)
         if iteration >= iterations // 2:
-            mixture = replace(mixture, taken_shape=True).without_doubles()
+            mixture = replace(mixture, taken_shape=True).without_doubles(scratch)
 
-    @F.arrow_udf("int")
-    def likeliest(word_lists: pa.Array) -> pa.Array:
-        wordless = pc.list_value_length(word_lists).to_numpy() == 0
-        return pa.array(mixture.memberships(word_lists).argmax(axis=1), pa.int32(), mask=wordless)
-
-    spelled = np.array(list(vocabulary))
-    keywords = [" ".join(spelled[np.argsort(-traits)[:KEYWORDS]]) for traits in mixture.traits().T]
-    assigned = titles.withColumn("topic", likeliest("words")).drop("words")
-    return assigned.withColumn("keywords", F.get(F.lit(keywords), "topic"))
+    likeliest = F.array_position("memberships", F.array_max("memberships")).cast("int") - 1
+    found = mixture.memberships(occurrences, by_word).select("title", likeliest.alias("topic"))
+    assigned = titles.drop("words").join(found, "title", "left").drop("title")
+    return assigned.withColumn("keywords", F.get(F.lit(mixture.keywords()), "topic"))
 
 
 def weekly_volumes(assigned: DataFrame) -> DataFrame:
@@ -123,30 +150,36 @@ def weekly_volumes(assigned: DataFrame) -> DataFrame:
     )
 
 
-def _vocabulary(tokenised: DataFrame) -> dict[str, int]:
-    counts = tokenised.select(F.explode("words").alias("word")).groupBy("word").count()
-    usable = counts.where((F.col("count") >= MIN_TITLES_PER_WORD) & (F.length("word") <= MAX_WORD_LENGTH))
-    return dict(usable.orderBy(F.desc("count"), "word").limit(VOCABULARY_SIZE).collect())
+def _for_topics(expression: str, topics: int) -> Column:
+    """An array of an SQL expression for each topic's number."""
+    return F.expr(f"array({', '.join(expression.format(topic) for topic in range(topics))})")
+
 
+def _as_matrix(lists: pa.Array) -> np.ndarray:
+    return lists.flatten().to_numpy().reshape(len(lists), -1)
 
-def _refitted(mixture: _Mixture, titles: DataFrame) -> _Mixture:
-    """Count the words of each topic again, a title counting for a topic as much as it belongs to it."""
-    size, topics = mixture.counts.shape
-    names = [f"topic_{topic}" for topic in range(topics)]
 
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((topics, size))
-        for batch in batches:
-            words = batch["words"].flatten().to_numpy()
-            memberships = mixture.memberships(batch["words"])[pc.list_parent_indices(batch["words"]).to_numpy()]
-            counts += [np.bincount(words, share, size) for share in memberships.T]
-        yield pa.record_batch({"word": np.arange(size), **dict(zip(names, counts, strict=True))})
+def _softmax(lists: pa.Array) -> pa.Array:
+    scores = _as_matrix(lists)
+    odds = np.exp(scores - scores.max(axis=1, keepdims=True))
+    shares = (odds / odds.sum(axis=1, keepdims=True)).ravel()
+    return pa.ListArray.from_arrays(np.arange(0, scores.size + 1, scores.shape[1]), shares)
 
-    schema = {"word": "bigint", **dict.fromkeys(names, "double")}
-    tallies = in_few_tasks(titles.select("words")).mapInArrow(tally, ddl(schema))
-    totals = tallies.groupBy("word").sum(*names).toArrow().sort_by("word")
-    return replace(mixture, counts=np.column_stack(totals.columns[1:]))
 
+def _gram_matrices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for traits in (_as_matrix(batch["traits"]) for batch in batches):
+        products = (traits.T @ traits).ravel()
+        yield pa.record_batch({"cell": np.arange(len(products), dtype=np.int32), "product": products})
 
-def _shares(counts: np.ndarray) -> np.ndarray:
-    return counts / (counts.sum(axis=0) + _TINY)
+
+def _alike(gram: np.ndarray) -> list[list[int]]:
+    """Groups of topics, from the inner products of their traits: the most alike two are joined while any are alike."""
+    members = np.eye(len(gram))
+    while True:
+        products = members @ gram @ members.T
+        lengths = np.sqrt(np.diag(products)) + _TINY
+        likeness = np.triu(products / np.outer(lengths, lengths), 1)
+        if likeness.max() < SAME_TOPIC:
+            return [np.flatnonzero(group).tolist() for group in members]
+        pair = list(np.unravel_index(likeness.argmax(), likeness.shape))
+        members = np.vstack([np.delete(members, pair, axis=0), members[pair].sum(axis=0)])

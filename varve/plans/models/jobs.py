@@ -26,9 +26,8 @@ def flair_classifier(spark: SparkSession, sf_dir: str) -> DataFrame:
     posts = read_export(spark, sf_dir, "stored_posts")
     teaches = (F.col("flair").isNotNull() & (F.col("created_utc") < FLAIRS_KNOWN_UNTIL)).eqNullSafe(True)
     flairs.train(posts.where(teaches), work / "model")
-    suggested = flairs.suggest(posts.where(~teaches), work / "model")
     return _evaluated(
-        suggested.select("post_id", "flair", "predicted_flair", "usual_flair"),
+        flairs.suggest(posts.where(~teaches), work / "model"),
         work,
         accuracy=F.avg((F.col("flair") == F.col("predicted_flair")).cast("int")),
         baseline_accuracy=F.avg((F.col("flair") == F.col("usual_flair")).cast("int")),
