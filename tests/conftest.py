@@ -42,6 +42,8 @@ def folder(spark, tmp_path):
 @pytest.fixture(scope="session")
 def table_folders(tmp_path_factory):
     """Folders of input tables by name: two supplied ones, a hand-made hostile one, and one without rows."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
     supplied = Path(os.environ["TEST_DATA_DIR"])
     hostile, empty = tmp_path_factory.mktemp("hostile"), tmp_path_factory.mktemp("empty")
     odd_tables.write(hostile, like=supplied / "sf0.001")

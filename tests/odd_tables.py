@@ -9,6 +9,7 @@ from __future__ import annotations
 import csv
 import io
 import json
+from collections import defaultdict
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 from random import Random
@@ -48,6 +49,7 @@ def write(folder: Path, like: Path, empty: bool = False, seed: int = 1) -> None:
     """Write every input table, with the schema of its namesake in ``like``."""
     builders = {
         "post_extracts": _extracts,
+        "evolving_extracts": _evolving_extracts,
         "stored_posts": _stored_posts,
         "post_changes": _changes,
         "csv_drops": _drops,
@@ -117,6 +119,12 @@ def _extracts(random: Random) -> list[dict]:
     return _with_copies(random, rows + resent)
 
 
+def _evolving_extracts(random: Random) -> list[dict]:
+    badges = [None, [], [None], ["", "gold", "gold"]]
+    added = defaultdict(lambda: {"awards": random.choice([None, 0, 2]), "badges": random.choice(badges)})
+    return [{**row, **added[row["line_id"]]} for row in _extracts(random)]
+
+
 def _stored_posts(random: Random) -> list[dict]:
     posts = [_clean_post(random, f"p{number}") for number in range(12, 120)]
     loop = {"l1": "l2", "l2": "l3", "l3": "l1", "into": "l1", "own": "own", "on_own": "own"}

@@ -21,12 +21,14 @@ JOBS_WITH_A_SIZE_CHECK = [
     "crosspost_roots",
     "deleted_post_purge",
     "domain_authority",
+    "lakehouse_purge",
     "link_sharing_groups",
     "merge_into_stored",
     "resent_drops",
     "score_at_age",
     "silver_backfill",
     "silver_upsert",
+    "star_publish",
     "stream_breakout_posts",
     "stream_listing_sessions",
     "stream_trending_domains",

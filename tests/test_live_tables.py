@@ -1,6 +1,5 @@
 """Live tables give the same result when rows arrive in any order, cut anywhere, with a crash on the way."""
 
-from datetime import timedelta
 from functools import partial
 from random import Random
 
@@ -115,17 +114,17 @@ def test_a_micro_batch_of_totals_is_evaluated_once(spark, folder, table_folders)
 @pytest.mark.parametrize(
     ("define", "times", "kept"),
     [
-        (sightings.first_sightings, "extracted_time", [0, 80.5, 104]),
-        (sightings.front_page_stays, "first_seen", [0, 80.5, 104]),
-        (sightings.hourly_activity, "window_start", [0, 80, 104]),
-        (sightings.trending_domains, "window_start", [*range(-18, 1, 6), *range(60, 103, 6)]),
+        (sightings.first_sightings, "extracted_time", [0, 40, 80.5, 104]),
+        (sightings.front_page_stays, "first_seen", [0, 40, 80.5, 104]),
+        (sightings.hourly_activity, "window_start", [0, 40, 80, 104]),
+        (sightings.trending_domains, "window_start", [*range(-18, 1, 6), *range(18, 37, 6), *range(60, 103, 6)]),
     ],
 )
-def test_with_a_bound_on_lateness_only_rows_beyond_it_are_ignored(spark, folder, define, times, kept):
+def test_a_row_counts_however_late_it_comes(spark, folder, define, times, kept):
     arrivals = [(0, 0), (0, 104), (1, 0), (1, 40), (1, 80.5), (1, 104)]
     rows = [post("a", at=at, batch_no=batch, line_id=int(at), domain="d", is_self="False") for batch, at in arrivals]
     history = Replay(frame(spark, SIGHTING_SCHEMA, rows), "batch_no", folder / "arrivals")
-    live = define(history.table.stream(), folder / "live", max_lateness=timedelta(days=1))
+    live = define(history.table.stream(), folder / "live")
     drain_in_two_runs(history, live.stream)
     assert tuples(live.table.rows(), times) == [(hours(at),) for at in kept]
 

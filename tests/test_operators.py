@@ -15,6 +15,7 @@ from varve.operators.backfill import merge_history
 from varve.operators.compare import differences
 from varve.operators.joins import LookupJoin, is_hot
 from varve.operators.quantiles import median, percentile, with_neighbour_counts
+from varve.operators.ranges import covering_ranges
 from varve.operators.running import SLICE, in_even_slices, with_previous, with_running
 from varve.runtime.session import default_settings
 
@@ -54,12 +55,12 @@ def test_running_aggregates_cross_slices(spark):
     assert tuples(result, "place", "total", "least") == expected
 
 
-def test_order_statistics_are_exact(spark):
+def test_order_statistics_are_exact(spark, folder):
     random = Random(1)
     groups = {size: random.choices([-(2**31), -1, 0, 3, 70_000, 2**31 - 1], k=size) for size in range(1, 31)}
     pairs = [(size, value) for size, values in groups.items() for value in [*values, None]]
     rows = spark.createDataFrame(pairs, "g int, v int")
-    histogram = with_neighbour_counts(rows.groupBy("g", "v").count(), ["g"], "v", "count")
+    histogram = with_neighbour_counts(rows.groupBy("g", "v").count(), ["g"], "v", "count", folder)
     assert tuples(histogram.groupBy("g").agg(median("v"), percentile("v", 90))) == [
         (size, statistics.median(values), sorted(values)[(9 * size - 1) // 10]) for size, values in groups.items()
     ]
@@ -127,3 +128,12 @@ def test_differences_name_the_keys_and_columns(spark):
     actual = spark.createDataFrame([*same, (3, 2.0, ""), (5, None, None)], schema)
     found = tuples(differences(expected, actual, ["key"]))
     assert found == [(3, "unequal", "a,b"), (4, "missing", None), (5, "surplus", None)]
+
+
+@pytest.mark.parametrize("key", ["id * 4099 - 7777", "lpad(conv(id, 10, 36), 5, '0')", "timestamp_seconds(id * 600)"])
+def test_a_few_ranges_cover_any_batch_and_little_else_if_it_clusters(spark, key):
+    table = spark.range(50_000).selectExpr("id", f"{key} AS key")
+    for chosen, most in (("id = 3 OR id > 49000", 1100), ("id % 7 = 1", 50_000), ("false", 0)):
+        covered = table.where(covering_ranges(table.where(chosen), "key"))
+        assert covered.where(chosen).count() == table.where(chosen).count()
+        assert covered.count() <= most

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from varve.plans.index import all_jobs
+from varve.runtime.session import LENIENT_JSON
 from varve.storage.keyed import KeyedTable
 
 PLAIN_REPORTS = [
@@ -61,3 +62,32 @@ def test_a_compacted_table_is_read_without_a_shuffle(spark, folder, plan):
     table.put(spark.range(10))
     table.compact(0)
     assert "hashpartitioning" not in plan(table.rows())
+
+
+def test_the_keys_of_a_batch_reach_the_scans_of_a_merge(spark, folder, plan):
+    table = KeyedTable(folder, {"id": "bigint"}, ["id"])
+    table.load(spark.range(100))
+    table.put(spark.range(100, 200))
+    scans = re.findall("PushedFilters: (.*)", plan(table.rows_around(spark.range(150, 160), 10)))
+    assert len(scans) == 2 and all("GreaterThanOrEqual(id,150),LessThanOrEqual(id,159)" in scan for scan in scans)
+
+
+@pytest.mark.parametrize(
+    ("name", "scans"), [("domain_monthly_share", 0), ("posting_heatmap", 0), ("load_latency", 0), ("engagement_cube", 1)]
+)
+def test_after_one_scan_into_a_stored_summary_the_source_is_hardly_needed(plan, name, scans):
+    assert len(re.findall(r"Location: .*(?:stored_posts|post_extracts)\.parquet", plan(name))) == scans
+
+
+@pytest.mark.parametrize("name", ["approx_score_quantiles", "approx_heavy_keys"])
+def test_sketches_scan_at_full_width_and_merge_in_two_levels(plan, name):
+    explained = plan(name)
+    assert "Coalesce" not in explained and len(re.findall(r"\(\d+\) Exchange", explained)) == 2
+
+
+@pytest.mark.parametrize("name", ["listing_fetch_audit", "listing_to_csv_drops", "quarantine_triage", "bronze_ingest"])
+def test_a_job_leaves_the_settings_of_its_session_alone(spark, table_folders, name):
+    session = spark.newSession()
+    before = session.conf.getAll
+    all_jobs()[name](session, table_folders["small"])
+    assert session.conf.getAll == before and not before.keys() & LENIENT_JSON

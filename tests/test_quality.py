@@ -18,7 +18,8 @@ from varve.quality.files import gate_files
 from varve.quality.gate import TABLE_LEVEL_ERROR
 from varve.quality.quarantine import release_passing
 from varve.quality.rules import BETWEEN, COLUMNS_MATCH, IN_SET, NOT_NULL, TIME_FORMAT, Rule, Suite, UnusableRule
-from varve.quality.suites import SuiteStore, rule_from_row
+from varve.quality.suggestions import suggest_suite
+from varve.quality.suites import RULE_SCHEMA, SuiteStore, rule_from_row
 from varve.sources.exports import read_export
 from varve.storage.versioned import Origin
 
@@ -199,3 +200,29 @@ def test_no_rule_is_suggested_that_the_rows_do_not_bear_out(spark, table_folders
     suggested = tuples(jobs.rule_suggestions(spark, table_folders[tables]), "rule_type", "column_name")
     assert (COLUMNS_MATCH, None) in suggested
     assert not {(NOT_NULL, "title"), (TIME_FORMAT, "created_utc"), (BETWEEN, "score")} & set(suggested)
+
+
+def test_values_of_any_length_make_a_set_rule(spark):
+    values = ["x" * 65, "y" * 100_000, "z"]
+    rows = spark.createDataFrame([(value,) for value in values * 10], "code string")
+    assert Rule(IN_SET, "code", value_set=values) in suggest_suite(rows).rules
+    assert IN_SET not in [rule.rule_type for rule in suggest_suite(rows, max_set_size=2).rules]
+
+
+def test_an_inexact_column_rule_admits_more_columns_but_not_fewer():
+    rule = Rule.from_json({"type": COLUMNS_MATCH, "kwargs": {"column_set": ["a", "b"], "exact_match": False}})
+    assert [Suite([rule]).accepts_columns(names) for names in ("ab", "abc", "ac")] == [True, True, False]
+    assert Rule.from_json(rule.to_json()) == rule
+    with pytest.raises(UnusableRule, match="mostly"):
+        Rule.from_json({"type": NOT_NULL, "kwargs": {"column": "a", "mostly": 0.9}})
+
+
+def test_published_suites_replace_older_ones_and_load_under_any_name(spark, folder):
+    names = ["_hidden", ".dot", "a/b c+d%20", "caf\N{LATIN SMALL LETTER E WITH ACUTE}", ""]
+    store, rule = SuiteStore(folder), Rule(BETWEEN, "score", min_value=0.0, max_value=float("inf"))
+    store.save("_hidden_suite", POSTS.suite)
+    declared = [{"rule_id": 1, "table_name": name, **vars(rule)} for name in names]
+    for _ in range(2):
+        store.publish(frame(spark, {"rule_id": "bigint", "table_name": "string", **RULE_SCHEMA}, declared))
+    assert store.load_all() == {f"{name}_suite": Suite([rule]) for name in names}
+    assert tuples(store.rules(), "suite_name", "position") == sorted((f"{name}_suite", 1) for name in names)

@@ -107,3 +107,10 @@ def test_any_character_survives_the_round_trip(spark, folder):
     rows = [(text, random.choice(texts), number) for number, text in enumerate(texts)]
     write_drops(spark.createDataFrame(rows, ddl(schema)), folder, "today")
     assert tuples(read_drops(folder, schema)) == sorted(rows)
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_the_header_is_the_first_line_with_text_and_any_surplus_is_ignored(folder, line_end):
+    lines = ["\N{BYTE ORDER MARK}", "", "a,b", "1,2", "3,4" + ",more" * 30_000, '5,"6"' + ',""' * 30_000]
+    (folder / "drop.csv").write_text(line_end.join(lines))
+    assert tuples(read_drops(folder, {"a": "string", "b": "int"})) == [("1", 2), ("3", 4), ("5", 6)]

@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 
 from tests.by_hand import differs
 from tests.comparing import tuples
+from varve.installation import Installation
 from varve.operators.changes import VERSION
 from varve.operators.joins import BROADCAST_LIMIT_SETTING
 from varve.operators.merge import MergeRule
+from varve.posts import POSTS
 from varve.runtime import paths
 from varve.runtime.scratch import run_folder
 from varve.runtime.session import default_settings
@@ -153,8 +155,10 @@ def test_a_restore_is_one_more_version(table, rows):
 def test_compaction_keeps_the_horizon_and_later_versions(table, rows):
     table.put(rows(*((f"k{batch % 2}", batch, batch) for batch in range(6))), Origin("loader", "time"))
     before = [tuples(table.rows(version)) for version in (3, 4, 5)]
-    assert not table.compact_if_due(recent=4)
-    assert table.compact_if_due(recent=2)
+    table.consolidate()
+    assert (table.log.read(since=0).count(), tuples(table.rows(0))) == (6, [("k0", 0, 0)])
+    table.compact_all_but(recent=2)
+    table.compact_all_but(recent=4)
     table.log.vacuum()
     assert [tuples(table.rows(version)) for version in (3, 4, 5)] == before
     for too_old in (lambda: table.rows(2), lambda: table.restore(2), lambda: table.log.read(since=3)):
@@ -209,29 +213,30 @@ def test_a_base_and_later_changes_read_as_one_table(spark, folder, rows, precede
 
 
 @pytest.mark.parametrize("broadcast_bytes", ["-1", "1000000"])
-def test_a_lookup_in_a_large_table_opens_only_the_files_of_its_keys(
-    spark, table, rows, tmp_path, monkeypatch, broadcast_bytes
-):
-    monkeypatch.setattr(keyed, "SKIP_FILES_FROM_BYTES", 0)
-    table.load(rows(("settled", 0, 0), ("moving", 0, 0), ("far", 0, 0)).repartitionByRange(3, "key"))
-    table.put(rows(("far", 1, 1)))
+def test_a_lookup_leaves_out_what_lies_between_its_keys(spark, table, rows, broadcast_bytes):
+    table.load(rows(("settled", 0, 0), ("moving", 0, 0), ("other", 0, 0), (None, 0, 0)))
+    table.put(rows(("other", 1, 1)))
     table.merge(rows(("moving", 2, 2), ("settled", 2, 0)), ["time"], ON_METRIC)
     with default_settings(spark, {BROADCAST_LIMIT_SETTING: broadcast_bytes}):
-        found = table.rows_around(rows(("settled", 9, 9), ("moving", 9, 9), ("unknown", 9, 9)), 3)
-    unrelated = [file for file in tmp_path.rglob("*.parquet") if "far" in str(pq.ParquetFile(file).read()["key"])]
-    for file in unrelated:
-        # Damaged on purpose, so that opening the file would fail.
-        file.write_bytes(b"")
-    assert len(unrelated) == 2 and tuples(found) == [("moving", 2, 2), ("settled", 0, 0)]
-
-
-def test_a_heavy_base_is_rewritten_only_when_versions_abound(spark, table, rows, monkeypatch):
-    table.load(spark.range(5000).selectExpr("sha(string(id)) AS key", "0 AS time", "0 AS metric"))
-    table.put(rows(*(("k", batch, batch) for batch in range(6))), Origin("loader", "time"))
-    assert not table.compact_if_due(recent=2)
-    monkeypatch.setattr(keyed, "MOST_VERSIONS", 6)
-    assert table.compact_if_due(recent=2)
-    assert (len(table.log.versions()), table.rows().count()) == (2, 5001)
+        found = table.rows_around(rows(("settled", 9, 9), ("moving", 9, 9), ("unknown", 9, 9), (None, 9, 9)), 4)
+    assert tuples(found) == [(None, 0, 0), ("moving", 2, 2), ("settled", 0, 0)]
+
+
+def test_only_a_retry_of_the_same_delivery_is_skipped(log, rows):
+    first, second = (Origin("stream", delivery).divided_by("time") for delivery in (0, 1))
+    assert log.append(rows(("a", 0, 0), ("b", 1, 0)), first) == [0, 1]
+    late_and_new = rows(("c", 1, 0), ("d", 2, 0))
+    assert [log.append(late_and_new, second) for _ in range(2)] == [[2, 3], []]
+    assert len(log.receipts()[-1].positions) == 1
+
+
+@pytest.mark.parametrize("location", ["s3a://bucket/lake", "S3://bucket", "gs://bucket/lake"])
+def test_a_store_without_atomic_renames_is_refused(location):
+    # The buckets are made up.
+    with pytest.raises(ValueError, match="atomic renames"):
+        VersionedTable(location)
+    with pytest.raises(ValueError, match="atomic renames"):
+        Installation(location, "posts", POSTS).set_up()
 
 
 def test_a_purge_reports_what_a_crashed_write_left_behind(folder, log, rows):

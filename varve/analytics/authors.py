@@ -40,7 +40,7 @@ def leaderboard(posts: DataFrame, scratch: SharedPath) -> DataFrame:
         )
     )
     authors = keep(totals, scratch).rows
-    histogram = with_neighbour_counts(authors.groupBy("score_sum").count(), [], "score_sum", "count")
+    histogram = with_neighbour_counts(authors.groupBy("score_sum").count(), [], "score_sum", "count", scratch)
     ranks = keep(histogram.select("score_sum", (F.col("above") + 1).alias("rank")), scratch)
     return lookup_join(authors, ranks, "score_sum").select(
         "author", "posts", "score_sum", "comments_sum", "rank", "best_post_id", "top_flair"

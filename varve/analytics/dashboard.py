@@ -14,12 +14,14 @@ from varve.operators.quantiles import median, percentile, with_neighbour_counts
 from varve.operators.ranking import top_per_key
 from varve.operators.reshape import stack
 from varve.posts import links_elsewhere, post_format
+from varve.runtime.paths import SharedPath
+from varve.runtime.scratch import keep
 
 LOCAL_OFFSET = 8 * HOUR
 _HOURS_PER_WEEK = 168
 
 
-def engagement_by_flair_and_format(posts: DataFrame) -> DataFrame:
+def engagement_by_flair_and_format(posts: DataFrame, scratch: SharedPath) -> DataFrame:
     """Totals, distinct authors and the exact median score by flair and format, with all subtotals.
 
     The posts are reduced to counts per score and to distinct authors before they are copied to the four levels.
@@ -34,7 +36,7 @@ def engagement_by_flair_and_format(posts: DataFrame) -> DataFrame:
     )
     sums = [F.sum(name).alias(name) for name in ("posts", "comments", "ratio_sum", "ratios")]
     by_cell_and_score = _at_every_level(by_score).groupBy(*cell, "score").agg(*sums)
-    histogram = with_neighbour_counts(by_cell_and_score, cell, "score", "posts")
+    histogram = with_neighbour_counts(by_cell_and_score, cell, "score", "posts", scratch)
     authors = _at_every_level(formatted.select("flair", "format", "author").distinct()).distinct()
     grand_total = posts.sparkSession.range(1).select(F.lit("total").alias("level"))
     return (
@@ -63,7 +65,7 @@ def _at_every_level(rows: DataFrame) -> DataFrame:
     return stack(rows, rows.drop("flair", "format").columns, "level", levels)
 
 
-def monthly_domain_shares(posts: DataFrame) -> DataFrame:
+def monthly_domain_shares(posts: DataFrame, scratch: SharedPath) -> DataFrame:
     """Each site's share of a month's link posts, beside its share in the month before."""
     monthly = (
         posts.dropna(subset=["domain", "created_utc"])
@@ -71,6 +73,7 @@ def monthly_domain_shares(posts: DataFrame) -> DataFrame:
         .groupBy(utc_month("created_utc").alias("month_start"), "domain")
         .agg(F.count("*").alias("posts"), sum_or_zero("score").alias("score_sum"))
     )
+    monthly = keep(monthly, scratch).rows
     last = F.lag(F.struct("month_start", "posts")).over(Window.partitionBy("domain").orderBy("month_start"))
     previous_posts = F.when(F.add_months(last["month_start"], 1) == F.col("month_start"), last["posts"]).otherwise(0)
     # One row per calendar month, however many posts there are.
@@ -97,7 +100,7 @@ def weekly_top_posts(posts: DataFrame, places: int = 10) -> DataFrame:
     )
 
 
-def posting_hours(posts: DataFrame, utc_offset: timedelta = LOCAL_OFFSET) -> DataFrame:
+def posting_hours(posts: DataFrame, scratch: SharedPath, utc_offset: timedelta = LOCAL_OFFSET) -> DataFrame:
     """Posts and their reception for each of the week's local hours, empty ones included. Monday is weekday 1."""
     local = utc_clock(shifted("created_utc", utc_offset))
     by_score = (
@@ -107,7 +110,7 @@ def posting_hours(posts: DataFrame, utc_offset: timedelta = LOCAL_OFFSET) -> Dat
     )
     every_slot = posts.sparkSession.range(_HOURS_PER_WEEK, numPartitions=1).toDF("slot")
     return (
-        with_neighbour_counts(by_score, ["slot"], "score", "posts")
+        with_neighbour_counts(by_score, ["slot"], "score", "posts", scratch)
         .unionByName(every_slot, allowMissingColumns=True)
         .groupBy((F.col("slot") / 24 + 1).cast("int").alias("weekday"), (F.col("slot") % 24).cast("int").alias("hour"))
         .agg(

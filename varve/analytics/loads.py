@@ -49,11 +49,11 @@ def reconciliation(rows: DataFrame, entity: Entity, batch: str, scratch: SharedP
     return tallies.unionByName(steps, allowMissingColumns=True).groupBy(batch).agg(*named(counts))
 
 
-def latency(rows: DataFrame, batch: str, event_time: str) -> DataFrame:
+def latency(rows: DataFrame, batch: str, event_time: str, scratch: SharedPath) -> DataFrame:
     """Per batch, the whole seconds from a row's event time to its load: least, exact median, 95th percentile, most."""
     histogram = rows.groupBy(batch, whole_seconds_between(event_time, LOAD_TIME).alias("delay")).count()
     return (
-        with_neighbour_counts(histogram, [batch], "delay", "count")
+        with_neighbour_counts(histogram, [batch], "delay", "count", scratch)
         .groupBy(batch)
         .agg(
             F.sum("count").alias("row_count"),

@@ -1,4 +1,7 @@
-"""Estimates from summaries of fixed size, which every task builds for itself before anything is shuffled."""
+"""Estimates from summaries of fixed size, which every task builds for itself before anything is shuffled.
+
+Scans run at their full width. Where few results gather the summaries of all tasks, they are merged in two levels.
+"""
 
 from __future__ import annotations
 
@@ -10,18 +13,36 @@ from pyspark.sql import functions as F
 
 from varve.functions.columns import as_column
 from varve.functions.times import utc_day
-from varve.runtime.tasks import in_few_tasks
+from varve.operators.reshape import stack
 
 # 2^14 registers: 8 kB at most, with a standard error of 0.8 %.
 HLL_BITS = 14
-# The rank error is at most 1 / accuracy.
-QUANTILE_ACCURACY = 2_000
+# A KLL sketch of this size is off by under 0.1 % of the ranks, with a confidence of 99 %.
+QUANTILE_SKETCH_SIZE = 4_000
 # A frequent-items sketch of this many counters is off by at most 0.025 % of the rows.
 TRACKED_ITEMS = 12_000
 
+TASKS_PER_MERGE = 1024
+
 _COUNTED = {"posts": "post_id", "authors": "author"}
 
 
+def merge_group() -> Column:
+    """A key that neighbouring scan tasks share, for a first level of merging their summaries."""
+    return F.floor(F.spark_partition_id() / TASKS_PER_MERGE)
+
+
+def frequent_items_sketch(value: Column, tracked: int) -> Column:
+    """Aggregate values into a sketch of that many counters."""
+    return F.call_function("approx_top_k_accumulate", value, F.lit(tracked))
+
+
+def most_frequent_items(sketch: Column, count: int, tracked: int) -> Column:
+    """Aggregate such sketches into a list of ``item`` and ``count``, the most frequent first."""
+    merged = F.call_function("approx_top_k_combine", sketch, F.lit(tracked))
+    return F.call_function("approx_top_k_estimate", merged, F.lit(count))
+
+
 def daily_reach_sketches(sightings: DataFrame) -> DataFrame:
     """Per flair and day, the rows and HyperLogLog sketches of the posts and authors."""
 
@@ -45,11 +66,15 @@ def reach(sketches: DataFrame) -> DataFrame:
 
 def score_quantiles(posts: DataFrame, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
     """For each domain and percent, a score of about that rank among the domain's posts."""
-    scores = F.percentile_approx("score", [percent / 100 for percent in percents], QUANTILE_ACCURACY)
+    scores = F.kll_sketch_get_quantile_bigint("sketch", F.lit([percent / 100 for percent in percents]))
     return (
-        in_few_tasks(posts.dropna(subset=["domain", "score"]))
+        posts.dropna(subset=["domain", "score"])
+        .select("domain", "score", merge_group().alias("group"))
+        .groupBy("domain", "group")
+        .agg(F.count("*").alias("posts"), F.kll_sketch_agg_bigint("score", QUANTILE_SKETCH_SIZE).alias("sketch"))
         .groupBy("domain")
-        .agg(F.count("*").alias("posts"), F.lit(list(percents)).alias("percent"), scores.alias("score"))
+        .agg(F.sum("posts").alias("posts"), F.kll_merge_agg_bigint("sketch", QUANTILE_SKETCH_SIZE).alias("sketch"))
+        .select("domain", "posts", F.lit(list(percents)).alias("percent"), scores.cast("array<int>").alias("score"))
         .select("domain", "posts", F.inline(F.arrays_zip("percent", "score")))
         .select("domain", "percent", "posts", "score")
     )
@@ -57,19 +82,15 @@ def score_quantiles(posts: DataFrame, percents: Sequence[int] = (50, 90, 99)) ->
 
 def heavy_values(rows: DataFrame, columns: Sequence[str], share: float) -> DataFrame:
     """The values estimated to hold at least a share of their column's non-null rows, in one pass."""
-    most = math.ceil(2 / share)
-    summaries = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.count(name).alias("total_rows"),
-            F.call_function("approx_top_k", as_column(name), F.lit(most), F.lit(TRACKED_ITEMS)).alias("top"),
-        )
-        for name in columns
-    ]
+    values = stack(rows, [], "column_name", {name: {"value": as_column(name)} for name in columns})
+    top = most_frequent_items(F.col("sketch"), math.ceil(2 / share), TRACKED_ITEMS)
     return (
-        in_few_tasks(rows)
-        .agg(F.array(*summaries).alias("summaries"))
-        .select(F.inline("summaries"))
+        values.dropna()
+        .withColumn("group", merge_group())
+        .groupBy("column_name", "group")
+        .agg(F.count("*").alias("rows"), frequent_items_sketch(F.col("value"), TRACKED_ITEMS).alias("sketch"))
+        .groupBy("column_name")
+        .agg(F.sum("rows").alias("total_rows"), top.alias("top"))
         .select("column_name", F.inline("top").alias("value", "estimated_rows"), "total_rows")
-        .where(F.col("value").isNotNull() & (F.col("estimated_rows") >= share * F.col("total_rows")))
+        .where(F.col("estimated_rows") >= share * F.col("total_rows"))
     )

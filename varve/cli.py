@@ -10,9 +10,10 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 
 from varve.entity import Entity
+from varve.functions.columns import as_column
 from varve.installation import Installation
 from varve.plans.index import all_jobs, can_resume
-from varve.posts import POST_SCHEMA, POSTS
+from varve.posts import ERASED_ON_WITHDRAWAL, POST_SCHEMA, POSTS, WITHDRAWN
 from varve.runtime.paths import SharedPath
 from varve.runtime.session import build_session
 from varve.sources.landing import FILES_PER_BATCH, read_drops, stream_drops
@@ -59,11 +60,11 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> None:
     lakehouse = installation.open(on_validator_error=options.on_validator_error, strict_columns=options.strict_columns)
     source = stream_drops(SharedPath(spark, options.landing), lakehouse.entity.source_schema, options.files_per_batch)
     if options.every:
-        with running(lakehouse.layers(source), options.every) as queries:
+        with running(lakehouse.layers(source, options.starting_version), options.every) as queries:
             while not supervise(queries, CATALOG_REFRESH_SECONDS):
                 installation.set_up()
     else:
-        lakehouse.run(source)
+        lakehouse.run(source, options.starting_version)
     installation.set_up()
 
 
@@ -73,9 +74,11 @@ def _status(spark: SparkSession, options: argparse.Namespace) -> None:
     lakehouse.status().show(truncate=False)
     for log in lakehouse.logs.values():
         for folder in log.replaced_folders():
-            print(f"{folder} can be deleted once all layers have caught up")
+            print(f"{folder} can be deleted once no query reads it")
         for folder in log.unfinished_writes():
             print(f"{folder} can be deleted unless a load is running")
+    for folder in lakehouse.editions.replaced_folders():
+        print(f"{folder} can be deleted once no query reads it")
 
 
 def _publish_rules(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -100,6 +103,46 @@ def _restore(spark: SparkSession, options: argparse.Namespace) -> None:
     print(f"restored by version {committed[0]}" if committed else "the table already equals that version")
 
 
+def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Write the fact and the dimensions as plain tables, which SQL reads as published_<table>."""
+    installation = _installation(spark, options)
+    edition = installation.open().publish()
+    installation.set_up()
+    print(f"edition {edition} is published")
+
+
+def _purge(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Erase columns, in all tables and versions, of the keys for which any row has the mark in the first of them."""
+    installation = _installation(spark, options)
+    done = installation.open().purge(
+        as_column(options.columns[0]) == options.mark, dict.fromkeys(options.columns, options.mark)
+    )
+    installation.set_up()
+    print(f"{done.ledger.count()} keys are erased")
+    for folder in done.leftovers:
+        print(f"{folder} must be deleted to complete the purge")
+
+
+def _retract(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Take one version of the raw table back out of all layers."""
+    installation = _installation(spark, options)
+    installation.open().retract(options.version)
+    installation.set_up()
+
+
+def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Rewrite the clean table and the star into few files in key order. History stays unless told otherwise."""
+    installation = _installation(spark, options)
+    lakehouse = installation.open()
+    lakehouse.star_layer().drain()
+    for table in (lakehouse.clean, *lakehouse.star.values()):
+        if options.keep_versions is None:
+            table.consolidate()
+        else:
+            table.compact_all_but(options.keep_versions)
+    installation.set_up()
+
+
 def _audit(spark: SparkSession, options: argparse.Namespace) -> None:
     """Count the keys for which the fact table differs from the clean table."""
     _installation(spark, options).open().audit().groupBy("difference").count().show()
@@ -149,6 +192,7 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("landing", help="the landing folder")
     load.add_argument("--every", metavar="INTERVAL", help="keep running with this trigger, such as '5 seconds'")
     load.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH)
+    load.add_argument("--starting-version", type=int, help="for a first load, the raw version to begin merging at")
     load.add_argument("--on-validator-error", choices=["fail", "append"], default="fail")
     load.add_argument("--strict-columns", action="store_true", help="refuse every row of a batch with wrong columns")
 
@@ -156,7 +200,16 @@ def _parser() -> argparse.ArgumentParser:
     add("rules", _publish_rules, installed).add_argument("rules", help="a Parquet table of declared rules")
     add("release", _release, installed)
     add("restore", _restore, installed).add_argument("version", type=int)
+    add("retract", _retract, installed).add_argument("version", type=int)
     add("audit", _audit, installed)
+    add("publish", _publish, installed)
+
+    compact = add("compact", _compact, installed)
+    compact.add_argument("--keep-versions", type=int, metavar="N", help="give up the history before the last N")
+
+    purge = add("purge", _purge, installed)
+    purge.add_argument("--columns", nargs="+", default=list(ERASED_ON_WITHDRAWAL))
+    purge.add_argument("--mark", default=WITHDRAWN)
 
     job = add("job", _job)
     job.add_argument("name", choices=sorted(all_jobs()), metavar="name", help="one of: %(choices)s")

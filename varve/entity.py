@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -72,6 +72,12 @@ class Entity:
         }
         return cls(**{**settings, **nested})
 
+    def with_columns(self, schema: Schema) -> Entity:
+        """The entity with those of the columns that it lacks, carried unchanged through all layers to the fact."""
+        added = {name: data_type for name, data_type in schema.items() if name not in self.raw_schema}
+        fact_columns = [*self.fact_columns, *added] if self.fact_columns else ()
+        return replace(self, source_schema={**self.source_schema, **added}, fact_columns=fact_columns)
+
     @property
     def raw_name(self) -> str:
         return f"{self.name}_raw"

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from varve.functions.columns import as_column
 from varve.functions.parsing import parse_field, parse_iso_instant
+from varve.runtime.session import LENIENT_JSON, default_settings
 
 _TO_THE_MICROSECOND = {
     "timeZone": "UTC",
@@ -27,13 +28,15 @@ def with_json(rows: DataFrame, name: str, text: Column | str) -> DataFrame:
 
     Spark's parser stops after the first value and ignores what follows. The text is therefore parsed inside an
     array that ends with the text's own hash, which the parser only reaches if nothing else stands in between.
-    JSON allows a key twice in an object, so the session is told to accept that; the last value counts.
+    JSON allows a key twice in an object, and the last value counts. Spark takes that from a setting when it analyses
+    the column, so the setting is applied for just that moment.
     """
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     end_mark = F.xxhash64(text)
     framed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), end_mark.cast("string"), F.lit("]")))
     complete = F.try_variant_get(name, "$[1]", "bigint") == end_mark
-    return rows.withColumn(name, framed).withColumn(name, F.when(complete, F.try_variant_get(name, "$[0]", "variant")))
+    with default_settings(rows.sparkSession, LENIENT_JSON):
+        parsed = rows.withColumn(name, framed)
+    return parsed.withColumn(name, F.when(complete, F.try_variant_get(name, "$[0]", "variant")))
 
 
 def json_type(value: Column | str) -> Column:
@@ -48,3 +51,10 @@ def json_field(document: Column | str, name: str, data_type: str) -> Column:
     """A key of a variant object as the given type; null if it is absent or unreadable. Times are ISO 8601."""
     text = F.try_variant_get(document, f'$["{name}"]', "string")
     return parse_iso_instant(text) if data_type == "timestamp" else parse_field(text, data_type)
+
+
+def with_keys_set(document: Column | str, texts: Mapping[str, str]) -> Column:
+    """A variant object as JSON text in which some keys, present or not, have these texts as their values."""
+    others = F.map_filter(as_column(document).try_cast("map<string, variant>"), lambda key, _: ~key.isin(*texts))
+    changed = F.map_from_arrays(F.lit(list(texts)), F.lit(list(texts.values())).cast("array<variant>"))
+    return F.to_json(F.map_concat(others, changed))

@@ -8,8 +8,8 @@ from typing import Any
 from varve.entity import Entity
 from varve.functions.columns import quoted
 from varve.lakehouse import Lakehouse
-from varve.runtime.paths import SharedPath
-from varve.storage.catalog import register, sql_text, unregister
+from varve.runtime.paths import SharedPath, require_atomic_renames
+from varve.storage.catalog import register, register_plain, sql_text, unregister, unregister_plain
 
 _CORE_TABLES = ("raw", "quarantine", "clean", "fact")
 
@@ -36,6 +36,7 @@ class Installation:
 
     def set_up(self) -> Lakehouse:
         """Create the database and register all tables. Doing so again keeps their data and shows new versions."""
+        require_atomic_renames(self.base)
         if self._folder() is None:
             self._pointer.write_text(self.base.new_folder(self.entity.name).name)
         lakehouse = self.open()
@@ -46,8 +47,15 @@ class Installation:
             )
         for name, table in lakehouse.tables.items():
             register(self.database, name, table, change_feed=table is lakehouse.clean)
+        self.register_edition()
         return lakehouse
 
+    def register_edition(self) -> None:
+        """Let ``published_<table>`` name the tables of the star's newest edition, if there is one."""
+        # The fact comes last, so that it never refers to a member which the registered dimensions lack.
+        for name, folder in sorted(self.open().editions.tables().items(), key=lambda table: table[0] == "fact"):
+            register_plain(self.database, f"published_{name}", folder)
+
     def verify(self) -> None:
         """Raise unless every table is registered."""
         catalog = self.base.spark.catalog
@@ -64,6 +72,7 @@ class Installation:
         if self._owns_database():
             for name in self._table_names:
                 unregister(spark, self.database, name)
+                unregister_plain(spark, self.database, f"published_{name}")
             spark.sql(f"DROP DATABASE {quoted(self.database)} RESTRICT")
         folder = self._folder()
         if folder is None:

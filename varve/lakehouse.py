@@ -4,25 +4,31 @@ from __future__ import annotations
 
 import logging
 import time
+from collections.abc import Mapping
+from contextlib import suppress
 from dataclasses import replace
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from varve.entity import LOAD_TIME, UPDATE_TIME, Entity
+from varve.operators import changes
 from varve.operators.changes import VERSION
 from varve.operators.compare import differences
 from varve.quality.gate import QUARANTINE_SCHEMA, Gate
 from varve.quality.quarantine import release_passing
 from varve.quality.suites import SuiteStore, suite_name
 from varve.runtime.paths import SharedPath
-from varve.runtime.session import small_frame
+from varve.runtime.scratch import keep, run_folder
+from varve.runtime.session import concurrently, small_frame
+from varve.storage.editions import Editions
 from varve.storage.keyed import KeyedTable
-from varve.storage.versioned import Origin, VersionedTable
-from varve.streaming.clean import clean_stream, clean_table
-from varve.streaming.runner import Stream, follow
-from varve.streaming.star import Fact, dimensions_of, fill_empty, star_stream
+from varve.storage.upkeep import Captured, Purge, purge
+from varve.storage.versioned import Origin, VersionedTable, VersionRetired
+from varve.streaming.clean import clean_follower, clean_table, merge_raw
+from varve.streaming.runner import Follower, Stream
+from varve.streaming.star import Fact, dimensions_of, fill_empty, star_follower
 
 logger = logging.getLogger(__name__)
 
@@ -36,6 +42,8 @@ class Lakehouse:
 
     A source that is itself a versioned table keeps its batches: each becomes one raw version and one merge. For
     any other source a micro-batch is a batch, and the clean layer merges all that is waiting at once.
+
+    Columns that a source adds are taken up by all layers if the suite admits them, and are null in earlier rows.
     """
 
     def __init__(
@@ -46,27 +54,23 @@ class Lakehouse:
         strict_columns: bool = False,
     ) -> None:
         self.folder = folder
-        self.entity = entity
         self.suites = SuiteStore(folder / "suites")
-        self.raw = VersionedTable(folder / "raw", entity.raw_schema)
         self.quarantine = VersionedTable(folder / "quarantine", QUARANTINE_SCHEMA)
-        self.clean = clean_table(folder / "clean", entity)
-        self.fact = Fact(folder / "fact", entity, entity.mirror)
-        self.dimensions = dimensions_of(folder, entity)
-        self.gate = Gate(entity.raw_name, self.suites, self.raw, self.quarantine, on_validator_error, strict_columns)
+        self.editions = Editions(folder / "editions")
+        self._gate_options = on_validator_error, strict_columns
+        self._declare(entity.with_columns(VersionedTable(folder / "raw", entity.raw_schema).schema))
         if not self.suites.folder.exists():
             self.suites.save(suite_name(entity.raw_name), entity.suite)
 
+    @property
+    def star(self) -> dict[str, KeyedTable]:
+        """The fact table and the dimensions by name."""
+        return {"fact": self.fact.table, **{name: dimension.table for name, dimension in self.dimensions.items()}}
+
     @property
     def tables(self) -> dict[str, VersionedTable | KeyedTable]:
         """All tables by name."""
-        return {
-            "raw": self.raw,
-            "quarantine": self.quarantine,
-            "clean": self.clean,
-            "fact": self.fact.table,
-            **{name: dimension.table for name, dimension in self.dimensions.items()},
-        }
+        return {"raw": self.raw, "quarantine": self.quarantine, "clean": self.clean, **self.star}
 
     @property
     def logs(self) -> dict[str, VersionedTable]:
@@ -78,39 +82,46 @@ class Lakehouse:
         keeps_batches = VERSION in source.columns
 
         def admit(rows: DataFrame, origin: Origin) -> None:
-            self.gate(rows, replace(origin, batch=VERSION) if keeps_batches else origin)
+            self.gate(rows, origin.divided_by(VERSION) if keeps_batches else origin)
 
         stamped = source if LOAD_TIME in source.columns else source.withColumn(LOAD_TIME, F.current_timestamp())
+        arriving = dict(stamped.drop(VERSION).dtypes)
+        if arriving.keys() - self.entity.raw_schema.keys():
+            # What a suite that cannot be used means for a batch is for the gate to decide.
+            with suppress(FileNotFoundError, ValueError):
+                if self.suites.load(suite_name(self.entity.raw_name)).accepts_columns(arriving):
+                    self._declare(self.entity.with_columns(arriving))
         return Stream(self.entity.raw_name, stamped, admit, self._checkpoint("raw"))
 
-    def clean_layer(self, version_by_version: bool = False, starting_version: int | None = None) -> Stream:
+    def clean_layer(self, version_by_version: bool = False, starting_version: int | None = None) -> Follower:
         """The stream from the raw table into the clean table."""
         checkpoint = self._checkpoint("clean")
-        raw = follow(self.raw, checkpoint, starting_version)
-        return clean_stream(raw, self.clean, self.entity, checkpoint, version_by_version)
+        return clean_follower(self.raw, self.clean, self.entity, checkpoint, version_by_version, starting_version)
 
-    def star_layer(self) -> Stream:
-        """The stream from the change feed into the fact and the dimensions.
+    def star_layer(self, clock: Column | None = None) -> Follower:
+        """The stream from the change feed into the fact and the dimensions, whose rows ``clock`` may stamp.
 
-        History that the stream will not deliver is written now: the clean table's base if the star is new, and
-        everything so far for a dimension that was added to a running star.
+        A dimension that was added to a running star is given the history now.
         """
-        checkpoint, feed = self._checkpoint("star"), self.clean.log
-        targets, horizon, starting_version = [self.fact, *self.dimensions.values()], feed.horizon(), None
-        if checkpoint.exists():
-            fill_empty(targets, feed.read())
-        elif horizon is not None:
-            fill_empty(targets, feed.read(until=horizon))
-            starting_version = horizon + 1
-        return star_stream(f"{self.entity.name}_star", follow(feed, checkpoint, starting_version), targets, checkpoint)
-
-    def layers(self, source: DataFrame) -> list[Stream]:
-        """The raw, clean and star streams, upstream first."""
-        return [self.raw_layer(source), self.clean_layer(VERSION in source.columns), self.star_layer()]
-
-    def run(self, source: DataFrame) -> None:
-        """Drain the layers in order. Each resumes from its checkpoint, and one that fails ends the run."""
-        for layer in self.layers(source):
+        targets = [self.fact, *self.dimensions.values()]
+        layer = star_follower(f"{self.entity.name}_star", self.clean.log, targets, self._checkpoint("star"), clock)
+        if (delivered := layer.progress()[1]) is not None:
+            fill_empty(targets, self.clean.log.read(until=delivered))
+        return layer
+
+    def layers(self, source: DataFrame | None, starting_version: int | None = None) -> list[Stream]:
+        """The raw, clean and star streams, upstream first.
+
+        Without a source there is no raw stream, and what the raw table holds is merged version by version. The
+        first run of the clean layer leaves out the raw versions before ``starting_version``; later runs resume.
+        """
+        raw = [] if source is None else [self.raw_layer(source)]
+        version_by_version = source is None or VERSION in source.columns
+        return [*raw, self.clean_layer(version_by_version, starting_version), self.star_layer()]
+
+    def run(self, source: DataFrame | None = None, starting_version: int | None = None) -> None:
+        """Drain the :meth:`layers` in order. Each resumes from its checkpoint, and one that fails ends the run."""
+        for layer in self.layers(source, starting_version):
             started = time.monotonic()
             layer.drain()
             logger.info("%s drained in %.1f s", layer.name, time.monotonic() - started)
@@ -120,6 +131,56 @@ class Lakehouse:
         suite = self.suites.load(suite_name(self.entity.raw_name))
         release_passing(self.quarantine, self.raw, self.entity.source_schema, suite)
 
+    def publish(self) -> int:
+        """Write the star as an edition of plain tables, at the last commit that all of them have; returns its number."""
+        return self.editions.publish(self.star, self.star_layer().progress()[1])
+
+    def purge(self, marked: Column, erased: Mapping[str, str]) -> Purge:
+        """Erase values of the keys that any row ``marked``: in every table, version, quarantine record and edition.
+
+        The fact table must have the columns concerned. A dimension loses the members that only erased values stood
+        for. Layers that lag behind catch up afterwards, and purging again changes nothing.
+        """
+        (key,) = self.entity.key
+        refused = Captured(self.quarantine, "raw_data", self.entity.raw_schema)
+        tables = {"raw": self.raw, "quarantine": refused, "clean": self.clean.log, "fact": self.fact.table.log}
+        done = purge(tables, key, marked, erased, run_folder(self.folder.spark, "purge"))
+        leftovers = list(done.leftovers)
+        for dimension in self.dimensions.values():
+            column, log = dimension.column, dimension.table.log
+            if column in erased and log.latest_version() is not None:
+                in_use = self.clean.log.read().select(column).distinct()
+                members = in_use.join(dimension.table.rows(), column, "left_semi")
+                dimension.reset_to(members.union(in_use.where(F.col(column) == erased[column])))
+                leftovers += log.vacuum() + log.unfinished_writes()
+        if self.editions.numbers():
+            self.publish()
+        return replace(done, leftovers=leftovers + self.editions.vacuum())
+
+    def retract(self, version: int) -> None:
+        """Take a faulty raw version back out, leaving every layer as if only the others had been merged, one by one.
+
+        The clean table is repaired by one new version. The raw table is changed last, so a retraction that stops
+        halfway is completed by calling it again. The quarantine keeps its records.
+        """
+        if self.raw.folded() is not None or self.clean.log.folded() is not None:
+            raise VersionRetired("a retraction needs the whole history of the raw and the clean table")
+        faulty, key = self.raw.read(version, version), list(self.entity.key)
+        if faulty.isEmpty():
+            return
+        self.run()
+        with self.folder.temporary_folder("_retraction") as work:
+            keys = keep(faulty.select(*key).dropna().distinct(), work).rows
+            others = self.raw.read(since=self.clean_layer().progress()[0]).where(F.col(VERSION) != version)
+            replayed = clean_table(work / "clean", self.entity)
+            merge_raw(replayed, others, self.entity, Origin("raw", VERSION))
+            self.clean.correct(keys, replayed.rows(), [name for name in self.clean.columns if name != UPDATE_TIME])
+            self.star_layer().drain()
+            history = replayed.log.read().where(changes.writes_row())
+            self.fact.redo(keys, history)
+            concurrently(work.spark, lambda dimension: dimension.reset_to(history), self.dimensions.values())
+        self.raw.withdraw(version)
+
     def audit(self) -> DataFrame:
         """The keys for which the fact table does not show what the clean table holds now."""
         facts = self.fact.table.rows().drop(UPDATE_TIME)
@@ -134,5 +195,13 @@ class Lakehouse:
         ]
         return small_frame(self.folder.spark, states, _STATUS_SCHEMA)
 
+    def _declare(self, entity: Entity) -> None:
+        self.entity = entity
+        self.raw = VersionedTable(self.folder / "raw", entity.raw_schema)
+        self.clean = clean_table(self.folder / "clean", entity)
+        self.fact = Fact(self.folder / "fact", entity, entity.mirror)
+        self.dimensions = dimensions_of(self.folder, entity)
+        self.gate = Gate(entity.raw_name, self.suites, self.raw, self.quarantine, *self._gate_options)
+
     def _checkpoint(self, layer: str) -> SharedPath:
         return self.folder / "checkpoints" / layer

@@ -10,11 +10,10 @@ from pyspark.sql import functions as F
 
 from varve.functions.columns import as_column, is_among, quoted
 from varve.runtime.scratch import Kept
-from varve.runtime.tasks import in_few_tasks
 
 BROADCAST_LIMIT_SETTING = "spark.varve.broadcastBytes"
 DEFAULT_BROADCAST_LIMIT = 128 << 20
-HOT_SHARE = 0.001
+MOST_HOT_KEYS = 1000
 SALTS = 512
 _BYTES_PER_HASH = 16
 
@@ -25,13 +24,13 @@ def fits_broadcast(spark: SparkSession, size: int) -> bool:
 
 
 def is_hot(rows: DataFrame, key: str) -> Column:
-    """A test that is true for every key with ``HOT_SHARE`` of the rows, and for at most ``1 / HOT_SHARE`` keys.
+    """A test that is true for the ``MOST_HOT_KEYS`` keys with the most rows, if they have more than there are salts.
 
-    They are found now, by one pass over the key column in bounded memory.
+    They are counted now, in one pass over the key column. Any other key has under a thousandth of the rows, or few.
     """
     key_hash = f"xxhash64({quoted(key)})"
-    hashes = in_few_tasks(rows.select(F.expr(key_hash).alias("hash")))
-    return is_among(key_hash, hashes.freqItems(["hash"], HOT_SHARE).first()[0])
+    crowded = rows.groupBy(F.expr(key_hash)).count().where(F.col("count") > SALTS)
+    return is_among(key_hash, [row[0] for row in crowded.orderBy(F.desc("count")).limit(MOST_HOT_KEYS).collect()])
 
 
 @dataclass(frozen=True)
@@ -57,7 +56,8 @@ class LookupJoin:
             return rows.join(F.broadcast(lookup), self.key, how)
         rows = rows.distinct() if drop_copies else rows
         salts = F.when(self.hot, SALTS).otherwise(1)
-        salted = rows.withColumn("_salt", F.pmod(F.hash(*map(as_column, rows.columns)), salts))
+        hashable = [as_column(name) for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
+        salted = rows.withColumn("_salt", F.pmod(F.hash(*hashable), salts))
         copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
         return salted.join(copied, [self.key, "_salt"], how).drop("_salt")
 
@@ -70,18 +70,10 @@ def lookup_join(rows: DataFrame, lookup: Kept, key: str, how: str = "inner", dro
 def narrowed_to(rows: DataFrame, wanted: DataFrame, key: Sequence[str], wanted_count: int) -> DataFrame:
     """At least those rows whose key is wanted, so that a small batch does not shuffle a large table.
 
-    If too many keys are wanted to broadcast them, nothing is filtered and the caller's own shuffle does the matching.
+    The 64-bit hashes of the wanted keys are broadcast, whose size follows from their count. If they are too many,
+    nothing is filtered and the caller's own shuffle does the matching.
     """
-    return matching(rows, wanted, key, wanted_count) if _hashes_fit(rows, wanted_count) else rows
-
-
-def matching(rows: DataFrame, wanted: DataFrame, key: Sequence[str], wanted_count: int) -> DataFrame:
-    """The rows whose key has the 64-bit hash of a wanted key. The size of those hashes follows from their count."""
+    if not fits_broadcast(rows.sparkSession, wanted_count * _BYTES_PER_HASH):
+        return rows
     key_hash = F.xxhash64(*map(as_column, key))
-    hashes = wanted.select(key_hash.alias("_wanted"))
-    side = F.broadcast(hashes) if _hashes_fit(rows, wanted_count) else hashes
-    return rows.join(side, key_hash == F.col("_wanted"), "left_semi")
-
-
-def _hashes_fit(rows: DataFrame, count: int) -> bool:
-    return fits_broadcast(rows.sparkSession, count * _BYTES_PER_HASH)
+    return rows.join(F.broadcast(wanted.select(key_hash.alias("_wanted"))), key_hash == F.col("_wanted"), "left_semi")

@@ -8,14 +8,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from varve.operators.running import SLICE, with_running
+from varve.runtime.paths import SharedPath
+from varve.runtime.scratch import keep
 
 _SLICE_BITS = 16
 
 
-def with_neighbour_counts(histogram: DataFrame, key: Sequence[str], value: str, count: str) -> DataFrame:
-    """Add to a histogram the rows ``below``, ``at`` and ``above`` each value of a key. Nulls count nowhere."""
+def with_neighbour_counts(
+    histogram: DataFrame, key: Sequence[str], value: str, count: str, scratch: SharedPath
+) -> DataFrame:
+    """Add to a histogram the rows ``below``, ``at`` and ``above`` each value of a key. Nulls count nowhere.
+
+    The histogram is needed twice, so it is stored, and its source is scanned once.
+    """
     at = F.col("at")
-    sliced = histogram.withColumns(
+    sliced = keep(histogram, scratch).rows.withColumns(
         {"at": F.when(F.col(value).isNotNull(), F.col(count)).otherwise(0), SLICE: F.shiftright(value, _SLICE_BITS)}
     )
     counted = with_running(sliced, key, [value], before={"below": (F.sum, at)}, after={"above": (F.sum, at)})

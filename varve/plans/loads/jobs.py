@@ -34,12 +34,14 @@ SECOND_RUN_FROM = datetime(2026, 3, 7, tzinfo=UTC)
 SECONDS_BETWEEN_ARRIVALS = 0.4
 
 
-def bronze_ingest(spark: SparkSession, sf_dir: str, state: str | None = None) -> DataFrame:
+def bronze_ingest(
+    spark: SparkSession, sf_dir: str, state: str | None = None, files_per_batch: int = BACKLOG_FILES_PER_BATCH
+) -> DataFrame:
     """Land the archived drops as files, stream them through the gate and return the raw table."""
     work = run_folder(spark, "raw-load", state)
     lakehouse = Lakehouse(work, POSTS)
     land_drops(read_export(spark, sf_dir, "csv_drops"), work / "landing")
-    lakehouse.raw_layer(stream_drops(work / "landing", POST_SCHEMA, BACKLOG_FILES_PER_BATCH)).drain()
+    lakehouse.raw_layer(stream_drops(work / "landing", POST_SCHEMA, files_per_batch)).drain()
     return lakehouse.raw.rows().select(*POST_COLUMNS)
 
 

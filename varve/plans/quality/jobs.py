@@ -76,7 +76,8 @@ def batch_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def load_latency(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Measure for each batch how long its rows took from extraction to load, to watch the data's freshness."""
-    return loads.latency(read_export(spark, sf_dir, "post_extracts"), "batch_no", "extracted_time")
+    sightings = read_export(spark, sf_dir, "post_extracts")
+    return loads.latency(sightings, "batch_no", "extracted_time", run_folder(spark, "latency"))
 
 
 def quarantine_rows(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -1,16 +1,36 @@
-"""Turning exported history back into tables that streams can follow."""
+"""Turning exported history back into tables that streams can follow, and a place to install them."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from weakref import WeakKeyDictionary
 
+from pyspark.sql import SparkSession
+
+from varve.installation import Installation
 from varve.operators.changes import CHANGE_TYPE, VERSION
+from varve.posts import POSTS
 from varve.runtime.paths import SharedPath
+from varve.runtime.scratch import run_folder
 from varve.sources.exports import Replay, read_export
 from varve.storage.keyed import KeyedTable
 from varve.storage.versioned import Origin
 from varve.streaming.runner import Stream
 
+_installations: WeakKeyDictionary[SparkSession, dict[str, tuple[str, str]]] = WeakKeyDictionary()
+
+
+def reset_installation(spark: SparkSession, job: str) -> Installation:
+    """The one installation that a job has in this session, with whatever its last run left there torn down."""
+    known = _installations.setdefault(spark, {})
+    if job not in known:
+        base = run_folder(spark, job)
+        known[job] = str(base), base.name.replace("-", "_")
+    base, database = known[job]
+    installation = Installation(SharedPath(spark, base), database, POSTS)
+    installation.tear_down()
+    return installation
+
 
 def replay_sightings(sf_dir: str, work: SharedPath, columns: Sequence[str] = ()) -> Replay:
     """``post_extracts`` as a table with one version per daily batch, optionally cut down to some columns."""
@@ -18,10 +38,12 @@ def replay_sightings(sf_dir: str, work: SharedPath, columns: Sequence[str] = ())
     return Replay(sightings.select("batch_no", *columns) if columns else sightings, "batch_no", work / "arrivals")
 
 
-def import_changes(sf_dir: str, table: KeyedTable) -> KeyedTable:
-    """Make an empty table the one that ``post_changes`` was exported from, with the same versions."""
-    feed = read_export(table.log.spark, sf_dir, "post_changes")
-    table.log.append(feed.dropDuplicates([*table.key, CHANGE_TYPE, VERSION]), Origin("post_changes", VERSION))
+def import_changes(sf_dir: str, table: KeyedTable, until: int | None = None) -> KeyedTable:
+    """Make a table the one that ``post_changes`` was exported from, up to a version or to the end."""
+    origin = Origin("post_changes", VERSION)
+    feed = table.log.not_yet_taken(read_export(table.log.spark, sf_dir, "post_changes"), origin)
+    due = feed if until is None else feed.where(origin.number <= until)
+    table.log.append(due.dropDuplicates([*table.key, CHANGE_TYPE, VERSION]), origin)
     return table
 
 

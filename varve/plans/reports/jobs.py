@@ -15,12 +15,13 @@ HEAVY_SHARE = 0.0045
 
 def engagement_cube(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The dashboard's figures by flair and format, with all subtotals."""
-    return dashboard.engagement_by_flair_and_format(read_export(spark, sf_dir, "stored_posts"))
+    posts = read_export(spark, sf_dir, "stored_posts")
+    return dashboard.engagement_by_flair_and_format(posts, run_folder(spark, "cube"))
 
 
 def domain_monthly_share(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each linked site's share of the link posts, month by month."""
-    return dashboard.monthly_domain_shares(read_export(spark, sf_dir, "stored_posts"))
+    return dashboard.monthly_domain_shares(read_export(spark, sf_dir, "stored_posts"), run_folder(spark, "shares"))
 
 
 def top_posts_per_flair_week(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -30,7 +31,7 @@ def top_posts_per_flair_week(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def posting_heatmap(spark: SparkSession, sf_dir: str) -> DataFrame:
     """When in the local week people post, and how well those posts do."""
-    return dashboard.posting_hours(read_export(spark, sf_dir, "stored_posts"))
+    return dashboard.posting_hours(read_export(spark, sf_dir, "stored_posts"), run_folder(spark, "heatmap"))
 
 
 def daily_flair_trend(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -9,11 +9,10 @@ from pyspark.sql import functions as F
 
 from varve.functions.columns import sum_or_zero
 from varve.functions.times import utc_day
-from varve.installation import Installation
 from varve.operators.changes import VERSION
-from varve.plans.replays import replay_sightings
-from varve.posts import POST_COLUMNS, POSTS, WITHDRAWN
-from varve.runtime.scratch import run_folder
+from varve.plans.replays import replay_sightings, reset_installation
+from varve.posts import ERASED_ON_WITHDRAWAL, POST_COLUMNS, POSTS, is_withdrawn
+from varve.runtime.scratch import keep, run_folder
 from varve.sources.exports import read_export
 from varve.storage.upkeep import compact_by_day, purge
 from varve.storage.versioned import VersionedTable
@@ -25,9 +24,7 @@ from varve.streaming.runner import append_to_files
 
 def lakehouse_bootstrap(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Install a lakehouse afresh, load the stored posts, set it up again and describe the registered tables."""
-    base = run_folder(spark, "lakehouse")
-    installation = Installation(base, base.name.replace("-", "_"), POSTS)
-    installation.tear_down()
+    installation = reset_installation(spark, "lakehouse")
     installation.set_up().clean.load(read_export(spark, sf_dir, "stored_posts"))
     lakehouse = installation.set_up()
     installation.verify()
@@ -38,7 +35,8 @@ def lakehouse_bootstrap(spark: SparkSession, sf_dir: str) -> DataFrame:
         columns = F.explode(F.map_from_arrays(F.lit(names), F.lit(types))).alias("column_name", "data_type")
         return table.agg(F.count("*").alias("row_count")).select(F.lit(name).alias("table_name"), columns, "row_count")
 
-    return reduce(DataFrame.unionByName, map(described, lakehouse.tables))
+    # The description is stored, so that it outlives the next reset.
+    return keep(reduce(DataFrame.unionByName, map(described, lakehouse.tables)), installation.base).rows
 
 
 def table_write_modes(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -125,8 +123,7 @@ def deleted_post_purge(spark: SparkSession, sf_dir: str) -> DataFrame:
     clean = clean_table(work / "clean", POSTS)
     clean.load(read_export(spark, sf_dir, "stored_posts"))
     tables = {"raw": replay_sightings(sf_dir, work).deliver(), "clean": clean.log}
-    erased = {"author": WITHDRAWN, "selftext": WITHDRAWN}
-    done = purge(tables, "post_id", F.col("author") == WITHDRAWN, erased, work)
+    done = purge(tables, "post_id", is_withdrawn(), ERASED_ON_WITHDRAWAL, work)
     if done.leftovers:
         raise RuntimeError(f"erased values remain in {done.leftovers}")
     return done.ledger

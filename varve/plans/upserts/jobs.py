@@ -52,8 +52,9 @@ def upsert_guarded(spark: SparkSession, sf_dir: str) -> DataFrame:
     guarded = replace(SIGHTINGS, merge_rule=MergeRule(METRICS, null_safe=True, not_older="extracted_time"))
     clean = _stored_posts_table(spark, sf_dir, guarded)
     merge_raw(clean, read_export(spark, sf_dir, "post_extracts"), guarded, DAILY_BATCHES)
-    updates = clean.log.read().groupBy("post_id").agg(F.count_if(is_change(POST_IMAGE)).alias("updates"))
-    return clean.rows().select(*_SUMMARY).join(updates, "post_id")
+    replacements = clean.log.read(since=clean.log.horizon() + 1).where(is_change(POST_IMAGE))
+    updates = replacements.groupBy("post_id").agg(F.count("*").alias("updates"))
+    return clean.rows().select(*_SUMMARY).join(updates, "post_id", "left").fillna({"updates": 0})
 
 
 def upsert_overwrite(spark: SparkSession, sf_dir: str) -> DataFrame:

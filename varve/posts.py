@@ -54,6 +54,7 @@ FACT_COLUMNS = [
 METRICS = ["score", "comments", "upvote_ratio"]
 FREE_TEXT = ["title", "author", "selftext"]
 WITHDRAWN = "[deleted]"
+ERASED_ON_WITHDRAWAL = {"author": WITHDRAWN, "selftext": WITHDRAWN}
 _FORMAT_RULE = "CASE WHEN {is_self} THEN 'text' WHEN {is_video} THEN 'video' ELSE 'Others' END"
 FORMAT = Derived("string", _FORMAT_RULE.format(is_self="is_self", is_video="is_video"))
 
@@ -108,6 +109,11 @@ def post_format() -> Column:
     return F.expr(FORMAT.sql)
 
 
+def is_withdrawn() -> Column:
+    """Whether the row shows that its post was withdrawn."""
+    return F.col("author") == WITHDRAWN
+
+
 def has_known_author() -> Column:
     """Whether the author is neither null nor withdrawn."""
     return F.col("author") != WITHDRAWN

@@ -28,7 +28,10 @@ class UnusableRule(ValueError):
 
 @dataclass(frozen=True)
 class Rule:
-    """One rule. Arguments that its type does not use are ``None``; a null value breaks only ``NOT_NULL``."""
+    """One rule. Arguments that its type does not use are ``None``; a null value breaks only ``NOT_NULL``.
+
+    With ``exact_match`` false, ``COLUMNS_MATCH`` admits further columns beside the expected ones.
+    """
 
     rule_type: str
     column_name: str | None = None
@@ -36,6 +39,7 @@ class Rule:
     min_value: float | None = None
     max_value: float | None = None
     time_format: str | None = None
+    exact_match: bool = True
 
     @property
     def is_table_level(self) -> bool:
@@ -53,6 +57,10 @@ class Rule:
             raise UnusableRule(f"{self.message} needs a value set")
         return [value for value in self.value_set if value is not None]
 
+    def accepts_columns(self, names: set[str]) -> bool:
+        """Whether a table of these columns meets this table-level rule."""
+        return set(self.allowed) == names if self.exact_match else set(self.allowed) <= names
+
     def broken(self, schema: Schema) -> Column:
         """Whether a row of that schema breaks the rule; never null. Column names are compared exactly."""
         if self.column_name not in schema:
@@ -78,21 +86,27 @@ class Rule:
             "min_value": self.min_value,
             "max_value": self.max_value,
             "strftime_format": self.time_format,
+            "exact_match": None if self.exact_match else False,
         }
         given = {name: value for name, value in arguments.items() if value is not None}
         return {"type": self.rule_type, "kwargs": given}
 
     @classmethod
     def from_json(cls, entry: Mapping[str, Any]) -> Rule:
-        arguments = entry.get("kwargs", {})
-        return cls(
+        """The rule of a suite file's entry. An unknown argument is refused: ignoring it would change the verdicts."""
+        arguments = dict(entry.get("kwargs", {}))
+        bounds = {name: arguments.pop(name, None) for name in ("min_value", "max_value")}
+        rule = cls(
             rule_type=entry["type"],
-            column_name=arguments.get("column"),
-            value_set=arguments.get("value_set", arguments.get("column_set")),
-            min_value=arguments.get("min_value"),
-            max_value=arguments.get("max_value"),
-            time_format=arguments.get("strftime_format"),
+            column_name=arguments.pop("column", None),
+            value_set=arguments.pop("value_set", arguments.pop("column_set", None)),
+            time_format=arguments.pop("strftime_format", None),
+            exact_match=arguments.pop("exact_match", None) is not False,
+            **{name: float(bound) for name, bound in bounds.items() if bound is not None},
         )
+        if arguments:
+            raise UnusableRule(f"{rule.message} has the unknown arguments {sorted(arguments)}")
+        return rule
 
 
 @dataclass(frozen=True)
@@ -104,7 +118,7 @@ class Suite:
     def accepts_columns(self, names: Iterable[str]) -> bool:
         """Whether the column names, as a set, meet every table-level rule."""
         present = set(names)
-        return all(set(rule.allowed) == present for rule in self.rules if rule.is_table_level)
+        return all(rule.accepts_columns(present) for rule in self.rules if rule.is_table_level)
 
     def broken(self, schema: Schema, column_name: str | None = None) -> Column:
         """Whether a row breaks any rule, or any rule on one column."""

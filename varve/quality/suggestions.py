@@ -3,54 +3,77 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import replace
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from varve.analytics.sketches import frequent_items_sketch, merge_group, most_frequent_items
 from varve.functions.columns import as_column, is_numeric, named
 from varve.functions.strftime import matches_strftime
 from varve.quality.rules import BETWEEN, COLUMNS_MATCH, IN_SET, NOT_NULL, TIME_FORMAT, Rule, Suite
-from varve.runtime.tasks import in_few_tasks
 
 TOLERANCE = 0.03
 MAX_SET_SIZE = 10
 TIME_FORMATS = ("%Y-%m-%d %H:%M:%S", "%Y-%m-%dT%H:%M:%S", "%Y-%m-%d")
 # Numbers that crowd just below one of these are taken for shares or percentages.
 CEILINGS = (1.0, 100.0)
-_LONGEST_CODE = 64
-_TRACKED_VALUES = 1_000
+_COUNTERS_PER_VALUE = 100
 
 
-def suggest_suite(rows: DataFrame, tolerance: float = TOLERANCE) -> Suite:
+def suggest_suite(rows: DataFrame, tolerance: float = TOLERANCE, max_set_size: int = MAX_SET_SIZE) -> Suite:
     """Rules that all but the tolerated share of the rows meet, as a draft for a person to review.
 
-    One pass sums each column up in sketches of fixed size, and only those are collected.
+    A text column gets a set rule if at most ``max_set_size`` values, of any length, cover it. One pass sums each
+    column up in counts and a sketch of its values' hashes; a second fetches the few values that the sets name.
     """
     schema = dict(rows.dtypes)
-    evidence = in_few_tasks(rows).agg(*named({name: _evidence(name, schema[name]) for name in schema})).first()
-    column_rules = [rule for name in schema for rule in _rules(name, evidence[name], tolerance)]
-    return Suite([Rule(COLUMNS_MATCH, value_set=list(schema)), *column_rules])
+    partial = named({name: _evidence(name, schema[name], max_set_size) for name in schema})
+    by_group = rows.withColumn("_group", merge_group()).groupBy("_group").agg(*partial)
+    merged = {name: _merged(name, by_group.schema[name].dataType.names, max_set_size) for name in schema}
+    # Grouped by a constant, a table without rows gives no evidence at all.
+    evidence = by_group.groupBy(F.lit(True)).agg(*named(merged)).first()
+    drafts = [rule for name in schema for rule in _rules(name, evidence[name], tolerance)] if evidence else []
+    return Suite([Rule(COLUMNS_MATCH, value_set=list(schema)), *_with_values(drafts, rows)])
 
 
-def _evidence(name: str, data_type: str) -> Column:
+def _evidence(name: str, data_type: str, max_set_size: int) -> Column:
     value = as_column(name)
     measures = {"rows": F.count("*"), "present": F.count(value)}
     if data_type == "string":
-        code = F.when(F.octet_length(value) <= _LONGEST_CODE, value)
-        starts_with_digit = F.ascii(code).between(ord("0"), ord("9"))
-        times = [_rows_where(starts_with_digit & matches_strftime(code, pattern)) for pattern in TIME_FORMATS]
-        frequent = F.call_function("approx_top_k", code, F.lit(MAX_SET_SIZE + 1), F.lit(_TRACKED_VALUES))
-        measures |= {"times": F.array(*times), "frequent": frequent}
+        starts_with_digit = F.ascii(value).between(ord("0"), ord("9"))
+        for number, pattern in enumerate(TIME_FORMATS):
+            measures[f"times_{number}"] = _rows_where(starts_with_digit & matches_strftime(value, pattern))
+        hashed = F.when(value.isNotNull(), F.xxhash64(value))
+        measures["frequent"] = frequent_items_sketch(hashed, _COUNTERS_PER_VALUE * (max_set_size + 1))
     elif is_numeric(data_type):
-        measures |= {
-            "negative": _rows_where(value < 0),
-            "above": F.array(*(_rows_where(value > ceiling) for ceiling in CEILINGS)),
-            "just_below": F.array(*(_rows_where(value.between(0.9 * ceiling, ceiling)) for ceiling in CEILINGS)),
-        }
+        measures["negative"] = _rows_where(value < 0)
+        for number, ceiling in enumerate(CEILINGS):
+            measures[f"above_{number}"] = _rows_where(value > ceiling)
+            measures[f"just_below_{number}"] = _rows_where(value.between(0.9 * ceiling, ceiling))
     return F.struct(*named(measures))
 
 
+def _merged(name: str, measures: list[str], max_set_size: int) -> Column:
+    totals = {measure: F.sum(as_column(name)[measure]) for measure in measures}
+    if "frequent" in measures:
+        with_null = max_set_size + 1
+        top = most_frequent_items(as_column(name)["frequent"], with_null, _COUNTERS_PER_VALUE * with_null)
+        totals["frequent"] = F.slice(F.filter(top, lambda found: found["item"].isNotNull()), 1, max_set_size)
+    return F.struct(*named(totals))
+
+
+def _with_values(drafts: list[Rule], rows: DataFrame) -> list[Rule]:
+    """The rules with the hashes in their sets replaced by the values."""
+    hashes = {rule.column_name: rule.value_set for rule in drafts if rule.rule_type == IN_SET}
+    if not hashes:
+        return drafts
+    listed = {name: F.when(F.xxhash64(as_column(name)).isin(hashes[name]), as_column(name)) for name in hashes}
+    values = rows.agg(*named({name: F.sort_array(F.collect_set(value)) for name, value in listed.items()})).first()
+    return [replace(rule, value_set=values[rule.column_name]) if rule.rule_type == IN_SET else rule for rule in drafts]
+
+
 def _rows_where(condition: Column) -> Column:
     # With count_if, Spark would gather the conditions of all columns in one method, too large for the JVM to compile.
     return F.count(F.when(condition, True))
@@ -62,21 +85,20 @@ def _rules(name: str, seen: Row, tolerance: float) -> Iterator[Rule]:
     if seen.present >= (1 - tolerance) * seen.rows:
         yield Rule(NOT_NULL, name)
     exceptions = tolerance * seen.present
-    if "times" in seen and (rule := _text_rule(name, seen, exceptions)):
+    if "frequent" in seen and (rule := _text_rule(name, seen, exceptions)):
         yield rule
     if "negative" in seen and seen.negative <= exceptions:
-        tried = zip(CEILINGS, seen.above, seen.just_below, strict=True)
+        tried = ((top, seen[f"above_{number}"], seen[f"just_below_{number}"]) for number, top in enumerate(CEILINGS))
         ceiling = next((ceiling for ceiling, above, below in tried if above <= exceptions < below), None)
         yield Rule(BETWEEN, name, min_value=0.0, max_value=ceiling)
 
 
 def _text_rule(name: str, seen: Row, exceptions: float) -> Rule | None:
     enough = seen.present - exceptions
-    for time_format, times in zip(TIME_FORMATS, seen.times, strict=True):
-        if times >= enough:
+    for number, time_format in enumerate(TIME_FORMATS):
+        if seen[f"times_{number}"] >= enough:
             return Rule(TIME_FORMAT, name, time_format=time_format)
-    frequent = [(value, count) for value, count in seen.frequent if value is not None][:MAX_SET_SIZE]
-    for size, covered in enumerate(accumulate(count for _, count in frequent), 1):
+    for size, covered in enumerate(accumulate(count for _, count in seen.frequent), 1):
         if covered >= enough:
-            return Rule(IN_SET, name, value_set=sorted(value for value, _ in frequent[:size]))
+            return Rule(IN_SET, name, value_set=[hashed for hashed, _ in seen.frequent[:size]])
     return None

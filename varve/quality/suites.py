@@ -3,16 +3,15 @@
 from __future__ import annotations
 
 import json
-from dataclasses import asdict, dataclass
-from itertools import groupby
-from urllib.parse import quote, unquote
+import re
+from dataclasses import dataclass
+from urllib.parse import quote, unquote, unquote_plus
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from varve.quality.rules import Rule, Suite
+from varve.quality.rules import COLUMNS_MATCH, Rule, Suite
 from varve.runtime.paths import SharedPath
-from varve.runtime.session import small_frame
 
 RULE_SCHEMA = {
     "rule_type": "string",
@@ -22,6 +21,10 @@ RULE_SCHEMA = {
     "max_value": "double",
     "time_format": "string",
 }
+_DOCUMENT = """expectations array<struct<type: string, kwargs: struct<
+    column: string, column_set: array<string>, value_set: array<string>,
+    min_value: double, max_value: double, strftime_format: string
+>>>"""
 
 
 def suite_name(table_name: str) -> str:
@@ -58,22 +61,51 @@ class SuiteStore:
 
     def rules(self) -> DataFrame:
         """All stored rules, each with its ``suite_name`` and its ``position`` in the suite, from 1."""
-        listed = [
-            {"suite_name": name, "position": position, **asdict(rule)}
-            for name, suite in self.load_all().items()
-            for position, rule in enumerate(suite.rules, 1)
-        ]
-        return small_frame(self.folder.spark, listed, {"suite_name": "string", "position": "int", **RULE_SCHEMA})
+        reader = self.folder.spark.read.schema(_DOCUMENT).options(multiLine=True, mode="FAILFAST")
+        documents = reader.json(str(self.folder.ensure_folder()), pathGlobFilter="*.json")
+        # Spark reports the file's name as in a URI, so it is escaped twice.
+        escaped = F.replace(F.regexp_replace("_metadata.file_name", r"\.json\z", ""), F.lit("+"), F.lit("%252B"))
+        entries = documents.select(F.url_decode(F.url_decode(escaped)).alias("name"), F.posexplode("expectations"))
+        return entries.select("name", "pos", "col.type", "col.kwargs.*").select(
+            F.col("name").alias("suite_name"),
+            (F.col("pos") + 1).alias("position"),
+            F.col("type").alias("rule_type"),
+            F.col("column").alias("column_name"),
+            F.coalesce("value_set", "column_set").alias("value_set"),
+            "min_value",
+            "max_value",
+            F.col("strftime_format").alias("time_format"),
+        )
 
     def publish(self, declared: DataFrame) -> None:
         """Store one suite for each table that the declared rules name; a rule declared twice keeps its first place.
 
-        Rules are configuration: they are few, whatever the size of the tables they describe.
+        Spark writes the files out of sight, and a rename puts each in place, so a gate never reads half a suite.
         """
-        distinct = declared.groupBy("table_name", *RULE_SCHEMA).agg(F.min("rule_id").alias("rule_id"))
-        in_order = sorted(distinct.collect(), key=lambda row: (row.table_name, row.rule_id))
-        for table_name, rows in groupby(in_order, key=lambda row: row.table_name):
-            self.save(suite_name(table_name), Suite([rule_from_row(row) for row in rows]))
+        of_table = F.col("rule_type") == COLUMNS_MATCH
+        arguments = F.struct(
+            F.col("column_name").alias("column"),
+            F.when(of_table, F.col("value_set")).alias("column_set"),
+            F.when(~of_table, F.col("value_set")).alias("value_set"),
+            "min_value",
+            "max_value",
+            F.col("time_format").alias("strftime_format"),
+        )
+        entry = F.struct(F.col("rule_type").alias("type"), arguments.alias("kwargs")).alias("entry")
+        suites = (
+            declared.groupBy("table_name", *RULE_SCHEMA)
+            .agg(F.min("rule_id").alias("rule_id"))
+            .groupBy(F.format_string(suite_name("%s"), "table_name").alias("name"))
+            .agg(F.sort_array(F.collect_list(F.struct("rule_id", entry)))["entry"].alias("expectations"))
+        )
+        with self.folder.temporary_folder("_drafts") as drafts:
+            documents = suites.select(F.url_encode("name").alias("suite"), F.to_json(F.struct("*"), {"pretty": "true"}))
+            documents.write.mode("append").partitionBy("suite").text(str(drafts))
+            for written in (name for name in drafts.names() if name.startswith("suite=")):
+                (file,) = (drafts / written).names()
+                (drafts / written / file).publish_over(self._file(unquote_plus(unquote(written.partition("=")[2]))))
 
     def _file(self, name: str) -> SharedPath:
-        return self.folder / f"{quote(name, safe=' ')}.json"
+        # Spark would not see a file whose name begins with a dot or an underscore.
+        visible = re.sub(r"\A[._]", lambda first: f"%{ord(first[0]):X}", quote(name, safe=" "))
+        return self.folder / f"{visible}.json"

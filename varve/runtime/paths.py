@@ -10,9 +10,18 @@ from itertools import accumulate
 
 from pyspark.sql import SparkSession
 
+# Object stores without real folders, on which a rename copies file by file.
+_FLAT_STORES = ("s3", "s3a", "s3n", "gs", "wasb", "wasbs", "oss", "cos", "cosn", "swift")
+
 _made_in_this_run: set[str] = set()
 
 
+def require_atomic_renames(location: object) -> None:
+    """Refuse a place for tables where readers could see half of a renamed folder."""
+    if (scheme := str(location).partition("://")[0].lower()) in _FLAT_STORES:
+        raise ValueError(f"{location}: {scheme} has no atomic renames; use HDFS or a store with real folders")
+
+
 class SharedPath:
     """A file or folder reached through Spark's Hadoop configuration, for listings, renames and small texts."""
 
@@ -109,6 +118,7 @@ class SharedPath:
 
     def publish_as(self, target: SharedPath) -> None:
         """Give a finished folder its final name, so that readers see all of its files or none."""
+        require_atomic_renames(target)
         if target.exists():
             raise FileExistsError(f"{target} was published by another writer")
         if not self._files.rename(self._path, target._path):
@@ -118,6 +128,14 @@ class SharedPath:
             _made_in_this_run.discard(self._location)
             _made_in_this_run.add(str(target))
 
+    def publish_over(self, target: SharedPath) -> None:
+        """Give a finished file its final name in one step, in place of an earlier edition of that file."""
+        gateway, hadoop = self.spark.sparkContext._gateway, self.spark._jvm.org.apache.hadoop.fs
+        options = gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        context = hadoop.FileContext.getFileContext(self._path.toUri(), self._files.getConf())
+        context.rename(self._path, target._path, options)
+
     def discard(self) -> bool:
         """Remove this folder if this process made it, and say whether it did. Any other path is left alone."""
         if self._location not in _made_in_this_run:

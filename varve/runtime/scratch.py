@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 from dataclasses import dataclass
+from functools import cache
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -21,14 +22,15 @@ def run_folder(spark: SparkSession, job: str, state: str | None = None) -> Share
     """Where a job works: the ``state`` folder that it resumes from, or a new one in the session's shared folder."""
     if state:
         return SharedPath(spark, state)
-    context = spark.sparkContext
-    shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if not shared:
-        if not runs_locally(spark):
-            raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="varve-"))
-        shared = context.getCheckpointDir()
-    return SharedPath(spark, shared).new_folder(job)
+    shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if not shared and not runs_locally(spark):
+        raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
+    return SharedPath(spark, shared or _folder_for_local_runs()).new_folder(job)
+
+
+@cache
+def _folder_for_local_runs() -> str:
+    return tempfile.mkdtemp(prefix="varve-")
 
 
 @dataclass(frozen=True)

@@ -10,10 +10,15 @@ from typing import Any
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from varve.functions.columns import Schema, ddl
 
+# JSON allows a key twice in an object. Spark's variants accept that, the last value counting, only with this setting.
+LENIENT_JSON = {"spark.sql.variant.allowDuplicateKeys": "true"}
+
 RECOMMENDED_SETTINGS = {
+    **LENIENT_JSON,
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.caseSensitive": "true",
     "spark.sql.adaptive.enabled": "true",
@@ -31,7 +36,7 @@ RECOMMENDED_SETTINGS = {
 def build_session(
     app_name: str = "varve", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """A session with the recommended settings. No result depends on them, so any other session works too."""
+    """A session with the recommended settings. No job's result depends on them, so any other session works too."""
     builder = SparkSession.builder.appName(app_name).config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
@@ -54,6 +59,11 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.unset(name)
 
 
+def file_stream(spark: SparkSession) -> DataStreamReader:
+    """A reader that takes a file of any age. By default Spark skips those a week older than the newest it has seen."""
+    return spark.readStream.option("maxFileAge", "3650000d")
+
+
 def concurrently[Item, Result](
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

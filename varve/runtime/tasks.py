@@ -1,4 +1,4 @@
-"""Support for operators that build a sketch, or run numpy over Arrow batches, in each of Spark's tasks."""
+"""Support for operators that run numpy over Arrow batches in each of Spark's tasks."""
 
 from __future__ import annotations
 
@@ -7,18 +7,8 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
 
 STRETCH_ROWS = 1 << 20
-TASKS_PER_CORE = 4
-
-
-def in_few_tasks(rows: DataFrame) -> DataFrame:
-    """The rows in a few partitions per core, without a shuffle.
-
-    Every task hands in a summary and one task merges them all, so their number should not grow with the data.
-    """
-    return rows.coalesce(TASKS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism)
 
 
 def ship_with_tasks(module_name: str) -> None:

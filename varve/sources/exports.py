@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from varve.functions.columns import as_column
 from varve.operators.changes import VERSION
 from varve.runtime.paths import SharedPath
+from varve.runtime.session import file_stream
 from varve.storage.versioned import VersionedTable, staged_batches, write_files
 
 _LEAST_BYTES_PER_TASK = 128 << 10
@@ -36,7 +37,7 @@ def stream_export(spark: SparkSession, folder: str, name: str, all_waiting: bool
 
     Files may split a batch and come in any order. Where that matters, let a micro-batch take ``all_waiting`` files.
     """
-    reader = spark.readStream.schema(read_export(spark, folder, name).schema)
+    reader = file_stream(spark).schema(read_export(spark, folder, name).schema)
     if not all_waiting:
         reader.option("maxBytesPerTrigger", spark.sparkContext.defaultParallelism * _MICRO_BATCH_BYTES_PER_CORE)
     export = SharedPath(spark, folder) / f"{name}.parquet"

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import posixpath
-import re
 import uuid
 from collections.abc import Iterator
 
@@ -12,30 +11,24 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from varve.functions.columns import Schema, any_of, as_column, ddl, sum_or_zero
-from varve.functions.csv_text import BYTE_ORDER_MARK, csv_fields
+from varve.functions.columns import Schema, as_column, sum_or_zero
+from varve.functions.csv_text import BYTE_ORDER_MARK, csv_fields, csv_records
 from varve.functions.parsing import parse_field
 from varve.functions.text import empty_as_null
-from varve.runtime.paths import SharedPath
+from varve.runtime.paths import SharedPath, require_atomic_renames
+from varve.runtime.session import file_stream
 
 FILES_PER_BATCH = 10
-RECORDS_PER_FILE = 500_000
-_RAGGED = "_ragged_record"
-
-# RFC 4180 doubles quotes and allows line breaks inside them. Left to detect the line end, Spark would also
-# rewrite those inner line breaks, so it is fixed here and the carriage returns of CRLF files are taken off later.
-_DIALECT = {"header": True, "escape": '"', "lineSep": "\n", "encoding": "UTF-8"}
-_READING = {
-    **_DIALECT,
-    "multiLine": True,
-    # Unset, this is the NUL character, which the reader would then drop from quoted fields.
-    "charToEscapeQuoteEscaping": '"',
-    "recursiveFileLookup": True,
-    "pathGlobFilter": "*.csv",
-    "columnNameOfCorruptRecord": _RAGGED,
-}
+RECORDS_PER_FILE = 100_000
+
+# Spark's CSV reader fails on very wide records and rewrites line breaks inside quotes. So a drop, which one task has
+# to read anyway, is read as text and split by the same rules as in the archive.
+_READING = {"wholetext": True, "recursiveFileLookup": True, "pathGlobFilter": "*.csv"}
 _WRITING = {
-    **_DIALECT,
+    "header": True,
+    "escape": '"',
+    "lineSep": "\n",
+    "encoding": "UTF-8",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     "emptyValue": "",
@@ -48,15 +41,16 @@ _WRITING = {
 def stream_drops(landing: SharedPath, schema: Schema, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Follow the ``.csv`` files at any depth of the folder, which is created if it is missing.
 
-    Fields fill the columns by position. Empty, missing and unparsable ones are null, surplus ones are ignored.
+    A file's first record that is not empty is its header. Fields fill the columns by position. Empty, missing and
+    unparsable ones are null, and any number of surplus ones is ignored. A file counts however old it is.
     """
-    reader = landing.spark.readStream.schema(_as_text(schema)).options(**_READING, maxFilesPerTrigger=files_per_batch)
-    return _typed(reader.csv(str(landing.ensure_folder())), schema)
+    reader = file_stream(landing.spark).option("maxFilesPerTrigger", files_per_batch)
+    return _typed_records(reader.text(str(landing.ensure_folder()), **_READING), schema)
 
 
 def read_drops(landing: SharedPath, schema: Schema) -> DataFrame:
     """Read at once what :func:`stream_drops` would."""
-    return _typed(landing.spark.read.schema(_as_text(schema)).options(**_READING).csv(str(landing)), schema)
+    return _typed_records(landing.spark.read.text(str(landing), **_READING), schema)
 
 
 def write_drops(rows: DataFrame, landing: SharedPath, delivery: str) -> bool:
@@ -91,7 +85,8 @@ def land_drops(drops: DataFrame, landing: SharedPath) -> int:
     A file is written under a hidden name and then renamed, so a stream never reads half of one, and a task that
     runs twice leaves one copy.
     """
-    location = re.sub(r"\As3[an]:", "s3:", landing.ensure_folder().uri)
+    require_atomic_renames(landing)
+    location = landing.ensure_folder().uri
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, root = fs.FileSystem.from_uri(location)
@@ -117,25 +112,9 @@ def _landing_path() -> Column:
     return F.regexp_replace(visible, r"\A(.*/)?", F.concat(F.lit("$1drop"), F.col("drop_id"), F.lit("-")))
 
 
-def _as_text(schema: Schema) -> str:
-    return ddl(dict.fromkeys([*schema, _RAGGED], "string"))
-
-
-def _typed(fields: DataFrame, schema: Schema) -> DataFrame:
-    """Type the fields, after taking off the carriage return that a CRLF line end leaves on a record's last one.
-
-    For a record of the wrong width Spark also gives its text, which has no line end and is split again.
-    """
-    texts, ragged = [as_column(name) for name in schema], F.col(_RAGGED)
-    is_empty_line = any_of([(ragged == "") & (F.coalesce(*texts) == "\r")])
-    texts[-1] = F.regexp_replace(texts[-1], r"\r\z", "")
-    exact = [
-        empty_as_null(F.when(ragged.isNull(), text).otherwise(F.get(ragged, place))).alias(name)
-        for place, (name, text) in enumerate(zip(schema, texts, strict=True))
-    ]
-    return (
-        fields.where(~is_empty_line)
-        .withColumn(_RAGGED, csv_fields(ragged))
-        .select(*exact)
-        .select(*(parse_field(name, data_type).alias(name) for name, data_type in schema.items()))
-    )
+def _typed_records(files: DataFrame, schema: Schema) -> DataFrame:
+    records = files.select(F.posexplode(csv_records("value")).alias("number", "record")).where(F.col("number") > 0)
+    texts = [F.get("fields", place).alias(name) for place, name in enumerate(schema)]
+    typed = [parse_field(empty_as_null(as_column(name)), data_type).alias(name) for name, data_type in schema.items()]
+    # As a generator's output, the fields are split once, whatever filters follow.
+    return records.select(F.explode(F.array(csv_fields("record"))).alias("fields")).select(*texts).select(*typed)

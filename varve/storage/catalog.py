@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-from varve.functions.columns import ddl, quoted
+from varve.functions.columns import Schema, ddl, quoted
 from varve.operators.changes import CHANGE_TYPE, DELETE, INSERT, POST_IMAGE, VERSION
 from varve.runtime.paths import SharedPath
 from varve.storage.keyed import KeyedTable
@@ -24,14 +24,15 @@ def register(database: str, name: str, table: VersionedTable | KeyedTable, chang
     """
     log = table.log if isinstance(table, KeyedTable) else table
     run, versions, base = log.spark.sql, _qualified(database, f"{name}_log"), _qualified(database, f"{name}_base")
-    _ensure_external_table(versions, log, log.log_folder.ensure_folder(), f"PARTITIONED BY ({VERSION})")
+    schema = {**log.schema, VERSION: "bigint"}
+    _ensure_external_table(versions, schema, log.log_folder.ensure_folder(), f"PARTITIONED BY ({VERSION})")
     if log.versions():
         run(f"ALTER TABLE {versions} RECOVER PARTITIONS")
     stored = f"SELECT * FROM {versions}"
     # The horizon is read first: should a compaction finish now, the view overlaps the base instead of leaving a gap.
     if (horizon := log.horizon()) is not None:
         base_folder = log.base_folder()
-        _ensure_external_table(base, log, base_folder, "OPTIONS (recursiveFileLookup true)")
+        _ensure_external_table(base, schema, base_folder, "OPTIONS (recursiveFileLookup true)")
         run(f"ALTER TABLE {base} SET LOCATION {sql_text(base_folder)}")
         stored += f" WHERE {VERSION} > {horizon} UNION ALL SELECT * FROM {base}"
     _define_view(log.spark, _qualified(database, name), _current_rows(table, stored))
@@ -39,6 +40,18 @@ def register(database: str, name: str, table: VersionedTable | KeyedTable, chang
         _define_view(log.spark, _qualified(database, f"{name}_changes"), stored)
 
 
+def register_plain(database: str, name: str, folder: SharedPath) -> None:
+    """Point an external table at a finished folder of Parquet files. Running queries go on reading the old one."""
+    table = _qualified(database, name)
+    _ensure_external_table(table, dict(folder.spark.read.parquet(str(folder)).dtypes), folder)
+    folder.spark.sql(f"ALTER TABLE {table} SET LOCATION {sql_text(folder)}")
+
+
+def unregister_plain(spark: SparkSession, database: str, name: str) -> None:
+    """Undo :func:`register_plain`; the files stay."""
+    _drop_if_external(spark, _qualified(database, name))
+
+
 def unregister(spark: SparkSession, database: str, name: str) -> None:
     """Undo :func:`register`; the files stay."""
     for view in (name, f"{name}_changes"):
@@ -53,9 +66,9 @@ def _drop_if_external(spark: SparkSession, name: str) -> None:
         spark.sql(f"DROP TABLE {name}")
 
 
-def _ensure_external_table(name: str, log: VersionedTable, folder: SharedPath, layout: str) -> None:
+def _ensure_external_table(name: str, schema: Schema, folder: SharedPath, layout: str = "") -> None:
     """Readers may be using the table, so it is made anew only if its columns have changed."""
-    spark, schema = log.spark, {**log.schema, VERSION: "bigint"}
+    spark = folder.spark
     if spark.catalog.tableExists(name) and spark.table(name).dtypes != list(schema.items()):
         _drop_if_external(spark, name)
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({ddl(schema)}) USING parquet {layout} LOCATION {sql_text(folder)}")

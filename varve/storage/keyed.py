@@ -1,7 +1,7 @@
 """A table of one row per key, stored as its own change feed.
 
 Writes only add the rows that changed, so their cost follows the batch and not the table. Reads pick each key's
-deciding change, and compaction folds old changes into a base so that reads stay proportional to the table.
+deciding change. Every version stays readable until its owner compacts the table; nothing does that by itself.
 """
 
 from __future__ import annotations
@@ -13,11 +13,12 @@ from itertools import batched
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from varve.functions.columns import Schema, as_column, is_among, named
+from varve.functions.columns import Schema, any_of, as_column, named
 from varve.operators import changes
 from varve.operators.changes import CHANGE_TYPE, COMMIT_TIME, INSERT, POST_IMAGE, VERSION
-from varve.operators.joins import matching, narrowed_to
+from varve.operators.joins import narrowed_to
 from varve.operators.merge import MergeRule, merge_step, merge_steps
+from varve.operators.ranges import covering_ranges
 from varve.operators.ranking import latest_per_key
 from varve.runtime.caching import cached
 from varve.runtime.paths import SharedPath
@@ -25,12 +26,7 @@ from varve.runtime.scratch import Kept
 from varve.storage.versioned import Origin, VersionedTable, VersionRetired
 
 BATCHES_PER_PASS = 64
-RECENT_VERSIONS = 32
-MOST_VERSIONS = 1024
-# In a smaller table, looking for the files that hold some keys takes longer than reading all files.
-SKIP_FILES_FROM_BYTES = 1 << 30
 _BATCH = "_batch"
-_FILE = "_file"
 
 
 class KeyedTable:
@@ -51,7 +47,7 @@ class KeyedTable:
         """The table now, at a version, or at a time."""
         if isinstance(as_of, datetime):
             version = changes.version_at(self.log.read(), as_of)
-            if version is None and self.log.horizon() is not None:
+            if version is None and self.log.folded() is not None:
                 raise VersionRetired(f"{self.log.folder} has no version as old as {as_of}")
             return self.rows().limit(0) if version is None else self.rows(version)
         return self.last_writes(as_of).select(*map(as_column, self.columns))
@@ -66,17 +62,11 @@ class KeyedTable:
     def rows_around(self, wanted: DataFrame, wanted_count: int, key: Sequence[str] | None = None) -> DataFrame:
         """The current rows of the wanted keys, or of a part of the key. Rows of other keys must be ignored.
 
-        Of a large table only the key column is read in full, and the rest only in the files that hold a wanted key.
+        The keys' ranges reach the scan, which skips what lies outside them, and only matching rows are shuffled.
         """
-        key = key or self.key
-        if self.log.latest_version() is None:
-            feed = self.log.read()
-        elif self.log.folder.size() < SKIP_FILES_FROM_BYTES:
-            feed = narrowed_to(self.log.read(), wanted, key, wanted_count)
-        else:
-            feed = self.log.read(about_files=[F.xxhash64("_metadata.file_name", "_metadata.file_size").alias(_FILE)])
-            files = matching(feed, wanted, key, wanted_count).select(_FILE).distinct().toArrow()[_FILE].to_pylist()
-            feed = narrowed_to(feed.where(is_among(_FILE, files)), wanted, key, wanted_count)
+        key, feed = key or self.key, self.log.read()
+        if self.log.latest_version() is not None:
+            feed = narrowed_to(feed.where(covering_ranges(wanted, key[0])), wanted, key, wanted_count)
         return changes.snapshot(feed, self.key, precedence=self.precedence).select(*map(as_column, self.schema))
 
     def record(self, feed: DataFrame, origin: Origin | None = None) -> list[int]:
@@ -88,7 +78,7 @@ class KeyedTable:
         if self.log.latest_version() is not None:
             raise ValueError(f"{self.log.folder} already holds rows")
         inserts = rows.withColumns({CHANGE_TYPE: F.lit(INSERT), COMMIT_TIME: F.current_timestamp()})
-        self.log.overwrite(inserts.select(*self.log.check_columns(inserts)))
+        self.log.overwrite(inserts.select(*self.log.check_columns(inserts)).sortWithinPartitions(*self.key))
 
     def put(self, rows: DataFrame, origin: Origin | None = None) -> list[int]:
         """Upsert without a condition, and so without reading the table. The rows are unique per key and batch."""
@@ -140,6 +130,22 @@ class KeyedTable:
         moves = changes.moves_since(feed, self.key, version, compared or list(self.schema))
         return self.record(changes.feed_rows(moves, before="new", after="old"))
 
+    def correct(self, keys: DataFrame, right: DataFrame, compared: Sequence[str]) -> list[int]:
+        """Give some keys their rows in ``right``, or none if they have none there, by one new commit."""
+        row = F.struct(*map(as_column, self.columns))
+        old, new = (
+            rows.join(keys, self.key, "left_semi").select(*self.key, row.alias(side))
+            for side, rows in (("old", self.rows()), ("new", right))
+        )
+        differs = any_of(~F.col("old")[name].eqNullSafe(F.col("new")[name]) for name in [*self.key, *compared])
+        return self.record(changes.feed_rows(old.join(new, self.key, "full").where(differs), "old", "new"))
+
+    def consolidate(self) -> None:
+        """Rewrite all versions into few files in key order. No history is lost, and later merges read less."""
+        if versions := self.log.versions():
+            feed = self.log.read(until=versions[-1])
+            self.log.rewrite(feed.repartitionByRange(*self.key).sortWithinPartitions(*self.key), versions[-1])
+
     def compact(self, horizon: int) -> None:
         """Fold all changes up to the horizon into one insert per row. Earlier versions become unreadable.
 
@@ -158,29 +164,14 @@ class KeyedTable:
                 COMMIT_TIME: folded.agg(F.max(COMMIT_TIME)).scalar(),
             }
         )
-        self.log.rewrite(base, horizon, fold=horizon)
+        rewritten = self.log.horizon()
+        if rewritten is not None and rewritten > horizon:
+            self.log.rewrite(base.unionByName(self.log.read(horizon + 1, rewritten)), rewritten, fold=horizon)
+        else:
+            self.log.rewrite(base, horizon, fold=horizon)
 
     def compact_all_but(self, recent: int) -> None:
         """Compact up to that many version numbers before the latest."""
-        latest = self.log.latest_version()
-        if latest is not None:
+        latest, folded = self.log.latest_version(), self.log.folded()
+        if latest is not None and (folded is None or folded < latest - recent):
             self.compact(latest - recent)
-
-    def compact_if_due(self, recent: int = RECENT_VERSIONS) -> bool:
-        """Compact all but the recent versions once they are many and weigh half as much as the base.
-
-        Waiting for that weight keeps the total cost of rewrites proportional to the data written. Every read has to
-        list the versions, so the wait ends at ``MOST_VERSIONS``.
-        """
-        versions = self.log.versions()
-        old = versions[: max(len(versions) - recent, 0)]
-        if not old or len(old) < recent:
-            return False
-        if len(versions) < MOST_VERSIONS and self._outweighed_by_base(old):
-            return False
-        self.compact(old[-1])
-        return True
-
-    def _outweighed_by_base(self, versions: Sequence[int]) -> bool:
-        base = self.log.base_folder()
-        return bool(base) and 2 * sum(self.log.version_folder(version).size() for version in versions) < base.size()

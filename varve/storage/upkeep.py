@@ -9,11 +9,14 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from varve.functions.columns import any_of, as_column, named, sum_or_zero
+from varve.functions.columns import Schema, any_of, as_column, named, sum_or_zero
+from varve.functions.json_text import json_field, with_json, with_keys_set
 from varve.functions.times import utc_day
+from varve.operators.changes import VERSION
 from varve.operators.joins import lookup_join
 from varve.runtime.paths import SharedPath
 from varve.runtime.scratch import keep
+from varve.runtime.session import concurrently
 from varve.storage.versioned import VersionedTable
 
 
@@ -22,10 +25,13 @@ def compact_by_day(rows: DataFrame, table: VersionedTable, identity: Sequence[st
 
     They may be the table's own rows, which stay readable until the new ones are complete. Each UTC day gets a folder.
     Rebalancing joins small days and splits large ones, so files are few and no day is written by a single task.
+    The versions so far become one, so the table's consumers must have caught up.
     """
     of_first_copy = {name: F.min_by(name, row_id) for name in rows.columns if name not in identity}
     distinct = rows.groupBy(*identity).agg(*named(of_first_copy)).select(*rows.columns, utc_day(time).alias("day"))
-    table.overwrite(distinct.hint("rebalance", "day"), divide_by=["day"])
+    latest = table.latest_version() or 0
+    folded = distinct.withColumn(VERSION, F.lit(latest).cast("bigint"))
+    table.rewrite(folded.hint("rebalance", "day"), latest, fold=latest, divide_by=["day"])
 
 
 @dataclass(frozen=True)
@@ -40,37 +46,57 @@ class Purge:
     leftovers: list[SharedPath]
 
 
+@dataclass(frozen=True)
+class Captured:
+    """A table that holds rows of ``schema`` as JSON objects in one column, as the quarantine does."""
+
+    table: VersionedTable
+    column: str
+    schema: Schema
+
+    def read(self) -> DataFrame:
+        parsed = with_json(self.table.read(), "_captured", self.column)
+        return parsed.withColumns({name: json_field("_captured", name, kind) for name, kind in self.schema.items()})
+
+
 def purge(
-    tables: Mapping[str, VersionedTable], key: str, marked: Column, erased: Mapping[str, str], scratch: SharedPath
+    tables: Mapping[str, VersionedTable | Captured],
+    key: str,
+    marked: Column,
+    erased: Mapping[str, str],
+    scratch: SharedPath,
 ) -> Purge:
     """Set columns to their ``erased`` values in every row and version of each key that is ``marked`` in any table.
 
-    A table with nothing to change is not rewritten. One that is, is read again to prove that no value is left.
+    A table with nothing to change is not rewritten. One that is keeps its versions apart, so that consumers which
+    lag behind miss nothing, and is read again to prove that no value is left.
     """
     exposed = any_of(~as_column(name).eqNullSafe(value) for name, value in erased.items())
-    inspected = [
-        table.read().select(key, F.lit(name).alias("table"), marked.alias("marked"), exposed.alias("exposed"))
-        for name, table in tables.items()
-    ]
+    logs = {name: table.table if isinstance(table, Captured) else table for name, table in tables.items()}
+
+    def inspected(name: str) -> DataFrame:
+        return tables[name].read().select(key, F.lit(name), marked, exposed).toDF(key, "table", "marked", "exposed")
+
+    def erase(name: str) -> None:
+        table, log = tables[name], logs[name]
+        values = {table.column: with_keys_set("_captured", erased)} if isinstance(table, Captured) else erased
+        blanked = {column: F.when(F.col("_affected"), values[column]).otherwise(as_column(column)) for column in values}
+        rewritten = lookup_join(table.read(), affected, key, "left").withColumns(blanked)
+        log.rewrite(rewritten.select(*log.read().columns), log.latest_version())
+        if not lookup_join(table.read().where(exposed).select(key).distinct(), affected, key).isEmpty():
+            raise RuntimeError(f"erased values are still readable in {log.folder}")
+
     counts = [
         F.count_if((F.col("table") == name) & counted).alias(f"{name}_{suffix}")
         for name in tables
         for suffix, counted in (("rows", F.lit(True)), ("rows_changed", F.col("exposed")))
     ]
-    by_key = reduce(DataFrame.unionByName, inspected).dropna(subset=[key]).groupBy(key)
+    by_key = reduce(DataFrame.unionByName, map(inspected, tables)).dropna(subset=[key]).groupBy(key)
     ledger = keep(
         by_key.agg(F.bool_or("marked").alias("marked"), *counts).where("marked").drop("marked"),
         scratch,
         **{name: sum_or_zero(f"{name}_rows_changed") for name in tables},
     )
     affected = replace(ledger, rows=ledger.rows.select(key, F.lit(True).alias("_affected")))
-    blanked = {name: F.when(F.col("_affected"), value).otherwise(as_column(name)) for name, value in erased.items()}
-    for name, table in tables.items():
-        if ledger.measures[name]:
-            rows = table.read()
-            rewritten = lookup_join(rows, affected, key, "left").withColumns(blanked).select(*rows.columns)
-            table.rewrite(rewritten, table.latest_version())
-            if not lookup_join(table.read().where(exposed).select(key).distinct(), affected, key).isEmpty():
-                raise RuntimeError(f"erased values are still readable in {table.folder}")
-    leftovers = [folder for table in tables.values() for folder in table.vacuum() + table.unfinished_writes()]
-    return Purge(ledger.rows, leftovers)
+    concurrently(scratch.spark, erase, [name for name in tables if ledger.measures[name]])
+    return Purge(ledger.rows, [folder for log in logs.values() for folder in log.vacuum() + log.unfinished_writes()])

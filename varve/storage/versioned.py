@@ -24,11 +24,12 @@ from pyspark.sql import functions as F
 
 from varve.functions.columns import Schema, as_column, ddl, quoted
 from varve.operators.changes import VERSION, from_version
-from varve.runtime.paths import SharedPath
-from varve.runtime.session import small_frame
+from varve.runtime.paths import SharedPath, require_atomic_renames
+from varve.runtime.session import file_stream, small_frame
 
 ROWS_PER_FILE = 2_000_000
 _RECEIPT_FILE = "_commit.json"
+_DELIVERY_MARK = "#"
 
 Notes = Mapping[int, Mapping[str, Any]]
 """By batch, what to record in the receipt of its version."""
@@ -53,6 +54,13 @@ class Origin:
         """The batch of each row."""
         return (as_column(self.batch) if isinstance(self.batch, str) else F.lit(self.batch)).cast("bigint")
 
+    def divided_by(self, column: str) -> Origin:
+        """This delivery as the batches that a column names.
+
+        Only a retry of the same delivery is skipped. Rows of an old batch that a later one brings are a new version.
+        """
+        return Origin(f"{self.writer}{_DELIVERY_MARK}{self.batch}", column)
+
 
 @dataclass(frozen=True)
 class Receipt:
@@ -89,6 +97,7 @@ class VersionedTable:
     """
 
     def __init__(self, folder: SharedPath, schema: Schema | None = None) -> None:
+        require_atomic_renames(folder)
         self.spark = folder.spark
         self.folder = folder
         self.log_folder = folder / "log"
@@ -119,6 +128,10 @@ class VersionedTable:
         base = self._list().base
         return base.version if base else None
 
+    def folded(self) -> int | None:
+        """The version up to which history was given up; none if all of it can be read."""
+        return self._list().folded
+
     def base_folder(self) -> SharedPath | None:
         names = self._bases.names()
         return self._bases / names[-1] if names else None
@@ -141,12 +154,9 @@ class VersionedTable:
         position = self.position(origin.writer) if origin else None
         return rows if position is None else rows.where(origin.number > position)
 
-    def read(self, since: int | None = None, until: int | None = None, about_files: Sequence[Column] = ()) -> DataFrame:
-        """The rows of the versions from ``since`` to ``until``, both inclusive, with their version.
-
-        ``about_files`` adds columns that are computed from Spark's ``_metadata``.
-        """
-        return self._read(self._list(), since, until, about_files)
+    def read(self, since: int | None = None, until: int | None = None) -> DataFrame:
+        """The rows of the versions from ``since`` to ``until``, both inclusive, with their version."""
+        return self._read(self._list(), since, until)
 
     def read_around_fold(self, until: int | None = None) -> tuple[DataFrame | None, DataFrame]:
         """What :meth:`read` gives, in two parts: the rows into which history was folded, if any, and the later ones."""
@@ -159,18 +169,21 @@ class VersionedTable:
         """All committed rows."""
         return self.read().drop(VERSION)
 
-    def stream(self, starting_version: int | None = None, resuming: bool = False) -> DataFrame:
-        """Follow the table from a version on, or from its first. A micro-batch holds whole versions.
+    def stream(self, starting_version: int | None = None) -> DataFrame:
+        """The rows of the version folders from a version on, or from the first, with whole versions in a micro-batch.
 
-        Rewrites and retention never show in the stream. A new consumer cannot start behind the horizon; one that
-        is ``resuming`` from a checkpoint goes on where it stopped.
+        It cannot start behind the horizon, and needs those folders until it has read them. A consumer that may lag
+        behind a rewrite is a :class:`varve.streaming.runner.Follower`.
         """
-        listing = self._list()
-        base = listing.base
-        if base and not resuming and (starting_version is None or starting_version <= base.version):
-            raise VersionRetired(f"a new consumer of {self.folder} must start after version {base.version}")
-        reader = self.spark.readStream.schema(ddl({**self._schema(listing), VERSION: "bigint"}))
-        return from_version(reader.parquet(str(self.log_folder.ensure_folder())), starting_version)
+        horizon = self.horizon()
+        if horizon is not None and (starting_version is None or starting_version <= horizon):
+            raise VersionRetired(f"a new stream of {self.folder} must start after version {horizon}")
+        return from_version(self.arrivals(), starting_version)
+
+    def arrivals(self) -> DataFrame:
+        """The rows of every version folder that is or becomes present, as a stream."""
+        reader = file_stream(self.spark).schema(ddl({**self.schema, VERSION: "bigint"}))
+        return reader.parquet(str(self.log_folder.ensure_folder()))
 
     def check_columns(self, rows: DataFrame) -> list[Column]:
         """Raise unless the rows have all of the table's columns, with the same types, and return those columns."""
@@ -203,7 +216,7 @@ class VersionedTable:
             head = Receipt(
                 version=max(batch, head.version + 1) if head else batch,
                 schema=schema,
-                positions={**positions, writer: batch} if writer else positions,
+                positions=_advanced(positions, writer, batch) if writer else positions,
                 note=(notes or {}).get(batch, {}),
             )
             _publish(folder, head, self.version_folder(head.version))
@@ -243,8 +256,14 @@ class VersionedTable:
         horizon = last_expired if horizon is None else max(horizon, last_expired)
         self.rewrite(self.read(until=horizon).where(F.col(VERSION) >= before), horizon, fold=last_expired)
 
+    def withdraw(self, version: int) -> None:
+        """Take the rows of one version out of the table. All other versions stay as they are."""
+        horizon = self.horizon()
+        horizon = version if horizon is None else max(horizon, version)
+        self.rewrite(self.read(until=horizon).where(F.col(VERSION) != version), horizon)
+
     def replaced_folders(self) -> list[SharedPath]:
-        """The folders that the base has replaced. They can go once all consumers are past the horizon."""
+        """The folders that the base has replaced. They can go once no running query reads them."""
         horizon = self.horizon()
         if horizon is None:
             return []
@@ -275,9 +294,7 @@ class VersionedTable:
             raise ValueError(f"the columns {retyped} of {self.folder} have other types; overwrite it to change them")
         return {**stored, **self._declared}
 
-    def _read(
-        self, listing: _Listing, since: int | None = None, until: int | None = None, about_files: Sequence[Column] = ()
-    ) -> DataFrame:
+    def _read(self, listing: _Listing, since: int | None = None, until: int | None = None) -> DataFrame:
         first, last = -math.inf if since is None else since, math.inf if until is None else until
         if listing.folded is not None and (-math.inf < first <= listing.folded or last < listing.folded):
             raise VersionRetired(f"the versions of {self.folder} up to {listing.folded} are no longer kept apart")
@@ -285,7 +302,7 @@ class VersionedTable:
 
         def scan(*folders: SharedPath, **options: str) -> DataFrame:
             rows = self.spark.read.schema(ddl(schema)).options(**options).parquet(*map(str, folders))
-            return rows.select(*map(quoted, schema), *about_files)
+            return rows.select(*map(quoted, schema))
 
         parts = []
         if versions := [version for version in listing.versions if first <= version <= last]:
@@ -306,6 +323,13 @@ def staged_batches(folder: SharedPath) -> dict[int, SharedPath]:
     return {number: folder / f"{VERSION}={number}" for number in _numbered(folder)}
 
 
+def _advanced(positions: Mapping[str, int], writer: str, batch: int) -> dict[str, int]:
+    """The positions with the writer's new one, which also replaces those of its earlier deliveries."""
+    sender = writer.partition(_DELIVERY_MARK)[0]
+    others = {name: last for name, last in positions.items() if name.partition(_DELIVERY_MARK)[0] != sender}
+    return {**others, writer: batch}
+
+
 def _numbered(folder: SharedPath) -> list[int]:
     prefix = f"{VERSION}="
     return sorted(int(name.removeprefix(prefix)) for name in folder.names() if name.startswith(prefix))

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,16 +15,6 @@ def with_arrival(rows: DataFrame) -> DataFrame:
     return rows.withColumn(ARRIVED, F.current_timestamp())
 
 
-def forgetting(rows: DataFrame, time: str, max_lateness: timedelta | None, span: timedelta = timedelta()) -> DataFrame:
-    """With a ``max_lateness``, let state that is keyed by the time column expire, and ignore rows that come later.
-
-    Where the column holds the start of a period, ``span`` is that period's length.
-    """
-    if max_lateness is None:
-        return rows
-    return rows.withWatermark(time, f"{(max_lateness + span).total_seconds():.0f} seconds")
-
-
 def new_rows(rows: DataFrame) -> DataFrame:
     """Each distinct row once, in the micro-batch that first brings it.
 

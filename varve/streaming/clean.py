@@ -9,10 +9,8 @@ from varve.entity import UPDATE_TIME, Entity
 from varve.operators.changes import VERSION
 from varve.runtime.paths import SharedPath
 from varve.storage.keyed import KeyedTable
-from varve.storage.versioned import Origin
-from varve.streaming.runner import Stream
-
-_FROM_RAW = "raw"
+from varve.storage.versioned import Origin, VersionedTable
+from varve.streaming.runner import Follower, Stream
 
 
 def clean_table(folder: SharedPath, entity: Entity) -> KeyedTable:
@@ -29,17 +27,35 @@ def merge_raw(clean: KeyedTable, rows: DataFrame, entity: Entity, origin: Origin
     return clean.merge(rows, entity.order, entity.merge_rule, origin, prepare=lambda latest: cleaned(latest, entity))
 
 
-def clean_stream(
-    raw: DataFrame, clean: KeyedTable, entity: Entity, checkpoint: SharedPath, version_by_version: bool = True
-) -> Stream:
-    """The stream of raw rows, in whole and ascending versions, into the clean table.
+def clean_stream(raw: DataFrame, clean: KeyedTable, entity: Entity, checkpoint: SharedPath) -> Stream:
+    """Any stream of raw rows with their version into the clean table, one merge for each version in a micro-batch.
 
-    ``version_by_version`` makes every raw version a merge and a clean version of its own, so the result does not
-    depend on how versions fall into micro-batches. Otherwise a micro-batch is one merge, which writes less.
+    Rows of a version that an earlier micro-batch has begun are merged when they come, as a further version.
     """
 
     def merge(rows: DataFrame, micro_batch: Origin) -> None:
-        merge_raw(clean, rows, entity, Origin(_FROM_RAW, VERSION) if version_by_version else micro_batch)
-        clean.compact_if_due()
+        merge_raw(clean, rows, entity, micro_batch.divided_by(VERSION))
 
     return Stream(f"{entity.name}_clean", raw, merge, checkpoint)
+
+
+def clean_follower(
+    raw: VersionedTable,
+    clean: KeyedTable,
+    entity: Entity,
+    checkpoint: SharedPath,
+    version_by_version: bool,
+    starting_version: int | None = None,
+) -> Follower:
+    """The versions of a raw table into the clean table.
+
+    ``version_by_version`` makes every raw version a merge and a clean version of its own, so the result does not
+    depend on how versions fall into micro-batches. Otherwise a micro-batch is one merge, which writes less.
+    """
+
+    def merge(rows: DataFrame, origin: Origin) -> None:
+        each_version = Origin(origin.writer, VERSION)
+        fresh = clean.log.not_yet_taken(rows, each_version)
+        merge_raw(clean, fresh, entity, each_version if version_by_version else origin)
+
+    return Follower.of(f"{entity.name}_clean", raw, merge, checkpoint, starting_version)

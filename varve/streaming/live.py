@@ -12,7 +12,7 @@ from varve.runtime.paths import SharedPath
 from varve.runtime.scratch import Kept, keep
 from varve.storage.keyed import KeyedTable
 from varve.storage.versioned import Origin, VersionedTable
-from varve.streaming.runner import Sink, Stream
+from varve.streaming.runner import Stream
 
 
 @dataclass(frozen=True)
@@ -32,7 +32,7 @@ def appended(folder: SharedPath, events: DataFrame) -> LiveTable:
 def upserted(folder: SharedPath, groups: DataFrame, key: Sequence[str]) -> LiveTable:
     """Store the latest value of each group of a streaming aggregation."""
     table = KeyedTable(folder / "table", dict(groups.dtypes), key)
-    return _compacting(folder, groups, table, table.put)
+    return LiveTable(Stream(folder.name, groups, table.put, folder / "checkpoint"), table)
 
 
 def accumulated(folder: SharedPath, parts: DataFrame, totals: Mapping[str, Column]) -> LiveTable:
@@ -62,12 +62,4 @@ def summarised(
             if summary.count:
                 apply(summary, origin)
 
-    return _compacting(folder, rows, table, write)
-
-
-def _compacting(folder: SharedPath, rows: DataFrame, table: KeyedTable, sink: Sink) -> LiveTable:
-    def write(batch: DataFrame, origin: Origin) -> None:
-        sink(batch, origin)
-        table.compact_if_due()
-
     return LiveTable(Stream(folder.name, rows, write, folder / "checkpoint"), table)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 import time
 import zlib
@@ -10,13 +11,16 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from varve.operators.changes import VERSION
 from varve.runtime.paths import SharedPath
 from varve.runtime.session import default_settings, runs_locally
 from varve.storage.versioned import Origin, VersionedTable
 
 TRIGGER_INTERVAL = "5 seconds"
+_PROGRESS_FILE = "delivered.json"
 _POOL = "spark.scheduler.pool"
 _QUERY_ID = "sql.streaming.queryId"
 _STREAMING = "org.apache.spark.sql.execution.streaming"
@@ -69,9 +73,50 @@ class Stream:
         self.sink(batch, Origin(batch.sparkSession.sparkContext.getLocalProperty(_QUERY_ID), batch_id))
 
 
-def follow(table: VersionedTable, checkpoint: SharedPath, starting_version: int | None = None) -> DataFrame:
-    """The table as a stream for the consumer that owns the checkpoint."""
-    return table.stream(starting_version, resuming=checkpoint.exists())
+@dataclass(frozen=True)
+class Follower(Stream):
+    """A consumer that gets every version of a table, however the table is rewritten meanwhile.
+
+    The stream tells which versions have arrived, and their rows are read from wherever the table keeps them by then.
+    The checkpoint notes the last version delivered. Should versions after it really be gone, that is an error. The
+    sink's origin is the table's name and the last version of the rows; a retry may bring further versions along.
+    """
+
+    table: VersionedTable
+    starting_version: int | None
+
+    @classmethod
+    def of(
+        cls, name: str, table: VersionedTable, sink: Sink, checkpoint: SharedPath, starting_version: int | None = None
+    ) -> Follower:
+        """Follow from the table's first version or from ``starting_version``, which only the first run heeds."""
+        return cls(name, table.arrivals().select(VERSION), sink, checkpoint, table, starting_version)
+
+    def progress(self) -> tuple[int | None, int | None]:
+        """The version at which this consumer was told to start, and the last one that it has been given."""
+        file = self.checkpoint / _PROGRESS_FILE
+        return tuple(json.loads(file.read_text())) if file.exists() else (self.starting_version, None)
+
+    def start(self, every: str | None = None) -> StreamingQuery:
+        if not (self.checkpoint / _PROGRESS_FILE).exists() and self.starting_version is not None:
+            self._note(self.starting_version, None)
+        self._deliver(self.table.horizon())
+        return super().start(every)
+
+    def _write(self, batch: DataFrame, batch_id: int) -> None:
+        self._deliver(batch.agg(F.max(VERSION)).first()[0])
+
+    def _deliver(self, newest: int | None) -> None:
+        first, delivered = self.progress()
+        since = first if delivered is None else delivered + 1
+        if newest is not None and (since is None or since <= newest):
+            self.sink(self.table.read(since, newest), Origin(self.table.folder.name, newest))
+            self._note(first, newest)
+
+    def _note(self, first: int | None, delivered: int | None) -> None:
+        draft = self.checkpoint / f"{_PROGRESS_FILE}.draft"
+        draft.write_text(json.dumps([first, delivered]))
+        draft.publish_over(self.checkpoint / _PROGRESS_FILE)
 
 
 def append_to_files(

@@ -1,13 +1,12 @@
 """Live tables over the stream of sightings.
 
-By default a row counts however late it comes, so the tables that recognise repeats remember every sighting. A
-``max_lateness`` bounds that state; put :func:`late_rows` in front to keep the rows that are then ignored. Either way
-the latest windows are always visible.
+A row counts however late it comes, so there are no watermarks, and the tables that recognise repeats remember every
+sighting. The latest windows are always visible.
 """
 
 from __future__ import annotations
 
-from datetime import timedelta
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,15 +14,17 @@ from pyspark.sql import functions as F
 from varve.functions.columns import any_of, named
 from varve.functions.times import DAY, HOUR, period_start, shifted, whole_seconds_between
 from varve.operators.changes import CHANGE_TYPE, DELETE, POST_IMAGE, VERSION
-from varve.operators.joins import LookupJoin
+from varve.operators.joins import LookupJoin, narrowed_to
+from varve.operators.ranges import covering_ranges
 from varve.operators.ranking import top_per_key
 from varve.posts import has_known_author
 from varve.quality.rules import Suite
+from varve.runtime.caching import cached
 from varve.runtime.paths import SharedPath
 from varve.runtime.scratch import Kept, measured_size
 from varve.storage.keyed import KeyedTable
 from varve.storage.versioned import Origin, VersionedTable
-from varve.streaming.arrivals import first_arrivals, forgetting, new_rows
+from varve.streaming.arrivals import first_arrivals, new_rows
 from varve.streaming.live import LiveTable, accumulated, appended, summarised, upserted
 from varve.streaming.runner import Stream
 
@@ -40,12 +41,12 @@ BREAKOUT_MIN_POSTS = 3
 _SIGHTING = ["post_id", "extracted_time"]
 
 
-def first_sightings(sightings: DataFrame, folder: SharedPath, max_lateness: timedelta | None = None) -> LiveTable:
+def first_sightings(sightings: DataFrame, folder: SharedPath) -> LiveTable:
     """The first received row of each post and extraction time."""
     rows = sightings.dropna(subset=_SIGHTING).select(
         *_SIGHTING, "batch_no", "line_id", "score", "upvote_ratio", "comments"
     )
-    return appended(folder, first_arrivals(forgetting(rows, "extracted_time", max_lateness), _SIGHTING))
+    return appended(folder, first_arrivals(rows, _SIGHTING))
 
 
 def score_milestones(sightings: DataFrame, folder: SharedPath) -> LiveTable:
@@ -57,7 +58,7 @@ def score_milestones(sightings: DataFrame, folder: SharedPath) -> LiveTable:
     return appended(folder, first_arrivals(rows, ["post_id", "milestone"]).drop("line_id"))
 
 
-def hourly_activity(sightings: DataFrame, folder: SharedPath, max_lateness: timedelta | None = None) -> LiveTable:
+def hourly_activity(sightings: DataFrame, folder: SharedPath) -> LiveTable:
     """Distinct lines, distinct posts and the best score for each hour and flair.
 
     A row is entered once under its line and once under its post, so one piece of state serves both exact counts.
@@ -74,7 +75,7 @@ def hourly_activity(sightings: DataFrame, folder: SharedPath, max_lateness: time
             F.when(~as_line, F.col("post_id")).alias("post_id"),
         )
     )
-    parts = new_rows(forgetting(entries, "window_start", max_lateness, HOUR)).select(
+    parts = new_rows(entries).select(
         "window_start",
         "flair",
         F.col("line_id").isNotNull().cast("bigint").alias("sightings"),
@@ -98,7 +99,7 @@ def quality_alerts(sightings: DataFrame, folder: SharedPath, suite: Suite) -> Li
     return upserted(folder, hours, ["window_start"])
 
 
-def trending_domains(sightings: DataFrame, folder: SharedPath, max_lateness: timedelta | None = None) -> LiveTable:
+def trending_domains(sightings: DataFrame, folder: SharedPath) -> LiveTable:
     """The sites with the most distinct link posts in each sliding window. Only touched windows are ranked again."""
     links = sightings.dropna(subset=[*_SIGHTING, "domain"]).where(~F.col("is_self").eqNullSafe("True"))
     last_start = period_start("extracted_time", TRENDING_STEP)
@@ -117,13 +118,11 @@ def trending_domains(sightings: DataFrame, folder: SharedPath, max_lateness: tim
         windows = F.broadcast(added.rows.select("window_start").distinct())
         touched = counts.rows_around(windows, added.count, ["window_start"]).join(windows, "window_start", "left_semi")
         leaders.put(top_per_key(touched, ["window_start"], [F.desc("posts"), "domain"], TRENDING_PLACES), origin)
-        counts.compact_if_due()
 
-    first_listed = new_rows(forgetting(listed, "window_start", max_lateness, TRENDING_WINDOW))
-    return summarised(folder, first_listed, leaders, count, add_and_rank)
+    return summarised(folder, new_rows(listed), leaders, count, add_and_rank)
 
 
-def front_page_stays(sightings: DataFrame, folder: SharedPath, max_lateness: timedelta | None = None) -> LiveTable:
+def front_page_stays(sightings: DataFrame, folder: SharedPath) -> LiveTable:
     """Each post's unbroken stays in the listings. A late row can extend a stay or join two.
 
     Sightings in one period of the gap's length always share a stay. They are reduced to one span first, so even
@@ -142,7 +141,7 @@ def front_page_stays(sightings: DataFrame, folder: SharedPath, max_lateness: tim
     def extend(spans: Kept, origin: Origin) -> None:
         stays.record(_stay_changes(stays.rows_around(spans.rows, spans.count, ["post_id"]), spans.rows), origin)
 
-    return summarised(folder, new_rows(forgetting(lines, "extracted_time", max_lateness)), stays, _spans, extend)
+    return summarised(folder, new_rows(lines), stays, _spans, extend)
 
 
 def _spans(lines: DataFrame) -> DataFrame:
@@ -228,11 +227,13 @@ def breakout_posts(sightings: DataFrame, folder: SharedPath, stored_posts: DataF
             .where(F.col("peak_score") > F.col("previous_best"))
             .groupBy("post_id", "author")
             .agg(*named(totals))
-            .join(stored_posts.select("post_id"), "post_id", "left_anti")
         )
 
     def flag(beating: Kept, origin: Origin) -> None:
-        breakouts.accumulate(beating, totals, origin)
+        nearby = stored_posts.select("post_id").where(covering_ranges(beating.rows, "post_id"))
+        known = narrowed_to(nearby, beating.rows, ["post_id"], beating.count)
+        with cached(beating.rows.join(known, "post_id", "left_anti")) as new_posts:
+            breakouts.accumulate(replace(beating, rows=new_posts), totals, origin)
 
     rows = sightings.dropna(subset=["post_id", "score"]).where(has_known_author())
     return summarised(folder, rows.select(*_SIGHTING, "author", "score"), breakouts, beating_posts, flag)

@@ -7,6 +7,7 @@ reading the table, and neither repeated rows nor the borders of micro-batches ch
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import UTC, datetime
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame
@@ -15,13 +16,13 @@ from pyspark.sql import functions as F
 from varve.entity import UPDATE_TIME, Entity
 from varve.functions.columns import as_column
 from varve.operators import changes
-from varve.operators.changes import VERSION
+from varve.operators.changes import CHANGE_TYPE, COMMIT_TIME, INSERT, VERSION
 from varve.runtime.caching import cached
 from varve.runtime.paths import SharedPath
 from varve.runtime.session import concurrently
 from varve.storage.keyed import KeyedTable
-from varve.storage.versioned import Origin
-from varve.streaming.runner import Stream
+from varve.storage.versioned import Origin, VersionedTable
+from varve.streaming.runner import Follower, Stream
 
 _FEED_ORDER = {"_source_version": "bigint", "_source_step": "int"}
 
@@ -47,15 +48,26 @@ class Fact:
         self.table = KeyedTable(folder, {**entity.fact_schema, **_FEED_ORDER}, entity.key, precedence)
 
     def apply(self, feed: DataFrame, origin: Origin | None) -> None:
+        self.table.record(self._deciding(feed), origin)
+
+    def redo(self, keys: DataFrame, feed: DataFrame) -> None:
+        """Forget all that the table was ever told about some keys, and take their rows from this feed instead."""
+        log, key = self.table.log, self.table.key
+        if (latest := log.latest_version()) is not None:
+            others = log.read().join(keys, key, "left_anti")
+            redone = self._deciding(_stamped(feed.join(keys, key, "left_semi"))).withColumn(VERSION, F.lit(latest))
+            log.rewrite(others.unionByName(redone.select(*others.columns)).select(*log.schema, VERSION), latest)
+
+    def _deciding(self, feed: DataFrame) -> DataFrame:
         counting = (feed if self.mirror else feed.where(changes.writes_row())).withColumns(
             {"_source_version": F.col(VERSION), "_source_step": changes.step_in_version()}
         )
         deciding = changes.last_changes(counting, self.table.key, self.table.precedence)
-        self.table.record(deciding.withColumns(self.entity.derived_columns()), origin)
+        return deciding.withColumns(self.entity.derived_columns())
 
 
 class Dimension:
-    """The non-null values that a column has had, each with the time it was last seen. Members are never removed."""
+    """The non-null values that a column has had, each with the time it was last seen. No load removes a member."""
 
     def __init__(self, folder: SharedPath, column: str, data_type: str) -> None:
         self.column = column
@@ -65,6 +77,19 @@ class Dimension:
         seen = feed.where(changes.writes_row() & as_column(self.column).isNotNull())
         self.table.put(seen.groupBy(self.column).agg(F.max(UPDATE_TIME).alias(UPDATE_TIME)), origin)
 
+    def reset_to(self, rows: DataFrame) -> None:
+        """Make the column's values in these rows the only members, in all versions. Those that stay keep their time."""
+        log = self.table.log
+        wanted = rows.select(self.column).dropna().distinct().withColumn("_wanted", F.lit(True))
+        with cached(wanted.join(self.table.rows().withColumn("_held", F.lit(True)), self.column, "full")) as members:
+            if members.where("_wanted IS NULL OR _held IS NULL").isEmpty():
+                return
+            latest, now = log.latest_version() or 0, F.current_timestamp()
+            inserts = members.where("_wanted").withColumns(
+                {UPDATE_TIME: F.coalesce(UPDATE_TIME, now), CHANGE_TYPE: F.lit(INSERT), COMMIT_TIME: now}
+            )
+            log.rewrite(inserts.select(*log.schema, F.lit(latest).cast("bigint").alias(VERSION)), latest, fold=latest)
+
 
 def dimensions_of(folder: SharedPath, entity: Entity) -> dict[str, Dimension]:
     """The entity's dimensions by table name, each in its own subfolder."""
@@ -81,20 +106,31 @@ def star_stream(
     """
 
     def fan_out(batch: DataFrame, origin: Origin) -> None:
-        def write(target: StarTable) -> None:
-            target.apply(batch, origin)
-            target.table.compact_if_due()
-
         if len(targets) == 1:
-            write(*targets)
+            targets[0].apply(batch, origin)
             return
         with cached(batch):
             if not batch.isEmpty():
-                concurrently(batch.sparkSession, write, targets)
+                concurrently(batch.sparkSession, lambda target: target.apply(batch, origin), targets)
 
     return Stream(name, _stamped(feed, clock), fan_out, checkpoint)
 
 
+def star_follower(
+    name: str, feed: VersionedTable, targets: Sequence[StarTable], checkpoint: SharedPath, clock: Column | None = None
+) -> Follower:
+    """:func:`star_stream` for a stored feed, of which each table scans only its own columns.
+
+    The tables' versions take the numbers of the feed's, so reading all of them as of one number shows one commit.
+    """
+
+    def fan_out(rows: DataFrame, origin: Origin) -> None:
+        stamped = _stamped(rows, F.lit(datetime.now(UTC)) if clock is None else clock)
+        concurrently(rows.sparkSession, lambda target: target.apply(stamped, origin), targets)
+
+    return Follower.of(name, feed, fan_out, checkpoint)
+
+
 def fill_empty(targets: Sequence[StarTable], history: DataFrame) -> None:
     """Give those tables that are still empty the part of the feed which their stream will not deliver."""
     empty = [target for target in targets if target.table.log.latest_version() is None]
