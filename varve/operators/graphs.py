@@ -14,7 +14,7 @@ from varve.functions.columns import ddl
 from varve.operators.joins import LookupJoin, lookup_join
 from varve.runtime.paths import SharedPath
 from varve.runtime.scratch import Kept, keep
-from varve.runtime.tasks import ship_with_tasks, stretches
+from varve.runtime.tasks import STRETCH_ROWS, ship_with_tasks, stretches
 
 ship_with_tasks(__name__)
 
@@ -52,14 +52,15 @@ def chain_roots(edges: DataFrame, scratch: SharedPath) -> DataFrame:
     )
 
 
-def connected_components(edges: DataFrame, scratch: SharedPath) -> DataFrame:
+def connected_components(edges: DataFrame, scratch: SharedPath, edge_count: int | None = None) -> DataFrame:
     """For edges of ``node`` and ``other``, each connected ``node`` with a label of its ``component``.
 
     Randomised contraction (Bögeholz, Brand and Todor, 2020): every node moves into the neighbour of least hash,
     which shrinks the graph by a constant share whatever its shape. The moves are then followed backwards.
     Before each move, every task joins up what its own edges connect, which saves the long tail of small iterations.
+    That works best on full tasks, so their number follows the edges, at first from ``edge_count`` if it is known.
     """
-    graph = keep(_as_stars(edges, iteration=0), scratch)
+    graph = keep(_as_stars(edges, 0, edge_count), scratch)
     if not graph.count:
         return graph.rows.toDF("node", "component")
     moves: list[Kept] = []
@@ -71,7 +72,7 @@ def connected_components(edges: DataFrame, scratch: SharedPath) -> DataFrame:
         turned = join(graph.rows, move.rows).select("other", "component", "node").toDF("node", "other", "origin")
         contracted = join(turned, move.rows).select(F.col("component").alias("node"), "other")
         moves.append(move)
-        larger, graph = graph, keep(_as_stars(contracted, len(moves)), scratch)
+        larger, graph = graph, keep(_as_stars(contracted, len(moves), graph.count // 2), scratch)
         larger.folder.discard()
     labels = moves.pop()
     for move in reversed(moves):
@@ -85,13 +86,15 @@ def _drawn(node: str, iteration: int) -> Column:
     return F.struct(F.xxhash64(F.lit(iteration), node).alias("lot"), F.col(node).alias("name"))
 
 
-def _as_stars(edges: DataFrame, iteration: int) -> DataFrame:
+def _as_stars(edges: DataFrame, iteration: int, most_edges: int | None) -> DataFrame:
     """Symmetric edges that connect the same nodes: each part that a task sees becomes a star around its least lot.
 
     A retried task may cut its edges differently, so the result must be written before it is shuffled.
     """
     ends = F.least("node", "other").alias("node"), F.greatest("node", "other").alias("other")
     distinct = edges.where(F.col("node") != F.col("other")).select(*ends).distinct()
+    if most_edges is not None:
+        distinct = distinct.coalesce(most_edges // STRETCH_ROWS + 1)
     drawn = distinct.select(*(_drawn(end, iteration).alias(end) for end in distinct.columns))
     return drawn.mapInArrow(lambda batches: map(_stars, stretches(batches)), ddl(dict(distinct.dtypes)))
 
