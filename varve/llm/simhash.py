@@ -45,8 +45,8 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 3, distance: int = 2)
     with scratch.temporary_folder("links") as work, default_settings(spark, {BROADCAST_LIMIT_SETTING: "-1"}):
         copies = prints.withColumn("first", F.struct(*KEY, "doc_id")).groupBy("fingerprint")
         distinct = store(copies.agg(first, F.count("*").alias("uses")), work).rows
-        links = store(near_pairs(distinct, distance, work), work).rows
-        linked = connected_components(links, work).withColumnRenamed("node", "fingerprint")
+        links = store(near_pairs(distinct, distance, work), work)
+        linked = connected_components(links.rows, work, links.count).withColumnRenamed("node", "fingerprint")
         members = store(linked.join(distinct.drop("uses"), "fingerprint"), work).rows
         groups = store(members.groupBy("component").agg(first, F.count("*").alias("uses")), work).rows
         led = salted_join(members.drop("first"), groups, ["component"]).select("fingerprint", "first")
