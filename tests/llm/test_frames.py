@@ -19,7 +19,8 @@ def test_a_key_with_a_third_of_the_rows_is_dealt_over_all_tasks(spark, folder, w
     rows = spark.range(30_000).selectExpr("id", "if(id % 3 = 0, -1, id) AS key")
     lookup = store(rows.groupBy("key").agg(F.count("*").alias("uses")), folder).rows
     with default_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
-        sizes = [row["count"] for row in salted_join(rows, lookup, ["key"]).groupBy(F.spark_partition_id()).count().collect()]
+        by_task = salted_join(rows, lookup, ["key"]).groupBy(F.spark_partition_id())
+        sizes = [row["count"] for row in by_task.count().collect()]
     assert sum(sizes) == 30_000 and max(sizes) < 1.25 * 30_000 / len(sizes)
 
 

@@ -12,7 +12,7 @@ from varve.llm.hashing import POLYNOMIAL_BASE, rolling, winnow, xxh64
 def test_xxh64_equals_the_library_at_every_length(seed):
     data = np.random.default_rng(1).integers(0, 256, 100, np.uint8)
     starts, ends = np.triu_indices(101)
-    expected = [xxhash.xxh64_intdigest(data[start:end].tobytes(), seed) for start, end in zip(starts, ends, strict=True)]
+    expected = [xxhash.xxh64_intdigest(data[start:end].tobytes(), seed) for start, end in zip(starts, ends)]
     assert xxh64(data, starts, ends, seed).tolist() == expected
 
 

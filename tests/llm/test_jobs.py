@@ -14,6 +14,7 @@ from tests.comparing import assert_same_as_sql, tuples
 from tests.llm import test_simhash, test_suffixes
 from tests.llm.test_bpe import library_encoding
 from varve.llm import jobs
+from varve.llm.__main__ import main
 from varve.plans.statements import plain_sql
 
 
@@ -69,7 +70,8 @@ def test_toxicity_of_held_out_documents(spark, tables, tmp_path):
     labels = jobs.read_table(spark, larger, "labels")
     labels.where("doc_id % 4 != 0").write.parquet(f"{tmp_path}/labels.parquet")
     (tmp_path / "documents.parquet").symlink_to(f"{larger}/documents.parquet")
-    judged = {doc_id: flags for doc_id, *flags in tuples(jobs.toxicity_scores(spark, str(tmp_path)), "doc_id", "toxic", "spam")}
+    found = jobs.toxicity_scores(spark, str(tmp_path))
+    judged = {doc_id: flags for doc_id, *flags in tuples(found, "doc_id", "toxic", "spam")}
     held_out = tuples(labels.where("doc_id % 4 = 0"), "doc_id", "toxic", "quality")
     truth = np.array([(toxic, 1 - quality) for _, toxic, quality in held_out], bool)
     flagged = np.array([judged[row[0]] for row in held_out])
@@ -88,9 +90,15 @@ def test_bpe_round_trip(spark, tables, rows):
 
 def test_shards(spark, tables, rows):
     found, loads = tuples(jobs.slot_sharding(spark, tables), "doc_id", "size", "text_crc32", "shard", "slot"), Counter()
-    assert [row[:3] for row in found] == [(id_, len(text.encode()) + 1, zlib.crc32(text.encode())) for id_, text in rows]
+    expected = [(doc_id, len(text.encode()) + 1, zlib.crc32(text.encode())) for doc_id, text in rows]
+    assert [row[:3] for row in found] == expected
     for _, size, _, shard, _ in found:
         loads[shard] += size
     assert sorted(loads) == list(range(8)) and max(loads.values()) < 1.001 * min(loads.values())
     counts = Counter(row[3] for row in found)
     assert sorted(row[3:] for row in found) == [(shard, slot) for shard in range(8) for slot in range(counts[shard])]
+
+
+def test_the_command_line_writes_a_result(spark, tables, rows, tmp_path):
+    main(["slot_sharding", tables, "--output", f"{tmp_path}/result"], spark)
+    assert pq.read_table(f"{tmp_path}/result").num_rows == len(rows)

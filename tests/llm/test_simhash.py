@@ -47,7 +47,8 @@ def drifting_copies():
 def test_groups_equal_brute_force(spark):
     rows = drifting_copies()
     found = near_duplicate_groups(with_clashing_columns(documents(spark, rows)))
-    actual = [(doc_id, own % 2**64, least) for doc_id, own, least in tuples(found, "doc_id", "fingerprint", "component_id")]
+    signed = tuples(found, "doc_id", "fingerprint", "component_id")
+    actual = [(doc_id, own % 2**64, least) for doc_id, own, least in signed]
     assert sorted(actual, key=repr) == sorted(brute_force(rows), key=repr)
     assert len({least for _, _, least in actual}) < len({own for _, own, _ in actual})
 

@@ -54,7 +54,7 @@ def test_files_hold_all_documents_in_order(spark, folder):
     rows = patchwork(1, 60, 100) + odd_rows() + [(500, "a long text, " * 90_000), (501, "after it")]
     docs, path = with_clashing_columns(documents(spark, rows)), tokenizer_file(TOKENIZER_FILE)
     with default_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        write_token_files(docs, CachedTokenizer(path), folder, file_tokens=1000)
+        write_token_files(docs, CachedTokenizer(path), folder, segment_tokens=1000)
     # A made-up leftover of a task that was lost.
     (folder / "lost.dac").write_text("half a file")
 
@@ -64,7 +64,8 @@ def test_files_hold_all_documents_in_order(spark, folder):
     assert sorted((row[1:] for row in stored), key=repr) == sorted(expected, key=repr)
     assert [row[1] for row in stored] == sorted((row[0] for row in rows), key=lambda id_: (id_ is None, id_ or 0))
     assert [row[0] for row in stored] == np.cumsum([0, *(len(row[2]) for row in stored)])[:-1].tolist()
-    assert read_manifest(folder).count() > 8
+    files = tuples(read_manifest(folder), "file")
+    assert len(files) > len(set(files)) > 1
 
     sequence = [token for row in stored for token in row[2]]
     wanted = [0, len(sequence) - 1, *random.Random(1).sample(range(len(sequence)), 500)]

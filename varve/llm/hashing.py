@@ -66,7 +66,7 @@ def rolling(values: np.ndarray, width: int) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Runs:
-    """In text ``row``, the ``count`` consecutive windows from ``start`` all chose the gram that begins at ``anchor``."""
+    """In text ``row``, the ``count`` consecutive windows from ``start`` all chose the gram at ``anchor``."""
 
     row: np.ndarray
     start: np.ndarray

@@ -104,8 +104,8 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def benchmark_decontamination(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's words that stand in 10 consecutive words of a benchmark item, and which items those are."""
-    found = find_contamination(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark"), window=10)
-    return found.select(
+    docs, benchmark = read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark")
+    return find_contamination(docs, benchmark, window=10).select(
         "doc_id",
         "n_words",
         "n_hit",
@@ -145,3 +145,17 @@ def slot_sharding(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _sha256(value: Column | str) -> Column:
     return F.sha2(value, 256)
+
+
+JOBS = [
+    language_id,
+    substring_dedup,
+    embedding_neighbours,
+    suffix_dedup,
+    simhash_dedup,
+    token_id_files,
+    toxicity_scores,
+    benchmark_decontamination,
+    bpe_round_trip,
+    slot_sharding,
+]

@@ -8,7 +8,6 @@ import numpy as np
 
 from varve.llm.arrays import bounds_of, owners, row_sums
 
-_CANDIDATE_FEATURES = 4096
 _ITERATIONS = 300
 _COPIES = 4
 _DROPOUT = 0.3
@@ -51,7 +50,7 @@ def fit_logistic(examples: Examples, labels: np.ndarray, width: int, sparsity: f
     """Minimise the log loss with an elastic-net penalty, by accelerated proximal gradient steps.
 
     Features only ever speak for the label, so no amount of harmless text hides an offending part. Those that go with
-    the label most clearly are the candidates. Each row is shown several times with a random part of its features
+    the label clearly are the candidates. Each row is shown several times with a random part of its features
     (dropout), so that words which tend to come together each earn their full weight. If all labels are equal, or
     there are none, the model is a constant.
     """
@@ -92,14 +91,13 @@ def fit_logistic(examples: Examples, labels: np.ndarray, width: int, sparsity: f
 
 
 def _candidates(examples: Examples, labels: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The features whose rows are labelled most clearly more often than all rows, and by how much, from 0 to 1."""
+    """The features whose rows are labelled clearly more often than all rows, and by how much, from 0 to 1."""
     seen = np.bincount(examples.features, minlength=width)
     marked = np.bincount(examples.features[labels[owners(examples.bounds)]], minlength=width)
     rate = labels.mean()
     surplus = marked - rate * seen
     z_scores = surplus / np.sqrt(rate * (1 - rate) * np.maximum(seen, 1))
     clear = np.flatnonzero((z_scores > 2) & (marked > 1))
-    clear = clear[np.argsort(-z_scores[clear], kind="stable")[:_CANDIDATE_FEATURES]]
     return clear, surplus[clear] / ((1 - rate) * (seen[clear] + 2))
 
 

@@ -38,7 +38,8 @@ class Splitter:
         opening = [(function[_CLOSED],) * len(_STATES) for function in inside]
         functions = list(dict.fromkeys(inside + opening))
         for function in functions:
-            functions += [new for new in dict.fromkeys(_then(function, last) for last in inside) if new not in functions]
+            longer = dict.fromkeys(_then(function, last) for last in inside)
+            functions += [new for new in longer if new not in functions]
         self._inside, self._opening = (np.array([*map(functions.index, some)], np.uint8) for some in (inside, opening))
         self._composed = np.array([[functions.index(_then(a, b)) for b in functions] for a in functions], np.uint8)
         self._outcome = np.array([function[_CLOSED] for function in functions], np.uint8)

@@ -11,6 +11,7 @@ from varve.llm.arrays import bounds_of, row_sums, spread
 
 WHITE_SPACE = b" \t\n\v\f\r"
 CODE_POINTS = 0x110000
+_SHORT_RANGE = 64
 
 
 @dataclass(frozen=True)
@@ -29,8 +30,12 @@ class Texts:
 
     @classmethod
     def cut_from(cls, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Texts:
-        """Copies of byte ranges, which may overlap."""
-        return cls(data[spread(starts, ends - starts)], bounds_of(ends - starts))
+        """Copies of byte ranges, which may overlap. Long ones are copied one by one, without an index per byte."""
+        bounds = bounds_of(ends - starts)
+        if bounds[-1] <= _SHORT_RANGE * len(starts):
+            return cls(data[spread(starts, ends - starts)], bounds)
+        ranges = zip(starts.tolist(), ends.tolist(), strict=True)
+        return cls(np.concatenate([data[start:end] for start, end in ranges]), bounds)
 
     def __len__(self) -> int:
         return len(self.bounds) - 1

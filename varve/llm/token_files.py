@@ -1,8 +1,9 @@
 """A corpus as one sequence of token ids in binary files, in which any token can be read without decoding others.
 
-A folder holds ``.dac`` files and a Parquet ``manifest`` with each file's name and place in the sequence. A file is
-little-endian 64-bit words: a mark, its number of documents, their ids, the bounds of their tokens, and the tokens as
-directly addressable codes (:mod:`varve.llm.addressable`).
+A folder holds one ``.dac`` file for each task that wrote it, and a Parquet ``manifest``. A file is a row of segments,
+and the manifest gives each one's place in its file and in the sequence. A segment is little-endian 64-bit words: a
+mark, its number of documents, their ids, the bounds of their tokens, and the tokens as directly addressable codes
+(:mod:`varve.llm.addressable`).
 
 Tasks write the files through Arrow's file systems, each under a name of its own. Only files of committed tasks reach
 the manifest, and readers go by the manifest, so a lost or repeated task does no harm and nothing is renamed.
@@ -11,9 +12,10 @@ the manifest, and readers go by the manifest, so a lost or repeated task does no
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
-from itertools import chain
+from collections.abc import Iterator, Mapping
+from itertools import chain, pairwise
 from pathlib import Path
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -42,6 +44,9 @@ _BYTES_PER_CALL = 1 << 10
 _TOKENS_AT_ONCE = 1 << 18
 _POSITIONS_PER_PAGE = 1 << 22
 
+_Documents = list[tuple[np.ndarray, np.ndarray, np.ndarray]]
+"""Portions of documents: their ids, their numbers of tokens, and those tokens."""
+
 
 class CachedTokenizer:
     """A tokenizer of the ``tokenizers`` library that is asked only once for each distinct word.
@@ -105,65 +110,78 @@ class CachedTokenizer:
         return np.fromiter(chain.from_iterable(lists), np.int32), bounds_of(np.fromiter(map(len, lists), np.int64))
 
 
-class TokenFile:
-    """One file: ``doc_ids``, the ``bounds`` of their tokens, and the ``tokens``. A local file is mapped, not read."""
+class Segment:
+    """The ``doc_ids``, the ``bounds`` of their tokens, and the ``tokens`` that a row of the manifest points to.
+
+    A local file is mapped, not read.
+    """
 
-    def __init__(self, uri: str) -> None:
-        files, path = pyarrow.fs.FileSystem.from_uri(uri)
+    def __init__(self, folder_uri: str, entry: Mapping[str, Any]) -> None:
+        files, path = pyarrow.fs.FileSystem.from_uri(f"{folder_uri}/{entry['file']}")
         is_local = isinstance(files, pyarrow.fs.LocalFileSystem)
         with pa.memory_map(path) if is_local else files.open_input_file(path) as source:
-            words = np.frombuffer(source.read_buffer(), WORD)
+            source.seek(entry["offset"])
+            words = np.frombuffer(source.read_buffer(entry["size"]), WORD)
         if len(words) < 2 or words[0] != _MARK:
-            raise ValueError(f"{uri} is not a file of token ids")
+            raise ValueError(f"{path} has no token ids at byte {entry['offset']}")
         count = int(words[1])
         _, doc_ids, bounds, codes = np.split(words, [2, 2 + count, 3 + 2 * count])
         self.doc_ids, self.bounds, self.tokens = doc_ids.view("<i8"), bounds.view("<i8"), AddressableCodes(codes)
 
 
 def write_token_files(
-    docs: DataFrame, tokenizer: CachedTokenizer, folder: SharedPath, end_id: int = 0, file_tokens: int = 1 << 22
+    docs: DataFrame, tokenizer: CachedTokenizer, folder: SharedPath, end_id: int = 0, segment_tokens: int = 1 << 22
 ) -> None:
     """Write the ids of each whole ``text``, followed by ``end_id``, in the order of ``doc_id``, into a new folder.
 
-    A file ends soon after ``file_tokens`` ids and holds whole documents. A null text is empty. Every row is written,
-    repeated ones too; rows of one id are ordered by a hash of their text, and null ids come last. Other columns are
-    ignored, and no rows give a manifest without files.
+    A segment, which is all that a task holds at once, ends soon after ``segment_tokens`` ids and has whole documents.
+    A null text is empty. Every row is written, repeated ones too; rows of one id are ordered by a hash of their text,
+    and null ids come last. Other columns are ignored, and no rows give a manifest without segments.
     """
     if (folder / _MANIFEST).exists():
         raise FileExistsError(f"{folder} holds token files already")
     shared, uri = broadcast(docs.sparkSession, tokenizer), folder.ensure_folder().uri
 
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        waiting, ordinal = [], 0
+    def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[_Documents]:
+        waiting = []
         for texts, batch in in_portions(batches):
             ids, bounds = shared.value.encode(texts)
             waiting.append((batch["doc"].to_numpy().copy(), np.diff(bounds) + 1, np.insert(ids, bounds[1:], end_id)))
-            if sum(len(tokens) for _, _, tokens in waiting) >= file_tokens:
-                yield _write_file(uri, ordinal, waiting)
-                waiting, ordinal = [], ordinal + 1
+            if sum(len(tokens) for _, _, tokens in waiting) >= segment_tokens:
+                yield waiting
+                waiting = []
         if waiting:
-            yield _write_file(uri, ordinal, waiting)
+            yield waiting
 
     in_order = keyed(docs.withColumns(valid_text())).repartitionByRange(*KEY).sortWithinPartitions(*KEY)
-    written = map_batches(in_order.select("doc", "text"), write, "ordinal int, file string, n_docs long, n_tokens long")
-    with folder.temporary_folder("_files") as work:
-        files = store(written.withColumn(SLICE, F.spark_partition_id()), work).rows
-        placed = with_running(files, [], ["ordinal"], before={"start": (F.sum, F.col("n_tokens"))})
-        placed.fillna({"start": 0}).drop("ordinal").write.parquet(str(folder / _MANIFEST))
-
-
-def _write_file(folder_uri: str, ordinal: int, parts: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> Columns:
-    doc_ids, lengths, tokens = map(np.concatenate, zip(*parts, strict=True))
+    written = map_batches(
+        in_order.select("doc", "text"),
+        lambda batches: _write_file(uri, segments(batches)),
+        "file string, offset long, size long, n_docs long, n_tokens long",
+    )
+    with folder.temporary_folder("_segments") as work:
+        listed = store(written.withColumn(SLICE, F.spark_partition_id()), work).rows
+        placed = with_running(listed, [], ["offset"], before={"start": (F.sum, F.col("n_tokens"))})
+        placed.fillna({"start": 0}).write.parquet(str(folder / _MANIFEST))
+
+
+def _write_file(folder_uri: str, segments: Iterator[_Documents]) -> Iterator[Columns]:
+    """Write a task's segments, if it has any, into one file, and list them."""
+    if (first := next(segments, None)) is None:
+        return
     name = f"{uuid.uuid4().hex}.dac"
     files, path = pyarrow.fs.FileSystem.from_uri(f"{folder_uri}/{name}")
     with files.open_output_stream(path) as sink:
-        for section in (np.array([_MARK, len(doc_ids)]), doc_ids, bounds_of(lengths), encode_integers(tokens)):
-            sink.write(section.astype(WORD, copy=False).data)
-    return {"ordinal": [ordinal], "file": [name], "n_docs": [len(doc_ids)], "n_tokens": [len(tokens)]}
+        for parts in chain([first], segments):
+            (doc_ids, lengths, tokens), offset = map(np.concatenate, zip(*parts, strict=True)), sink.tell()
+            for section in (np.array([_MARK, len(doc_ids)]), doc_ids, bounds_of(lengths), encode_integers(tokens)):
+                sink.write(section.astype(WORD, copy=False).data)
+            place = {"file": [name], "offset": [offset], "size": [sink.tell() - offset]}
+            yield {**place, "n_docs": [len(doc_ids)], "n_tokens": [len(tokens)]}
 
 
 def read_manifest(folder: SharedPath) -> DataFrame:
-    """Each ``file`` with its ``n_docs``, its ``n_tokens``, and the position at which those ``start``."""
+    """Each segment's ``file``, ``offset`` and ``size``, its ``n_docs`` and ``n_tokens``, and where those ``start``."""
     return folder.spark.read.parquet(str(folder / _MANIFEST))
 
 
@@ -176,10 +194,10 @@ def read_token_files(folder: SharedPath, packed: bool = False) -> DataFrame:
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for entry in chain.from_iterable(batch.to_pylist() for batch in batches):
-            file = TokenFile(f"{uri}/{entry['file']}")
-            for rows in portions(file.bounds, _TOKENS_AT_ONCE):
-                doc_ids, bounds = file.doc_ids[rows], file.bounds[rows.start : rows.stop + 1]
-                ids, edges = file.tokens.between(bounds[0], bounds[-1]).astype("<i4"), bounds - bounds[0]
+            segment = Segment(uri, entry)
+            for rows in portions(segment.bounds, _TOKENS_AT_ONCE):
+                doc_ids, bounds = segment.doc_ids[rows], segment.bounds[rows.start : rows.stop + 1]
+                ids, edges = segment.tokens.between(bounds[0], bounds[-1]).astype("<i4"), bounds - bounds[0]
                 yield {
                     "doc_id": pa.array(doc_ids, mask=doc_ids == NO_ID),
                     "start": entry["start"] + bounds[:-1],
@@ -188,28 +206,30 @@ def read_token_files(folder: SharedPath, packed: bool = False) -> DataFrame:
 
     tasks = int(folder.spark.conf.get("spark.sql.shuffle.partitions"))
     returns = f"doc_id long, start long, ids {'binary' if packed else 'array<int>'}"
-    return map_batches(manifest.repartition(tasks, "file"), read, returns)
+    return map_batches(manifest.repartition(tasks, "start"), read, returns)
 
 
 def tokens_at(folder: SharedPath, positions: DataFrame) -> DataFrame:
-    """The ``token`` at each distinct ``position`` of the sequence. Positions that are null or outside it give no row."""
-    uri = folder.uri
+    """The ``token`` at each distinct ``position`` of the sequence. One that is null or outside it gives no row.
+
+    Positions find their segments by an equality join on pages of the sequence, each of which lists the few in it.
+    """
+    uri, size = folder.uri, _POSITIONS_PER_PAGE
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        name = file = None
+        opened = segment = None
         for batch in batches:
-            edges = run_bounds(batch["start"].to_numpy())
-            for rows in (batch[first:last] for first, last in zip(edges, edges[1:], strict=False)):
-                if name != rows["file"][0].as_py():
-                    name = rows["file"][0].as_py()
-                    file = TokenFile(f"{uri}/{name}")
-                wanted = rows["position"].to_numpy()
-                yield {"position": wanted, "token": file.tokens.at(wanted - rows["start"].to_numpy())}
-
-    pages = F.expr(f"explode(sequence(start div {_POSITIONS_PER_PAGE}, (start + n_tokens) div {_POSITIONS_PER_PAGE}))")
-    entries = read_manifest(folder).select(pages.alias("page"), F.struct("file", "start", "n_tokens").alias("entry"))
-    by_page = keep(entries.groupBy("page").agg(F.collect_list("entry").alias("files")), run_folder(folder.spark, "pages"))
+            for rows in (batch[first:last] for first, last in pairwise(run_bounds(batch["start"].to_numpy()))):
+                (entry,) = rows[:1].to_pylist()
+                if entry["start"] != opened:
+                    opened, segment = entry["start"], Segment(uri, entry)
+                yield {"position": rows["position"], "token": segment.tokens.at(rows["position"].to_numpy() - opened)}
+
+    page = F.expr(f"explode(sequence(start div {size}, (start + n_tokens) div {size}))")
+    entries = read_manifest(folder).select(page, F.struct("*")).toDF("page", "entry")
+    pages = keep(entries.groupBy("page").agg(F.collect_list("entry").alias("near")), run_folder(folder.spark, "pages"))
     asked = positions.select(F.col("position").cast("bigint")).distinct()
-    paged = lookup_join(asked.withColumn("page", F.expr(f"position div {_POSITIONS_PER_PAGE}")), by_page, "page")
-    placed = paged.select("position", F.inline("files")).where("position >= start AND position < start + n_tokens")
-    return map_batches(placed.repartition("file").sortWithinPartitions("position"), look_up, "position long, token int")
+    paged = lookup_join(asked.withColumn("page", F.expr(f"position div {size}")), pages, "page")
+    placed = paged.select("position", F.inline("near")).where("position >= start AND position < start + n_tokens")
+    in_order = placed.repartition("start").sortWithinPartitions("position")
+    return map_batches(in_order, look_up, "position long, token int")

@@ -107,7 +107,8 @@ def train_chain(
     features = table["features"].combine_chunks()
     values = {category: table[name].to_numpy() for category, name in zip(categories, names, strict=True)}
     fold = table["text_hash"].to_numpy() % training.folds
-    return ClassifierChain.fit(Examples.of(features.flatten().to_numpy(), list_bounds(features)), values, fold, training)
+    examples = Examples.of(features.flatten().to_numpy(), list_bounds(features))
+    return ClassifierChain.fit(examples, values, fold, training)
 
 
 def _within_bounds(sample: DataFrame, training: Training) -> DataFrame:

@@ -35,7 +35,7 @@ def _forward(scores: np.ndarray, opens: np.ndarray, penalty: int) -> np.ndarray:
 
     All items are cut into lanes that advance side by side, each from a guessed state. A path never lies further
     behind than the penalty, so a lane soon forgets its guess. Lanes are run again until every guess was right, which
-    gives the exact result, mostly in two or three rounds (rank convergence; Maleki et al., 2014).
+    gives the exact result, mostly in two or three passes (rank convergence; Maleki et al., 2014).
     """
     items, labels = scores.shape
     padding = -items % _LANE_LENGTH
@@ -51,6 +51,7 @@ def _forward(scores: np.ndarray, opens: np.ndarray, penalty: int) -> np.ndarray:
             step -= step.max(axis=0)
             state = step
         standing[:, :, lanes] = steps
-        lanes = np.flatnonzero((guesses[:, 1:] != standing[-1, :, :-1]).any(axis=0)) + 1
-        guesses[:, 1:] = standing[-1, :, :-1]
+        lanes = lanes[lanes + 1 < gains.shape[2]] + 1
+        lanes = lanes[(guesses[:, lanes] != standing[-1][:, lanes - 1]).any(axis=0)]
+        guesses[:, lanes] = standing[-1][:, lanes - 1]
     return standing.transpose(1, 2, 0).reshape(labels, -1)[:, :items]
