@@ -6,7 +6,7 @@
 3. Each bucket's suffixes are sorted from the anchor onwards, and its prefixes from the anchor backwards. A window
    that starts ``j`` bytes before its anchor is repeated exactly if another piece agrees with it for ``j`` bytes
    backwards and for the rest onwards, which the two sorted arrays and their common extensions show.
-4. A crowded bucket is sorted in parts. One of each distinct window of a part goes on to a further round, in which
+4. A crowded bucket is sorted in parts. One of each distinct window of a part goes on to a further pass, in which
    pieces hold fewer windows and are bucketed by all bytes that those share. So no task sorts more than a part,
    however often a passage occurs, and nothing is missed.
 """
@@ -76,17 +76,18 @@ def repeated_ranges(docs: DataFrame, length: int = 200, part_size: int = 512) ->
         echoes = anchors.where(F.col("echo") > 0).select(*KEY, "start", (F.col("end") + F.col("echo")).alias("end"))
         found = [store(echoes, scratch).rows]
         shared = salted_join(anchors, store(_shared_buckets(anchors), work).rows, ["bucket"])
-        wanted = gathered(shared, KEY, pieces=["start", "end", "anchor", "bucket", "uses"])
-        pieces = map_texts(texts.join(wanted, KEY), _cut_pieces, f"{_PIECE}, uses long, text binary")
-        while True:
-            width = max(1, width // _NARROWING)
-            outcome = store(_sorted_in_parts(pieces, length, part_size, width, seed=len(found)), scratch).rows
-            found.append(outcome.where(F.col("bucket").isNull()).select(*KEY, "start", "end"))
-            unsettled = outcome.where(F.col("bucket").isNotNull())
-            buckets = store(_shared_buckets(unsettled), work)
-            if not buckets.count:
-                return reduce(DataFrame.union, found)
-            pieces = salted_join(unsettled, buckets.rows, ["bucket"])
+        wanted = store(gathered(shared, KEY, pieces=["start", "end", "anchor", "bucket", "uses"]), scratch).rows
+
+    pieces = map_texts(texts.join(wanted, KEY), _cut_pieces, f"{_PIECE}, uses long, text binary")
+    while True:
+        width = max(1, width // _NARROWING)
+        outcome = store(_sorted_in_parts(pieces, length, part_size, width, seed=len(found)), scratch).rows
+        found.append(outcome.where(F.col("bucket").isNull()).select(*KEY, "start", "end"))
+        unsettled = outcome.where(F.col("bucket").isNotNull())
+        buckets = store(_shared_buckets(unsettled), scratch)
+        if not buckets.count:
+            return reduce(DataFrame.union, found)
+        pieces = salted_join(unsettled, buckets.rows, ["bucket"])
 
 
 def _anchors(texts: Texts, batch: pa.RecordBatch, gram: int, length: int) -> Columns:
@@ -127,7 +128,7 @@ def _cut_pieces(texts: Texts, batch: pa.RecordBatch) -> Columns:
 
 
 def _sorted_in_parts(pieces: DataFrame, length: int, part_size: int, next_width: int, seed: int) -> DataFrame:
-    """One round. Rows without a ``bucket`` are repeated ranges, and the others are the next round's pieces."""
+    """One pass. Rows without a ``bucket`` are repeated ranges, and the others are the next pass's pieces."""
     parts: Column = F.ceil(F.col("uses") / part_size)
     dealt = pieces.withColumns({"part": F.pmod(F.xxhash64(*KEY, "start", F.lit(seed)), parts), "crowded": parts > 1})
 
@@ -140,7 +141,7 @@ def _sorted_in_parts(pieces: DataFrame, length: int, part_size: int, next_width:
 
 
 def _whole_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Portions of sorted pieces that cut no bucket, unless it is crowded and so has a further round anyway."""
+    """Portions of sorted pieces that cut no bucket, unless it is crowded and so has a further pass anyway."""
     held = []
     for _, portion in in_portions(batches):
         batch = pa.concat_batches([*held, portion])
