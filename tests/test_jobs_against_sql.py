@@ -23,6 +23,7 @@ JOBS_WITH_A_SIZE_CHECK = [
     "domain_authority",
     "lakehouse_purge",
     "link_sharing_groups",
+    "load_retraction",
     "merge_into_stored",
     "resent_drops",
     "score_at_age",

@@ -57,7 +57,8 @@ def test_change_feed_integrity(run):
     rows += [change("sound", 1, "<"), change("sound", 1, ">", 2, at=1), change("sound", 2, "-", 2, at=1)]
     rows += [change("half", 1, ">", 2), change("again", 1, "+"), change("stranger", 1, "-")]
     rows += [change("other", 1, "<", None), change("other", 1, ">", 2)]
-    rows += [change("back", 1, "<"), change("back", 1, ">", 2, at=-1), change("reborn", 1, "-"), change("reborn", 1, "+")]
+    rows += [change("back", 1, "<"), change("back", 1, ">", 2, at=-1)]
+    rows += [change("reborn", 1, "-"), change("reborn", 1, "+")]
     assert run("change_feed_integrity", "post_changes", rows) == [
         ("again", 1, "double_insert"),
         ("back", 1, "went_back"),
@@ -97,7 +98,8 @@ def test_reposted_links(run):
         usual = {"author": "ann", "score": 10, "url": f"https://a.example/x{ending}"}
         return {"post_id": post_id, "created_utc": None if at is None else hours(at), **usual, **others}
 
-    rows = [linking("first", 0), linking("tied", 0, "/?q#f", score=None), linking("week", 168, "#f", author="Ann", score=3)]
+    rows = [linking("first", 0), linking("tied", 0, "/?q#f", score=None)]
+    rows += [linking("week", 168, "#f", author="Ann", score=3)]
     rows += [linking("late", 400, author=WITHDRAWN), linking("later", 401, "//", author=WITHDRAWN)]
     rows += [linking("text", 1, is_self=True), linking("undated", None), linking("else", 1, "y")]
     assert run("reposted_links", "stored_posts", rows) == [

@@ -84,7 +84,8 @@ def test_versions_that_are_really_gone_stop_a_lagging_layer(lakehouse, admit):
 def test_a_purge_reaches_every_copy_and_lagging_layers_miss_nothing(folder, lakehouse, admit, tmp_path):
     # The names and texts are made up.
     secret = {"author": "secret name", "selftext": 'secret "text"'}
-    admit(0, post("a", **secret), post("a", title=None, **secret), post("shared", author="bo"), post("own", author="bo"))
+    by_one_author = post("shared", author="bo"), post("own", author="bo")
+    admit(0, post("a", **secret), post("a", title=None, **secret), *by_one_author)
     lakehouse.run()
     lakehouse.publish()
     admit(1, post("b"), post("a", author=WITHDRAWN, upvote_ratio=2.0), post("shared", author=WITHDRAWN))
@@ -130,6 +131,14 @@ def test_a_retraction_survives_a_crash_and_later_loads_go_on(lakehouse, admit, t
     assert tuples(lakehouse.fact.table.rows(), "post_id", "score")[0] == ("reverts", 3)
 
 
+def test_a_member_goes_once_all_loads_that_showed_it_are_retracted(lakehouse, admit):
+    for batch, author in enumerate(["ann", "bo", "bo"]):
+        admit(batch, post(f"in {batch}", author=author))
+    for batch, members in ((1, [("ann",), ("bo",)]), (2, [("ann",)])):
+        lakehouse.retract(batch)
+        assert tuples(lakehouse.tables["dim_authors"].rows(), "author") == members
+
+
 def test_admitted_columns_reach_all_layers_and_are_remembered(spark, folder):
     suite = Suite([Rule(COLUMNS_MATCH, value_set=list(POSTS.raw_schema), exact_match=False), *ROW_RULES])
     entity, grown = replace(POSTS, suite=suite, dimensions={}), {**POSTS.raw_schema, "awards": "int"}
@@ -158,7 +167,9 @@ def test_sql_reads_the_newest_edition_as_plain_tables(spark, folder, capsys):
     installation.register_edition()
     assert spark.table("dashboard.published_fact").isEmpty()
     assert "edition 2" in run("publish") and lakehouse.publish() == 2
-    published = spark.sql("SELECT score FROM dashboard.published_fact JOIN dashboard.published_dim_authors USING (author)")
+    published = spark.sql(
+        "SELECT score FROM dashboard.published_fact JOIN dashboard.published_dim_authors USING (author)"
+    )
     published.explain()
     assert "Window" not in capsys.readouterr().out and tuples(published) == [(1,)]
 

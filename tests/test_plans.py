@@ -73,7 +73,8 @@ def test_the_keys_of_a_batch_reach_the_scans_of_a_merge(spark, folder, plan):
 
 
 @pytest.mark.parametrize(
-    ("name", "scans"), [("domain_monthly_share", 0), ("posting_heatmap", 0), ("load_latency", 0), ("engagement_cube", 1)]
+    ("name", "scans"),
+    [("domain_monthly_share", 0), ("posting_heatmap", 0), ("load_latency", 0), ("engagement_cube", 1)],
 )
 def test_after_one_scan_into_a_stored_summary_the_source_is_hardly_needed(plan, name, scans):
     assert len(re.findall(r"Location: .*(?:stored_posts|post_extracts)\.parquet", plan(name))) == scans

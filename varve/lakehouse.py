@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import logging
+import operator
 import time
 from collections.abc import Mapping
 from contextlib import suppress
 from dataclasses import replace
+from functools import partial
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
@@ -16,6 +18,7 @@ from varve.entity import LOAD_TIME, UPDATE_TIME, Entity
 from varve.operators import changes
 from varve.operators.changes import VERSION
 from varve.operators.compare import differences
+from varve.operators.joins import narrowed_to
 from varve.quality.gate import QUARANTINE_SCHEMA, Gate
 from varve.quality.quarantine import release_passing
 from varve.quality.suites import SuiteStore, suite_name
@@ -132,7 +135,7 @@ class Lakehouse:
         release_passing(self.quarantine, self.raw, self.entity.source_schema, suite)
 
     def publish(self) -> int:
-        """Write the star as an edition of plain tables, at the last commit that all of them have; returns its number."""
+        """Write the star as plain tables, at the last commit that all of them have, and return the edition."""
         return self.editions.publish(self.star, self.star_layer().progress()[1])
 
     def purge(self, marked: Column, erased: Mapping[str, str]) -> Purge:
@@ -160,8 +163,9 @@ class Lakehouse:
     def retract(self, version: int) -> None:
         """Take a faulty raw version back out, leaving every layer as if only the others had been merged, one by one.
 
-        The clean table is repaired by one new version. The raw table is changed last, so a retraction that stops
-        halfway is completed by calling it again. The quarantine keeps its records.
+        The history of the version's keys is merged again, and the clean table is repaired by one new version. The raw
+        table is changed last, so a retraction that stops halfway is completed by calling it again. The quarantine
+        keeps its records.
         """
         if self.raw.folded() is not None or self.clean.log.folded() is not None:
             raise VersionRetired("a retraction needs the whole history of the raw and the clean table")
@@ -169,16 +173,20 @@ class Lakehouse:
         if faulty.isEmpty():
             return
         self.run()
+        # The feed still shows what was retracted, so the keys of earlier retractions are merged again as well.
+        retracted = VersionedTable(self.folder / "retracted_keys", dict(faulty.select(*key).dtypes))
+        retracted.append(faulty.select(*key).dropna().distinct(), Origin(f"version {version}", 0))
         with self.folder.temporary_folder("_retraction") as work:
-            keys = keep(faulty.select(*key).dropna().distinct(), work).rows
+            keys = keep(retracted.rows().distinct(), work)
             others = self.raw.read(since=self.clean_layer().progress()[0]).where(F.col(VERSION) != version)
             replayed = clean_table(work / "clean", self.entity)
-            merge_raw(replayed, others, self.entity, Origin("raw", VERSION))
-            self.clean.correct(keys, replayed.rows(), [name for name in self.clean.columns if name != UPDATE_TIME])
+            merge_raw(replayed, narrowed_to(others, keys.rows, key, keys.count), self.entity, Origin("raw", VERSION))
+            self.clean.correct(keys.rows, replayed.rows(), [name for name in self.clean.columns if name != UPDATE_TIME])
             self.star_layer().drain()
-            history = replayed.log.read().where(changes.writes_row())
-            self.fact.redo(keys, history)
-            concurrently(work.spark, lambda dimension: dimension.reset_to(history), self.dimensions.values())
+            redone = replayed.log.read().where(changes.writes_row())
+            history = self.clean.log.read().join(keys.rows, key, "left_anti").unionByName(redone)
+            repairs = [partial(dimension.reset_to, history) for dimension in self.dimensions.values()]
+            concurrently(work.spark, operator.call, [partial(self.fact.redo, keys.rows, redone), *repairs])
         self.raw.withdraw(version)
 
     def audit(self) -> DataFrame:

@@ -98,7 +98,8 @@ class _Mixture:
         if groups == [[topic] for topic in range(topics)]:
             return self
         sums = (" + ".join(f"counts[{topic}]" for topic in group) for group in groups)
-        return self._followed_by(self.words.rows.withColumn("counts", F.array(*map(F.expr, sums))), len(groups), scratch)
+        joined = self.words.rows.withColumn("counts", F.array(*map(F.expr, sums)))
+        return self._followed_by(joined, len(groups), scratch)
 
     def keywords(self) -> list[str]:
         """The words that set each topic apart most."""

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from varve.entity import UPDATE_TIME
 from varve.lakehouse import Lakehouse
-from varve.operators.changes import COMMIT_TIME, VERSION
+from varve.operators.changes import COMMIT_TIME
 from varve.operators.joins import LookupJoin
 from varve.plans.replays import import_changes, replay_sightings, reset_installation
 from varve.posts import ERASED_ON_WITHDRAWAL, FACT_COLUMNS, POSTS, ROW_RULES, SIGHTINGS, WITHDRAWN, is_withdrawn
