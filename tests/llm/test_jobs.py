@@ -3,6 +3,7 @@
 import hashlib
 import zlib
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from itertools import accumulate
 
 import numpy as np
@@ -12,6 +13,7 @@ from tokenizers import Tokenizer
 
 from tests.comparing import assert_same_as_sql, tuples
 from tests.llm import test_simhash, test_suffixes
+from tests.llm.corpora import documents
 from tests.llm.test_bpe import library_encoding
 from varve.llm import jobs
 from varve.llm.__main__ import main
@@ -102,3 +104,18 @@ def test_shards(spark, tables, rows):
 def test_the_command_line_writes_a_result(spark, tables, rows, tmp_path):
     main(["slot_sharding", tables, "--output", f"{tmp_path}/result"], spark)
     assert pq.read_table(f"{tmp_path}/result").num_rows == len(rows)
+
+
+def test_every_job_copes_with_tables_that_hold_nothing_but_nulls(spark, tmp_path):
+    documents(spark, [(1, None), (None, None)], partitions=1).write.parquet(f"{tmp_path}/documents.parquet")
+    others = {
+        "benchmark": "item_id long, text string",
+        "labels": "doc_id long, quality int, toxic int",
+        "embeddings": "vec_id long, embedding array<float>",
+    }
+    for name, schema in others.items():
+        spark.createDataFrame([{}], schema).write.parquet(f"{tmp_path}/{name}.parquet")
+    with ThreadPoolExecutor(4) as threads:
+        results = threads.map(lambda job: tuples(job(spark.newSession(), str(tmp_path))), jobs.JOBS)
+    for job, found in zip(jobs.JOBS, results, strict=True):
+        assert [row[0] for row in found] == ([] if job is jobs.embedding_neighbours else [None, 1]), job.__name__

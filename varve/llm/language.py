@@ -31,6 +31,7 @@ MAX_LANGUAGES = 512
 _BUCKET_BITS = 17
 _LONGEST_GRAM = 4
 _GRAM_MULTIPLIER = 0x9E3779B1
+_GRAMS_AT_ONCE = 1 << 16
 _BACKGROUND_SHARE = 0.01
 _LEAST_SCRIPT_SHARE = 0.05
 _UNITS_PER_NAT = 256
@@ -180,23 +181,25 @@ def _label(texts: Texts, reader: _Reader, model: LanguageModel, penalty: int) ->
     if not model.languages:
         model = LanguageModel([UNDETERMINED], np.zeros((1 << _BUCKET_BITS, 1), np.int16), np.zeros((SCRIPTS, 1), bool))
     words = reader.read(texts)
-    scores = _word_scores(words, model).take(words.spelling, axis=0)
+    # The first language is the answer where none writes a text's scripts.
+    candidates = np.union1d([0], np.flatnonzero(model.writes[np.unique(words.script)].any(axis=0)))
+    scores = _word_scores(words, model).take(candidates, axis=1).take(words.spelling, axis=0)
     spans, labels = best_spans(scores, words.bounds, penalty)
     text_spans = np.searchsorted(spans, words.bounds)
     span_texts, every_text = owners(text_spans), np.arange(len(texts))
 
     known_letters = words.letters * model.writes.any(axis=1)[words.script]
-    written = np.zeros((len(texts), len(model.languages)))
+    written = np.zeros((len(texts), len(candidates)))
     np.add.at(written, (span_texts, labels), row_sums(known_letters.take(words.spelling), spans))
     main = written.argmax(axis=1)
     evidence = row_sums(row_sums(scores, spans, np.int64) * (labels == main[span_texts])[:, None], text_spans)
     odds = np.exp((evidence - evidence.max(axis=1, keepdims=True)) / _UNITS_PER_NAT)
     letters = row_sums(words.letters.take(words.spelling), words.bounds)
 
-    names = pa.array([*model.languages, UNDETERMINED])
+    names = pa.array([*(model.languages[number] for number in candidates), UNDETERMINED])
     found = as_structs(start=words.starts[spans[:-1]], end=words.ends[spans[1:] - 1], lang=names.take(labels))
     return {
-        "lang_pred": names.take(np.where(letters > 0, main, len(model.languages))),
+        "lang_pred": names.take(np.where(letters > 0, main, len(candidates))),
         "score": written[every_text, main] / np.maximum(letters, 1) * odds[every_text, main] / odds.sum(axis=1),
         "n_letters": letters,
         "lang_spans": as_lists(text_spans, found),
@@ -206,7 +209,12 @@ def _label(texts: Texts, reader: _Reader, model: LanguageModel, penalty: int) ->
 def _word_scores(words: _Reading, model: LanguageModel) -> np.ndarray:
     """By spelling and language, the log-likelihood less that of the best candidate."""
     candidates = model.writes[words.script]
-    likelihoods = row_sums(model.likelihoods.take(words.grams, axis=0), words.gram_bounds, np.int64)
+    likelihoods = np.zeros(candidates.shape, np.int64)
+    for start in range(0, len(words.grams), _GRAMS_AT_ONCE):
+        grams = words.grams[start : start + _GRAMS_AT_ONCE]
+        first, last = np.searchsorted(words.gram_bounds, [start, start + len(grams) - 1], "right")
+        bounds = np.clip(words.gram_bounds[first - 1 : last + 1] - start, 0, len(grams))
+        likelihoods[first - 1 : last] += row_sums(model.likelihoods.take(grams, axis=0), bounds, np.int64)
     best = likelihoods.max(axis=1, where=candidates, initial=likelihoods.min(initial=0), keepdims=True)
     behind = np.maximum(likelihoods - best, -_MOST_NATS_PER_WORD * _UNITS_PER_NAT)
     return (np.where(candidates, behind, _NO_CANDIDATE) * candidates.any(axis=1, keepdims=True)).astype(np.int32)

@@ -41,6 +41,7 @@ def _forward(scores: np.ndarray, opens: np.ndarray, penalty: int) -> np.ndarray:
     padding = -items % _LANE_LENGTH
     gains = np.pad(scores, ((0, padding), (0, 0))).reshape(-1, _LANE_LENGTH, labels).transpose(1, 2, 0)
     floors = np.pad(np.where(opens, 0, -penalty), (0, padding)).astype(scores.dtype).reshape(-1, _LANE_LENGTH).T
+    gains, floors = np.ascontiguousarray(gains), np.ascontiguousarray(floors)
     standing = np.empty(gains.shape, scores.dtype)
     guesses = np.zeros(gains.shape[1:], scores.dtype)
     lanes = np.arange(gains.shape[2])
