@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from varve.llm.arrays import bounds_of, owners, row_sums
+from varve.llm.arrays import bounds_of, row_sums
 
 _ITERATIONS = 300
 _COPIES = 4
@@ -42,7 +42,7 @@ class LinearModel:
     bias: float
 
     def probabilities(self, examples: Examples) -> np.ndarray:
-        present = row_sums(self.feature_weights.take(examples.features), examples.bounds, np.float64)
+        present = row_sums(self.feature_weights[examples.features], examples.bounds)
         return _sigmoid(present + examples.inputs @ self.input_weights + self.bias)
 
 
@@ -60,7 +60,7 @@ def fit_logistic(examples: Examples, labels: np.ndarray, width: int, sparsity: f
     if positives in (0, count):
         return LinearModel(weights, np.zeros(examples.inputs.shape[1]), prior)
 
-    candidates, purity = _candidates(examples, labels, width)
+    candidates, penalties = _candidates(examples, labels, width, sparsity)
     column_of = np.full(width, -1, np.int32)
     column_of[candidates] = np.arange(len(candidates))
     used = np.flatnonzero(column_of[examples.features] >= 0)
@@ -76,8 +76,7 @@ def fit_logistic(examples: Examples, labels: np.ndarray, width: int, sparsity: f
     def backward(per_row: np.ndarray) -> np.ndarray:
         return np.append(np.bincount(columns, per_row[rows], len(candidates)), per_row @ dense) / _COPIES
 
-    # A feature that harmless rows have too is penalised more, as in the adaptive lasso (Zou, 2006).
-    lasso = np.append(sparsity / purity**2, np.zeros(dense.shape[1]))
+    lasso = np.append(penalties, np.zeros(dense.shape[1]))
     ridges = np.append(np.full(len(lasso) - 1, ridge), 0)
     floors = np.append(np.zeros(len(candidates)), np.full(dense.shape[1], -np.inf))
     steps = 1 / (backward(forward(np.ones(len(lasso)))) / 4 + ridge)
@@ -90,15 +89,20 @@ def fit_logistic(examples: Examples, labels: np.ndarray, width: int, sparsity: f
     return LinearModel(weights, theta[len(candidates) : -1], float(theta[-1]))
 
 
-def _candidates(examples: Examples, labels: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The features whose rows are labelled clearly more often than all rows, and by how much, from 0 to 1."""
-    seen = np.bincount(examples.features, minlength=width)
-    marked = np.bincount(examples.features[labels[owners(examples.bounds)]], minlength=width)
-    rate = labels.mean()
-    surplus = marked - rate * seen
-    z_scores = surplus / np.sqrt(rate * (1 - rate) * np.maximum(seen, 1))
-    clear = np.flatnonzero((z_scores > 2) & (marked > 1))
-    return clear, surplus[clear] / ((1 - rate) * (seen[clear] + 2))
+def _candidates(examples: Examples, labels: np.ndarray, width: int, sparsity: float) -> tuple[np.ndarray, np.ndarray]:
+    """The features whose rows are labelled clearly more often than all rows, and the penalty on each one's weight.
+
+    A feature that harmless rows have too is penalised more, as in the adaptive lasso (Zou, 2006). One whose pull on
+    the empty model is weaker than its penalty would stay at zero, and is screened out (Tibshirani et al., 2012).
+    """
+    features, marked = np.unique(examples.where(labels).features, return_counts=True)
+    everywhere = np.zeros(width, np.int32)
+    np.add.at(everywhere, examples.features, np.int32(1))
+    seen, rate = everywhere[features], labels.mean()
+    pull = marked - rate * seen
+    purity = pull / ((1 - rate) * (seen + 2))
+    clear = (marked > 1) & (pull > 2 * np.sqrt(rate * (1 - rate) * seen)) & (pull * purity**2 > sparsity)
+    return features[clear], sparsity / purity[clear] ** 2
 
 
 def _sigmoid(scores: np.ndarray) -> np.ndarray:
