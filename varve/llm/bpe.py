@@ -19,6 +19,8 @@ from varve.llm.texts import Texts
 
 _NO_MERGE = np.iinfo(np.int32).max
 _LONGEST_IN_MATRIX = 48
+# Merging a piece again is cheap, so a cache of about 50 MB a worker is enough.
+_CACHED_PIECES = 1 << 18
 
 
 class Vocabulary:
@@ -39,7 +41,7 @@ class Vocabulary:
         )
         pairs, merged = np.array([*merges, (np.iinfo(np.int64).max, _NO_MERGE)]).T
         self._pairs, self._merged = pairs.copy(), merged.astype(np.int32)
-        self._splitter, self._cache = Splitter(), PieceCache()
+        self._splitter, self._cache = Splitter(), PieceCache(_CACHED_PIECES)
 
     @classmethod
     def from_file(cls, path: str | Path) -> Vocabulary:

@@ -33,6 +33,8 @@ _SALTS = 256
 _MOST_SALTED_KEYS = 1000
 _STEP_SETTINGS = {
     "spark.sql.parquet.compression.codec": "zstd",
+    # Tasks work on small portions anyway, and both the JVM and Python hold a batch.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(4 * PORTION_BYTES),
     # Once a step is stored, nothing reads its shuffle files again.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
 }
@@ -155,6 +157,8 @@ def in_portions(batches: Iterable[pa.RecordBatch], size: int = PORTION_BYTES) ->
         lengths = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
         for rows in portions(bounds_of(lengths + _BYTES_PER_ROW), size):
             yield Texts.of(batch["text"][rows]), batch[rows]
+    # The worker lives on between tasks.
+    pa.default_memory_pool().release_unused()
 
 
 def keys_at(batch: pa.RecordBatch, rows: Any) -> Columns:
