@@ -104,7 +104,8 @@ class Follower(Stream):
         return super().start(every)
 
     def _write(self, batch: DataFrame, batch_id: int) -> None:
-        self._deliver(batch.agg(F.max(VERSION)).first()[0])
+        for (newest,) in batch.orderBy(F.desc(VERSION)).take(1):
+            self._deliver(newest)
 
     def _deliver(self, newest: int | None) -> None:
         first, delivered = self.progress()
