@@ -49,8 +49,9 @@ def nearest_neighbours(
     spark = queries.sparkSession
     scratch = run_folder(spark, "neighbours")
     asked = store(_usable(queries), scratch)
-    # Of equal vectors only the first k can win, or one more if the query is among them.
-    offered = store(top_per_key(_usable(candidates), ["embedding"], ["vec_id"], k + 1).drop("rank"), scratch)
+    # Of equal vectors only the first k can win, or one more if the query is among them. The hash sorts faster.
+    equal = [F.xxhash64("embedding"), "embedding"]
+    offered = store(top_per_key(_usable(candidates), equal, ["vec_id"], k + 1).drop("rank"), scratch)
     rows, columns = (_block_count(side.rows, block_values) for side in (asked, offered))
 
     cell = ["block_row", "block_column", "dimension"]
