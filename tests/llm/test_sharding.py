@@ -6,7 +6,7 @@ import pytest
 
 from tests.comparing import tuples
 from tests.llm.corpora import documents, odd_rows, with_clashing_columns
-from varve.llm.sharding import SlotMaps, assign_shards, read_shards, write_shards
+from varve.llm.sharding import SlotMaps, assign_shards, read_shards, records_to_move, write_shards
 from varve.runtime.session import default_settings
 
 ROWS = [(doc_id, f"text {doc_id % 2500} " * (1 + doc_id % 2500 % 17)) for doc_id in range(3000)]
@@ -67,6 +67,26 @@ def test_rebalancing_edits_few_slots_and_keeps_all_versions(spark, folder):
     assert [maps.read(version) for version in maps.versions()] == [first, grown, shrunk, evened]
 
 
+def test_a_further_shard_moves_only_the_rows_that_it_takes(spark, folder, capsys):
+    docs, maps = with_clashing_columns(documents(spark, ROWS + odd_rows())), SlotMaps(folder / "maps")
+    first = maps.create(docs, shards=3)
+    write_shards(docs, first, folder / "shards")
+    assert records_to_move(folder / "shards", first).isEmpty()
+
+    grown = maps.rebalance(docs, shards=4)
+    before, after = (tuples(assign_shards(docs, version), "doc_id", "text", "shard") for version in (first, grown))
+    expected = [(*old, new[2]) for old, new in zip(before, after, strict=True) if old != new]
+    moving = records_to_move(folder / "shards", grown)
+    assert tuples(moving, "doc_id", "text", "from_shard", "shard") == expected
+    assert {row[3] for row in expected} == {3}
+    moving.explain("formatted")
+    plan = capsys.readouterr().out
+    assert "PushedFilters: [In(virtual_slot" in plan and "Exchange" not in plan
+
+    with pytest.raises(ValueError, match="different slots"):
+        records_to_move(folder / "shards", SlotMaps(folder / "other").create(docs, shards=3, slots=64))
+
+
 @pytest.mark.parametrize("rows", [[], [(1, "alone")]])
 def test_fewer_rows_than_shards(spark, folder, rows):
     docs = documents(spark, rows)

@@ -24,6 +24,7 @@ from varve.runtime.scratch import keep, run_folder
 
 _MAP_FILE = "map.json"
 _SCHEMA_FILE = "_schema.json"
+_WRITTEN_MAP_FILE = "_map.json"
 
 
 @dataclass(frozen=True)
@@ -41,8 +42,14 @@ class SlotMap:
         home = F.pmod(F.xxhash64(text), count)
         return F.when(home.isin(self.spread), F.pmod(F.xxhash64("doc_id", text), count)).otherwise(home).cast("int")
 
+    def shard(self, slot: Column | str) -> Column:
+        """The shard of a virtual slot."""
+        return F.get(F.from_json(F.lit(json.dumps(self.shard_of_slot)), "array<int>"), slot)
+
     def moved_since(self, earlier: SlotMap) -> list[int]:
-        """The slots that lie in another shard than they did."""
+        """The slots that lie in another shard than they did in an earlier version of this map."""
+        if (len(self.shard_of_slot), self.spread) != (len(earlier.shard_of_slot), earlier.spread):
+            raise ValueError("the two maps hash records into different slots")
         return np.flatnonzero(np.not_equal(self.shard_of_slot, earlier.shard_of_slot)).tolist()
 
 
@@ -129,8 +136,7 @@ def balanced(shard_of_slot: list[int], sizes: np.ndarray, shards: int, tolerance
 
 def assign_shards(docs: DataFrame, slot_map: SlotMap) -> DataFrame:
     """Add ``virtual_slot`` and ``shard`` to every row, replacing columns of those names. Nothing is shuffled."""
-    shard_of_slot = F.from_json(F.lit(json.dumps(slot_map.shard_of_slot)), "array<int>")
-    return docs.withColumn("virtual_slot", slot_map.slot()).withColumn("shard", F.get(shard_of_slot, "virtual_slot"))
+    return docs.withColumn("virtual_slot", slot_map.slot()).withColumn("shard", slot_map.shard("virtual_slot"))
 
 
 def write_shards(docs: DataFrame, slot_map: SlotMap, folder: SharedPath) -> None:
@@ -142,12 +148,30 @@ def write_shards(docs: DataFrame, slot_map: SlotMap, folder: SharedPath) -> None
     assigned = assign_shards(docs, slot_map)
     assigned.repartitionByRange(*order).sortWithinPartitions(*order).write.partitionBy("shard").parquet(str(folder))
     (folder / _SCHEMA_FILE).write_text(assigned.schema.json())
+    (folder / _WRITTEN_MAP_FILE).write_text(json.dumps(asdict(slot_map)))
+
+
+def records_to_move(folder: SharedPath, slot_map: SlotMap) -> DataFrame:
+    """What has to travel after rebalancing: the written rows that another version of their map puts elsewhere.
+
+    ``shard`` is where a row goes and ``from_shard`` where it lies, replacing a column of that name. Only the shards
+    that lose a slot are opened, the moved slots are a filter of the scan, and nothing is hashed or shuffled.
+    """
+    written = SlotMap(**json.loads((folder / _WRITTEN_MAP_FILE).read_text()))
+    moved = slot_map.moved_since(written)
+    losing = sorted({written.shard_of_slot[slot] for slot in moved})
+    leaving = _written_rows(folder).where(F.col("shard").isin(losing) & F.col("virtual_slot").isin(moved))
+    return leaving.withColumn("from_shard", F.col("shard")).withColumn("shard", slot_map.shard("virtual_slot"))
+
+
+def _written_rows(folder: SharedPath) -> DataFrame:
+    schema = StructType.fromJson(json.loads((folder / _SCHEMA_FILE).read_text()))
+    return folder.spark.read.schema(schema).parquet(str(folder))
 
 
 def read_shards(folder: SharedPath) -> DataFrame:
     """The written rows with their ``position`` in their shard, gapless from 0, replacing a column of that name."""
-    schema = StructType.fromJson(json.loads((folder / _SCHEMA_FILE).read_text()))
-    stored = folder.spark.read.schema(schema).parquet(str(folder))
+    stored = _written_rows(folder)
     origin = stored.metadataColumn("_metadata")
     rows = stored.select(F.struct("*"), origin["file_path"], origin["row_index"]).toDF("row", "file", "index")
     earlier = Window.partitionBy("shard").orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
