@@ -47,6 +47,20 @@ def test_length_neither_hides_an_insult_nor_makes_one(spark, chain):
     assert [row["doc_id"] for row in judged if row["insult"] or row["threat"]] == [2]
 
 
+def test_a_saved_chain_judges_alike(spark, chain, folder):
+    docs = documents(spark, [row[:2] for row in corpus(1000, 40)])
+    chain.save(folder)
+    assert tuples(classify(docs, ClassifierChain.load(folder))) == tuples(classify(docs, chain))
+
+
+def test_a_chain_without_any_weight_can_be_saved(folder):
+    examples = Examples.of(np.arange(3, dtype=np.int32), np.arange(4))
+    constant = ClassifierChain.fit(examples, {"b": np.zeros(3), "a": np.ones(3)}, np.arange(3), Training())
+    constant.save(folder)
+    scores = ClassifierChain.load(folder).probabilities(examples)
+    assert list(scores) == ["b", "a"] and (scores["b"] < 0.5).all() and (scores["a"] > 0.5).all()
+
+
 def test_a_later_model_learns_from_the_earlier_probability():
     # Each of 100 features marks the first category. The second equals it, but is labelled once a feature at most.
     features = np.arange(2000, dtype=np.int32) % 200

@@ -23,6 +23,8 @@ from varve.llm.frames import PORTION_BYTES, Columns, broadcast, in_portions, map
 from varve.llm.texts import Texts, Words, runs_of_kind
 from varve.llm.unicode import LETTER, SCRIPTS
 from varve.llm.viterbi import best_spans
+from varve.runtime.paths import SharedPath
+from varve.runtime.session import small_frame
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 512
@@ -37,6 +39,7 @@ _LEAST_SCRIPT_SHARE = 0.05
 _UNITS_PER_NAT = 256
 _MOST_NATS_PER_WORD = 6
 _NO_CANDIDATE = -(1 << 24)
+_STORED_MODEL = {"place": "int", "lang": "string", "likelihoods": "binary", "writes": "array<boolean>"}
 _RESULT = (
     "lang_pred string, score double, n_letters bigint, lang_spans array<struct<start: int, end: int, lang: string>>"
 )
@@ -100,6 +103,21 @@ class LanguageModel:
     likelihoods: np.ndarray
     writes: np.ndarray
 
+    def save(self, folder: SharedPath) -> None:
+        """Write one Parquet row per language into a new folder, so that later crawls are labelled alike."""
+        columns = self.languages, map(np.ndarray.tobytes, self.likelihoods.astype("<i2").T), self.writes.T.tolist()
+        rows = zip(range(len(self.languages)), *columns, strict=True)
+        stored = small_frame(folder.spark, [dict(zip(_STORED_MODEL, row, strict=True)) for row in rows], _STORED_MODEL)
+        stored.write.parquet(str(folder))
+
+    @classmethod
+    def load(cls, folder: SharedPath) -> LanguageModel:
+        """The model that was saved in a folder."""
+        rows = sorted(folder.spark.read.parquet(str(folder)).collect(), key=lambda row: row["place"])
+        likelihoods = np.array([np.frombuffer(row["likelihoods"], "<i2") for row in rows], np.int16)
+        writes = np.array([row["writes"] for row in rows], bool).reshape(len(rows), SCRIPTS)
+        return cls([row["lang"] for row in rows], likelihoods.reshape(len(rows), 1 << _BUCKET_BITS).T.copy(), writes.T)
+
 
 def train_languages(docs: DataFrame) -> LanguageModel:
     """Count the n-grams and scripts of all rows' whole ``text`` by ``lang``.
