@@ -11,17 +11,38 @@ from tests.comparing import records, tuples
 from tests.llm.corpora import ODD_TEXTS, documents, odd_rows, patchwork, with_clashing_columns
 from varve.llm.addressable import AddressableCodes, best_widths, encode_integers
 from varve.llm.jobs import TOKENIZER_FILE, tokenizer_file
+from varve.llm.paged import PagedWords
 from varve.llm.texts import Texts
 from varve.llm.token_files import CachedTokenizer, read_manifest, read_token_files, tokens_at, write_token_files
 from varve.runtime.session import default_settings
 
 
+class CountingFile:
+    """Bytes behind the one method of a file that is needed, which notes the size of each request."""
+
+    def __init__(self, data):
+        self.data, self.requests = data, []
+
+    def read_at(self, size, offset):
+        self.requests.append(size)
+        return self.data[offset : offset + size]
+
+
+def in_memory(words):
+    return words
+
+
+def in_a_file(words):
+    return PagedWords(pa.BufferReader(b"other" + words.tobytes()), 5, words.nbytes, page_words=3)
+
+
+@pytest.mark.parametrize("held", [in_memory, in_a_file])
 @pytest.mark.parametrize("count", [0, 1, 63, 64, 512, 513, 20_000])
 @pytest.mark.parametrize("bits", [1, 16, 32])
-def test_any_value_and_any_range_can_be_read_alone(count, bits):
+def test_any_value_and_any_range_can_be_read_alone(count, bits, held):
     draw = np.random.default_rng(count)
     values = (draw.integers(0, 2**bits, count) >> draw.integers(0, bits, count)).astype(np.uint32)
-    codes = AddressableCodes(encode_integers(values))
+    codes = AddressableCodes(held(encode_integers(values)))
     positions = draw.permutation(count)
     assert len(codes) == count and (codes.at(positions) == values[positions]).all()
     for start, stop in [(0, count), (count, count), *np.sort(draw.integers(0, count + 1, (20, 2)))]:
@@ -30,6 +51,31 @@ def test_any_value_and_any_range_can_be_read_alone(count, bits):
         codes.at([count])
 
 
+@pytest.mark.parametrize("width", range(1, 33))
+def test_chunks_of_every_width(width):
+    values = np.random.default_rng(width).integers(2 ** (width - 1), 2**width, 200)
+    codes = AddressableCodes(in_a_file(encode_integers(values)))
+    assert best_widths(values) == [width]
+    assert codes.at(np.arange(200)).tolist() == codes.between(0, 200).tolist() == values.tolist()
+
+
+def test_a_lookup_fetches_a_few_pages_and_none_twice():
+    draw = np.random.default_rng(1)
+    values = draw.integers(0, 2**16, 1_000_000) >> draw.integers(0, 16, 1_000_000)
+    file, longest = CountingFile(encode_integers(values).tobytes()), values.argmax()
+    codes = AddressableCodes(PagedWords(file, 0, len(file.data)))
+    assert codes.at([longest]) == values[longest]
+    assert len(file.requests) <= 3 * len(best_widths(values)) and sum(file.requests) < len(file.data) / 25
+    assert (codes.between(0, len(values)) == values).all()
+    assert sum(file.requests) <= len(file.data)
+
+
+def test_a_file_that_ends_early_is_refused():
+    words = encode_integers(np.arange(100_000))
+    with pytest.raises(EOFError):
+        AddressableCodes(PagedWords(CountingFile(words.tobytes()[:-9]), 0, words.nbytes)).between(0, 100_000)
+
+
 def test_small_values_take_few_bits_and_a_cut_file_is_refused():
     values = np.where(np.arange(64_000) % 100, 7, 50_000)
     words = encode_integers(values)

@@ -10,25 +10,27 @@ for each level its packed chunks and, but for the last, its bitmap and rank dire
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 
 from varve.llm.arrays import bounds_of
+from varve.llm.paged import WORD, PagedWords
 
-WORD = np.dtype("<u8")
+_CHUNKS_AT_ONCE = 64 * 2000
 _WORDS_PER_RANK = 8
 _BITS_PER_FLAG = 1 + 1 / _WORDS_PER_RANK
 
 
 def encode_integers(values: np.ndarray) -> np.ndarray:
     """The words that store integers from 0 to 2**32 - 1, with the chunk widths that take the fewest bits."""
-    values = values.astype(np.uint32)
+    values = values.astype(np.uint32, copy=False)
     widths = best_widths(values)
     header, sections = [len(widths)], []
     for level, width in enumerate(widths, start=1):
         header += [width, len(values)]
-        sections.append(_packed(values & (1 << width) - 1, width))
+        sections += _packed(values, width)
         if level < len(widths):
             goes_on = values >= 1 << width
             flags = np.pad(goes_on, (0, 64 * _bitmap_words(len(values)) - len(values)))
@@ -59,54 +61,81 @@ def _bitmap_words(count: int) -> int:
     return (count // (64 * _WORDS_PER_RANK) + 1) * _WORDS_PER_RANK
 
 
-def _packed(chunks: np.ndarray, width: int) -> np.ndarray:
-    """Chunks bit after bit. Every 64 of them fill ``width`` words, and one spare word follows."""
-    columns = np.pad(chunks, (0, -len(chunks) % 64)).reshape(-1, 64).T.astype(WORD, order="C")
-    words = np.zeros((width, columns.shape[1]), WORD)
-    for index, column in enumerate(columns):
-        word, shift = divmod(index * width, 64)
-        words[word] |= column << shift
-        if shift + width > 64:
-            words[word + 1] |= column >> 64 - shift
-    return np.append(words.T, WORD.type(0))
+def _packed(values: np.ndarray, width: int) -> Iterator[np.ndarray]:
+    """The values' lowest chunks, bit after bit. Every 64 of them fill ``width`` words, and one spare word follows."""
+    for first in range(0, len(values), _CHUNKS_AT_ONCE):
+        chunks = values[first : first + _CHUNKS_AT_ONCE] & (1 << width) - 1
+        columns = np.pad(chunks, (0, -len(chunks) % 64)).reshape(-1, 64).T.astype(WORD, order="C")
+        words = np.zeros((width, columns.shape[1]), WORD)
+        for index, column in enumerate(columns):
+            word, shift = divmod(index * width, 64)
+            words[word] |= column << shift
+            if shift + width > 64:
+                words[word + 1] |= column >> 64 - shift
+        yield words.T.ravel()
+    yield np.zeros(1, WORD)
 
 
 @dataclass(frozen=True)
 class _Level:
+    """Where in ``words`` a level's ``packed`` chunks, its ``bitmap`` and its ``ranks`` begin, and where it ends."""
+
+    words: np.ndarray | PagedWords
     width: int
-    packed: np.ndarray
-    bitmap: np.ndarray
-    ranks: np.ndarray
+    packed: int
+    bitmap: int
+    ranks: int
+    end: int
+
+    @property
+    def is_last(self) -> bool:
+        return self.bitmap == self.end
 
     def chunks(self, places: np.ndarray) -> np.ndarray:
-        from_each_byte = np.ndarray(self.packed.nbytes - 7, "<i8", self.packed, strides=(1,))
         bits = places * self.width
-        return from_each_byte[bits >> 3] >> (bits & 7) & (1 << self.width) - 1
+        (low, high), shifts = self.words[self.packed + (bits >> 6) + np.arange(2)[:, None]], (bits & 63).astype(WORD)
+        return ((low >> shifts | high << 1 << 63 - shifts) & (1 << self.width) - 1).astype(np.uint32)
+
+    def chunks_between(self, start: int, stop: int) -> np.ndarray:
+        """Every eighth chunk begins at the same bit of a byte, so eight strided reads unpack them all."""
+        first, beyond = start // 64, -(-stop // 64)
+        words = self.words[self.packed + first * self.width : self.packed + beyond * self.width + 1]
+        chunks = np.empty((8 * (beyond - first), 8), np.uint32)
+        for index in range(8):
+            byte, shift = divmod(index * self.width, 8)
+            lanes = np.ndarray(len(chunks), WORD, words, byte, (self.width,))
+            chunks[:, index] = lanes >> shift & (1 << self.width) - 1
+        return chunks.ravel()[start - 64 * first : stop - 64 * first]
 
     def goes_on(self, places: np.ndarray) -> np.ndarray:
-        return self.bitmap.view(np.uint8)[places >> 3] >> (places & 7) & 1 == 1
+        return self.words[self.bitmap + (places >> 6)] >> (places & 63).astype(WORD) & 1 == 1
+
+    def goes_on_between(self, start: int, stop: int) -> np.ndarray:
+        words = self.words[self.bitmap + start // 64 : self.bitmap + stop // 64 + 1]
+        return np.unpackbits(words.view(np.uint8), bitorder="little")[start % 64 :][: stop - start].view(bool)
 
     def rank(self, places: np.ndarray) -> np.ndarray:
         """How many bits are set before each place: a directory entry plus the counts of at most eight words."""
         entries, rest = np.divmod(places, 64 * _WORDS_PER_RANK)
         counted = np.clip(rest[:, None] - 64 * np.arange(_WORDS_PER_RANK), 0, 64)
         masks = np.array([(1 << bits) - 1 for bits in range(65)], WORD)[counted]
-        words = self.bitmap.reshape(-1, _WORDS_PER_RANK)[entries]
-        return self.ranks[entries].astype(np.int64) + np.bitwise_count(words & masks).sum(axis=1, dtype=np.int64)
+        words = self.words[self.bitmap + entries[:, None] * _WORDS_PER_RANK + np.arange(_WORDS_PER_RANK)]
+        within = np.bitwise_count(words & masks).sum(axis=1, dtype=np.int64)
+        return self.words[self.ranks + entries].astype(np.int64) + within
 
 
 class AddressableCodes:
-    """A view of encoded integers. Over a mapped file it touches only the words that a lookup needs."""
+    """A view of encoded integers, in memory or in a file. It touches only the words that a lookup needs."""
 
-    def __init__(self, words: np.ndarray) -> None:
-        at = 1 + 2 * int(words[0])
+    def __init__(self, words: np.ndarray | PagedWords) -> None:
+        at = 1 + 2 * words[:1].item()
         shapes = words[1:at].reshape(-1, 2).tolist()
         self._count, self._levels = shapes[0][1], []
         for level, (width, count) in enumerate(shapes, start=1):
             flags = _bitmap_words(count) if level < len(shapes) else 0
             edges = at + bounds_of([_chunk_words(count, width), flags, flags // _WORDS_PER_RANK])
-            self._levels.append(_Level(width, *np.split(words, edges)[1:-1]))
-            at = edges[-1]
+            self._levels.append(_Level(words, width, *edges.tolist()))
+            at = self._levels[-1].end
         if at != len(words):
             raise ValueError(f"the codes take {at} words, but there are {len(words)}")
 
@@ -118,22 +147,23 @@ class AddressableCodes:
         places = np.asarray(positions, np.int64)
         if ((places < 0) | (places >= len(self))).any():
             raise IndexError(f"there are {len(self)} values")
-        values, open_values, shift = np.zeros(len(places), np.int64), np.arange(len(places)), 0
+        values, open_values, shift = np.zeros(len(places), np.uint32), np.arange(len(places)), 0
         for level in self._levels:
             values[open_values] |= level.chunks(places) << shift
-            if len(level.bitmap):
+            if not level.is_last:
                 goes_on = level.goes_on(places)
                 open_values, places, shift = open_values[goes_on], level.rank(places[goes_on]), shift + level.width
-        return values.astype(np.uint32)
+        return values
 
     def between(self, start: int, stop: int, depth: int = 0) -> np.ndarray:
         """The values of a range. Their chunks are a range on every level, so each level takes just two ranks."""
         if not 0 <= start <= stop <= len(self):
             raise IndexError(f"there are {len(self)} values")
+        if start == stop:
+            return np.empty(0, np.uint32)
         level = self._levels[depth]
-        values = level.chunks(np.arange(start, stop)).astype(np.uint32)
-        if len(level.bitmap):
-            flags = np.unpackbits(level.bitmap.view(np.uint8)[start >> 3 : (stop >> 3) + 1], bitorder="little")
-            longer = np.flatnonzero(flags[start & 7 :][: stop - start].view(bool))
+        values = level.chunks_between(start, stop)
+        if not level.is_last:
+            longer = np.flatnonzero(level.goes_on_between(start, stop))
             values[longer] |= self.between(*level.rank(np.array([start, stop])), depth + 1) << level.width
         return values

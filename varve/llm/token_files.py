@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator, Mapping
-from itertools import chain, pairwise
+from itertools import chain, groupby, pairwise
 from pathlib import Path
 from typing import Any
 
@@ -24,9 +24,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
-from varve.llm.addressable import WORD, AddressableCodes, encode_integers
+from varve.llm.addressable import AddressableCodes, encode_integers
 from varve.llm.arrays import as_lists, bounds_of, portions, run_bounds
 from varve.llm.frames import KEY, NO_ID, Columns, broadcast, in_portions, keyed, map_batches, store, valid_text
+from varve.llm.paged import WORD, PagedWords
 from varve.llm.piece_cache import Ids, PieceCache
 from varve.llm.texts import CODE_POINTS, Texts
 from varve.llm.unicode import LETTER, SPACE, character_classes
@@ -43,6 +44,8 @@ _SETTLED_CODE_POINTS = 0x500
 _BYTES_PER_CALL = 1 << 10
 _TOKENS_AT_ONCE = 1 << 18
 _POSITIONS_PER_PAGE = 1 << 22
+_LOOKUP_PAGE_WORDS = 1 << 10
+_SCAN_PAGE_WORDS = 1 << 17
 
 _Documents = list[tuple[np.ndarray, np.ndarray, np.ndarray]]
 """Portions of documents: their ids, their numbers of tokens, and those tokens."""
@@ -111,22 +114,25 @@ class CachedTokenizer:
 
 
 class Segment:
-    """The ``doc_ids``, the ``bounds`` of their tokens, and the ``tokens`` that a row of the manifest points to.
+    """What a row of the manifest points to in an open file. Of its ``tokens``, only the pages in use are read."""
+
+    def __init__(self, source: pa.NativeFile, entry: Mapping[str, Any], page_words: int) -> None:
+        self._count = entry["n_docs"]
+        head_size = WORD.itemsize * (3 + 2 * self._count)
+        self._head = PagedWords(source, entry["offset"], head_size, page_words)
+        if self._head[:2].tolist() != [_MARK, self._count]:
+            raise ValueError(f"{entry['file']} has no token ids at byte {entry['offset']}")
+        codes = PagedWords(source, entry["offset"] + head_size, entry["size"] - head_size, page_words)
+        self.tokens = AddressableCodes(codes)
+
+    def documents(self) -> list[np.ndarray]:
+        """The ids of the documents, and the bounds of their tokens."""
+        return np.split(self._head[2:].view("<i8"), [self._count])
 
-    A local file is mapped, not read.
-    """
 
-    def __init__(self, folder_uri: str, entry: Mapping[str, Any]) -> None:
-        files, path = pyarrow.fs.FileSystem.from_uri(f"{folder_uri}/{entry['file']}")
-        is_local = isinstance(files, pyarrow.fs.LocalFileSystem)
-        with pa.memory_map(path) if is_local else files.open_input_file(path) as source:
-            source.seek(entry["offset"])
-            words = np.frombuffer(source.read_buffer(entry["size"]), WORD)
-        if len(words) < 2 or words[0] != _MARK:
-            raise ValueError(f"{path} has no token ids at byte {entry['offset']}")
-        count = int(words[1])
-        _, doc_ids, bounds, codes = np.split(words, [2, 2 + count, 3 + 2 * count])
-        self.doc_ids, self.bounds, self.tokens = doc_ids.view("<i8"), bounds.view("<i8"), AddressableCodes(codes)
+def _open_file(folder_uri: str, entry: Mapping[str, Any]) -> pa.NativeFile:
+    files, path = pyarrow.fs.FileSystem.from_uri(f"{folder_uri}/{entry['file']}")
+    return files.open_input_file(path)
 
 
 def write_token_files(
@@ -146,7 +152,8 @@ def write_token_files(
         waiting = []
         for texts, batch in in_portions(batches):
             ids, bounds = shared.value.encode(texts)
-            waiting.append((batch["doc"].to_numpy().copy(), np.diff(bounds) + 1, np.insert(ids, bounds[1:], end_id)))
+            closed = np.insert(ids.view(np.uint32), bounds[1:], end_id)
+            waiting.append((batch["doc"].to_numpy().copy(), np.diff(bounds) + 1, closed))
             if sum(len(tokens) for _, _, tokens in waiting) >= segment_tokens:
                 yield waiting
                 waiting = []
@@ -194,36 +201,41 @@ def read_token_files(folder: SharedPath, packed: bool = False) -> DataFrame:
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for entry in chain.from_iterable(batch.to_pylist() for batch in batches):
-            segment = Segment(uri, entry)
-            for rows in portions(segment.bounds, _TOKENS_AT_ONCE):
-                doc_ids, bounds = segment.doc_ids[rows], segment.bounds[rows.start : rows.stop + 1]
-                ids, edges = segment.tokens.between(bounds[0], bounds[-1]).astype("<i4"), bounds - bounds[0]
-                yield {
-                    "doc_id": pa.array(doc_ids, mask=doc_ids == NO_ID),
-                    "start": entry["start"] + bounds[:-1],
-                    "ids": Texts(ids.view(np.uint8), 4 * edges).to_arrow() if packed else as_lists(edges, ids),
-                }
+            with _open_file(uri, entry) as source:
+                yield from _documents(Segment(source, entry, _SCAN_PAGE_WORDS), entry["start"], packed)
 
     tasks = int(folder.spark.conf.get("spark.sql.shuffle.partitions"))
     returns = f"doc_id long, start long, ids {'binary' if packed else 'array<int>'}"
     return map_batches(manifest.repartition(tasks, "start"), read, returns)
 
 
+def _documents(segment: Segment, start: int, packed: bool) -> Iterator[Columns]:
+    all_ids, all_bounds = segment.documents()
+    for rows in portions(all_bounds, _TOKENS_AT_ONCE):
+        doc_ids, bounds = all_ids[rows], all_bounds[rows.start : rows.stop + 1]
+        ids, edges = segment.tokens.between(bounds[0], bounds[-1]).astype("<i4"), bounds - bounds[0]
+        yield {
+            "doc_id": pa.array(doc_ids, mask=doc_ids == NO_ID),
+            "start": start + bounds[:-1],
+            "ids": Texts(ids.view(np.uint8), 4 * edges).to_arrow() if packed else as_lists(edges, ids),
+        }
+
+
 def tokens_at(folder: SharedPath, positions: DataFrame) -> DataFrame:
     """The ``token`` at each distinct ``position`` of the sequence. One that is null or outside it gives no row.
 
     Positions find their segments by an equality join on pages of the sequence, each of which lists the few in it.
+    A lone token costs a few small reads for each of its chunks, on any file system.
     """
     uri, size = folder.uri, _POSITIONS_PER_PAGE
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        opened = segment = None
-        for batch in batches:
-            for rows in (batch[first:last] for first, last in pairwise(run_bounds(batch["start"].to_numpy()))):
-                (entry,) = rows[:1].to_pylist()
-                if entry["start"] != opened:
-                    opened, segment = entry["start"], Segment(uri, entry)
-                yield {"position": rows["position"], "token": segment.tokens.at(rows["position"].to_numpy() - opened)}
+        runs = (batch[slice(*run)] for batch in batches for run in pairwise(run_bounds(batch["start"].to_numpy())))
+        for entry, asking in groupby(runs, lambda rows: rows.drop_columns("position")[:1].to_pylist()[0]):
+            with _open_file(uri, entry) as source:
+                tokens = Segment(source, entry, _LOOKUP_PAGE_WORDS).tokens
+                for wanted in (rows["position"].to_numpy() for rows in asking):
+                    yield {"position": wanted, "token": tokens.at(wanted - entry["start"])}
 
     page = F.expr(f"explode(sequence(start div {size}, (start + n_tokens) div {size}))")
     entries = read_manifest(folder).select(page, F.struct("*")).toDF("page", "entry")
