@@ -96,6 +96,14 @@ def test_asking_once_per_word_changes_no_id(name):
     assert [ids[first:last].tolist() for first, last in zip(bounds, bounds[1:])] == expected
 
 
+def test_cuts_are_right_after_characters_of_any_length():
+    codes = [*range(0x900), *range(0x1600, 0x1700), *range(0x2000, 0x2100), 0x3000, 0x4000, 0xFEFF, 0x1F600, 0x20000]
+    texts = [f"{char} a{char}. {char}  {char}{char} ,{char}" for char in map(chr, codes)]
+    ids, _ = CachedTokenizer(tokenizer_file(TOKENIZER_FILE)).encode(Texts.of(pa.array(texts)))
+    library = Tokenizer.from_file(str(tokenizer_file(TOKENIZER_FILE)))
+    assert ids.tolist() == [id_ for text in texts for id_ in library.encode(text, add_special_tokens=False).ids]
+
+
 def test_files_hold_all_documents_in_order(spark, folder):
     rows = patchwork(1, 60, 100) + odd_rows() + [(500, "a long text, " * 90_000), (501, "after it")]
     docs, path = with_clashing_columns(documents(spark, rows)), tokenizer_file(TOKENIZER_FILE)

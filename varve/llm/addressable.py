@@ -25,7 +25,7 @@ _BITS_PER_FLAG = 1 + 1 / _WORDS_PER_RANK
 
 def encode_integers(values: np.ndarray) -> np.ndarray:
     """The words that store integers from 0 to 2**32 - 1, with the chunk widths that take the fewest bits."""
-    values = values.astype(np.uint32, copy=False)
+    values = values.astype(np.min_scalar_type(values.max(initial=0)), copy=False)
     widths = best_widths(values)
     header, sections = [len(widths)], []
     for level, width in enumerate(widths, start=1):
@@ -36,7 +36,7 @@ def encode_integers(values: np.ndarray) -> np.ndarray:
             flags = np.pad(goes_on, (0, 64 * _bitmap_words(len(values)) - len(values)))
             bitmap = np.packbits(flags, bitorder="little").view(WORD)
             sections += [bitmap, bounds_of(np.bitwise_count(bitmap))[:-1:_WORDS_PER_RANK].astype(WORD)]
-            values = values.compress(goes_on) >> width
+            values = values[goes_on] >> width
     return np.concatenate([np.array(header, WORD), *sections])
 
 

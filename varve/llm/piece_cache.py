@@ -7,6 +7,7 @@ from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from varve.llm.texts import Texts
 
@@ -29,7 +30,9 @@ class PieceCache:
 
     def encode(self, texts: Texts, pieces: Texts, compute: Callable[[list[bytes]], Ids]) -> Ids:
         """The ids of texts that are cut into ``pieces``. Only distinct, unknown pieces are given to ``compute``."""
-        encoded = pieces.to_arrow().dictionary_encode()
+        # The system's pool reuses the memory that numpy has just freed, where Arrow's own would map fresh pages.
+        pool = pa.system_memory_pool()
+        encoded = pc.dictionary_encode(pieces.to_arrow(), memory_pool=pool)
         distinct = encoded.dictionary.to_numpy(zero_copy_only=False).tolist()
         packed = list(map(self._ids.get, distinct))
         unknown = [index for index, ids in enumerate(packed) if ids is None]
@@ -42,5 +45,6 @@ class PieceCache:
                     self._ids[distinct[index]] = ids
             if len(self._ids) > self._capacity:
                 self._ids = dict(islice(self._ids.items(), self._capacity // 2))
-        laid_out = Texts.of(pa.array(packed, pa.large_binary()).take(encoded.indices))
+        by_piece = pa.array(packed, pa.large_binary(), memory_pool=pool)
+        laid_out = Texts.of(pc.take(by_piece, encoded.indices, memory_pool=pool))
         return laid_out.data.view(np.int32), laid_out.bounds[np.searchsorted(pieces.bounds, texts.bounds)] // _ID_BYTES

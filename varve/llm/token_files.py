@@ -29,7 +29,7 @@ from varve.llm.arrays import as_lists, bounds_of, portions, run_bounds
 from varve.llm.frames import KEY, NO_ID, Columns, broadcast, in_portions, keyed, map_batches, store, valid_text
 from varve.llm.paged import WORD, PagedWords
 from varve.llm.piece_cache import Ids, PieceCache
-from varve.llm.texts import CODE_POINTS, Texts
+from varve.llm.texts import Texts
 from varve.llm.unicode import LETTER, SPACE, character_classes
 from varve.operators.joins import lookup_join
 from varve.operators.running import SLICE, with_running
@@ -39,6 +39,9 @@ from varve.runtime.scratch import keep, run_folder
 _MARK = int.from_bytes(b"VRVDAC01", "little")
 _MANIFEST = "manifest"
 _MARKS = '.,;:!?)"'
+# One bit for either kind of cut.
+_AT_BLANK, _AT_MARK = 1, 2
+_CUTS_BEFORE = {" ": _AT_BLANK, **dict.fromkeys(_MARKS, _AT_MARK)}
 # Latin, Greek and Cyrillic, on whose letters all recent versions of Unicode agree.
 _SETTLED_CODE_POINTS = 0x500
 _BYTES_PER_CALL = 1 << 10
@@ -77,31 +80,28 @@ class CachedTokenizer:
         )
         # A byte-level token is written with one character for each of its bytes.
         self._token_bytes = np.array([len(library.id_to_token(id_) or "") for id_ in range(library.get_vocab_size())])
-        codes, classes = np.arange(CODE_POINTS), character_classes()
-        # One bit for either kind of cut.
-        self._may_end = ((classes != SPACE) + 2 * ((classes == LETTER) & (codes < _SETTLED_CODE_POINTS))).astype("u1")
-        self._may_begin = ((codes == ord(" ")) + 2 * np.isin(codes, list(_MARKS.encode()))).astype("u1")
+        self._may_end = _cuts_after_byte_pairs()
+        self._may_begin = bytes(_CUTS_BEFORE.get(chr(byte), 0) for byte in range(256))
         self._cache = PieceCache()
 
     def encode(self, texts: Texts) -> Ids:
         if not self._by_word:
             return self._ask(texts)
-        characters = texts.characters()
+        places = np.flatnonzero(np.frombuffer(texts.data.tobytes().translate(self._may_begin), np.uint8) != 0)
         is_cut = np.zeros(len(texts.data) + 1, bool)
-        is_cut[characters.offsets[np.flatnonzero(self._splits(characters.codes[:-1], characters.codes[1:])) + 1]] = True
+        is_cut[places] = self._splits(texts.data, places)
         is_cut[texts.bounds] = True
         return self._cache.encode(texts, Texts(texts.data, np.flatnonzero(is_cut)), self._encode_words)
 
-    def _splits(self, before: np.ndarray, after: np.ndarray) -> np.ndarray:
-        """Whether the tokenizer is sure to split between two characters."""
-        return self._may_end.take(before) & self._may_begin.take(after) != 0
+    def _splits(self, data: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """Whether the tokenizer is sure to split before each of these bytes."""
+        before = data.take(places - 2, mode="clip").astype(np.uint16) << 8 | data.take(places - 1, mode="clip")
+        return self._may_end[before] & np.frombuffer(self._may_begin, np.uint8)[data.take(places)] != 0
 
     def _encode_words(self, words: list[bytes]) -> Ids:
         """Calls are costly, so words are strung together wherever the tokenizer is sure to split them again."""
         texts = Texts.of(pa.array(words, pa.large_binary()))
-        characters = texts.characters()
-        seams = characters.bounds[1:-1]
-        splits = self._splits(characters.codes[seams - 1], characters.codes[seams])
+        splits = self._splits(texts.data, texts.bounds[1:-1])
         calls = run_bounds(bounds_of(~splits), texts.bounds[:-1] // _BYTES_PER_CALL)
         ids, _ = self._ask(Texts(texts.data, texts.bounds[calls]))
         return ids, np.searchsorted(bounds_of(self._token_bytes[ids]), texts.bounds)
@@ -113,6 +113,19 @@ class CachedTokenizer:
         return np.fromiter(chain.from_iterable(lists), np.int32), bounds_of(np.fromiter(map(len, lists), np.int64))
 
 
+def _cuts_after_byte_pairs() -> np.ndarray:
+    """The kinds of cut that may follow each pair of bytes, which spares decoding the texts.
+
+    A pair tells a character of up to two bytes. The end of a longer one allows no cut if any white space ends so.
+    """
+    classes = character_classes()
+    cuts = np.full((256, 256), _AT_BLANK, np.uint8)
+    for chosen, kinds in ((classes[:_SETTLED_CODE_POINTS] == LETTER, _AT_BLANK | _AT_MARK), (classes == SPACE, 0)):
+        for *earlier, last in (chr(code).encode() for code in np.flatnonzero(chosen)):
+            cuts[earlier[-1] if earlier else slice(None), last] = kinds
+    return cuts.ravel()
+
+
 class Segment:
     """What a row of the manifest points to in an open file. Of its ``tokens``, only the pages in use are read."""
 
@@ -152,7 +165,7 @@ def write_token_files(
         waiting = []
         for texts, batch in in_portions(batches):
             ids, bounds = shared.value.encode(texts)
-            closed = np.insert(ids.view(np.uint32), bounds[1:], end_id)
+            closed = np.insert(ids.astype(np.min_scalar_type(ids.max(initial=end_id))), bounds[1:], end_id)
             waiting.append((batch["doc"].to_numpy().copy(), np.diff(bounds) + 1, closed))
             if sum(len(tokens) for _, _, tokens in waiting) >= segment_tokens:
                 yield waiting
