@@ -9,6 +9,9 @@ import pytest
 from tests.comparing import records, tuples
 from tests.llm.corpora import documents, odd_rows, patchwork, with_clashing_columns, words
 from varve.llm.decontamination import drop_contaminated, find_contamination
+from varve.operators.joins import BROADCAST_LIMIT_SETTING
+from varve.runtime.scratch import keep
+from varve.runtime.session import default_settings
 
 
 def split(text):
@@ -68,6 +71,17 @@ def test_only_documents_with_a_whole_window_go(spark):
     assert tuples(drop_contaminated(docs, items_table(spark, [(1, item)]))) == tuples(docs)[1:]
 
 
+@pytest.mark.parametrize(("limit", "shuffles"), [(1 << 20, False), (1, True)])
+def test_texts_are_shuffled_only_if_the_hit_keys_are_too_many(spark, folder, capsys, limit, shuffles):
+    rows = [(None, "a LEAKED answer"), (None, "clean"), (1, "leaked answer"), (1, "leaked"), (2, None)]
+    docs = keep(documents(spark, rows), folder).rows
+    with default_settings(spark, {BROADCAST_LIMIT_SETTING: str(limit), "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        kept = drop_contaminated(docs, items_table(spark, [(1, "leaked answer")]))
+        kept.explain()
+        assert tuples(kept, "doc_id", "text") == [(None, "clean"), (1, "leaked"), (2, None)]
+    assert ("Exchange hashpartitioning" in capsys.readouterr().out) == shuffles
+
+
 @pytest.mark.parametrize(("rows", "items"), [([], [(1, "an item")]), ([(1, "a text")], [])])
 def test_empty_tables(spark, rows, items):
     assert_as_brute_force(spark, rows, items)

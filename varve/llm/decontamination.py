@@ -23,7 +23,8 @@ from varve.llm.arrays import as_lists, as_structs, bounds_of, owners, spread
 from varve.llm.frames import KEY, Columns, Stored, attach, broadcast, keyed, map_texts, store
 from varve.llm.hashing import Runs, rolling, winnow, xxh64
 from varve.llm.texts import Texts, Words
-from varve.operators.joins import lookup_join
+from varve.operators.joins import fits_broadcast, lookup_join
+from varve.runtime.paths import SharedPath
 from varve.runtime.scratch import keep, run_folder
 
 _SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
@@ -42,14 +43,40 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10,
     A null text has no words. An item with a null id marks words but is not listed. Each document is judged on its
     own, so ids may be null or repeated. Other columns of either table are ignored.
     """
-    spark = docs.sparkSession
-    scratch = run_folder(spark, "contamination")
+    scanned, matches = _search(docs, benchmark, window, gram, run_folder(docs.sparkSession, "contamination"))
+    spans = F.coalesce("spans", F.array())
+    return scanned.join(_per_document(matches), KEY, "left").select(
+        *KEY,
+        "doc_id",
+        "n_words",
+        F.aggregate(spans, F.lit(0).cast("bigint"), lambda hit, span: hit + span["end"] - span["start"]).alias("n_hit"),
+        spans.alias("spans"),
+        F.coalesce("item_ids", F.array()).alias("item_ids"),
+    )
+
+
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10, gram: int = 6) -> DataFrame:
+    """The rows, unchanged, in which :func:`find_contamination` hits no word.
+
+    The keys of the others are measured. They are broadcast if they fit, and only if not are the texts shuffled.
+    """
+    scratch = run_folder(docs.sparkSession, "decontamination")
+    with scratch.temporary_folder("search") as work:
+        _, matches = _search(docs, benchmark, window, gram, work)
+        hit = keep(matches.select(*KEY).distinct(), scratch)
+    return attach(docs, F.broadcast(hit.rows) if fits_broadcast(docs.sparkSession, hit.size) else hit.rows, "left_anti")
+
+
+def _search(
+    docs: DataFrame, benchmark: DataFrame, window: int, gram: int, scratch: SharedPath
+) -> tuple[DataFrame, DataFrame]:
+    """Every document's number of words, and its windows that are the benchmark's, each with its ``item_ids``."""
     items = benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("binary"))
     item_windows = partial(_item_windows, window=window, gram=gram)
     windows = store(map_texts(items, item_windows, "item_id string, fingerprint long, size int, words binary"), scratch)
     fingerprints = keep(windows.rows.select("fingerprint").distinct(), scratch)
     phrases = keep(windows.rows.groupBy("words").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids")), scratch)
-    sieve = broadcast(spark, _Sieve.of(windows))
+    sieve = broadcast(docs.sparkSession, _Sieve.of(windows))
 
     scanned = map_texts(
         keyed(docs),
@@ -59,23 +86,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10,
     )
     scanned = store(scanned, scratch).rows
     hits = lookup_join(scanned.select(*KEY, F.inline("kept")), fingerprints, "fingerprint")
-    findings = _per_document(lookup_join(_extended(hits), phrases, "words"))
-
-    spans = F.coalesce("spans", F.array())
-    return scanned.drop("kept").join(findings, KEY, "left").select(
-        *KEY,
-        "doc_id",
-        "n_words",
-        F.aggregate(spans, F.lit(0).cast("bigint"), lambda hit, span: hit + span["end"] - span["start"]).alias("n_hit"),
-        spans.alias("spans"),
-        F.coalesce("item_ids", F.array()).alias("item_ids"),
-    )
-
-
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
-    """The rows, unchanged, in which :func:`find_contamination` hits no word."""
-    contaminated = find_contamination(docs, benchmark, window).where(F.col("n_hit") > 0)
-    return attach(docs, contaminated.select(*KEY), "left_anti")
+    return scanned.drop("kept"), lookup_join(_extended(hits), phrases, "words")
 
 
 @dataclass(frozen=True)
