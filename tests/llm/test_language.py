@@ -8,7 +8,14 @@ import pytest
 from tests.comparing import records, tuples
 from tests.llm.corpora import documents, odd_rows, with_clashing_columns
 from varve.llm.arrays import bounds_of
-from varve.llm.language import MAX_LANGUAGES, LanguageModel, identify_languages, is_identified, train_languages
+from varve.llm.language import (
+    MAX_LANGUAGES,
+    identify_languages,
+    is_identified,
+    load_languages,
+    save_languages,
+    train_languages,
+)
 from varve.llm.viterbi import best_spans
 
 SYLLABLES = {
@@ -79,13 +86,13 @@ def test_odd_rows(spark, model):
 
 def test_a_saved_model_labels_alike(spark, model, folder):
     docs = documents(spark, [(1, " ".join(prose(language, 20) for language in SYLLABLES)), *odd_rows()])
-    model.save(folder)
-    assert tuples(identify_languages(docs, LanguageModel.load(folder))) == tuples(identify_languages(docs, model))
+    save_languages(model, folder)
+    assert tuples(identify_languages(docs, load_languages(folder))) == tuples(identify_languages(docs, model))
 
 
 def test_a_model_without_languages_can_be_saved(spark, folder):
-    train_languages(documents(spark, [])).save(folder)
-    assert LanguageModel.load(folder).languages == []
+    save_languages(train_languages(documents(spark, [])), folder)
+    assert load_languages(folder).languages == []
 
 
 def test_nothing_to_learn_from(spark):

@@ -9,7 +9,7 @@ from tests.comparing import records, tuples
 from tests.llm.corpora import documents, odd_rows, with_clashing_columns, words
 from varve.llm.arrays import bounds_of
 from varve.llm.linear import Examples
-from varve.llm.toxicity import ClassifierChain, Training, classify, train_chain
+from varve.llm.toxicity import ClassifierChain, Training, classify, load_chain, save_chain, train_chain
 
 INSULTS, THREATS = ["blargh", "snurf", "grubnik"], ["zonk", "kersplat"]
 LABELS = "doc_id long, insult int, threat int"
@@ -49,15 +49,15 @@ def test_length_neither_hides_an_insult_nor_makes_one(spark, chain):
 
 def test_a_saved_chain_judges_alike(spark, chain, folder):
     docs = documents(spark, [row[:2] for row in corpus(1000, 40)])
-    chain.save(folder)
-    assert tuples(classify(docs, ClassifierChain.load(folder))) == tuples(classify(docs, chain))
+    save_chain(chain, folder)
+    assert tuples(classify(docs, load_chain(folder))) == tuples(classify(docs, chain))
 
 
 def test_a_chain_without_any_weight_can_be_saved(folder):
     examples = Examples.of(np.arange(3, dtype=np.int32), np.arange(4))
     constant = ClassifierChain.fit(examples, {"b": np.zeros(3), "a": np.ones(3)}, np.arange(3), Training())
-    constant.save(folder)
-    scores = ClassifierChain.load(folder).probabilities(examples)
+    save_chain(constant, folder)
+    scores = load_chain(folder).probabilities(examples)
     assert list(scores) == ["b", "a"] and (scores["b"] < 0.5).all() and (scores["a"] > 0.5).all()
 
 

@@ -103,20 +103,22 @@ class LanguageModel:
     likelihoods: np.ndarray
     writes: np.ndarray
 
-    def save(self, folder: SharedPath) -> None:
-        """Write one Parquet row per language into a new folder, so that later crawls are labelled alike."""
-        columns = self.languages, map(np.ndarray.tobytes, self.likelihoods.astype("<i2").T), self.writes.T.tolist()
-        rows = zip(range(len(self.languages)), *columns, strict=True)
-        stored = small_frame(folder.spark, [dict(zip(_STORED_MODEL, row, strict=True)) for row in rows], _STORED_MODEL)
-        stored.write.parquet(str(folder))
-
-    @classmethod
-    def load(cls, folder: SharedPath) -> LanguageModel:
-        """The model that was saved in a folder."""
-        rows = sorted(folder.spark.read.parquet(str(folder)).collect(), key=lambda row: row["place"])
-        likelihoods = np.array([np.frombuffer(row["likelihoods"], "<i2") for row in rows], np.int16)
-        writes = np.array([row["writes"] for row in rows], bool).reshape(len(rows), SCRIPTS)
-        return cls([row["lang"] for row in rows], likelihoods.reshape(len(rows), 1 << _BUCKET_BITS).T.copy(), writes.T)
+
+def save_languages(model: LanguageModel, folder: SharedPath) -> None:
+    """Write one Parquet row per language into a new folder, so that later crawls are labelled alike."""
+    columns = model.languages, map(np.ndarray.tobytes, model.likelihoods.astype("<i2").T), model.writes.T.tolist()
+    rows = zip(range(len(model.languages)), *columns, strict=True)
+    stored = small_frame(folder.spark, [dict(zip(_STORED_MODEL, row, strict=True)) for row in rows], _STORED_MODEL)
+    stored.write.parquet(str(folder))
+
+
+def load_languages(folder: SharedPath) -> LanguageModel:
+    """The model that was saved in a folder."""
+    rows = sorted(folder.spark.read.parquet(str(folder)).collect(), key=lambda row: row["place"])
+    likelihoods = np.array([np.frombuffer(row["likelihoods"], "<i2") for row in rows], np.int16)
+    likelihoods = likelihoods.reshape(len(rows), 1 << _BUCKET_BITS)
+    writes = np.array([row["writes"] for row in rows], bool).reshape(len(rows), SCRIPTS)
+    return LanguageModel([row["lang"] for row in rows], likelihoods.T.copy(), writes.T)
 
 
 def train_languages(docs: DataFrame) -> LanguageModel:

@@ -83,29 +83,30 @@ class ClassifierChain:
             examples = examples.with_input(model.probabilities(examples))
         return dict(zip(self.models, examples.inputs.T, strict=True))
 
-    def save(self, folder: SharedPath) -> None:
-        """Write one Parquet row per category, with its weights other than zero, into a new folder."""
-        rows = [
-            {
-                "category": category,
-                "features": np.flatnonzero(model.feature_weights),
-                "weights": model.feature_weights[model.feature_weights != 0],
-                "input_weights": model.input_weights,
-                "bias": model.bias,
-            }
-            for category, model in self.models.items()
-        ]
-        small_frame(folder.spark, rows, _STORED_CHAIN).write.parquet(str(folder))
 
-    @classmethod
-    def load(cls, folder: SharedPath) -> ClassifierChain:
-        """The chain that was saved in a folder. A model has an input for each one before it, which gives the order."""
-        models = {}
-        for row in sorted(folder.spark.read.parquet(str(folder)).collect(), key=lambda row: len(row["input_weights"])):
-            weights = np.zeros(1 << _FEATURE_BITS, np.float32)
-            weights[row["features"]] = row["weights"]
-            models[row["category"]] = LinearModel(weights, np.array(row["input_weights"]), row["bias"])
-        return cls(models)
+def save_chain(chain: ClassifierChain, folder: SharedPath) -> None:
+    """Write one Parquet row per category, with its weights other than zero, into a new folder."""
+    rows = [
+        {
+            "category": category,
+            "features": np.flatnonzero(model.feature_weights),
+            "weights": model.feature_weights[model.feature_weights != 0],
+            "input_weights": model.input_weights,
+            "bias": model.bias,
+        }
+        for category, model in chain.models.items()
+    ]
+    small_frame(folder.spark, rows, _STORED_CHAIN).write.parquet(str(folder))
+
+
+def load_chain(folder: SharedPath) -> ClassifierChain:
+    """The chain that was saved in a folder. A model has an input for each one before it, which gives the order."""
+    models = {}
+    for row in sorted(folder.spark.read.parquet(str(folder)).collect(), key=lambda row: len(row["input_weights"])):
+        weights = np.zeros(1 << _FEATURE_BITS, np.float32)
+        weights[row["features"]] = row["weights"]
+        models[row["category"]] = LinearModel(weights, np.array(row["input_weights"]), row["bias"])
+    return ClassifierChain(models)
 
 
 def train_chain(
