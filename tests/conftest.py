@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 from tests import odd_tables
 from tests.settings import NO_BROADCASTS
 from varve.runtime.paths import SharedPath
+from varve.runtime.scratch import keep
 from varve.runtime.session import default_settings
 
 
@@ -59,3 +60,21 @@ def without_broadcasts(spark):
     """Take the paths that large data would take."""
     with default_settings(spark, NO_BROADCASTS):
         yield
+
+
+@pytest.fixture
+def written_plans(monkeypatch, capsys):
+    """Given a module, a list that receives the physical plan of each intermediate result that the module writes."""
+
+    def watch(module):
+        plans = []
+
+        def explained_and_kept(rows, scratch, **measures):
+            rows.explain()
+            plans.append(capsys.readouterr().out)
+            return keep(rows, scratch, **measures)
+
+        monkeypatch.setattr(module, "keep", explained_and_kept)
+        return plans
+
+    return watch

@@ -15,6 +15,7 @@ from tests.comparing import tuples
 from varve.models import anomalies, flairs, topics
 from varve.plans.models import jobs
 from varve.posts import SIGHTING_SCHEMA
+from varve.runtime.session import default_settings
 from varve.sources.exports import read_export
 
 
@@ -90,6 +91,26 @@ def test_every_title_with_a_word_gets_a_topic_however_many_words_there_are(spark
     assert tuples(assigned.agg(F.count("*"), F.count("topic"))) == [(90_000, 90_000)]
 
 
+def made_up_titles(spark, partitions):
+    """Titles made up for the tests: one to six words, from the overlapping vocabularies of four subjects."""
+    words = "transform(sequence(0, pmod(hash(id), 6)), n -> concat('w', id % 4 * 70 + pmod(hash(id, n), 90)))"
+    return spark.range(0, 2000, 1, partitions).selectExpr("id", f"array_join({words}, ' ') AS title")
+
+
+def test_fitting_topics_neither_shuffles_single_titles_nor_broadcasts_the_model(spark, folder, written_plans):
+    plans = written_plans(topics)
+    topics.with_topics(made_up_titles(spark, 2), folder, most_topics=4, iterations=2)
+    assert plans and not any("hashpartitioning(title#" in plan or "BroadcastExchange" in plan for plan in plans)
+
+
+def test_topics_are_the_same_however_the_titles_are_cut_into_blocks(spark, folder, monkeypatch):
+    whole = tuples(topics.with_topics(made_up_titles(spark, 1), folder, most_topics=6, iterations=4))
+    monkeypatch.setattr(topics, "BLOCK_WORDS", 300)
+    with default_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "37"}):
+        cut = tuples(topics.with_topics(made_up_titles(spark, 3), folder, most_topics=6, iterations=4))
+    assert cut == whole and len(whole) == 2000 and len({topic for _, topic, _ in whole}) > 1
+
+
 @pytest.mark.parametrize("tables", ["small", "hostile", "empty"])
 def test_topic_volumes_count_every_post(spark, table_folders, tables):
     volumes = jobs.title_topics(spark, table_folders[tables]).collect()

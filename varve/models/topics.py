@@ -2,14 +2,16 @@
 
 A title is short and has one subject, so the model is a mixture of unigrams (Nigam et al., 2000), fitted by
 expectation maximisation. Each topic is blended with the overall word frequencies, which takes the place of a list of
-stop words. The model is a table with a row for every word, which each iteration joins to the words of all titles.
+stop words. The model is a table with a row for every word. Titles are stored in blocks, and each iteration joins the
+model to the vocabulary of every block, so a word's figures travel once per block however many of its titles use it.
 Only figures per topic, or per pair of topics, are collected.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
+from io import BytesIO
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +21,6 @@ from pyspark.sql import functions as F
 from varve.functions.columns import most_frequent
 from varve.functions.text import decode_entities, distinct_words
 from varve.functions.times import utc_week
-from varve.operators.joins import LookupJoin
 from varve.operators.ranking import top_per_key
 from varve.runtime.paths import SharedPath
 from varve.runtime.scratch import Kept, keep
@@ -33,9 +34,32 @@ NEUTRAL_TITLES = 3
 # Two topics are one if the words that set them apart have this cosine similarity.
 SAME_TOPIC = 0.4
 KEYWORDS = 8
+# A block is closed once its titles have so many words in all, which bounds a task's memory.
+BLOCK_WORDS = 1 << 19
 _TINY = 1e-100
 
 
+@dataclass(frozen=True)
+class _Blocks:
+    """All titles that have words, in blocks that each number their own vocabulary.
+
+    ``vocabulary`` has a row per ``block`` and ``word``, with the word's ``code``. ``contents`` has a row per ``block``:
+    the ids of its ``titles``, their ``lengths``, and the ``codes`` of their words, one title after another.
+    """
+
+    vocabulary: DataFrame
+    contents: DataFrame
+
+    @classmethod
+    def of(cls, titles: DataFrame, scratch: SharedPath) -> _Blocks:
+        """A retried task may cut its titles differently, so the blocks are written before they are shuffled."""
+        schema = "block bigint, words array<string>, titles binary, lengths binary, codes binary"
+        worded = titles.where(F.size("words") > 0).select("title", "words")
+        blocks = keep(worded.mapInArrow(_in_blocks, schema), scratch).rows
+        vocabulary = keep(blocks.select("block", F.posexplode("words").alias("code", "word")), scratch).rows
+        return cls(vocabulary, blocks.drop("words"))
+
+
 @dataclass(frozen=True)
 class _Mixture:
     """A stored row per ``word``: its ``titles``, and in ``counts`` how many of them each topic is expected to have.
@@ -69,22 +93,16 @@ class _Mixture:
         traits = F.zip_with("counts", self.log_odds(), lambda count, odds: F.greatest(count * odds, F.lit(0.0)))
         return self.words.rows.select("word", traits.alias("traits"))
 
-    def memberships(self, occurrences: DataFrame, by_word: LookupJoin) -> DataFrame:
-        """For each ``title`` that has ``words``, the probability of each topic."""
-        priors = np.log(self.shares) * self.taken_shape
-        scores = F.zip_with(_for_topics("sum(odds[{}])", len(priors)), F.lit(priors), lambda odds, prior: odds + prior)
-        return (
-            by_word(occurrences, self.words.rows.select("word", self.log_odds().alias("odds")))
-            .groupBy("title")
-            .agg(F.collect_list("word").alias("words"), scores.alias("scores"))
-            .select("title", "words", F.arrow_udf(_softmax, "array<double>")("scores").alias("memberships"))
-        )
+    def likeliest(self, blocks: _Blocks) -> DataFrame:
+        """For each ``title`` that has words, its most probable ``topic``."""
+        return self._per_block(blocks.contents, blocks.vocabulary, _likeliest, "title bigint, topic int")
 
-    def refitted(self, occurrences: DataFrame, by_word: LookupJoin, scratch: SharedPath) -> _Mixture:
+    def refitted(self, blocks: _Blocks, scratch: SharedPath) -> _Mixture:
         """Count the words of each topic again, a title counting for a topic as much as it belongs to it."""
         topics = len(self.shares)
-        words = self.memberships(occurrences, by_word).select(F.explode("words").alias("word"), "memberships")
-        counted = words.groupBy("word").agg(F.count("*"), _for_topics("sum(memberships[{}])", topics))
+        schema = "word string, titles bigint, counts array<double>"
+        words = self._per_block(blocks.contents.drop("titles"), blocks.vocabulary, _expected_counts, schema)
+        counted = words.groupBy("word").agg(F.sum("titles"), _for_topics("sum(counts[{}])", topics))
         return self._followed_by(counted.toDF("word", "titles", "counts"), topics, scratch)
 
     def without_doubles(self, scratch: SharedPath) -> _Mixture:
@@ -107,6 +125,15 @@ class _Mixture:
         best = top_per_key(traits, ["topic"], [F.desc("trait"), "word"], KEYWORDS).orderBy("rank").collect()
         return [" ".join(row.word for row in best if row.topic == topic) for topic in range(len(self.shares))]
 
+    def _per_block(self, contents: DataFrame, vocabulary: DataFrame, work: Callable, schema: str) -> DataFrame:
+        """Apply ``work`` to each block, its vocabulary with the ``odds`` of every word, and the topics' log priors."""
+        priors = np.log(self.shares) * self.taken_shape
+        odds = self.words.rows.select("word", self.log_odds().alias("odds"))
+        # Both sides grow with the titles, so neither is broadcast. No word is hot: it has at most one row per block.
+        scored = vocabulary.join(odds.hint("merge"), "word")
+        paired = contents.groupBy("block").cogroup(scored.groupBy("block"))
+        return paired.applyInArrow(lambda block, words: work(block, words.sort_by("code"), priors), schema)
+
     def _followed_by(self, words: DataFrame, topics: int, scratch: SharedPath) -> _Mixture:
         successor = _Mixture.of(words, topics, self.taken_shape, scratch)
         self.words.folder.discard()
@@ -124,15 +151,13 @@ def with_topics(posts: DataFrame, scratch: SharedPath, most_topics: int = 32, it
     noise = _for_topics(f"titles * (1 + 0.4 * hash(word, {{}}) / {2**31}) / {most_topics}", most_topics)
     vocabulary = occurrences.groupBy("word").agg(F.count("*").alias("titles"))
     mixture = _Mixture.of(vocabulary.withColumn("counts", noise.cast("array<double>")), most_topics, False, scratch)
-    by_word = LookupJoin.plan(occurrences, "word", mixture.words.size)
+    blocks = _Blocks.of(titles, scratch)
     for iteration in range(iterations if mixture.words.count else 0):
-        mixture = mixture.refitted(occurrences, by_word, scratch)
+        mixture = mixture.refitted(blocks, scratch)
         if iteration >= iterations // 2:
             mixture = replace(mixture, taken_shape=True).without_doubles(scratch)
 
-    likeliest = F.array_position("memberships", F.array_max("memberships")).cast("int") - 1
-    found = mixture.memberships(occurrences, by_word).select("title", likeliest.alias("topic"))
-    assigned = titles.drop("words").join(found, "title", "left").drop("title")
+    assigned = titles.drop("words").join(mixture.likeliest(blocks), "title", "left").drop("title")
     return assigned.withColumn("keywords", F.get(F.lit(mixture.keywords()), "topic"))
 
 
@@ -160,11 +185,71 @@ def _as_matrix(lists: pa.Array) -> np.ndarray:
     return lists.flatten().to_numpy().reshape(len(lists), -1)
 
 
-def _softmax(lists: pa.Array) -> pa.Array:
-    scores = _as_matrix(lists)
-    odds = np.exp(scores - scores.max(axis=1, keepdims=True))
-    shares = (odds / odds.sum(axis=1, keepdims=True)).ravel()
-    return pa.ListArray.from_arrays(np.arange(0, scores.size + 1, scores.shape[1]), shares)
+def _packed(numbers: pa.Array) -> bytes:
+    """Numbers from zero up, in the narrowest type that holds them."""
+    values, packed = numbers.to_numpy(), BytesIO()
+    np.save(packed, values.astype(np.min_scalar_type(values.max())))
+    return packed.getvalue()
+
+
+def _unpacked(block: pa.Table, column: str) -> np.ndarray:
+    return np.load(BytesIO(block[column][0].as_py())).astype(np.int64)
+
+
+def _in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    waiting, words = [], 0
+    for batch in batches:
+        waiting.append(batch)
+        words += len(batch["words"].flatten())
+        if words >= BLOCK_WORDS:
+            yield _as_block(pa.concat_batches(waiting))
+            waiting, words = [], 0
+    if words:
+        yield _as_block(pa.concat_batches(waiting))
+
+
+def _as_block(titles: pa.RecordBatch) -> pa.RecordBatch:
+    words = titles["words"].flatten().dictionary_encode()
+    return pa.record_batch(
+        {
+            "block": titles["title"][:1],
+            "words": pa.ListArray.from_arrays([0, len(words.dictionary)], words.dictionary),
+            "titles": [_packed(titles["title"])],
+            "lengths": [_packed(titles["words"].value_lengths())],
+            "codes": [_packed(words.indices)],
+        }
+    )
+
+
+def _occurrences(block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """For each word of each title, the title's place in the block and the word's code."""
+    lengths = _unpacked(block, "lengths")
+    return np.repeat(np.arange(len(lengths)), lengths), _unpacked(block, "codes")
+
+
+def _memberships(places: np.ndarray, codes: np.ndarray, words: pa.Table, priors: np.ndarray) -> np.ndarray:
+    """A row per topic, with its probability for each title of a block."""
+    odds = np.ascontiguousarray(_as_matrix(words["odds"].combine_chunks()).T)
+    scores = np.empty((len(priors), places[-1] + 1))
+    for topic, prior in enumerate(priors):
+        scores[topic] = np.bincount(places, odds[topic][codes]) + prior
+    scores -= scores.max(axis=0)
+    np.exp(scores, out=scores)
+    scores /= scores.sum(axis=0)
+    return scores
+
+
+def _expected_counts(block: pa.Table, words: pa.Table, priors: np.ndarray) -> pa.Table:
+    places, codes = _occurrences(block)
+    memberships = _memberships(places, codes, words, priors)
+    counts = np.column_stack([np.bincount(codes, of_topic[places]) for of_topic in memberships])
+    lists = pa.ListArray.from_arrays(np.arange(0, counts.size + 1, len(priors)), counts.ravel())
+    return pa.table({"word": words["word"], "titles": np.bincount(codes), "counts": lists})
+
+
+def _likeliest(block: pa.Table, words: pa.Table, priors: np.ndarray) -> pa.Table:
+    topics = _memberships(*_occurrences(block), words, priors).argmax(axis=0)
+    return pa.table({"title": _unpacked(block, "titles"), "topic": topics.astype(np.int32)})
 
 
 def _gram_matrices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
