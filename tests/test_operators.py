@@ -4,6 +4,7 @@ import statistics
 from collections import defaultdict
 from random import Random
 
+import numpy as np
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -13,10 +14,11 @@ from tests.comparing import tuples
 from varve.operators import graphs
 from varve.operators.backfill import merge_history
 from varve.operators.compare import differences
-from varve.operators.joins import LookupJoin, is_hot
+from varve.operators.joins import LookupJoin, is_hot, repeated_join
 from varve.operators.quantiles import median, percentile, with_neighbour_counts
 from varve.operators.ranges import covering_ranges
 from varve.operators.running import SLICE, in_even_slices, with_previous, with_running
+from varve.runtime.scratch import keep
 from varve.runtime.session import default_settings
 
 
@@ -81,6 +83,16 @@ def test_a_salted_join_spreads_the_hot_key(spark, without_broadcasts):
     assert max(sizes) < 1.3 * sum(sizes) / 8
 
 
+def test_a_repeated_join_equals_a_plain_one_and_spreads_the_hot_key(spark, folder):
+    rows = spark.range(30_000).selectExpr("id", "CASE WHEN id % 3 = 0 THEN 0 WHEN id > 99 THEN id END AS key")
+    with repeated_join(keep(rows, folder), "key") as join:
+        for step in (2, 5):
+            lookup = spark.range(0, 30_000, step).selectExpr("id AS key", f"id + {step} AS value")
+            assert tuples(join(lookup)) == tuples(rows.join(lookup, "key"))
+        sizes = join(lookup).groupBy(F.spark_partition_id()).agg(F.count_if(F.col("key") == 0)).collect()
+    assert max(size for _, size in sizes) < 3 * 10_000 / spark.sparkContext.defaultParallelism
+
+
 def test_long_chains_reach_their_root_and_loops_have_none(spark, folder):
     chain = [(node, node - 1) for node in range(1, 130)]
     looped = [(node, node + 1) for node in range(200, 240)] + [(240, 233)]
@@ -111,6 +123,21 @@ def test_components_that_span_many_tasks(spark, folder, without_broadcasts):
     assert found == {group for group in expected.values() if len(group) > 1}
 
 
+def test_authorities_are_right_without_passing_any_scores_through_a_broadcast(spark, folder, written_plans):
+    linked = np.random.default_rng(1).random((700, 600)) < 0.005
+    linked[0, :] = linked[:, 0] = True
+    weights = np.ones(len(linked))
+    for _ in range(6):
+        expected = weights @ linked / (weights @ linked).sum()
+        weights = linked @ expected
+    plans = written_plans(graphs)
+    edges = spark.createDataFrame(np.argwhere(linked).tolist(), "hub int, target int")
+    found = tuples(graphs.authorities(edges, 6, folder))
+    assert [row[:2] for row in found] == list(enumerate(linked.sum(axis=0)))
+    assert [row[2] for row in found] == pytest.approx(expected, rel=1e-9)
+    assert plans and not any("BroadcastExchange" in plan for plan in plans)
+
+
 def test_a_hot_key_is_cut_evenly_even_within_one_instant(spark, folder):
     rows = spark.range(30_000).selectExpr("if(id % 3 = 0, -1, id % 5000) AS key", "id % 3 * id AS time", "id")
     with default_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):

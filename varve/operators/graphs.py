@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from varve.functions.columns import ddl
-from varve.operators.joins import LookupJoin, lookup_join
+from varve.operators.joins import LookupJoin, lookup_join, repeated_join
 from varve.runtime.paths import SharedPath
 from varve.runtime.scratch import Kept, keep
 from varve.runtime.tasks import STRETCH_ROWS, ship_with_tasks, stretches
@@ -120,25 +120,25 @@ def authorities(edges: DataFrame, iterations: int, scratch: SharedPath) -> DataF
     Hubs start with weight 1. An iteration gives each target the sum of its hubs' weights and then each hub the sum
     of its targets' authorities. Scaling commutes with both, so authorities are scaled to sum to 1 only when written.
     """
-    graph = keep(edges, scratch).rows
+    graph = keep(edges, scratch)
     total = F.sum("authority")
-    degrees = graph.groupBy("target").agg(F.count("*").alias("hubs"))
+    degrees = graph.rows.groupBy("target").agg(F.count("*").alias("hubs"))
     scores = keep(degrees.withColumn("authority", F.col("hubs").cast("double")), scratch, total=total)
-    hubs = keep(graph.groupBy("hub").count(), scratch)
-    by_target, by_hub = LookupJoin.plan(graph, "target", scores.size), LookupJoin.plan(graph, "hub", hubs.size)
 
     def scaled(written: Kept) -> DataFrame:
         return written.rows.withColumn("authority", F.col("authority") / F.lit(written.measures["total"]))
 
-    def iterate(current: DataFrame) -> DataFrame:
-        weights = by_target(graph, current.drop("hubs")).groupBy("hub").agg(total.alias("weight"))
-        weighted = by_hub(graph, weights).groupBy("target")
-        return weighted.agg(F.count("*").alias("hubs"), F.sum("weight").alias("authority"))
-
-    for done in range(1, iterations, _ITERATIONS_PER_WRITE):
-        current = scaled(scores)
-        for _ in range(min(_ITERATIONS_PER_WRITE, iterations - done)):
-            current = iterate(current)
-        earlier, scores = scores, keep(current, scratch, total=total)
-        earlier.folder.discard()
+    with repeated_join(graph, "target") as by_target, repeated_join(graph, "hub") as by_hub:
+
+        def iterate(current: DataFrame) -> DataFrame:
+            weights = by_target(current.drop("hubs")).groupBy("hub").agg(total.alias("weight"))
+            weighted = by_hub(weights).groupBy("target")
+            return weighted.agg(F.count("*").alias("hubs"), F.sum("weight").alias("authority"))
+
+        for done in range(1, iterations, _ITERATIONS_PER_WRITE):
+            current = scaled(scores)
+            for _ in range(min(_ITERATIONS_PER_WRITE, iterations - done)):
+                current = iterate(current)
+            earlier, scores = scores, keep(current, scratch, total=total)
+            earlier.folder.discard()
     return scaled(scores)

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from varve.functions.columns import as_column, is_among, quoted
+from varve.runtime.caching import cached
 from varve.runtime.scratch import Kept
+from varve.runtime.tasks import STRETCH_ROWS
 
 BROADCAST_LIMIT_SETTING = "spark.varve.broadcastBytes"
 DEFAULT_BROADCAST_LIMIT = 128 << 20
@@ -37,7 +40,7 @@ def is_hot(rows: DataFrame, key: str) -> Column:
 class LookupJoin:
     """How to join rows with a lookup table: by broadcast if that is small, else by a shuffle with ``hot`` keys salted.
 
-    An iterative job plans the join once and applies it to each new lookup table of the same size.
+    Every broadcast passes through the driver. To join the same rows in many iterations, use :func:`repeated_join`.
     """
 
     key: str
@@ -55,11 +58,20 @@ class LookupJoin:
         if self.hot is None:
             return rows.join(F.broadcast(lookup), self.key, how)
         rows = rows.distinct() if drop_copies else rows
-        salts = F.when(self.hot, SALTS).otherwise(1)
-        hashable = [as_column(name) for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
-        salted = rows.withColumn("_salt", F.pmod(F.hash(*hashable), salts))
-        copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-        return salted.join(copied, [self.key, "_salt"], how).drop("_salt")
+        return _salted(rows, self.hot).join(_for_each_salt(lookup, self.hot), [self.key, "_salt"], how).drop("_salt")
+
+
+def _salts(hot: Column) -> Column:
+    return F.when(hot, SALTS).otherwise(1)
+
+
+def _salted(rows: DataFrame, hot: Column) -> DataFrame:
+    hashable = [as_column(name) for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
+    return rows.withColumn("_salt", F.pmod(F.hash(*hashable), _salts(hot)))
+
+
+def _for_each_salt(lookup: DataFrame, hot: Column) -> DataFrame:
+    return lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), _salts(hot) - 1)))
 
 
 def lookup_join(rows: DataFrame, lookup: Kept, key: str, how: str = "inner", drop_copies: bool = False) -> DataFrame:
@@ -67,6 +79,20 @@ def lookup_join(rows: DataFrame, lookup: Kept, key: str, how: str = "inner", dro
     return LookupJoin.plan(rows, key, lookup.size)(rows, lookup.rows, how, drop_copies)
 
 
+@contextmanager
+def repeated_join(rows: Kept, key: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """For the length of the block, an inner join of the rows with any number of lookup tables, none of them broadcast.
+
+    The rows are partitioned once, with hot keys salted, and cached, so each join shuffles only its lookup table.
+    """
+    hot = is_hot(rows.rows, key)
+    partitions = max(rows.rows.sparkSession.sparkContext.defaultParallelism, rows.count // STRETCH_ROWS + 1)
+    with cached(_salted(rows.rows, hot).repartition(partitions, key, "_salt")) as placed:
+        # Spark relies on the partitioning of cached rows only once they are all computed.
+        placed.count()
+        yield lambda lookup: placed.join(_for_each_salt(lookup, hot).hint("shuffle_hash"), [key, "_salt"]).drop("_salt")
+
+
 def narrowed_to(rows: DataFrame, wanted: DataFrame, key: Sequence[str], wanted_count: int) -> DataFrame:
     """At least those rows whose key is wanted, so that a small batch does not shuffle a large table.
 
